@@ -12,8 +12,7 @@ from tabinsight.functions.numeric import as_column
 
 def label_values(value: Column | str, labels: Mapping) -> Column:
     """The label that ``labels`` gives the value, or null for a value it does not list."""
-    column = as_column(value)
-    return F.coalesce(*[F.when(column == code, label) for code, label in labels.items()])
+    return F.try_element_at(F.create_map(*[F.lit(part) for entry in labels.items() for part in entry]), value)
 
 
 def within_domain(value: Column | str, domain: Sequence) -> Column:

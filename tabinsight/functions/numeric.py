@@ -19,8 +19,8 @@ def as_number(value: Column | str) -> Column:
 
 
 def literal_doubles(values: Iterable[float]) -> Column:
-    """A constant array of finite doubles. ``lit`` would call into the JVM once per element."""
-    return F.expr("array({})".format(", ".join(f"{float(value)!r}D" for value in values)))
+    """A constant array of doubles. It travels as one text, where ``lit`` makes an expression per element."""
+    return F.split(F.lit(" ".join(repr(float(value)) for value in values)), " ").cast("array<double>")
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

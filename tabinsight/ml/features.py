@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabinsight.functions.categorical import indicators
-from tabinsight.functions.numeric import varies
+from tabinsight.functions.numeric import literal_doubles, varies
 from tabinsight.ml.stages import Stage, param
 from tabinsight.operators.lookup import collect_bounded
 
@@ -47,7 +47,7 @@ class FeatureEncoder(Stage):
 
     def number(self, name: str) -> Column:
         """The feature made from a numeric column."""
-        return self._logged(name, F.col(name).cast("double"))
+        return F.log1p(name) if name in self["logged"] else F.col(name).cast("double")
 
     def flags(self, name: str) -> list[Column]:
         """The indicators made from a categorical column."""
@@ -59,19 +59,19 @@ class FeatureEncoder(Stage):
         The last amount given for a feature counts, an absent feature is 0, and unknown names are
         ignored. A row is invalid, with null features, if an amount it uses cannot be encoded.
         """
-        entries = frame.withColumns({"_names": F.reverse(names), "_amounts": F.reverse(amounts)})
-        values = []
-        for name in self.feature_names:
+
+        def feature(name: Column) -> Column:
             place = F.array_position("_names", name).cast("int")
-            values.append(self._logged(name, F.when(place > 0, F.get("_amounts", place - 1)).otherwise(0.0)))
+            amount = F.when(place > 0, F.get("_amounts", place - 1)).otherwise(0.0)
+            return F.when(name.isin(self["logged"]), F.log1p(amount)).otherwise(amount)
+
+        last_first = frame.withColumns({"_names": F.reverse(names), "_amounts": F.reverse(amounts)})
+        aligned = last_first.withColumn("features", F.transform(F.lit(self.feature_names), feature))
         # The logarithm of -1 or less is null, and NaN sorts above infinity.
         valid = F.coalesce(F.forall("features", lambda value: F.abs(value) < float("inf")), F.lit(False))
-        checked = entries.withColumn("features", F.array(*values)).withColumn("valid", valid)
+        checked = aligned.withColumn("valid", valid)
         return checked.withColumn("features", F.when(F.col("valid"), F.col("features"))).drop("_names", "_amounts")
 
-    def _logged(self, name: str, value: Column) -> Column:
-        return F.log1p(value) if name in self["logged"] else value
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         flags = [flag for name, _ in self["categories"] for flag in self.flags(name)]
         return dataset.withColumn("features", F.array(*map(self.number, self["numeric"]), *flags))
@@ -97,8 +97,7 @@ class Standardizer(Stage):
         return cls(means=[row[1] for row in found], scales=[row[2] or 1.0 for row in found])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        # One term per feature compiles to generated code, which zip_with over arrays does not.
-        moments = enumerate(zip(self["means"], self["scales"]))
-        terms = ", ".join(f"(features[{at}] - {mean!r}D) / {scale!r}D" for at, (mean, scale) in moments)
-        scaled = F.when(F.isnotnull("features"), F.expr(f"array({terms})"))
-        return dataset.withColumn("features", scaled) if terms else dataset
+        if not self["means"]:
+            return dataset
+        means, scales = literal_doubles(self["means"]), literal_doubles(self["scales"])
+        return dataset.withColumn("features", F.transform("features", lambda x, at: (x - means[at]) / scales[at]))

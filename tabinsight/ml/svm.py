@@ -22,7 +22,8 @@ from tabinsight.runtime import checkpoint, run_together
 
 LANDMARKS = 256
 
-_MAX_ITERATIONS = 100
+# The hinge loss converges slowly at the end. This stops about 0.1% above the least objective.
+_MAX_ITERATIONS, _TOLERANCE = 200, 3e-4
 # With a single class every margin is 1 or -1, and a sigmoid this steep turns it into certainty.
 _CERTAIN_SLOPE = -50.0
 
@@ -56,6 +57,7 @@ class SupportVectorMachine(Learner):
             regParam=1 / (self.cost * training.size),
             standardization=False,
             maxIter=_MAX_ITERATIONS,
+            tol=_TOLERANCE,
         )
         fitted = machine.fit(mapping.transform(training.rows))
         return PipelineModel([mapping, fitted, PositiveScore(sources=["margins"], threshold=0.0)])

@@ -7,10 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabinsight.functions.categorical import label_values
 from tabinsight.functions.numeric import percent, percent_text
 from tabinsight.operators.lookup import Lookup
 from tabinsight.operators.ordering import number_summary
 
+# Up to this many codes are cheaper to spell out in an expression than to join.
+INLINE_CODES = 16
+
 
 def value_counts(frame: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
     """Per ``column_name`` and non-null ``value``, as text: its ``n`` rows, and the least key as ``first_row``."""
@@ -54,5 +58,9 @@ def label_encode(frame: DataFrame, book: DataFrame, code_names: Mapping[str, str
     """Add the code of each column in ``code_names`` under the name given there; null if it has none."""
     for column, name in code_names.items():
         entries = book.where(F.col("column_name") == column).select("value", "code").toDF(column, name)
-        frame = Lookup(entries, [column]).attach(frame, "left").select(*frame.columns, name)
+        first = entries.take(INLINE_CODES + 1)
+        if 0 < len(first) <= INLINE_CODES:
+            frame = frame.withColumn(name, label_values(column, dict(first)))
+        else:
+            frame = Lookup(entries, [column]).attach(frame, "left").select(*frame.columns, name)
     return frame

@@ -41,7 +41,7 @@ def automatic_bins(frame: DataFrame, column: str) -> int:
     It is the Freedman-Diaconis count, held between Sturges' count and twice the square root of n.
     """
     found = exact_quantiles(frame, column, {"low": 0.0, "q1": 0.25, "q3": 0.75, "high": 1.0}).first()
-    if found is None or found.low == found.high:
+    if found.low == found.high:
         return 1
     spread = found.q3 - found.q1
     by_spread = (found.high - found.low) * found.n ** (1 / 3) / (2 * spread) if spread else math.inf

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+_CACHED_TAGS = 4_096
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -50,12 +52,10 @@ class Element:
     inside: Element | None = None
     after: Element | None = None
 
-    def accepts(self, markup: str) -> bool:
-        """Whether the attributes written in a start tag satisfy the rule."""
-        found = {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(markup)}
-        classes = found.get("class", "").split()
-        found["class"] = " ".join(classes)
-        return self.attributes.items() <= found.items() and (self.has_class is None or self.has_class in classes)
+    def accepts(self, attributes: Mapping[str, str]) -> bool:
+        """Whether an element's attributes satisfy the rule."""
+        has_class = self.has_class is None or self.has_class in attributes["class"].split()
+        return has_class and self.attributes.items() <= attributes.items()
 
 
 def extract_fields(pages: DataFrame, rules: Mapping[str, Element], html: str = "html") -> DataFrame:
@@ -66,10 +66,12 @@ def extract_fields(pages: DataFrame, rules: Mapping[str, Element], html: str = "
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The pages of a site repeat the same start tags over and over.
+        read_attributes = lru_cache(_CACHED_TAGS)(_read_attributes)
         for batch in batches:
             texts = {name: [] for name in rules}
             for source in batch.column(html):
-                page = _Page(source.as_py() or "")
+                page = _Page(source.as_py() or "", read_attributes)
                 for name, rule in rules.items():
                     texts[name].append(page.text(rule))
             result = batch.drop_columns(html)
@@ -80,10 +82,16 @@ def extract_fields(pages: DataFrame, rules: Mapping[str, Element], html: str = "
     return spread(pages).mapInArrow(extract, StructType(pages.drop(html).schema.fields + added))
 
 
+def _read_attributes(markup: str) -> dict[str, str]:
+    found = {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(markup)}
+    return {**found, "class": " ".join(found.get("class", "").split())}
+
+
 class _Page:
     """A page as numbered tags with the text between them, and the tag at which each element ends."""
 
-    def __init__(self, source: str):
+    def __init__(self, source: str, read_attributes: Callable[[str], dict[str, str]]):
+        self._read_attributes = read_attributes
         parts = _MARKUP.split(source)
         self._texts, self._attributes = parts[0::4], parts[3::4]
         self._starts = defaultdict(list)
@@ -121,5 +129,7 @@ class _Page:
         if parent is None or earlier is None:
             return None
         places = range(max(parent, earlier) + 1, self._end(parent))
-        matches = (at for at in self._starts[rule.tag] if at in places and rule.accepts(self._attributes[at]))
-        return next(matches, None)
+        for at in self._starts[rule.tag]:
+            if at in places and rule.accepts(self._read_attributes(self._attributes[at])):
+                return at
+        return None

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabinsight.runtime import checkpoint
+from tabinsight.sources.tables import arrow_table
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 64 * 2**20
@@ -24,10 +25,11 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 def small_copy(frame: DataFrame) -> DataFrame | None:
     """The frame as a literal table if it proves small enough to broadcast, else None."""
-    head = frame.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+    rows = frame.take(BROADCAST_ROWS + 1)
+    if len(rows) > BROADCAST_ROWS:
         return None
-    return frame.sparkSession.createDataFrame(head, frame.schema)
+    table = arrow_table(rows, frame.schema)
+    return frame.sparkSession.createDataFrame(table, frame.schema) if table.nbytes <= BROADCAST_BYTES else None
 
 
 class Lookup:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tabinsight.operators import lookup
 from tabinsight.operators.lookup import Lookup, small_copy
 from tabinsight.operators.reshape import with_keys
 from tabinsight.runtime import checkpoint
@@ -68,11 +69,10 @@ def number_summary(
     summary: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "row_no"
 ) -> DataFrame:
     """``number_rows`` for an aggregate that is usually tiny: one plain window once that is proven."""
-    small = small_copy(summary)
-    if small is None:
-        return number_rows(summary, order, by, name)
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1
-    return with_keys(small, by).withColumn(name, position.cast("bigint"))
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint") - 1
+    # One row beyond what small_copy accepts is enough to tell that the summary is not small.
+    small = small_copy(with_keys(summary, by).limit(lookup.BROADCAST_ROWS + 1).withColumn(name, position))
+    return number_rows(summary, order, by, name) if small is None else small
 
 
 def head(frame: DataFrame, order: Sequence[Column | str], rows: int) -> DataFrame:

@@ -28,7 +28,7 @@ class Fences:
     def exact(cls, frame: DataFrame, column: str) -> Fences:
         """Fences from the exact, interpolated quartiles."""
         found = exact_quantiles(frame, column, {"q1": 0.25, "q3": 0.75}).first()
-        return cls(column, found.q1, found.q3) if found else cls(column)
+        return cls(column, found.q1, found.q3)
 
     @classmethod
     def approximate(cls, frame: DataFrame, column: str) -> Fences:

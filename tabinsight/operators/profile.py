@@ -1,4 +1,4 @@
-"""Whole-table statistics with one row per column, or per pair of columns."""
+"""Whole-table statistics with one row per column."""
 
 from __future__ import annotations
 
@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabinsight.functions.numeric import as_number, varies
+from tabinsight.functions.numeric import varies
 from tabinsight.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles
 from tabinsight.operators.reshape import long_numbers, nan_to_null, reindex
-from tabinsight.sources.tables import literal_table
 
 _KINDS = (
     (T.IntegralType, "integer"),
@@ -42,25 +41,13 @@ def column_stats(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     All of them merge from partial results, so this also runs on a stream. An empty frame has no rows.
     """
-    return (
-        long_numbers(frame, columns)
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("n"),
-            F.count_if(F.isnull("value")).alias("missing"),
-            F.sum("value").alias("total"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("minimum"),
-            F.max("value").alias("maximum"),
-        )
-    )
+    counts = [F.count("value").alias("n"), F.count_if(F.isnull("value")).alias("missing")]
+    return long_numbers(frame, columns).groupBy("column_name").agg(*counts, *_moments())
 
 
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, sum, mean, sample deviation, extremes and exact quartiles of each column."""
-    quartiles = exact_quantiles(long_numbers(frame, columns), "value", QUARTILES, ["column_name"])
-    stats = column_stats(frame, columns).join(quartiles.drop("n"), "column_name", "left")
+    stats = exact_quantiles(long_numbers(frame, columns), "value", QUARTILES, ["column_name"], also=_moments())
     described = reindex(stats, "column_name", columns).fillna(0, ["n", "total"])
     return described.select("column_name", "n", "total", "mean", "std", "minimum", *QUARTILES, "maximum")
 
@@ -95,30 +82,9 @@ def shape_statistics(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return reindex(shapes, "column_name", columns).fillna(0, ["n"]).drop("ordinal")
 
 
-def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's ``r`` for every ordered pair of columns, over the ``n`` rows where both are filled.
-
-    ``r`` is null where either column is constant on those rows. Each unordered pair is aggregated
-    once, in a single scan, and only one row per pair and task is shuffled.
-    """
-    width = len(columns)
-    cells = [(a, b, min(i, j) * width + max(i, j)) for i, a in enumerate(columns) for j, b in enumerate(columns)]
-    triangle = sorted({pair for _, _, pair in cells})
-    numbers = frame.select(F.array(*[as_number(column) for column in columns]).alias("numbers"))
-    pairs = numbers.select("numbers", F.explode(F.lit(triangle)).alias("pair")).select(
-        "pair",
-        F.get("numbers", (F.col("pair") / width).cast("int")).alias("x"),
-        F.get("numbers", F.col("pair") % width).alias("y"),
-    )
-    r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    clipped = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
-    correlations = (
-        pairs.dropna()
-        .groupBy("pair")
-        .agg(F.count("*").alias("n"), F.when(varies("x") & varies("y"), clipped).alias("r"))
-    )
-    matrix = literal_table(frame.sparkSession, cells, "col_a string, col_b string, pair int")
-    return matrix.join(F.broadcast(correlations), "pair", "left").fillna(0, ["n"]).drop("pair")
+def _moments() -> list[Column]:
+    statistics = {"total": F.sum, "mean": F.avg, "std": F.stddev_samp, "minimum": F.min, "maximum": F.max}
+    return [statistic("value").alias(name) for name, statistic in statistics.items()]
 
 
 def _kind(data_type: T.DataType) -> str:

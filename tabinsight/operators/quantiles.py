@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabinsight.functions.numeric import as_number, literal_doubles
 from tabinsight.operators.lookup import Lookup
-from tabinsight.operators.ordering import sum_before
 from tabinsight.operators.reshape import with_keys
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -30,20 +30,22 @@ _SHRINK = 5 / _STEPS
 
 
 def exact_quantiles(
-    frame: DataFrame, value: Column | str, levels: Mapping[str, float], by: Sequence[str] = ()
+    frame: DataFrame,
+    value: Column | str,
+    levels: Mapping[str, float],
+    by: Sequence[str] = (),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per group with values: ``n``, and one column per entry of ``levels`` such as ``{"q1": 0.25}``.
+    """Per group: the number of values ``n``, and a column per entry of ``levels`` such as ``{"q1": 0.25}``.
 
-    The quantile at level p lies at position ``p * (n - 1)`` of the sorted values, interpolated linearly.
+    The quantile at level p lies at position ``p * (n - 1)`` of the sorted values, interpolated linearly,
+    and is null without values. ``also`` lists further aggregates to take in the same pass.
     """
-    values = with_keys(frame.select(*by, as_number(value).alias("_value")), [*by, "_value"])
-    values = _coarsen_large_groups(values, sorted(set(levels.values())), by)
-    runs = values.groupBy(*by, "_value").agg(F.count("*").alias("_run"))
-    group = Window.partitionBy(*by).orderBy("_value")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = runs.withColumns({"_start": sum_before("_run", group), "_n": F.sum("_run").over(whole_group)})
-    quantiles = [_interpolate(level).alias(name) for name, level in levels.items()]
-    return ranked.groupBy(*by).agg(F.max("_n").alias("n"), *quantiles).where(F.isnotnull("n"))
+    rows = with_keys(frame, by).withColumn("_value", as_number(value))
+    rows = _coarsen_large_groups(rows, sorted(set(levels.values())), by)
+    found = F.percentile("_value", list(levels.values()))
+    quantiles = [F.get(found, index).alias(name) for index, name in enumerate(levels)]
+    return rows.groupBy(*by).agg(F.count("_value").alias("n"), *quantiles, *also)
 
 
 def approximate_quantiles(value: Column | str, levels: Sequence[float], rank_error: float = 0.001) -> Column:
@@ -52,49 +54,41 @@ def approximate_quantiles(value: Column | str, levels: Sequence[float], rank_err
     return F.percentile_approx(as_number(value), literal_doubles(levels), math.ceil(2 / rank_error))
 
 
-def _interpolate(level: float) -> Column:
-    """Aggregate over runs of equal values that know their first position ``_start`` and the total ``_n``."""
-    position = level * (F.col("_n") - 1)
-    lower = F.max(F.when(F.col("_start") <= F.floor(position), F.col("_value")))
-    upper = F.max(F.when(F.col("_start") <= F.ceil(position), F.col("_value")))
-    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * F.max(position % 1))
-
-
-def _coarsen_large_groups(values: DataFrame, levels: Sequence[float], by: Sequence[str]) -> DataFrame:
-    """Leave each large group at most ``RANKED_VALUES`` distinct values per level, with equal quantiles."""
-    sizes = values.groupBy(*by).agg(F.count("*").alias("_n"))
-    large = Lookup(sizes.where(F.col("_n") > RANKED_VALUES), by)
+def _coarsen_large_groups(rows: DataFrame, levels: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """Leave each group at most ``RANKED_VALUES`` distinct ``_value`` per level, with the same quantiles."""
+    values = rows.select(*by, "_value").dropna()
+    large = Lookup(values.groupBy(*by).count().where(f"count > {RANKED_VALUES}"), by)
     if large.table.isEmpty():
-        return values
-    undecided = large.table.agg(F.max("_n")).first()[0]
-    edges = [(f"_low{index}", f"_high{index}") for index in range(len(levels))]
-    everything = {name: F.lit(end) for pair in edges for name, end in zip(pair, (-math.inf, math.inf))}
-    bracketed = large.attach(values).withColumns(everything)
+        return rows
+    undecided = large.table.agg(F.max("count")).first()[0]
+    names = [(f"_low{index}", f"_high{index}") for index in range(len(levels))]
+    # All levels start from one and the same bracket, so the first pass builds a single sketch.
+    brackets, edges = large, [(F.lit(-math.inf), F.lit(math.inf))] * len(levels)
     while undecided > RANKED_VALUES:
-        narrowed = [edge for level, pair in zip(levels, edges) for edge in _narrow(level, *pair)]
-        brackets = Lookup(bracketed.groupBy(*by).agg(*narrowed), by)
-        bracketed = brackets.attach(values)
+        narrowed = chain.from_iterable(_narrow(level, *pair) for level, pair in zip(levels, edges))
+        brackets = Lookup(brackets.attach(values).groupBy(*by).agg(*narrowed).toDF(*by, *chain(*names)), by)
+        edges = [(F.col(low), F.col(high)) for low, high in names]
         undecided *= _SHRINK
 
     value = F.col("_value")
-    reached = [F.when(value >= F.col(low), F.least(value, F.col(high))) for low, high in edges]
-    lowest_edge = F.array_min(F.array(*[low for low, _ in edges]))
-    coarse = F.coalesce(F.greatest(lowest_edge, *reached), value)
-    return brackets.attach(values, "left").select(*by, coarse.alias("_value"))
+    reached = [F.when(value >= low, F.least(value, high)) for low, high in edges]
+    lowest_edge = F.least(*chain(*edges))
+    coarse = F.when(value.isNotNull(), F.coalesce(F.greatest(lowest_edge, *reached), value))
+    return brackets.attach(rows, "left").withColumn("_value", coarse)
 
 
-def _narrow(level: float, low: str, high: str) -> tuple[Column, Column]:
+def _narrow(level: float, low: Column, high: Column) -> tuple[Column, Column]:
     """Aggregates: a tighter bracket around the quantile, from a sketch of what the present one holds."""
     value = F.col("_value")
-    inside = F.when((value > F.col(low)) & (value < F.col(high)), value)
+    inside = F.when((value > low) & (value < high), value)
     grid = literal_doubles(step / _STEPS for step in range(_STEPS + 1))
     sketch = F.percentile_approx(inside, grid, 2 * _STEPS)
-    rank = level * (F.count("*") - 1) + 1 - F.count_if(value <= F.col(low))
+    rank = level * (F.count("*") - 1) + 1 - F.count_if(value <= low)
     steps_per_value = _STEPS / F.greatest(F.count(inside), F.lit(1))
     # Three ranks cover the two neighbours that are interpolated and the sketch's rounding.
     step_below = F.least(F.floor((rank - 3) * steps_per_value) - 1, F.lit(_STEPS))
     step_above = F.greatest(F.ceil((rank + 3) * steps_per_value) + 1, F.lit(0))
     return (
-        F.coalesce(F.get(sketch, step_below.try_cast("int")), F.min(low)).alias(low),
-        F.coalesce(F.get(sketch, step_above.try_cast("int")), F.max(high)).alias(high),
+        F.coalesce(F.get(sketch, step_below.try_cast("int")), F.min(low)),
+        F.coalesce(F.get(sketch, step_above.try_cast("int")), F.max(high)),
     )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tabinsight.ml.logistic import fit_multinomial
 from tabinsight.ml.training import TrainingSet
+from tabinsight.operators.correlation import correlation_matrix
 from tabinsight.operators.metrics import classification_report, confusion_matrix
-from tabinsight.operators.profile import correlation_matrix, table_profile
+from tabinsight.operators.profile import table_profile
 from tabinsight.operators.sampling import split_rows, train_test_split
 from tabinsight.plans.efficiency.labels import CATEGORIES, SHARES, categories_by_visitor_type, label_sessions
 from tabinsight.plans.sessions.columns import PAGE_COUNTS

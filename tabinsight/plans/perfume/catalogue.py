@@ -72,10 +72,10 @@ def prices_by_allergen(annotated: DataFrame, terms: DataFrame) -> DataFrame:
     all_products, all_pounds = priced.agg(F.count("*"), F.sum("price")).first()
 
     holders = priced.select(F.explode("allergens").alias("allergen"), "price")
-    totals = holders.groupBy("allergen").agg(F.count("*").alias("products"), F.sum("price").alias("pounds"))
-    medians = exact_quantiles(holders, "price", {"median_price_with": 0.5}, ["allergen"])
+    pounds = F.sum("price").alias("pounds")
+    totals = exact_quantiles(holders, "price", {"median_price_with": 0.5}, ["allergen"], [pounds])
     listed = terms.select("allergen").dropna().distinct()
-    summary = listed.join(totals.join(medians, "allergen"), "allergen", "left").fillna(0, ["products", "pounds"])
+    summary = listed.join(totals, "allergen", "left").fillna(0, ["n", "pounds"]).withColumnRenamed("n", "products")
     mean_without = F.try_divide(F.lit(all_pounds) - F.col("pounds"), all_products - F.col("products"))
     return summary.select(
         "allergen",

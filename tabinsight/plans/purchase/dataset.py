@@ -44,6 +44,12 @@ class PurchaseData:
         encoder = FeatureEncoder.learn(complete, NUMERIC_FEATURES, SKEWED_FEATURES, CATEGORICAL_FEATURES)
         return cls(encoder.transform(complete), ("session_id",), encoder)
 
+    @classmethod
+    def encode_watched(cls, sessions: DataFrame) -> PurchaseData:
+        """The same sessions with the watched features alone, which is all that ``split_densities`` needs."""
+        encoder = FeatureEncoder(numeric=list(WATCHED_FEATURES), logged=list(SKEWED_FEATURES), categories=[])
+        return cls(encoder.transform(complete_sessions(sessions)), ("session_id",), encoder)
+
     @property
     def train(self) -> DataFrame:
         """The rows to learn from: all of them unless they have been split."""

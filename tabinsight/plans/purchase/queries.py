@@ -114,7 +114,7 @@ def session_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of four scaled features, to check that training and test rows look alike."""
-    return _held_out(spark, data_dir).split_densities()
+    return PurchaseData.encode_watched(_sessions(spark, data_dir)).split().scaled().split_densities()
 
 
 def purchase_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,18 @@ LEVEL_CODES = {"experience_level": "experience_code", "expertise_level": "expert
 
 @dataclass(frozen=True)
 class PayScale:
-    """The number of prepared records, and the mean, population deviation and median of their pay."""
+    """The number of prepared records, and the median, mean and population deviation of their pay."""
 
     n: int
+    median: float | None
     mean: float | None
     deviation: float | None
-    median: float | None
+
+    @classmethod
+    def of(cls, records: DataFrame) -> PayScale:
+        """Measure the pay of the given records."""
+        deviation = F.stddev_pop(PAY) * varies(PAY).cast("int")
+        return cls(*exact_quantiles(records, PAY, {"median": 0.5}, also=[F.avg(PAY), deviation]).first())
 
     def standardised(self, dollars: str) -> Column:
         """A column of dollars in deviations from the mean."""
@@ -52,15 +59,8 @@ class Salaries:
         """
         fences = Fences.exact(records, "salary")
         kept = with_keys(records.where(fences.keeps()), [*LEVEL_CODES, PAY])
-        moments, middle, codes = run_together(
-            records.sparkSession,
-            [
-                lambda: kept.agg(F.count("*"), F.avg(PAY), F.stddev_pop(PAY) * varies(PAY).cast("int")).first(),
-                lambda: exact_quantiles(kept, PAY, {"median": 0.5}).first(),
-                lambda: code_book(kept, list(LEVEL_CODES), key),
-            ],
-        )
-        pay = PayScale(*moments, middle.median if middle else None)
+        steps = [partial(PayScale.of, kept), partial(code_book, kept, list(LEVEL_CODES), key)]
+        pay, codes = run_together(records.sparkSession, steps)
         derived = {"salary_z": pay.standardised(PAY), "high_salary": at_least(PAY, pay.median)}
         return cls(label_encode(kept, codes, LEVEL_CODES).withColumns(derived), key, fences, pay, codes)
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabinsight.operators import profile
+from tabinsight.operators.correlation import correlation_matrix
 from tabinsight.operators.density import density_curve
 from tabinsight.operators.histograms import automatic_bins, histogram, scatter_density
 from tabinsight.operators.outliers import box_stats
+from tabinsight.operators.profile import describe
 from tabinsight.operators.quantiles import QUARTILES, exact_quantiles
 from tabinsight.operators.reshape import numeric_columns
 from tabinsight.plans.salary.dataset import LEVEL_CODES, PAY, Salaries
@@ -16,12 +17,12 @@ from tabinsight.plans.salary.dataset import LEVEL_CODES, PAY, Salaries
 
 def statistics(salaries: Salaries) -> DataFrame:
     """Summary statistics of every numeric column of the prepared table."""
-    return profile.describe(salaries.rows, numeric_columns(salaries.rows.drop(*salaries.key)))
+    return describe(salaries.rows, numeric_columns(salaries.rows.drop(*salaries.key)))
 
 
 def correlations(salaries: Salaries) -> DataFrame:
     """Pearson correlations of the level codes, pay in both forms, and the year."""
-    return profile.correlation_matrix(salaries.rows, [*LEVEL_CODES.values(), "salary_z", "salary", "pay_year"])
+    return correlation_matrix(salaries.rows, [*LEVEL_CODES.values(), "salary_z", "salary", "pay_year"])
 
 
 def pay_histogram(salaries: Salaries) -> DataFrame:
@@ -59,8 +60,6 @@ def level_trends(salaries: Salaries) -> DataFrame:
     """Mean and quartiles of dollar pay, and the share of high earners, by year and both levels."""
     group = ["pay_year", *LEVEL_CODES]
     levels = {f"{name}_usd": level for name, level in QUARTILES.items()}
-    means = salaries.rows.groupBy(*group).agg(
-        F.avg(PAY).alias("mean_usd"), (100 * F.avg("high_salary")).alias("high_salary_pct")
-    )
-    trends = exact_quantiles(salaries.rows, PAY, levels, group).join(means, group)
+    means = [F.avg(PAY).alias("mean_usd"), (100 * F.avg("high_salary")).alias("high_salary_pct")]
+    trends = exact_quantiles(salaries.rows, PAY, levels, group, means)
     return trends.select(*group, F.col("n").alias("records"), "mean_usd", *levels, "high_salary_pct")

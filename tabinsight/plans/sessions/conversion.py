@@ -107,33 +107,36 @@ def visitors_per_month(sessions: DataFrame) -> DataFrame:
 def traffic_sources(sessions: DataFrame) -> DataFrame:
     """Per traffic type: volume, conversion, median time on product pages and design efficiency."""
     known = with_keys(sessions, ["traffic_type"])
-    totals = label_sessions(known).groupBy("traffic_type").agg(
-        F.count("*").alias("sessions"),
-        percent(F.count("*"), F.lit(known.count())).alias("share_pct"),
-        purchases(),
-        conversion_pct(),
-        (100 * F.avg("efficiency")).alias("efficient_pct"),
+    efficient = (100 * F.avg("efficiency")).alias("efficient_pct")
+    return _roll_up(label_sessions(known), "traffic_type", efficient).select(
+        "traffic_type",
+        "sessions",
+        percent("sessions", F.lit(known.count())).alias("share_pct"),
+        "purchases",
+        "conversion_pct",
+        "median_product_duration",
+        "efficient_pct",
     )
-    columns = [*totals.columns[:-1], "median_product_duration", "efficient_pct"]
-    return _with_median_product_duration(totals, known, "traffic_type").select(*columns)
 
 
 def visitors(sessions: DataFrame) -> DataFrame:
     """Per visitor: conversion, product pages seen, median time on them, and the first visitor type."""
-    totals = with_keys(sessions, ["visitor_id"]).groupBy("visitor_id").agg(
-        F.count("*").alias("sessions"),
-        purchases(),
-        conversion_pct(),
-        F.zeroifnull(F.sum("product_related")).alias("product_pages_seen"),
-        F.min_by("visitor_type", "session_id").alias("first_visitor_type"),
+    pages_seen = F.zeroifnull(F.sum("product_related")).alias("product_pages_seen")
+    first_type = F.min_by("visitor_type", "session_id").alias("first_visitor_type")
+    return _roll_up(sessions, "visitor_id", pages_seen, first_type).select(
+        "visitor_id",
+        "sessions",
+        "purchases",
+        "conversion_pct",
+        "product_pages_seen",
+        "median_product_duration",
+        "first_visitor_type",
     )
-    columns = [*totals.columns[:-1], "median_product_duration", "first_visitor_type"]
-    return _with_median_product_duration(totals, sessions, "visitor_id").select(*columns)
 
 
-def _with_median_product_duration(totals: DataFrame, sessions: DataFrame, key: str) -> DataFrame:
-    medians = exact_quantiles(sessions, "product_related_duration", {"median_product_duration": 0.5}, [key])
-    return totals.join(medians.drop("n"), key, "left")
+def _roll_up(sessions: DataFrame, key: str, *more: Column) -> DataFrame:
+    totals = [F.count("*").alias("sessions"), purchases(), conversion_pct(), *more]
+    return exact_quantiles(sessions, "product_related_duration", {"median_product_duration": 0.5}, [key], totals)
 
 
 def _decided() -> Column:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tabinsight.operators import profile
+from tabinsight.operators.correlation import correlation_matrix
 from tabinsight.plans.sessions import behaviour, conversion
 from tabinsight.plans.sessions.columns import NUMERIC, NUMERIC_AND_BOOLEAN
 from tabinsight.sources.schemas import SESSION_FIELDS
@@ -31,7 +32,7 @@ def write_session_report(uploads: DataFrame, output: OutputFolder) -> DataFrame:
         "value_shares": partial(behaviour.segment_shares, sessions, _KEY),
         "histograms": partial(behaviour.histograms, sessions),
         "exit_rate_scatter": partial(behaviour.exit_rate_grid, sessions),
-        "correlations": partial(profile.correlation_matrix, sessions, NUMERIC_AND_BOOLEAN),
+        "correlations": partial(correlation_matrix, sessions, NUMERIC_AND_BOOLEAN),
         "profile": partial(profile.table_profile, sessions.drop(*_KEY)),
         "skewness_kurtosis": partial(profile.shape_statistics, sessions, NUMERIC_AND_BOOLEAN),
         "conversion": partial(conversion.conversion_table, sessions),

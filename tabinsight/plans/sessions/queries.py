@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabinsight.operators import profile
+from tabinsight.operators.correlation import correlation_matrix
 from tabinsight.operators.ordering import head
 from tabinsight.operators.reshape import nan_to_null
 from tabinsight.plans.sessions import behaviour, conversion, jobs
@@ -56,7 +57,7 @@ def session_skew_kurtosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every two numeric or boolean columns."""
-    return profile.correlation_matrix(_sessions(spark, data_dir), NUMERIC_AND_BOOLEAN)
+    return correlation_matrix(_sessions(spark, data_dir), NUMERIC_AND_BOOLEAN)
 
 
 def session_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ _KINDS = {"bigint": "integer", "int": "integer", "double": "float", "string": "t
 
 
 def number(column: str) -> str:
-    """The column as a double, with NaN as null."""
-    return f"nullif({column}::DOUBLE, 'nan'::DOUBLE)"
+    """The column as a double, with NaN as null. Comparing with NaN would be pruned by Parquet's statistics."""
+    return f"CASE WHEN NOT isnan({column}::DOUBLE) THEN {column}::DOUBLE END"
 
 
 def stacked(table: str, columns: Sequence[str], keep: str = "") -> str:

@@ -45,5 +45,9 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     Going through Arrow makes it part of the plan, with a known size and no Python task to run.
     """
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(rows, struct), struct)
+
+
+def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    """Python rows as an Arrow table with the given Spark schema."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))

@@ -6,7 +6,7 @@ good record. An unusable file has a single row, with a reason and no record numb
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ class UnusableFile(Exception):
     """A file that yields no rows at all. The message is the reason kept in the quarantine."""
 
 
-def header_positions(found: list[tuple[int, str]], wanted: list[str]) -> list[int]:
+def header_positions(found: Iterable[tuple[int, object]], wanted: list[str]) -> list[int]:
     """The position of each wanted header among ``(position, text)`` pairs; the first of equals counts."""
     first = {text: position for position, text in sorted(found, reverse=True)}
     absent = [header for header in wanted if header not in first]

@@ -1,12 +1,12 @@
 """Uploaded .xlsx workbooks as typed rows.
 
 Spark has no workbook source, so tasks unzip each file and pick the cells under the wanted headers.
-Typing them is left to Spark expressions.
 """
 
 from __future__ import annotations
 
 import io
+import math
 import posixpath
 import zipfile
 import zlib
@@ -14,15 +14,14 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from xml.etree import ElementTree
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabinsight.sources.schemas import Field
+from tabinsight.sources.schemas import Field, columns_ddl
 from tabinsight.sources.uploads import UnusableFile, header_positions, unpack_files
 
-_NUMBER, _TEXT, _BOOLEAN, _OTHER = "n", "s", "b", "-"
-_KINDS = {"n": _NUMBER, "s": _TEXT, "str": _TEXT, "inlineStr": _TEXT, "b": _BOOLEAN}
-_BLANK = (_OTHER, None)
+_Cell = str | bool | int | float | None
+
 # What zipfile and ElementTree raise for a damaged, encrypted or foreign file.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -43,45 +42,37 @@ def parse_workbooks(uploads: DataFrame, fields: Sequence[Field], keep_header: bo
     gives null. ``keep_header`` keeps row 1, with null fields, so that a usable file without data
     still shows.
     """
-    read = partial(_read_workbook, headers=[field.header for field in fields])
-    cells = unpack_files(uploads, read, "sheet_row int, kinds string, texts array<string>")
-    if not keep_header:
-        cells = cells.where(~F.col("sheet_row").eqNullSafe(1))
-    typed = {field.name: _typed_cell(index, field.type) for index, field in enumerate(fields)}
-    return cells.withColumns(typed).drop("kinds", "texts")
-
-
-def _typed_cell(index: int, sql_type: str) -> Column:
-    kind = {"string": _TEXT, "boolean": _BOOLEAN}.get(sql_type, _NUMBER)
-    text = F.when(F.substring("kinds", index + 1, 1) == kind, F.get("texts", index))
-    if kind != _NUMBER:
-        return text.try_cast(sql_type)
-    number = text.try_cast("double")
-    if sql_type == "double":
-        return F.when(F.abs(number) < float("inf"), number)
-    # A whole number may be stored as "3.0" or "1E+3".
-    return F.coalesce(text.try_cast(sql_type), F.when(number == F.rint(number), number).try_cast(sql_type))
-
-
-def _read_workbook(content: bytes, headers: list[str]) -> list[tuple]:
-    """``(sheet_row, kinds, texts)`` of the header row and of every later row that holds something."""
+    parsed = unpack_files(uploads, partial(_read_workbook, fields=fields), f"sheet_row int, {columns_ddl(fields)}")
+    return parsed if keep_header else parsed.where(~F.col("sheet_row").eqNullSafe(1))
+
+
+def _read_workbook(content: bytes, fields: Sequence[Field]) -> list[tuple]:
+    """The number and the fields of the header row and of every later row that holds something."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             rows = _filled_rows(archive)
-            number, top = next(rows, (1, {}))
-            titles = [(at, text) for at, (kind, text) in top.items() if number == 1 and kind == _TEXT]
-            positions = header_positions(titles, headers)
-            records = [(1, None, None)]
-            for number, cells in rows:
-                kinds, texts = zip(*[cells.get(position, _BLANK) for position in positions])
-                records.append((number, "".join(kinds), texts))
-            return records
+            number, titles = next(rows, (1, {}))
+            positions = header_positions(titles.items() if number == 1 else [], [field.header for field in fields])
+            wanted = [(position, field.type) for position, field in zip(positions, fields)]
+            records = [(number, *[_typed(cells.get(at), kind) for at, kind in wanted]) for number, cells in rows]
+            return [(1, *[None] * len(fields)), *records]
     except _DAMAGE as error:
         raise UnusableFile(f"unreadable workbook: {error}") from error
 
 
-def _filled_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
-    """The number and the ``{column: (kind, text)}`` cells of each non-empty row of the first sheet."""
+def _typed(cell: _Cell, sql_type: str) -> _Cell:
+    """The cell if it is of the kind that the type needs, else None."""
+    if isinstance(cell, (str, bool)):
+        return cell if sql_type == ("string" if isinstance(cell, str) else "boolean") else None
+    if cell is not None and sql_type == "double":
+        return float(cell)
+    if cell is not None and sql_type == "bigint" and cell == int(cell) and -(2**63) <= cell < 2**63:
+        return int(cell)
+    return None
+
+
+def _filled_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, _Cell]]]:
+    """The number and the cells by column of each non-empty row of the first sheet; an error cell is None."""
     sheet, shared = _first_sheet(archive)
     number = 0
     for _, row in ElementTree.iterparse(archive.open(sheet)):
@@ -94,19 +85,32 @@ def _filled_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, tupl
         cells, column = {}, 0
         for cell in row.findall(f"{namespace}c"):
             column = _column_number(cell.get("r", "")) or column + 1
-            stored_as = cell.get("t", "n")
-            text = cell.findtext(f"{namespace}v") or None
-            if stored_as == "inlineStr":
-                text = _rich_text(cell.find(f"{namespace}is"))
-            elif stored_as == "s" and text:
-                text = shared[int(text)]
-            if text is not None:
-                cells[column] = (_KINDS.get(stored_as, _OTHER), text)
+            if cell.get("t") == "inlineStr":
+                if (item := cell.find(f"{namespace}is")) is not None:
+                    cells[column] = _rich_text(item)
+            elif text := cell.findtext(f"{namespace}v"):
+                cells[column] = _stored_value(cell.get("t", "n"), text, shared)
         row.clear()
         if cells:
             yield number, cells
 
 
+def _stored_value(stored_as: str, text: str, shared: list[str]) -> _Cell:
+    if stored_as == "n":
+        try:
+            number = float(text)
+        except ValueError:
+            return None
+        if not math.isfinite(number):
+            return None
+        return int(text) if text.lstrip("-").isdigit() else number
+    if stored_as == "s":
+        return shared[int(text)]
+    if stored_as == "b":
+        return text in ("1", "true")
+    return text if stored_as == "str" else None
+
+
 def _first_sheet(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
     """The archive member that holds the first tab, and the workbook's shared strings."""
     members, shared = {}, []
@@ -120,10 +124,8 @@ def _first_sheet(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
     return members[link_ids[0]], shared
 
 
-def _rich_text(item: ElementTree.Element | None) -> str | None:
+def _rich_text(item: ElementTree.Element) -> str:
     """The text of a string item: plain, or joined from formatted runs, without phonetic hints."""
-    if item is None:
-        return None
     parts = [part for child in item for part in (child if child.tag.endswith("}r") else [child])]
     return "".join(part.text or "" for part in parts if part.tag.endswith("}t"))
 

@@ -1,0 +1,29 @@
+"""What the results of a grid search and of the whole purchase job must satisfy, whatever the grid."""
+
+import math
+
+import numpy as np
+
+from tests.support.compare import as_pandas
+
+
+def winner_of(search, settings):
+    """Check a search's table against the expected settings, in order, and return its best row."""
+    found = as_pandas(search, "grid_no")
+    assert list(found.iloc[:, 1 : 1 + len(settings[0])].itertuples(index=False, name=None)) == settings
+    np.testing.assert_allclose(found.mean_accuracy, found.filter(regex=r"^accuracy_\d").mean(axis=1))
+    assert list(found.index[found.best]) == [found.mean_accuracy.idxmax()]
+    assert list(found.test_accuracy.notna()) == list(found.test_roc_auc.notna()) == list(found.best)
+    return found[found.best].iloc[0]
+
+
+def comparison_of(result, larger_class):
+    """Check that the five models share balanced test rows and that their scores follow from the counts."""
+    found = as_pandas(result, "model").set_index("model")
+    assert list(found.index) == ["Boosted Trees", "Decision Tree", "Logistic Regression", "Random Forest", "SVM"]
+    assert set(found.test_rows) == set(found.tn + found.fp + found.fn + found.tp) == {math.ceil(2 * larger_class / 5)}
+    assert set(found.train_rows + found.test_rows) == {2 * larger_class}
+    assert (found.tp + found.fn - found.tn - found.fp).abs().max() <= 1
+    np.testing.assert_allclose(found.accuracy, (found.tp + found.tn) / found.test_rows)
+    np.testing.assert_allclose(found.f1, 2 / (1 / found.precision + 1 / found.recall))
+    return found
