@@ -11,6 +11,7 @@ import math
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +38,13 @@ def robust_lowess(frame: DataFrame, x: str, y: str, span: Fraction = Fraction(2,
     cells = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_x", outputCol="_cell")
     known = checkpoint(cells.transform(known))
 
-    smoothed = _fit(known, F.lit(1.0), span, len(edges) + 1)
+    smoothed = _fit(known, F.lit(1.0), span, edges)
     for _ in range(reweights):
         error = F.abs(F.col("_y") - smoothed)
         scale = _OUTLIER_MEDIANS * exact_quantiles(known, error, {"median": 0.5}).first().median
         if scale == 0:
             break
-        smoothed = _fit(known, (1 - F.least(error / scale, F.lit(1.0)) ** 2) ** 2, span, len(edges) + 1)
+        smoothed = _fit(known, (1 - F.least(error / scale, F.lit(1.0)) ** 2) ** 2, span, edges)
     return cells.transform(points).select(*frame.columns, smoothed.alias("smoothed"))
 
 
@@ -56,39 +57,60 @@ def _cell_edges(points: DataFrame) -> list[float]:
     return np.union1d(by_rank, np.linspace(by_rank[0], by_rank[-1], CELLS // 2)).tolist()
 
 
-def _fit(points: DataFrame, weight: Column, span: Fraction, cell_count: int) -> Column:
+def _fit(points: DataFrame, weight: Column, span: Fraction, edges: list[float]) -> Column:
     """One pass: the fitted curve as an expression over ``_x`` and ``_cell``."""
-    centre = F.when(F.min("_x") == F.max("_x"), F.min("_x")).otherwise(F.avg("_x"))
-    sums = points.groupBy("_cell").agg(centre, F.count("*"), F.sum(weight), F.sum(weight * F.col("_y")))
-    filled, centres, rows, weights, totals = np.array(sorted(sums.collect())).T
-    levels, slopes = _local_lines(centres, rows, weights, totals, span)
-
-    nearest_filled = np.searchsorted(filled, np.arange(cell_count)).clip(max=len(filled) - 1)
-    at, level, slope = (
-        F.get(literal_doubles(column[nearest_filled]), F.col("_cell").cast("int"))
-        for column in (centres, levels, slopes)
+
+    def of_cell(values: np.ndarray) -> Column:
+        return F.get(literal_doubles(values), F.col("_cell").cast("int"))
+
+    # Cell 0 lies below the first edge. Measuring x from the edge, as u, keeps its squares from cancelling.
+    starts = np.array([edges[0], *edges])
+    terms = points.withColumns({"w": weight, "u": F.col("_x") - of_cell(starts)})
+    sums = {"w": "w", "wu": "w * u", "wuu": "w * u * u", "wy": "w * _y", "wuy": "w * u * _y", "u": "u", "n": "1"}
+    aggregated = terms.groupBy("_cell").agg(
+        F.min("_x").alias("low"),
+        F.max("_x").alias("high"),
+        *[F.expr(f"sum({term}) AS {name}") for name, term in sums.items()],
     )
-    return level + slope * (F.col("_x") - at)
-
-
-def _local_lines(
-    centres: np.ndarray, rows: np.ndarray, weights: np.ndarray, totals: np.ndarray, span: Fraction
-) -> tuple[np.ndarray, np.ndarray]:
-    """The level and slope at each centre of the tricube-weighted line through the cells around it."""
-    levels, slopes = np.zeros(len(centres)), np.zeros(len(centres))
-    wanted = math.floor(int(rows.sum()) * span)
-    for index, centre in enumerate(centres):
-        offsets = centres - centre
-        distances = np.abs(offsets)
-        order = np.argsort(distances)
-        radius = distances[order[np.searchsorted(np.cumsum(rows[order]), wanted)]]
-        kernel = (1 - np.minimum(distances / radius, 1) ** 3) ** 3 if radius else 1.0 * (distances == 0)
-        mass = kernel * weights
-        if not mass.any():
+    cells = pd.DataFrame(sorted(aggregated.collect()), columns=aggregated.columns)
+    cells["start"] = starts[cells["_cell"].astype(int)]
+
+    centres = (cells.start + cells.u / cells.n).to_numpy()
+    levels = _local_levels(cells, centres, _radii(cells, centres, span))
+    slopes = np.gradient(levels, centres) if len(cells) > 1 else np.zeros(1)
+    nearest = np.searchsorted(cells["_cell"], np.arange(len(starts))).clip(max=len(cells) - 1)
+    return of_cell(levels[nearest]) + of_cell(slopes[nearest]) * (F.col("_x") - of_cell(centres[nearest]))
+
+
+def _radii(cells: pd.DataFrame, centres: np.ndarray, span: Fraction) -> np.ndarray:
+    """Around each centre, the least distance that holds the given share of the rows, if they fill cells evenly."""
+    total, last = int(cells.n.sum()), cells.n.cumsum() - 1
+    run = max(math.floor(total * span), 1) - 1
+    ranks = np.column_stack([last - cells.n + 1, last]).ravel()
+
+    def x_at(rank: np.ndarray) -> np.ndarray:
+        return np.interp(rank, ranks, cells[["low", "high"]].to_numpy().ravel())
+
+    # The nearest rows are a run of consecutive ranks: the one whose middle comes closest to the centre.
+    firsts = np.union1d(ranks, ranks - run).clip(0, total - 1 - run)
+    best = np.interp(centres, (x_at(firsts) + x_at(firsts + run)) / 2, firsts)
+    either = np.array([np.floor(best), np.ceil(best)])
+    return np.maximum(centres - x_at(either), x_at(either + run) - centres).min(axis=0)
+
+
+def _local_levels(cells: pd.DataFrame, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """At each centre, the value of the tricube-weighted line through the rows around it; 0 without any."""
+    starts, w, wu, wuu, wy, wuy = cells[["start", "w", "wu", "wuu", "wy", "wuy"]].to_numpy().T
+    levels = np.zeros(len(centres))
+    for index, (centre, radius) in enumerate(zip(centres, radii)):
+        distances = np.abs(centres - centre)
+        kernel = (1 - np.minimum(distances / radius, 1) ** 3) ** 3 if radius > 0 else 1.0 * (distances == 0)
+        if not (mass := kernel @ w):
             continue
-        middle, mean = mass @ offsets / mass.sum(), kernel @ totals / mass.sum()
-        if np.count_nonzero(mass) > 1:
-            deviations = offsets - middle
-            slopes[index] = (kernel * deviations) @ (totals - mean * weights) / (mass @ deviations**2)
-        levels[index] = mean - slopes[index] * middle
-    return levels, slopes
+        mean_x, mean_y = kernel @ (w * (starts - centre) + wu) / mass, kernel @ wy / mass
+        levels[index] = mean_y
+        if np.count_nonzero(kernel * w) > 1:
+            offsets = starts - centre - mean_x
+            covariance = kernel @ (offsets * (wy - mean_y * w) + wuy - mean_y * wu)
+            levels[index] -= mean_x * covariance / (kernel @ (w * offsets**2 + 2 * offsets * wu + wuu))
+    return levels

@@ -96,11 +96,12 @@ def complete_sessions(sessions: DataFrame) -> DataFrame:
     return complete.withColumn("label", F.col("revenue").cast("int"))
 
 
-def align_requests(requests: DataFrame, encoder: FeatureEncoder, scaler: Standardizer) -> DataFrame:
-    """One row per request, retries aside, with ``valid`` and the ``features`` a model expects.
+def without_retries(requests: DataFrame) -> DataFrame:
+    """One row per request. Retries are copies, and are merged within each task before the shuffle."""
+    return requests.select("request_id", "features").dropDuplicates(["request_id"])
+
 
-    On a stream the ids seen are kept as state without a watermark, since a retry may come at any time.
-    """
-    distinct = requests.select("request_id", "features").dropDuplicates(["request_id"])
-    aligned = encoder.align(distinct, F.col("features.feature"), F.col("features.amount"))
+def align_requests(requests: DataFrame, encoder: FeatureEncoder, scaler: Standardizer) -> DataFrame:
+    """Each request with ``valid`` and the scaled ``features`` that a model expects."""
+    aligned = encoder.align(requests, F.col("features.feature"), F.col("features.amount"))
     return scaler.transform(aligned).select("request_id", "valid", "features")

@@ -115,7 +115,7 @@ def tune(data: PurchaseData, name: str, grid: Sequence[Learner], model_folder: s
 
 
 def score_requests(requests: DataFrame, bundle: ModelBundle, name: str) -> DataFrame:
-    """Answer each request once with the named model; an invalid one gets nulls. Also runs on a stream."""
+    """Answer each request with the named model; an invalid one gets nulls. Also runs on a stream."""
     aligned = align_requests(requests, bundle.encoder, bundle.scaler)
     placeholder = F.array_repeat(F.lit(0.0), len(bundle.encoder.feature_names))
     scored = bundle.models[name].transform(aligned.withColumn("features", F.coalesce("features", placeholder)))

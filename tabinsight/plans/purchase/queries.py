@@ -16,7 +16,7 @@ from tabinsight.operators.metrics import binary_metrics
 from tabinsight.operators.reshape import long_numbers, reindex, with_keys
 from tabinsight.operators.sampling import contiguous_folds, train_test_split
 from tabinsight.plans.purchase import jobs, models
-from tabinsight.plans.purchase.dataset import TEST_SHARE, PurchaseData, align_requests, complete_sessions
+from tabinsight.plans.purchase.dataset import TEST_SHARE, PurchaseData, align_requests, complete_sessions, without_retries
 from tabinsight.plans.sessions.columns import MEASURES
 from tabinsight.runtime import fresh_folder
 from tabinsight.sources.sinks import OutputFolder
@@ -81,7 +81,7 @@ def purchase_features_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_visit_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incomplete scoring requests in the layout and on the scale of the training features."""
     data = _encoded(spark, data_dir).scaled()
-    return align_requests(read_table(spark, data_dir, "new_visits"), data.encoder, data.scaler)
+    return align_requests(without_retries(read_table(spark, data_dir, "new_visits")), data.encoder, data.scaler)
 
 
 def smote_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabinsight.runtime import fresh_folder, run_together
 
+# Readers tell a finished folder by its _SUCCESS file, which some clusters turn off by default.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -29,7 +32,7 @@ class OutputFolder:
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored, so later steps do not compute it again."""
-        frame.write.parquet(self.path(name), mode="overwrite")
+        frame.write.option(_MARK_SUCCESS, True).parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def write_tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:

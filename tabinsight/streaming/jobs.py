@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tabinsight.functions.numeric import varies
 from tabinsight.ml.persistence import ModelBundle
 from tabinsight.operators.profile import column_stats
 from tabinsight.operators.reshape import reindex, with_keys
@@ -27,7 +28,7 @@ from tabinsight.sources.schemas import SESSION_FIELDS
 from tabinsight.sources.sinks import OutputFolder
 from tabinsight.sources.uploads import quarantined
 from tabinsight.sources.workbooks import parse_workbooks
-from tabinsight.streaming.upserts import UpsertTable
+from tabinsight.streaming.upserts import UpsertTable, read_finished
 
 _CATEGORY_COLUMNS = {
     labels.INEFFICIENT: "inefficient",
@@ -61,9 +62,10 @@ def update_session_profile(sessions: DataFrame, output: OutputFolder) -> DataFra
 
 def update_catalogue(pages: DataFrame, output: OutputFolder) -> DataFrame:
     """Keep the ``catalogue`` current and append to ``failed_fetches``. The state is one product per URL."""
+    failed = failures(pages).writeStream.format("parquet").option("path", output.path("failed_fetches"))
     streams = [
         partial(_keep_current, latest_products(pages), "url", output, "catalogue"),
-        partial(_append, failures(pages), output, "failed_fetches"),
+        partial(_catch_up, failed, output, "failed_fetches"),
     ]
     return run_together(output.spark, streams)[0]
 
@@ -71,9 +73,24 @@ def update_catalogue(pages: DataFrame, output: OutputFolder) -> DataFrame:
 def score_arriving_visits(
     requests: DataFrame, output: OutputFolder, model_folder: str, name: str = models.LOGISTIC
 ) -> DataFrame:
-    """Append one answer per request to ``scored_visits``, from a saved model. The state is the ids answered."""
-    bundle = ModelBundle.load(output.spark, model_folder, [name])
-    return _append(models.score_requests(requests, bundle, name), output, "scored_visits")
+    """Append one answer per request to ``scored_visits``, from a saved model.
+
+    The state is one answer per request. A streaming ``dropDuplicates`` would send every retry of a
+    request to the same task; an aggregation merges them before the shuffle.
+    """
+    answers = models.score_requests(requests, ModelBundle.load(output.spark, model_folder, [name]), name)
+    # On a stream this is the start of the micro-batch, and a repeated batch keeps it.
+    stamped = answers.withColumn("seen", F.current_timestamp())
+    merged = stamped.groupBy("request_id").agg(
+        *[F.first(column).alias(column) for column in answers.columns[1:]], varies("seen").alias("answered_before")
+    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(~F.col("answered_before")).drop("answered_before")
+        output.write_table(f"scored_visits/batch={batch_id}", new)
+
+    _catch_up(merged.writeStream.outputMode("update").foreachBatch(append), output, "scored_visits")
+    return read_finished(output.spark, output.path("scored_visits"), answers.schema)
 
 
 def update_workbook_sessions(uploads: DataFrame, output: OutputFolder) -> DataFrame:
@@ -104,12 +121,6 @@ def _keep_current(aggregate: DataFrame, key: str, output: OutputFolder, name: st
     return table.read()
 
 
-def _append(rows: DataFrame, output: OutputFolder, name: str) -> DataFrame:
-    """Append through Spark's file sink, whose log hides the files of failed batches, and return the table."""
-    _catch_up(rows.writeStream.format("parquet").option("path", output.path(name)), output, name)
-    return output.spark.read.schema(rows.schema).parquet(output.path(name))
-
-
 def _catch_up(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:
     query = writer.option("checkpointLocation", output.path(f"progress/{name}")).trigger(availableNow=True).start()
     try:

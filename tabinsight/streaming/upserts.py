@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tabinsight.sources.sinks import OutputFolder
+
 _BATCH = "_batch"
 
 
@@ -36,15 +38,15 @@ class UpsertTable:
         """Store the changes of one micro-batch."""
         name = f"batch-{batch_id:012d}"
         rows, kind = changes.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(_BATCH)), "changes"
-        earlier = _since_last_full([folder for folder in self._finished() if folder < name])
+        earlier = _since_last_full([folder for folder in _finished(self.spark, self.path) if folder < name])
         if len(earlier) >= self.compact_after:
             rows, kind = self._newest(rows.unionByName(self._stored(earlier))), "full"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{name}-{kind}", mode="overwrite")
+        OutputFolder(self.spark, self.path).write_table(f"{name}-{kind}", rows)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self._newest(self._stored(_since_last_full(self._finished()))).select(*self.schema.names)
+        folders = _since_last_full(_finished(self.spark, self.path))
+        return self._newest(self._stored(folders)).select(*self.schema.names)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         latest = rows.groupBy(*self.key).agg(F.max(F.struct(*self.version)).alias("version"))
@@ -54,11 +56,16 @@ class UpsertTable:
         schema = StructType([*self.schema.fields, StructField(_BATCH, LongType())])
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _finished(self) -> list[str]:
-        """The completely written folders, in batch order."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch-*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-        return sorted(marker.getPath().getParent().getName() for marker in found)
+
+def read_finished(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all completely written batch folders below ``path``; none before the first batch."""
+    return spark.read.schema(schema).parquet(*[f"{path}/{folder}" for folder in _finished(spark, path)])
+
+
+def _finished(spark: SparkSession, path: str) -> list[str]:
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
+    return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
 def _since_last_full(folders: list[str]) -> list[str]:

@@ -206,10 +206,15 @@ def test_whole_purchase_job_and_scoring_with_what_it_saved(spark, small_dir, odd
     assert list(cells.n) == list(found.loc["Random Forest", ["tn", "fp", "fn", "tp"]])
     assert {"densities", "feature_importance", "tree_nodes"} <= set(os.listdir(output.root))
 
+    requests = read_table(spark, odd_dir, "new_visits").union(read_table(spark, small_dir, "new_visits"))
+    valued = requests.where("exists(features, entry -> entry.feature = 'page_values' AND entry.amount > 0)")
+    valued_ids = as_pandas(valued).request_id
     for name in (models.FOREST, models.SVM):
-        requests = read_table(spark, odd_dir, "new_visits")
         answers = as_pandas(jobs.score_visits(requests, output, output.path("models"), name), "request_id")
-        assert list(answers.request_id[~answers.valid]) == [4, 6, 8, 9] and len(answers) == 10
+        assert answers.request_id.is_unique and list(answers[:10].query("~valid").request_id) == [4, 6, 8, 9]
         assert answers[~answers.valid].iloc[:, 2:].isna().all(axis=None)
-        assert 0 <= answers.probability[0] == answers.probability[5] < answers.probability[2] <= 1
+        assert answers.probability[answers.valid].between(0, 1).all()
+        assert answers.probability[0] == answers.probability[5]
+        without, with_value = answers.probability.groupby(answers.request_id.isin(valued_ids)).mean()
+        assert with_value > without + 0.3
         assert list(answers.outcome == "Will Purchase") == list(answers.probability > 0.5)
