@@ -8,9 +8,11 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabinsight.functions.numeric import literal_doubles
+
 VECTOR = "feature_vector"
 PROBABILITY_THRESHOLD = 0.5
 
@@ -38,17 +40,30 @@ class AsVector(Stage):
         return dataset.withColumn(VECTOR, array_to_vector("features"))
 
 
-class PositiveScore(Stage):
-    """Replaces MLlib's per-class vectors by ``score`` and ``prediction``."""
+class MeanProbability(Stage):
+    """Replaces MLlib's vectors of class probabilities by ``score`` and ``prediction``."""
 
     sources = param("sources", "vector columns whose entries for class 1 are averaged into the score")
-    threshold = param("threshold", "the score above which the prediction is 1")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         sources = self["sources"]
-        scored = dataset.withColumn("score", sum(vector_to_array(name)[1] for name in sources) / len(sources))
-        prediction = (F.col("score") > self["threshold"]).cast("int")
-        return scored.withColumn("prediction", prediction).drop(VECTOR, *sources)
+        mean = sum(vector_to_array(name)[1] for name in sources) / len(sources)
+        return with_score(dataset, mean, PROBABILITY_THRESHOLD).drop(VECTOR, *sources)
+
+
+class LinearScore(Stage):
+    """Scores rows by a weighted sum of their features."""
+
+    weights = param("weights", "the weight of each feature")
+    intercept = param("intercept", "the constant term")
+    log_odds = param("log_odds", "whether the sum is log odds, to be scored as a probability, or a margin")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        terms = F.zip_with("features", literal_doubles(self["weights"]), lambda value, weight: value * weight)
+        total = F.aggregate(terms, F.lit(self["intercept"]), lambda so_far, term: so_far + term)
+        if self["log_odds"]:
+            return with_score(dataset, 1 / (1 + F.exp(-total)), PROBABILITY_THRESHOLD)
+        return with_score(dataset, total, 0.0)
 
 
 class ConstantScore(Stage):
@@ -61,6 +76,11 @@ class ConstantScore(Stage):
         return dataset.withColumns({"score": F.lit(self["score"]), "prediction": F.lit(self["prediction"])})
 
 
+def with_score(dataset: DataFrame, score: Column, threshold: float) -> DataFrame:
+    """Add ``score``, and a ``prediction`` of 1 where it is strictly above the threshold."""
+    return dataset.withColumn("score", score).withColumn("prediction", (F.col("score") > threshold).cast("int"))
+
+
 def probability_columns(name: str = "class_probabilities") -> dict[str, str]:
     """The column settings for an MLlib classifier that is to emit its probabilities and nothing else."""
     return {"featuresCol": VECTOR, "probabilityCol": name, "rawPredictionCol": "", "predictionCol": ""}
@@ -69,9 +89,9 @@ def probability_columns(name: str = "class_probabilities") -> dict[str, str]:
 def probability_model(*members: Transformer) -> PipelineModel:
     """A classifier whose score is the mean probability of class 1 among fitted MLlib models."""
     sources = [member.getProbabilityCol() for member in members]
-    return PipelineModel([AsVector(), *members, PositiveScore(sources=sources, threshold=PROBABILITY_THRESHOLD)])
+    return PipelineModel([AsVector(), *members, MeanProbability(sources=sources)])
 
 
 def mllib_models(model: PipelineModel) -> list[Transformer]:
-    """The MLlib models inside a classifier; none if it was fitted on a single class."""
+    """The MLlib models inside a tree classifier; none if it was fitted on a single class."""
     return [stage for stage in model.stages if not isinstance(stage, Stage)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabinsight.functions.draws import SEED, draw_bits
 from tabinsight.functions.matrices import to_lists, to_matrix
-from tabinsight.ml.stages import VECTOR, AsVector, PositiveScore, Stage, mllib_models, param
+from tabinsight.ml.stages import VECTOR, AsVector, LinearScore, Stage, param, with_score
 from tabinsight.ml.training import Learner, TrainingSet, partitions_for
 from tabinsight.ml.tuning import out_of_fold_scores
 from tabinsight.runtime import checkpoint, run_together
@@ -23,7 +23,7 @@ from tabinsight.runtime import checkpoint, run_together
 LANDMARKS = 256
 
 # The hinge loss converges slowly at the end. This stops about 0.1% above the least objective.
-_MAX_ITERATIONS, _TOLERANCE = 200, 3e-4
+_MAX_ITERATIONS, _TOLERANCE = 100, 3e-4
 # With a single class every margin is 1 or -1, and a sigmoid this steep turns it into certainty.
 _CERTAIN_SLOPE = -50.0
 
@@ -41,66 +41,97 @@ class SupportVectorMachine(Learner):
         if self.kernel not in ("linear", "rbf"):
             raise ValueError(f"The kernel must be 'linear' or 'rbf', not {self.kernel!r}.")
 
-    def objective(self, model: PipelineModel, rows: DataFrame) -> float:
-        """The value that fitting minimises, for a fitted model on the given rows."""
+    def objective(self, line: LinearScore, rows: DataFrame) -> float:
+        """The value that fitting minimises, for a linear machine on the given rows."""
         sign = 2 * F.col("label") - 1
-        loss = model.transform(rows).agg(F.sum(F.greatest(1 - sign * F.col("score"), F.lit(0.0)))).first()[0]
-        squares = sum(fitted.coefficients.dot(fitted.coefficients) for fitted in mllib_models(model))
-        return float(squares / 2 + self.cost * (loss or 0.0))
+        loss = line.transform(rows).agg(F.sum(F.greatest(1 - sign * F.col("score"), F.lit(0.0)))).first()[0]
+        return sum(weight**2 for weight in line["weights"]) / 2 + self.cost * (loss or 0.0)
 
     def _fit(self, training: TrainingSet) -> PipelineModel:
-        mapping = RadialKernelMap.learn(training) if self.kernel == "rbf" else AsVector()
         machine = LinearSVC(
             featuresCol=VECTOR,
-            rawPredictionCol="margins",
-            predictionCol="",
             regParam=1 / (self.cost * training.size),
             standardization=False,
             maxIter=_MAX_ITERATIONS,
             tol=_TOLERANCE,
         )
-        fitted = machine.fit(mapping.transform(training.rows))
-        return PipelineModel([mapping, fitted, PositiveScore(sources=["margins"], threshold=0.0)])
+        if self.kernel == "linear":
+            fitted = machine.fit(AsVector().transform(training.rows))
+            stage = partial(LinearScore, weights=fitted.coefficients.toArray().tolist(), log_odds=False)
+        else:
+            kernel = RadialKernel.learn(training)
+            fitted = machine.fit(AsVector().transform(kernel.map_features(training.rows)))
+            weights = (kernel.whitening() @ fitted.coefficients.toArray()).tolist()
+            stage = partial(RadialScore, weights=weights, gamma=kernel.gamma, landmarks=kernel.landmarks.tolist())
+        return PipelineModel([stage(intercept=fitted.intercept)])
 
 
-def linear_weights(model: PipelineModel, width: int) -> list[float]:
-    """The intercept of a fitted linear machine, followed by the weights of its ``width`` features."""
-    if fitted := mllib_models(model):
-        return [fitted[0].intercept, *fitted[0].coefficients.toArray().tolist()]
-    return [model.stages[0]["score"], *[0.0] * width]
+def separating_line(model: PipelineModel, width: int) -> LinearScore:
+    """The weights and intercept of a fitted linear machine; all weights are 0 if it saw a single class."""
+    stage = model.stages[0]
+    if isinstance(stage, LinearScore):
+        return stage
+    return LinearScore(weights=[0.0] * width, intercept=stage["score"], log_odds=False)
 
 
-class RadialKernelMap(Stage):
-    """Maps features to vectors whose dot products approximate ``exp(-gamma * squared distance)``.
+@dataclass(frozen=True)
+class RadialKernel:
+    """The kernel ``exp(-gamma * squared distance)`` between rows and a fixed number of landmark rows.
 
-    An exact kernel machine compares all pairs of rows. The Nystroem method (Williams and Seeger 2001)
-    compares each row with a fixed number of landmark rows, after which a linear machine will do.
+    An exact kernel machine compares all pairs of rows. By the Nystroem method (Williams and Seeger 2001),
+    a row's similarities to the landmarks stand in for that, after which a linear machine will do.
     """
 
-    gamma = param("gamma", "the inverse width of the kernel")
-    landmarks = param("landmarks", "the features of the landmark rows")
+    gamma: float
+    landmarks: np.ndarray
 
     @classmethod
-    def learn(cls, training: TrainingSet) -> RadialKernelMap:
+    def learn(cls, training: TrainingSet) -> RadialKernel:
         """Random landmarks, and ``gamma = 1 / (features * variance of all values)``."""
         sample = training.rows.orderBy(draw_bits("landmarks", SEED, *training.key)).select("features").take(LANDMARKS)
         variance = training.rows.select(F.explode("features").alias("value")).agg(F.var_pop("value")).first()[0]
-        landmarks = [row.features for row in sample]
-        return cls(gamma=1 / (len(landmarks[0]) * variance) if variance else 1.0, landmarks=landmarks)
+        landmarks = np.array([row.features for row in sample])
+        return cls(1 / (landmarks.shape[1] * variance) if variance else 1.0, landmarks)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        gamma, landmarks = self["gamma"], np.array(self["landmarks"])
-        strengths, directions = np.linalg.eigh(_radial_kernel(landmarks, landmarks, gamma))
+    def similarities(self, rows: np.ndarray) -> np.ndarray:
+        """The kernel between each row and each landmark."""
+        squares = (rows**2).sum(axis=1)[:, None] + (self.landmarks**2).sum(axis=1) - 2 * rows @ self.landmarks.T
+        return np.exp(-self.gamma * np.maximum(squares, 0))
+
+    def whitening(self) -> np.ndarray:
+        """The inverse square root of the kernel among the landmarks."""
+        strengths, directions = np.linalg.eigh(self.similarities(self.landmarks))
         kept = strengths > 1e-8 * strengths[-1]
-        # The symmetric inverse root is unique, so a saved model maps alike on every machine.
-        whitening = (directions[:, kept] / np.sqrt(strengths[kept])) @ directions[:, kept].T
+        return (directions[:, kept] / np.sqrt(strengths[kept])) @ directions[:, kept].T
+
+    def map_features(self, rows: DataFrame) -> DataFrame:
+        """Replace ``features`` by arrays whose dot products approximate the kernel."""
+        whitening = self.whitening()
 
         @F.arrow_udf("array<double>")
         def mapped(features: pa.Array) -> pa.Array:
-            vectors = _radial_kernel(to_matrix(features), landmarks, gamma) @ whitening
+            vectors = self.similarities(to_matrix(features)) @ whitening
             return to_lists(vectors, np.full(len(vectors), vectors.shape[1]))
 
-        return dataset.withColumn(VECTOR, array_to_vector(mapped("features")))
+        return rows.withColumn("features", mapped("features"))
+
+
+class RadialScore(Stage):
+    """Scores rows by a weighted sum of their similarities to the landmarks."""
+
+    gamma = param("gamma", "the inverse width of the kernel")
+    landmarks = param("landmarks", "the features of the landmark rows")
+    weights = param("weights", "the weight of each landmark")
+    intercept = param("intercept", "the constant term")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        kernel, weights = RadialKernel(self["gamma"], np.array(self["landmarks"])), np.array(self["weights"])
+
+        @F.arrow_udf("double")
+        def weighted(features: pa.Array) -> pa.Array:
+            return pa.array((kernel.similarities(to_matrix(features)) * weights).sum(axis=1))
+
+        return with_score(dataset, weighted("features") + self["intercept"], 0.0)
 
 
 class MarginSigmoid(Stage):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabinsight.functions.numeric import above
 from tabinsight.ml.persistence import ModelBundle
-from tabinsight.ml.svm import SupportVectorMachine, calibrate, linear_weights
+from tabinsight.ml.svm import SupportVectorMachine, calibrate, separating_line
 from tabinsight.ml.training import Learner
 from tabinsight.ml.trees import feature_importance
 from tabinsight.ml.tuning import best_trial, grid_search
@@ -140,9 +140,9 @@ def purchase_svm_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the linear support vector machine, with the objective they reach."""
     data, machine = _encoded(spark, data_dir).scaled(), models.UNTUNED[models.SVM]
     training, names = data.training_set(), data.encoder.feature_names
-    model = machine.fit(training)
-    objective = machine.objective(model, training.rows)
-    weights = zip(["intercept", *names], linear_weights(model, len(names)))
+    line = separating_line(machine.fit(training), len(names))
+    objective = machine.objective(line, training.rows)
+    weights = zip(["intercept", *names], [line["intercept"], *line["weights"]])
     rows = [(name, ordinal, weight, objective) for ordinal, (name, weight) in enumerate(weights)]
     return literal_table(spark, rows, "feature string, ordinal int, weight double, objective double")
 

@@ -8,11 +8,9 @@ from dataclasses import astuple
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.functions import vector_to_array
 
-from tabinsight.ml.logistic import fit_multinomial
-from tabinsight.ml.stages import VECTOR
-from tabinsight.ml.svm import RadialKernelMap, SupportVectorMachine
+from tabinsight.ml.logistic import Logistic, fit_multinomial
+from tabinsight.ml.svm import RadialKernel, SupportVectorMachine
 from tabinsight.ml.training import TrainingSet
 from tabinsight.ml.trees import BoostedTrees, DecisionTree, RandomForest, tree_nodes
 from tabinsight.plans.efficiency.jobs import assess_design
@@ -74,6 +72,16 @@ def test_logistic_probabilities_are_those_of_the_optimum(spark, medium_dir, held
     assert list(found.prediction) == list(found.probability > 0.5)
 
 
+@pytest.mark.parametrize("spread", [1.0, 0.0], ids=["collinear", "constant"])
+def test_logistic_model_copes_with_redundant_features(spark, spread):
+    draw = np.random.default_rng(8)
+    flag, value = draw.random(80) < 0.4, draw.normal(size=80)
+    points, labels = 0.1 + spread * np.column_stack([flag, ~flag, value, np.ones(80)]), flag + value > draw.random(80)
+    training = training_set(spark, points, labels)
+    found = as_pandas(Logistic().fit(training).transform(training.rows), "id")
+    np.testing.assert_allclose(found.score, brute_force.logistic_model(points, labels.astype(int))(points), rtol=1e-4)
+
+
 def test_linear_machine_comes_within_half_a_percent_of_the_least_objective(spark, medium_dir, held_out):
     features, labels, _ = held_out
     inputs = brute_force.standardised(features, features).to_numpy(), labels.to_numpy()
@@ -93,9 +101,8 @@ def test_radial_machine_beats_page_value_on_held_out_sessions(spark, medium_dir,
 
 def test_kernel_map_approximates_the_radial_kernel(spark, small_dir):
     training = PurchaseData.encode(read_table(spark, small_dir, "shop_sessions")).scaled().training_set()
-    mapped = RadialKernelMap.learn(training).transform(training.rows)
-    found = as_pandas(mapped.select("features", vector_to_array(VECTOR).alias("mapped")))
-    points, vectors = np.vstack(found.features), np.vstack(found.mapped)
+    mapped = RadialKernel.learn(training).map_features(training.rows)
+    points, vectors = (np.vstack(as_pandas(rows, "session_id").features) for rows in (training.rows, mapped))
     squares = np.array([((points - point) ** 2).sum(axis=1) for point in points])
     assert np.abs(vectors @ vectors.T - np.exp(-squares / (points.shape[1] * points.var()))).mean() < 0.01
 
