@@ -166,8 +166,3 @@ def calibrate(machine: SupportVectorMachine, training: TrainingSet, folds: int)
         fitted = LogisticRegression().fit(margins.select("label", array_to_vector(F.array("score")).alias("features")))
         sigmoid = MarginSigmoid(a=-float(fitted.coefficients[0]), b=-fitted.intercept)
     return Calibration(PipelineModel([*model.stages, sigmoid]), sigmoid.transform(margins))
-
-
-def _radial_kernel(rows: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    squares = (rows**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1) - 2 * rows @ landmarks.T
-    return np.exp(-gamma * np.maximum(squares, 0))

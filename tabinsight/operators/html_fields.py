@@ -15,6 +15,7 @@ from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabinsight.runtime import spread
@@ -32,6 +33,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+# Python refuses to convert numbers of thousands of digits.
+_ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _CACHED_TAGS = 4_096
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -71,7 +74,7 @@ def extract_fields(pages: DataFrame, rules: Mapping[str, Element], html: str = "
         for batch in batches:
             texts = {name: [] for name in rules}
             for source in batch.column(html):
-                page = _Page(source.as_py() or "", read_attributes)
+                page = _Page((source.as_py() or b"").decode(errors="replace"), read_attributes)
                 for name, rule in rules.items():
                     texts[name].append(page.text(rule))
             result = batch.drop_columns(html)
@@ -79,11 +82,16 @@ def extract_fields(pages: DataFrame, rules: Mapping[str, Element], html: str = "
             yield pa.record_batch(columns, names=[*result.schema.names, *rules])
 
     added = [StructField(name, StringType()) for name in rules]
-    return spread(pages).mapInArrow(extract, StructType(pages.drop(html).schema.fields + added))
+    as_bytes = spread(pages).withColumn(html, F.col(html).cast("binary"))
+    return as_bytes.mapInArrow(extract, StructType(pages.drop(html).schema.fields + added))
+
+
+def _decoded(text: str) -> str:
+    return unescape(_ENDLESS_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _read_attributes(markup: str) -> dict[str, str]:
-    found = {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(markup)}
+    found = {name.lower(): _decoded("".join(value)) for name, *value in _ATTRIBUTE.findall(markup)}
     return {**found, "class": " ".join(found.get("class", "").split())}
 
 
@@ -118,7 +126,7 @@ class _Page:
 
     def text(self, rule: Element) -> str | None:
         start = self._find(rule)
-        return None if start is None else "".join(map(unescape, self._texts[start + 1 : self._end(start) + 1]))
+        return None if start is None else "".join(map(_decoded, self._texts[start + 1 : self._end(start) + 1]))
 
     def _end(self, start: int) -> int:
         return self._ends.get(start, len(self._attributes))

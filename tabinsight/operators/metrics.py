@@ -14,7 +14,6 @@ from tabinsight.operators.reshape import with_keys
 from tabinsight.sources.tables import literal_table
 
 BINARY_COUNTS = ("tn", "fp", "fn", "tp")
-BINARY_SCORES = ("accuracy", "precision", "recall", "f1")
 
 
 def binary_metrics(frame: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:

@@ -30,6 +30,11 @@ def in_slices(frame: DataFrame, order: Sequence[Column | str], by: Sequence[str]
     return checkpoint(ranged.withColumns({SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}))
 
 
+def slice_per_task(ordered: DataFrame) -> DataFrame:
+    """Prepare the result of ``in_slices`` for a window, whose own hashing would pile several slices on one task."""
+    return ordered.repartitionById(max(ordered.rdd.getNumPartitions(), 1), SLICE)
+
+
 def within_slice(by: Sequence[str] = ()) -> WindowSpec:
     """The window over a group's rows in one slice."""
     return Window.partitionBy(*by, SLICE).orderBy(PLACE)

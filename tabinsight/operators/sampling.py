@@ -112,6 +112,12 @@ def contiguous_folds(
     return numbered.withColumn("fold", fold.cast("int")).drop("_size")
 
 
+def dealt_folds(frame: DataFrame, order: Sequence[Column | str], folds: int, stratify: str | None = None) -> DataFrame:
+    """Add ``fold``, dealing the ordered rows out in turn, so that every fold spans the whole order."""
+    numbered = number_rows(frame, [stratify, *order] if stratify else order, name="fold")
+    return numbered.withColumn("fold", (F.col("fold") % folds).cast("int"))
+
+
 def _bucket_counts(hashed: DataFrame, shift: int) -> dict:
     """``{stratum: {bucket: rows}}``, where a bucket is a hash without its last ``shift`` bits."""
     counted = hashed.groupBy("_stratum", F.shiftright("_bits", shift)).count()

@@ -55,7 +55,7 @@ def link_listings(catalogue: DataFrame) -> DataFrame:
         at("b", "url").alias("url_b"),
         "perfume",
         F.get(F.lit(list(RULES)), "rule").alias("matched_on"),
-        "ingredient_overlap",
+        _overlap(at("a", "items"), at("b", "items")).alias("ingredient_overlap"),
         at("a", "price_min").alias("price_a"),
         at("b", "price_min").alias("price_b"),
     )
@@ -120,11 +120,9 @@ def _links(products: DataFrame) -> DataFrame:
         pairs = pairs.join(details.toDF(f"identity_{side}", side), f"identity_{side}")
 
     a, b, rule, overlap = F.col("a"), F.col("b"), F.col("rule"), F.col("ingredient_overlap")
-    shared = F.size(F.array_intersect("a.items", "b.items")) / F.size(F.array_union("a.items", "b.items"))
-    both_listed = (F.size("a.items") > 0) & (F.size("b.items") > 0)
     same_numbers = F.regexp_replace(a["name"], r"\D", "") == F.regexp_replace(b["name"], r"\D", "")
     fits = (~a["complete"] & b["name"].contains(a["name"])) | (~b["complete"] & a["name"].contains(b["name"]))
-    passed = pairs.withColumn("ingredient_overlap", F.when(both_listed, shared)).where(
+    passed = pairs.withColumn("ingredient_overlap", _overlap(a["items"], b["items"])).where(
         F.when(rule == _NAME, a["identity"] == b["identity"])
         .when(rule == _SPELLING, same_numbers & (overlap >= MIN_OVERLAP))
         .otherwise(fits & (overlap >= MIN_OVERLAP))
@@ -133,9 +131,11 @@ def _links(products: DataFrame) -> DataFrame:
     merit = ["rule", F.desc("ingredient_overlap"), "identity_a", "identity_b"]
     places = [F.row_number().over(Window.partitionBy(f"identity_{side}").orderBy(*merit)) for side in "ab"]
     fuller_name = F.when(F.length(a["name"]) >= F.length(b["name"]), a["name"]).otherwise(b["name"])
-    return passed.withColumn("place", F.greatest(*places)).where(F.col("place") == 1).select(
-        *[F.col(side).dropFields("name", "items").alias(side) for side in "ab"],
-        F.nullif(fuller_name, F.lit("")).alias("perfume"),
-        "rule",
-        "ingredient_overlap",
-    )
+    best = passed.withColumn("place", F.greatest(*places)).where(F.col("place") == 1)
+    return best.select("a", "b", "rule", F.nullif(fuller_name, F.lit("")).alias("perfume"))
+
+
+def _overlap(first: Column, second: Column) -> Column:
+    """The share of two products' ingredients that both list; null unless both have a list."""
+    shared = F.size(F.array_intersect(first, second)) / F.size(F.array_union(first, second))
+    return F.when((F.size(first) > 0) & (F.size(second) > 0), shared)

@@ -16,7 +16,13 @@ from tabinsight.operators.metrics import binary_metrics
 from tabinsight.operators.reshape import long_numbers, reindex, with_keys
 from tabinsight.operators.sampling import contiguous_folds, train_test_split
 from tabinsight.plans.purchase import jobs, models
-from tabinsight.plans.purchase.dataset import TEST_SHARE, PurchaseData, align_requests, complete_sessions, without_retries
+from tabinsight.plans.purchase.dataset import (
+    TEST_SHARE,
+    PurchaseData,
+    align_requests,
+    complete_sessions,
+    without_retries,
+)
 from tabinsight.plans.sessions.columns import MEASURES
 from tabinsight.runtime import fresh_folder
 from tabinsight.sources.sinks import OutputFolder
@@ -156,7 +162,8 @@ def purchase_svm_rbf(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_svm_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase probabilities from the linear machine; no session is scored by a machine fitted on it."""
     data = _held_out(spark, data_dir)
-    calibration = calibrate(models.UNTUNED[models.SVM], data.training_set(CALIBRATION_FOLDS), CALIBRATION_FOLDS)
+    training = data.training_set(CALIBRATION_FOLDS, dealt=True)
+    calibration = calibrate(models.UNTUNED[models.SVM], training, CALIBRATION_FOLDS)
     train = calibration.out_of_fold.withColumn("split", F.lit("train"))
     test = calibration.model.transform(data.test).withColumn("fold", F.lit(None).cast("int"))
     columns = ["session_id", "label", "split", "fold", "margin", F.col("score").alias("probability")]

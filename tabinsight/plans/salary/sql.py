@@ -118,4 +118,5 @@ scores AS (
         FROM folded JOIN {_lines("SELECT *, (fold + unnest([1, 2, 3, 4])) % 5 AS fit FROM folded")} ON fit = fold
     ) GROUP BY fold
 )
-FROM scores UNION ALL SELECT 'mean', sum(records)::BIGINT, avg(r2), avg(mae), avg(mse) FROM scores HAVING count(*) > 0"""
+FROM scores
+UNION ALL SELECT 'mean', sum(records)::BIGINT, avg(r2), avg(mae), avg(mse) FROM scores HAVING count(*) > 0"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 _FOLDER_LOCK = threading.Lock()
+_SETTINGS_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,6 +60,20 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for a short block. Other threads see the change, so run no action in it."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, str(value))
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark actions side by side and return their results in the given order."""
     pool = ThreadPoolExecutor(at_once)

@@ -23,13 +23,16 @@ from tabinsight.plans.perfume.fetches import failures
 from tabinsight.plans.purchase import models
 from tabinsight.plans.sessions import conversion
 from tabinsight.plans.sessions.columns import MEASURES
-from tabinsight.runtime import run_together
+from tabinsight.runtime import overridden, run_together
 from tabinsight.sources.schemas import SESSION_FIELDS
 from tabinsight.sources.sinks import OutputFolder
 from tabinsight.sources.uploads import quarantined
 from tabinsight.sources.workbooks import parse_workbooks
 from tabinsight.streaming.upserts import UpsertTable, read_finished
 
+# A stream commits a state store per shuffle partition in every batch, which a few hundred rows do not need.
+_FEW_STORES = 2
+
 _CATEGORY_COLUMNS = {
     labels.INEFFICIENT: "inefficient",
     labels.EFFICIENT_NO_PURCHASE: "efficient_no_purchase",
@@ -39,7 +42,8 @@ _CATEGORY_COLUMNS = {
 
 def update_monthly_summary(sessions: DataFrame, output: OutputFolder) -> DataFrame:
     """Keep ``months`` current and return the summary of all twelve. The state is one row per month."""
-    return conversion.as_calendar(_keep_current(conversion.month_totals(sessions), "month_name", output, "months"))
+    months = _keep_current(conversion.month_totals(sessions), "month_name", output, "months", _FEW_STORES)
+    return conversion.as_calendar(months)
 
 
 def update_daily_efficiency(sessions: DataFrame, output: OutputFolder) -> DataFrame:
@@ -51,12 +55,13 @@ def update_daily_efficiency(sessions: DataFrame, output: OutputFolder) -> DataFr
         conversion.purchases(),
         conversion.conversion_pct(),
     )
-    return _keep_current(days, "session_date", output, "days")
+    return _keep_current(days, "session_date", output, "days", _FEW_STORES)
 
 
 def update_session_profile(sessions: DataFrame, output: OutputFolder) -> DataFrame:
     """Keep the ``profile`` of every measure current. The state is one row of running moments per measure."""
-    stored = _keep_current(column_stats(sessions, MEASURES).drop("total"), "column_name", output, "profile")
+    stats = column_stats(sessions, MEASURES).drop("total")
+    stored = _keep_current(stats, "column_name", output, "profile", _FEW_STORES)
     return reindex(stored, "column_name", MEASURES).drop("ordinal").fillna(0, ["n", "missing"])
 
 
@@ -114,15 +119,19 @@ def update_workbook_sessions(uploads: DataFrame, output: OutputFolder) -> DataFr
     return table.read().where(F.col("sheet_row") > 1).select(*columns)
 
 
-def _keep_current(aggregate: DataFrame, key: str, output: OutputFolder, name: str) -> DataFrame:
+def _keep_current(
+    aggregate: DataFrame, key: str, output: OutputFolder, name: str, stores: int | None = None
+) -> DataFrame:
     """Upsert the groups that each micro-batch changes, and return the stored table."""
     table = UpsertTable(output.spark, output.path(name), aggregate.schema, [key])
-    _catch_up(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), output, name)
+    _catch_up(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), output, name, stores)
     return table.read()
 
 
-def _catch_up(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:
-    query = writer.option("checkpointLocation", output.path(f"progress/{name}")).trigger(availableNow=True).start()
+def _catch_up(writer: DataStreamWriter, output: OutputFolder, name: str, stores: int | None = None) -> None:
+    """Process all that has arrived. A stream copies the settings as it starts, so ``stores`` stays with it."""
+    with overridden(output.spark, {"spark.sql.shuffle.partitions": stores} if stores else {}):
+        query = writer.option("checkpointLocation", output.path(f"progress/{name}")).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -98,8 +98,9 @@ def odd_salaries(count=163):
         experience = draw.choice([["Entry", "Mid", "Senior", "Executive"][level]] * 9 + ["senior", "Mid ", None])
         expertise = draw.choice([["Junior", "Intermediate", "Expert", "Director"][level]] * 6 + ["Expert", "", None])
         salary = draw.choice([pay] * 12 + [0, 100 * pay, None])
+        dollars = pay if number % 19 else None
         year = draw.choice([2023, 2024, 2024, None])
-        rows.append((5000 - 7 * number, 'A, "b"\n', experience, expertise, salary, "USD", pay if number % 19 else None, year))
+        rows.append((5000 - 7 * number, 'A, "b"\n', experience, expertise, salary, "USD", dollars, year))
     return rows
 
 
@@ -149,7 +150,8 @@ def workbook(rows, shared=False, decoy=False):
             return f'<c r="{address}"><v>{value!r}</v></c>'
         if not shared:
             return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
-        strings.append(f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r><rPh><t>x</t></rPh></si>")
+        runs = "".join(f"<r><t>{escape(part)}</t></r>" for part in (value[:1], value[1:]))
+        strings.append(f"<si>{runs}<rPh><t>hint</t></rPh></si>")
         return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
 
     body = "".join(

@@ -27,10 +27,12 @@ def reasons(output):
 
 def test_workbooks_are_typed_or_quarantined_and_a_rerun_replaces_them(spark, output):
     plain = workbook([SESSION_HEADERS, SESSION_CELLS])
-    wrong_kinds = [2.5, "12", True, ERROR_CELL, 3.0, 1e3, None, False, "", 0, 11, 2**53 + 1, 1e30, "1", 1, " a&b ", 1, "x"]
+    reordered = [["Note", *SESSION_HEADERS[::-1], "Month"], [9, *SESSION_CELLS[::-1], "Jan"]]
+    wrong_kinds = [2.5, "12", True, ERROR_CELL, 3.0, 1e3, None, False, "", 0]
+    wrong_kinds += [11, 2**53 + 1, 1e30, "1", 1, " a&b ", 1, "x"]
     files = [
         plain,
-        workbook([["Note", *SESSION_HEADERS[::-1], "Month"], [9, *SESSION_CELLS[::-1], "Jan"]], shared=True, decoy=True),
+        workbook(reordered, shared=True, decoy=True),
         workbook([SESSION_HEADERS, [None] * 18, wrong_kinds, [], [ERROR_CELL], [None] * 18 + ["aside"]], shared=True),
         workbook([SESSION_HEADERS]),
         workbook([SESSION_HEADERS[1:], SESSION_CELLS[1:]]),

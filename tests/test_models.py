@@ -110,7 +110,7 @@ def test_kernel_map_approximates_the_radial_kernel(spark, small_dir):
 def test_calibration_is_the_best_sigmoid_on_out_of_fold_margins(spark, medium_dir, held_out):
     found = as_pandas(queries.purchase_svm_calibration(spark, medium_dir), "session_id")
     test, train = found[held_out[2]], found[~held_out[2]]
-    assert test.fold.isna().all() and train.fold.nunique() == 5 and np.ptp(train.fold.value_counts()) <= 2
+    assert test.fold.isna().all() and train.fold.nunique() == 5 and np.ptp(train.fold.value_counts()) <= 1
     best = brute_force.logistic_model(train[["margin"]], train.label, penalty=0)
     np.testing.assert_allclose(found.probability, best(found[["margin"]]), atol=0.002)
     assert test.probability.mean() == pytest.approx(test.label.mean(), abs=0.03)

@@ -37,6 +37,7 @@ def test_broken_markup_is_read_without_errors(spark):
         '<div class="box"><div>a</div></span>b</div>c': ("ab", None, None),
         '<div class="box">a<!-- <p>x</p> --><script>"</div><p>"</script>b</div>': ("ab", None, None),
         '<div class="box"/><p>a': ("", None, "a"),
+        '<div class="box">&#' + "9" * 5_000 + ";": ("\N{REPLACEMENT CHARACTER}", None, None),
         '<div class="box">a<!-- <p>cut': ("a", None, None),
         '<div class="box">a<p class="cut': ("a", None, None),
         '<div class="box">' + "<b>" * 50_000 + "</i>" * 50_000 + "deep": ("deep", None, None),
@@ -98,12 +99,13 @@ def test_each_missing_element_has_its_own_text_and_is_counted(spark, output):
 
 
 def test_catalogue_ingredients_and_allergens(spark, output):
+    untidy = "1,4-Dioxane;*LINALOOL* • Oak&nbsp; Moss.,,linalool"
     pages = fetched(
         spark,
         [
             ("gone", "a", page_a("Old", "£9", "Linalool")),
             ("gone", "a", ""),
-            ("one", "a", page_a("One", "Now £1,250.50 was £30,00.", "1,4-Dioxane;*LINALOOL* • Oak&nbsp; Moss.,,linalool")),
+            ("one", "a", page_a("One", "Now £1,250.50 was £30,00.", untidy)),
             ("two", "b", page_b("Brand", "Two", "£70", "£50", "Linalool Oxide,Résine 1, 2,A")),
             ("three", "a", page_a("Three", "£10", "Linalool")),
             ("unpriced", "a", page_a("", "£ 5", "Oak moss")),
@@ -161,7 +163,7 @@ def test_price_model_beats_the_mean_on_held_out_products_and_loads_again(spark,
     assert spark.read.parquet(output.path("test_scores")).first().mae == pytest.approx(error)
 
     products = spark.read.parquet(output.path("annotated_products")).select("url", "ingredients", "allergens")
-    unseen = literal_table(spark, [("new", "Unheard Of", [])], "url string, ingredients string, allergens array<string>")
+    unseen = literal_table(spark, [("new", "Unheard Of", [])], products.schema.toDDL())
     inputs = pricing.with_composition(products.union(unseen), spark.read.parquet(output.path("embeddings")))
     again = PipelineModel.load(output.path("price_model")).transform(inputs.dropna(subset="allergens"))
     prices = dict(again.select("url", "predicted_price").collect())

@@ -24,7 +24,7 @@ def prepared(spark, data_dir):
 
 
 def predictions(train, test):
-    inputs = [np.column_stack([np.ones(len(rows)), rows.experience_code, rows.expertise_code]) for rows in (train, test)]
+    inputs = [rows[["experience_code", "expertise_code"]].assign(one=1.0).to_numpy() for rows in (train, test)]
     weights = np.linalg.lstsq(inputs[0], train.salary_z, rcond=None)[0]
     return (inputs[1] * weights).sum(axis=1)
 

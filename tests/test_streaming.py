@@ -72,7 +72,8 @@ def test_only_a_newer_usable_upload_replaces_a_file(spark, deliver, output):
 
     first = [upload(number, name, 5, 2) for number, name in enumerate(["shorter", "emptied", "late", "broken"])]
     assert jobs.update_workbook_sessions(deliver("session_workbooks", first), output).count() == 8
-    second = [upload(4, "shorter", 5, 1), upload(5, "emptied", 6, 0), upload(6, "late", 1, 3), upload(7, "broken", 6, None)]
+    second = [upload(4, "shorter", 5, 1), upload(5, "emptied", 6, 0)]
+    second += [upload(6, "late", 1, 3), upload(7, "broken", 6, None)]
     rows = jobs.update_workbook_sessions(deliver("session_workbooks", second), output)
     expected = [("shorter", 2, 4), ("late", 2, 2), ("late", 3, 2), ("broken", 2, 3), ("broken", 3, 3)]
     assert_rows(rows.select("file_name", "sheet_row", "upload_id"), expected)
