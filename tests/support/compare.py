@@ -1,7 +1,9 @@
 """Comparing results with expected rows, with SQL, and with what a scalable plan may contain."""
 
+import csv
 import math
 import re
+from pathlib import Path
 
 import duckdb
 
@@ -20,6 +22,17 @@ def as_pandas(frame, *key):
     return (table.sort_by([(name, "ascending") for name in key]) if key else table).to_pandas()
 
 
+def csv_records(folder, header):
+    """The sorted records of a folder's CSV files as Python's own reader sees them; each file has the header."""
+    records = []
+    for path in Path(folder).glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            first, *rest = csv.reader(file)
+        assert first == header
+        records += map(tuple, rest)
+    return sorted(records)
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -9,7 +9,7 @@ from tabinsight.plans.salary.jobs import ingest_salary_files
 from tabinsight.plans.sessions.jobs import ingest_workbooks, write_session_report
 from tabinsight.sources.schemas import SALARY_FIELDS, UPLOAD_SCHEMA
 from tabinsight.sources.tables import literal_table, read_csv
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, csv_records, rows_of
 from tests.support.tables import ERROR_CELL, SESSION_CELLS, SESSION_HEADERS, day, workbook
 
 SALARY_HEADER = ",".join(field.header for field in SALARY_FIELDS)
@@ -96,9 +96,11 @@ def test_csv_records_are_typed_or_quarantined(spark, output):
 
 
 def test_text_reads_back_from_written_csv(spark, output):
-    rows = list(enumerate(['a, "b"', " padded ", "two\nlines", "back\\slash\\", "£5 é", "#first", None]))
+    texts = ['a, "b"', " padded ", "two\nlines", "cr\rlf\r\n", "lone\rcr", "back\\slash\\", "£5 é", "#first", None]
+    rows = list(enumerate(texts))
     output.write_csv("texts", literal_table(spark, rows, "id int, text string"))
     assert_rows(read_csv(spark, output.path("texts")), rows)
+    assert csv_records(output.path("texts"), ["id", "text"]) == [(str(at), text or "") for at, text in rows]
 
 
 def test_session_report(spark, output):

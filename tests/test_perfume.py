@@ -1,7 +1,5 @@
 """Extraction, the catalogue, allergens, embeddings, prices and matching. The pages are made up for the tests."""
 
-import csv
-import glob
 import re
 
 import numpy as np
@@ -14,7 +12,7 @@ from tabinsight.plans.perfume import catalogue, extraction, jobs, matching, pric
 from tabinsight.sources.schemas import TABLE_SCHEMAS
 from tabinsight.sources.tables import literal_table, read_table
 from tests.support.brute_force import Document
-from tests.support.compare import as_pandas, assert_rows, rows_of
+from tests.support.compare import as_pandas, assert_rows, csv_records, rows_of
 from tests.support.tables import day, page_a, page_b, read_rows
 
 
@@ -86,13 +84,7 @@ def test_each_missing_element_has_its_own_text_and_is_counted(spark, output):
     for layout, expected in (("a", first), ("b", second)):
         products = jobs.export_products(pages, output, layout)
         assert_rows(products, expected)
-        exported = []
-        for path in glob.glob(output.path("products/*.csv")):
-            with open(path, newline="", encoding="utf-8") as file:
-                header, *records = csv.reader(file)
-            assert header == products.columns[1:]
-            exported += map(tuple, records)
-        assert sorted(exported) == sorted(row[1:] for row in expected)
+        assert csv_records(output.path("products"), products.columns[1:]) == sorted(row[1:] for row in expected)
 
     counts = {row[:2]: row[2:6] for row in rows_of(extraction.coverage(extraction.extract_all(pages)))}
     assert len(counts) == 7 and counts["a", "price"] == (3, 0, 1, 2) and counts["b", "price"] == (3, 1, 0, 2)

@@ -1,5 +1,6 @@
 """Every query that has SQL beside it returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -14,8 +15,18 @@ SQL = {
 }
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", SQL)
-def test_query_agrees_with_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+@pytest.fixture(scope="module", params=SQL)
+def comparisons(request, spark, medium_dir, odd_dir, empty_dir):
+    """One query's comparisons on each set of tables. They run side by side, as each leaves most cores idle."""
+
+    def compare(data_dir):
+        assert_matches_sql(QUERIES[request.param](spark, data_dir), SQL[request.param], data_dir)
+
+    folders = {"sample": medium_dir, "odd": odd_dir, "empty": empty_dir}
+    with ThreadPoolExecutor() as pool:
+        return {tables: pool.submit(compare, folder) for tables, folder in folders.items()}
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_agrees_with_its_sql(comparisons, tables):
+    comparisons[tables].result()
