@@ -18,7 +18,7 @@ from tabinsight.functions.matrices import to_lists, to_matrix
 from tabinsight.ml.stages import VECTOR, AsVector, LinearScore, Stage, param, with_score
 from tabinsight.ml.training import Learner, TrainingSet, partitions_for
 from tabinsight.ml.tuning import out_of_fold_scores
-from tabinsight.runtime import checkpoint, run_together
+from tabinsight.runtime import checkpoint
 
 LANDMARKS = 256
 
@@ -159,7 +159,7 @@ def calibrate(machine: SupportVectorMachine, training: TrainingSet, folds: int)
     A machine's margins on its own training rows are too confident to calibrate on.
     """
     steps = [partial(machine.fit, training), partial(out_of_fold_scores, machine, training, folds)]
-    model, margins = run_together(training.rows.sparkSession, steps)
+    model, margins = training.run_fits(steps)
     margins = checkpoint(margins.repartition(partitions_for(margins, training.size), *training.key))
     sigmoid = MarginSigmoid(a=_CERTAIN_SLOPE, b=0.0)
     if len(training.labels) == 2:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tabinsight.ml.stages import ConstantScore
 from tabinsight.operators.lookup import collect_bounded
-from tabinsight.runtime import checkpoint
+from tabinsight.runtime import checkpoint, run_together
 
 # A fit runs hundreds of jobs, so a partition should hold enough rows to be worth a task in each.
 MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 50_000, 1_000_000
 
 _MAX_FOLD_CLASSES = 1_000
+_TASKS_PER_CORE = 4
 
 
 def partitions_for(frame: DataFrame, rows: int) -> int:
@@ -63,13 +64,19 @@ class TrainingSet:
         counts = {cell: size for cell, size in self.counts.items() if cell[0] != fold}
         return replace(self, rows=self.rows.where(F.col("fold") != fold), counts=counts)
 
+    def run_fits(self, fits: Sequence[Callable], most: int = 8) -> list:
+        """Run fits on these rows side by side, but no more than fill the cluster: each caches its own copy."""
+        spark = self.rows.sparkSession
+        room = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism // partitions_for(self.rows, self.size)
+        return run_together(spark, fits, max(min(room, most), 1))
+
 
 class Learner(ABC):
     """The settings of a binary classifier. Subclasses are frozen dataclasses, so a grid is a list of them."""
 
     # The scores of a model that has seen only class 0, or only class 1.
     certain_scores: ClassVar[tuple[float, float]] = (0.0, 1.0)
-    # How many fits a search runs at once.
+    # The most fits that a search runs at once.
     side_by_side: ClassVar[int] = 12
 
     def fit(self, training: TrainingSet) -> PipelineModel:

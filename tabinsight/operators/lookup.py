@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabinsight.runtime import checkpoint
@@ -23,8 +23,12 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def small_copy(frame: DataFrame) -> DataFrame | None:
-    """The frame as a literal table if it proves small enough to broadcast, else None."""
+def small_copy(frame: DataFrame, *added: Column) -> DataFrame | None:
+    """The frame as a literal table if it proves small enough to broadcast, else None.
+
+    The ``added`` columns are computed behind the size check, so a window among them is bounded too.
+    """
+    frame = frame.limit(BROADCAST_ROWS + 1).select("*", *added) if added else frame
     rows = frame.take(BROADCAST_ROWS + 1)
     if len(rows) > BROADCAST_ROWS:
         return None

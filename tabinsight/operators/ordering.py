@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabinsight.operators import lookup
 from tabinsight.operators.lookup import Lookup, small_copy
 from tabinsight.operators.reshape import with_keys
 from tabinsight.runtime import checkpoint
@@ -75,8 +74,7 @@ def number_summary(
 ) -> DataFrame:
     """``number_rows`` for an aggregate that is usually tiny: one plain window once that is proven."""
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint") - 1
-    # One row beyond what small_copy accepts is enough to tell that the summary is not small.
-    small = small_copy(with_keys(summary, by).limit(lookup.BROADCAST_ROWS + 1).withColumn(name, position))
+    small = small_copy(with_keys(summary, by), position.alias(name))
     return number_rows(summary, order, by, name) if small is None else small
 
 

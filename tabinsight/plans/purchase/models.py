@@ -21,7 +21,7 @@ from tabinsight.ml.tuning import best_trial, grid_search
 from tabinsight.operators.metrics import BINARY_COUNTS, binary_metrics
 from tabinsight.operators.roc import roc_auc
 from tabinsight.plans.purchase.dataset import PurchaseData, align_requests
-from tabinsight.runtime import checkpoint, run_together
+from tabinsight.runtime import checkpoint
 from tabinsight.sources.tables import literal_table
 
 LOGISTIC = "Logistic Regression"
@@ -62,7 +62,7 @@ _SQL_TYPES = {int: "int", float: "double", str: "string"}
 def fit_all(learners: Mapping[str, Learner], training: TrainingSet) -> dict[str, PipelineModel]:
     """Fit several learners side by side on the same rows."""
     fits = [partial(learner.fit, training) for learner in learners.values()]
-    return dict(zip(learners, run_together(training.rows.sparkSession, fits)))
+    return dict(zip(learners, training.run_fits(fits)))
 
 
 def with_scores(rows: DataFrame, models: Mapping[str, PipelineModel], name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tabinsight.functions.numeric import varies
 from tabinsight.ml.persistence import ModelBundle
@@ -103,27 +104,36 @@ def update_workbook_sessions(uploads: DataFrame, output: OutputFolder) -> DataFr
 
     Header rows are stored too, so that an upload without data still replaces the one before it.
     """
-    columns = ["file_name", "sheet_row", "upload_id", *[field.name for field in SESSION_FIELDS]]
-    schema = parse_workbooks(uploads, SESSION_FIELDS).select(*columns, "uploaded_at").schema
-    table = UpsertTable(output.spark, output.path("sessions"), schema, ["file_name"], ["uploaded_at", "upload_id"])
+    schema = parse_workbooks(uploads, SESSION_FIELDS).drop("reason").schema
+    table = _workbook_table(output, schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_workbooks(batch, SESSION_FIELDS, keep_header=True).persist()
         try:
-            table.upsert(parsed.where(F.isnull("reason")), batch_id)
+            table.upsert(parsed.where(F.isnull("reason")).drop("reason"), batch_id)
             output.write_table(f"quarantine/batch={batch_id}", quarantined(parsed, "sheet_row"))
         finally:
             parsed.unpersist()
 
     _catch_up(uploads.writeStream.foreachBatch(store), output, "sessions")
-    return table.read().where(F.col("sheet_row") > 1).select(*columns)
+    return read_workbook_sessions(output, schema)
+
+
+def read_workbook_sessions(output: OutputFolder, schema: StructType | None = None) -> DataFrame:
+    """The current sessions in the output folder of ``update_workbook_sessions``."""
+    sessions = _workbook_table(output, schema).read().where(F.col("sheet_row") > 1)
+    return sessions.select("file_name", "sheet_row", "upload_id", *[field.name for field in SESSION_FIELDS])
+
+
+def _workbook_table(output: OutputFolder, schema: StructType | None) -> UpsertTable:
+    return UpsertTable(output.spark, output.path("sessions"), ["file_name"], ["uploaded_at", "upload_id"], schema)
 
 
 def _keep_current(
     aggregate: DataFrame, key: str, output: OutputFolder, name: str, stores: int | None = None
 ) -> DataFrame:
     """Upsert the groups that each micro-batch changes, and return the stored table."""
-    table = UpsertTable(output.spark, output.path(name), aggregate.schema, [key])
+    table = UpsertTable(output.spark, output.path(name), [key], schema=aggregate.schema)
     _catch_up(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), output, name, stores)
     return table.read()
 

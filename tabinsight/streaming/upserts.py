@@ -25,19 +25,20 @@ class UpsertTable:
 
     By default the later batch wins. Every ``compact_after`` batches the whole table is written as one
     folder, so that reading stays cheap; the folders before it are no longer read and can be expired.
+    With a ``schema``, the table can also be read before its first batch.
     """
 
     spark: SparkSession
     path: str
-    schema: StructType
     key: Sequence[str]
     version: Sequence[str] = (_BATCH,)
+    schema: StructType | None = None
     compact_after: int = 50
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store the changes of one micro-batch."""
         name = f"batch-{batch_id:012d}"
-        rows, kind = changes.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(_BATCH)), "changes"
+        rows, kind = changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), "changes"
         earlier = _since_last_full([folder for folder in _finished(self.spark, self.path) if folder < name])
         if len(earlier) >= self.compact_after:
             rows, kind = self._newest(rows.unionByName(self._stored(earlier))), "full"
@@ -46,15 +47,17 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         folders = _since_last_full(_finished(self.spark, self.path))
-        return self._newest(self._stored(folders)).select(*self.schema.names)
+        return self._newest(self._stored(folders)).drop(_BATCH)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         latest = rows.groupBy(*self.key).agg(F.max(F.struct(*self.version)).alias("version"))
         return rows.join(latest.select(*self.key, "version.*"), [*self.key, *self.version], "left_semi")
 
     def _stored(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema.fields, StructField(_BATCH, LongType())])
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+        reader = self.spark.read
+        if self.schema:
+            reader = reader.schema(StructType([*self.schema.fields, StructField(_BATCH, LongType())]))
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
 
 def read_finished(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -3,8 +3,12 @@
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml import PipelineModel
 from pyspark.sql.types import StructType
 
+from tabinsight.ml.features import FeatureEncoder, Standardizer
+from tabinsight.ml.persistence import ModelBundle
+from tabinsight.ml.stages import LinearScore
 from tabinsight.plans.perfume.catalogue import latest_products
 from tabinsight.plans.purchase.queries import new_visit_alignment
 from tabinsight.sources.tables import literal_table, read_table
@@ -30,14 +34,15 @@ def deliver(spark, tmp_path):
 
 def test_upserts_survive_repeated_batches_compaction_and_half_written_folders(spark, tmp_path):
     schema = "key string, value int"
-    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], compact_after=2)
+    table = UpsertTable(spark, str(tmp_path), ["key"], schema=StructType.fromDDL(schema), compact_after=2)
     assert table.read().isEmpty()
     changes = [[("a", 0), ("b", 0)], [("a", 1)], [("c", 2)], [("b", None)], [("a", 4)]]
     for batch in (0, 1, 1, 2, 2, 3, 4):
         table.upsert(literal_table(spark, changes[batch], schema), batch)
     (tmp_path / "batch-000000000004-full" / "_SUCCESS").unlink()
     assert_rows(table.read(), [("a", 1), ("b", None), ("c", 2)])
-    assert {path.split("/")[-2][-6:] for path in table.read().inputFiles()} == {"2-full", "hanges"}
+    read = UpsertTable(spark, str(tmp_path), ["key"]).read().inputFiles()
+    assert {path.split("/")[-2] for path in read} == {"batch-000000000002-full", "batch-000000000003-changes"}
 
 
 def test_a_crash_between_writing_and_committing_counts_no_session_twice(deliver, output, odd_dir, monkeypatch):
@@ -77,9 +82,21 @@ def test_only_a_newer_usable_upload_replaces_a_file(spark, deliver, output):
     rows = jobs.update_workbook_sessions(deliver("session_workbooks", second), output)
     expected = [("shorter", 2, 4), ("late", 2, 2), ("late", 3, 2), ("broken", 2, 3), ("broken", 3, 3)]
     assert_rows(rows.select("file_name", "sheet_row", "upload_id"), expected)
+    assert rows_of(jobs.read_workbook_sessions(output)) == rows_of(rows)
     assert_rows(spark.read.parquet(output.path("quarantine")).select("upload_id"), [(7,)])
 
 
+def test_a_retry_after_a_restart_is_not_answered_again(spark, deliver, output):
+    encoder = FeatureEncoder(numeric=["weekend"], logged=[], categories=[])
+    model = PipelineModel([LinearScore(weights=[float(np.log(3))], intercept=0.0, log_odds=True)])
+    ModelBundle(encoder, Standardizer(means=[0.0], scales=[1.0]), {"odds": model}).save(spark, output.path("models"))
+    first, second, invalid = (1, day(0), [("weekend", 1.0)]), (2, day(90), None), (3, day(0), [("weekend", None)])
+    for requests in ([first, first, invalid], [second, first, invalid]):
+        answers = jobs.score_arriving_visits(deliver("new_visits", requests), output, output.path("models"), "odds")
+    expected = [(1, True, 0.75, 1, "Will Purchase"), (2, True, 0.5, 0, "Will NOT Purchase"), (3, False, *[None] * 3)]
+    assert_rows(answers, expected)
+
+
 def test_replayed_catalogue_equals_the_batch_catalogue(spark, medium_dir):
     expected = rows_of(latest_products(read_table(spark, medium_dir, "product_pages")))
     assert_rows(queries.stream_catalog_upsert(spark, medium_dir), expected)
