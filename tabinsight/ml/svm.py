@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabinsight.functions.draws import SEED, draw_bits
 from tabinsight.functions.matrices import to_lists, to_matrix
-from tabinsight.ml.stages import VECTOR, AsVector, LinearScore, Stage, param, with_score
+from tabinsight.ml.stages import PROBABILITY_THRESHOLD, VECTOR, AsVector, LinearScore, Stage, param, with_score
 from tabinsight.ml.training import Learner, TrainingSet, partitions_for
 from tabinsight.ml.tuning import out_of_fold_scores
 from tabinsight.runtime import checkpoint
@@ -135,14 +135,14 @@ class RadialScore(Stage):
 
 
 class MarginSigmoid(Stage):
-    """Keeps the margin as ``margin`` and makes the score a probability: ``1 / (1 + exp(a * margin + b))``."""
+    """Keeps the margin as ``margin``, and scores and predicts by ``1 / (1 + exp(a * margin + b))``."""
 
     a = param("a", "the factor on the margin")
     b = param("b", "the offset")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         probability = 1 / (1 + F.exp(self["a"] * F.col("margin") + self["b"]))
-        return dataset.withColumnRenamed("score", "margin").withColumn("score", probability)
+        return with_score(dataset.withColumnRenamed("score", "margin"), probability, PROBABILITY_THRESHOLD)
 
 
 @dataclass(frozen=True)
