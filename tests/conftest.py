@@ -8,7 +8,7 @@ from tabinsight.session import build_session
 from tabinsight.sources.sinks import OutputFolder
 from tests.support import tables
 
-pytest.register_assert_rewrite("tests.support.compare", "tests.support.model_checks")
+pytest.register_assert_rewrite("tests.support.compare", "tests.support.model_results")
 
 
 @pytest.fixture(scope="session")

@@ -18,7 +18,7 @@ from tabinsight.plans.efficiency.labels import SHARES, label_sessions
 from tabinsight.plans.purchase import jobs, models, queries
 from tabinsight.plans.purchase.dataset import PurchaseData
 from tabinsight.sources.tables import literal_table, read_table
-from tests.support import brute_force, model_checks
+from tests.support import brute_force, model_results
 from tests.support.compare import as_pandas, assert_rows, rows_of
 
 SMALL_GRIDS = {
@@ -179,7 +179,7 @@ def test_design_job_comes_close_to_the_multinomial_optimum(spark, medium_dir, ou
 
 def test_search_reports_every_fold_and_tests_only_the_winner(spark, small_dir, small_ensembles):
     settings = [astuple(learner) for learner in SMALL_GRIDS[models.BOOSTING]]
-    assert model_checks.winner_of(queries.purchase_boosting_tuning(spark, small_dir), settings).test_roc_auc > 0.7
+    assert model_results.winner_of(queries.purchase_boosting_tuning(spark, small_dir), settings).test_roc_auc > 0.7
 
 
 def test_importances_sum_to_one_and_put_page_value_first(spark, small_dir, small_ensembles):
@@ -204,7 +204,7 @@ def test_holdout_comparison_tests_on_real_sessions_only(spark, small_dir, small_
 
 def test_whole_purchase_job_and_scoring_with_what_it_saved(spark, small_dir, odd_dir, output):
     result = jobs.train_and_compare(read_table(spark, small_dir, "shop_sessions"), output, grids=SMALL_GRIDS)
-    found = model_checks.comparison_of(result, (brute_force.session_features(small_dir)[1] == 0).sum())
+    found = model_results.comparison_of(result, (brute_force.session_features(small_dir)[1] == 0).sum())
     assert (found.roc_auc > 0.7).all()
     scores = pd.read_csv(*glob.glob(output.path("model_scores/*.csv")), index_col="Model").sort_index()
     assert list(scores) == ["Accuracy", "Precision", "Recall", "F1-Score", "ROC-AUC"]
