@@ -6,13 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructType
 
-from tabinsight.runtime import checkpoint
-from tabinsight.sources.tables import arrow_table
+from tabinsight.runtime import checkpoint, shuffle_partitions
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 64 * 2**20
-HOT_KEYS = 10_000
+
+_FIELD_BYTES = 8
+# A key is split as soon as it fills this part of an average shuffle partition.
+_SPLITS_PER_PARTITION = 4
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -23,48 +26,75 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def small_copy(frame: DataFrame, *added: Column) -> DataFrame | None:
-    """The frame as a literal table if it proves small enough to broadcast, else None.
-
-    The ``added`` columns are computed behind the size check, so a window among them is bounded too.
-    """
-    frame = frame.limit(BROADCAST_ROWS + 1).select("*", *added) if added else frame
-    rows = frame.take(BROADCAST_ROWS + 1)
-    if len(rows) > BROADCAST_ROWS:
-        return None
-    table = arrow_table(rows, frame.schema)
-    return frame.sparkSession.createDataFrame(table, frame.schema) if table.nbytes <= BROADCAST_BYTES else None
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
 
 class Lookup:
-    """A table with one row per key, computed once, that can be joined to any number of large frames.
+    """A table with one row per key, or a few, computed once, that can be joined to any number of large frames.
 
-    A table that proves small is broadcast, so the rows are not shuffled at all. Of a larger one only
-    the entries of the most frequent keys are broadcast. The other keys, none of which can then hold
-    more than ``1 / HOT_KEYS`` of the rows, meet in a shuffle.
+    The executors store the table and measure it. If it proves small in rows and in bytes it is broadcast,
+    and the large frame is not shuffled at all. Otherwise both meet in a shuffle, in which every frequent
+    key is split over as many tasks as its share of the rows calls for.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        small = small_copy(table)
-        self._is_small = small is not None
-        self.table = small if self._is_small else checkpoint(table)
+        self.table = checkpoint(table)
+        self.size, size_in_bytes = self.table.agg(F.count("*"), F.sum(_bytes(F.struct("*"), table.schema))).first()
+        self.is_small = self.size <= BROADCAST_ROWS and (size_in_bytes or 0) <= BROADCAST_BYTES
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` with the table's columns. Without keys, its single row is added to every row."""
+    def attach(self, rows: DataFrame, how: str = "inner", hot_keys: bool = True) -> DataFrame:
+        """``rows`` with the table's columns. Without keys, its single row is added to every row.
+
+        ``how`` is an inner, left, semi or anti join. A caller whose rows hardly repeat a key turns off
+        ``hot_keys`` and saves the pass that counts them.
+        """
         if not self.keys:
             return self._attach_constants(rows, how)
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        frequent = rows.groupBy(*self.keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-        hot = F.broadcast(checkpoint(frequent.select(*self.keys)))
-        hot_entries = F.broadcast(self.table.join(hot, self.keys, "left_semi"))
-        hot_rows = rows.join(hot, self.keys, "left_semi").join(hot_entries, self.keys, how)
-        other_rows = rows.join(hot, self.keys, "left_anti").join(self.table, self.keys, how)
-        return hot_rows.unionByName(other_rows)
+        return self._attach_salted(rows, how) if hot_keys else rows.join(self.table, self.keys, how)
+
+    def _attach_salted(self, rows: DataFrame, how: str) -> DataFrame:
+        digest, splits, salt = (unused_name(name, rows, self.table) for name in ("_digest", "_splits", "_salt"))
+        shares = _SPLITS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        counts = checkpoint(rows.groupBy(F.xxhash64(*self.keys).alias(digest)).count())
+        rows_per_split = max(1.0, (counts.agg(F.sum("count")).first()[0] or 0) / shares)
+        # Fewer than ``shares`` keys can be this frequent, so their broadcast is bounded.
+        hot = counts.where(F.col("count") > rows_per_split)
+        hot = F.broadcast(hot.select(digest, F.ceil(F.col("count") / rows_per_split).alias(splits)))
+
+        def with_splits(frame: DataFrame) -> DataFrame:
+            return frame.withColumn(digest, F.xxhash64(*self.keys)).join(hot, digest, "left").fillna(1, [splits])
+
+        salted = with_splits(rows).withColumn(salt, F.spark_partition_id() % F.col(splits))
+        copies = with_splits(self.table).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(splits) - 1)))
+        return salted.drop(digest, splits).join(copies.drop(digest, splits), [*self.keys, salt], how).drop(salt)
 
     def _attach_constants(self, rows: DataFrame, how: str) -> DataFrame:
         found = collect_bounded(self.table, 1, "rows in a lookup without keys")
         values = found[0].asDict() if found else {}
         constants = {field.name: F.lit(values.get(field.name)).cast(field.dataType) for field in self.table.schema}
         return (rows if found or how == "left" else rows.limit(0)).withColumns(constants)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes in a broadcast."""
+    if isinstance(kind, StructType):
+        content = sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, AtomicType):
+        return F.lit(_FIELD_BYTES)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = F.array_size(value).cast("bigint") * _FIELD_BYTES
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("bigint"), lambda total, item: total + _bytes(item, kind.elementType))
+    else:
+        content = F.octet_length(value.cast("string"))
+    return F.coalesce(content.cast("bigint"), F.lit(0)) + _FIELD_BYTES

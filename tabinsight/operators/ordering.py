@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabinsight.operators.lookup import Lookup, small_copy
+from tabinsight.operators.lookup import Lookup
 from tabinsight.operators.reshape import with_keys
 from tabinsight.runtime import checkpoint
 
@@ -74,8 +74,10 @@ def number_summary(
 ) -> DataFrame:
     """``number_rows`` for an aggregate that is usually tiny: one plain window once that is proven."""
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint") - 1
-    small = small_copy(with_keys(summary, by), position.alias(name))
-    return number_rows(summary, order, by, name) if small is None else small
+    measured = Lookup(with_keys(summary, by), by)
+    if measured.is_small:
+        return measured.table.coalesce(1).withColumn(name, position)
+    return number_rows(measured.table, order, by, name)
 
 
 def head(frame: DataFrame, order: Sequence[Column | str], rows: int) -> DataFrame:

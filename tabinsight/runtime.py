@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -22,8 +24,8 @@ _SETTINGS_LOCK = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    A local session without the setting gets a temporary folder. On a cluster such a folder would
-    differ from machine to machine, so there the setting is required.
+    A local session without the setting gets a temporary folder, which goes when the program ends. On a
+    cluster such a folder would differ from machine to machine, so there the setting is required.
     """
     context = spark.sparkContext
     with _FOLDER_LOCK:
@@ -33,6 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="tabinsight-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if not in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -49,6 +52,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``checkpoint`` for bulky rows: a compressed table, of which later steps read only what they need."""
+    folder = fresh_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of few files over all cores, ahead of costly per-row work.
 
