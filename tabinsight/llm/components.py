@@ -1,0 +1,58 @@
+"""Connected components of a graph that no machine holds (Kiveris et al. 2014)."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabinsight.runtime import checkpoint
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """From links in two columns, each ``node`` with the smallest node it can reach, its ``root``.
+
+    Roots and unlinked nodes get no row. The number of rounds grows with the logarithm of a component's size, and
+    no round adds links. A node's neighbours are never gathered: only their minimum is taken.
+    """
+    ends = links.columns
+    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root")
+    edges = checkpoint(edges.distinct())
+    while not _is_stars(edges):
+        edges = checkpoint(_small_star(_large_star(edges)))
+    return edges
+
+
+def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The same inside a task, for nodes numbered from 0."""
+    roots = np.arange(size)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
+def _lowest(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move the lower end of every link on to its own lowest neighbour."""
+    # A stored side joins through a plain shuffle, in which Spark can split the partition of a hub.
+    onward = checkpoint(_lowest(edges).withColumnRenamed("node", "root"))
+    return edges.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every node, and its lower neighbours, to the lowest of them."""
+    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    return edges.join(_lowest(edges), "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+
+
+def _is_stars(edges: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has no other link."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, is_upper)")
+    return ends.groupBy("node").agg(F.expr("any(is_upper) AND count(*) > 1 AS open")).where("open").count() == 0
