@@ -49,14 +49,16 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, pa.StringArray]]:
-    """Runs of rows with about ``size`` bytes of ``text``: their other columns, and their texts with null as empty."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], size: int, column: str = "text", kind: pa.DataType = pa.string()
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Runs of rows with about ``size`` bytes of text: their other columns, and their texts with null as empty."""
     for batch in batches:
-        texts = pc.fill_null(batch["text"], "").cast(pa.string())
+        texts = pc.fill_null(batch[column].cast(kind), "")
         starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
         cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
         for start, stop in pairwise([*cuts, len(texts)]):
-            yield batch.drop_columns(["text"])[start:stop], texts[start:stop]
+            yield batch.drop_columns([column])[start:stop], texts[start:stop]
 
 
 def with_columns(rows: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
@@ -76,6 +78,12 @@ def strings(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
     return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
 
 
+def binaries(numbers: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Runs of numbers as their raw bytes, which Spark moves far faster than arrays."""
+    offsets = pa.py_buffer((bounds * numbers.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(numbers)])
+
+
 def lower_words(texts: pa.StringArray, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     """The longest runs of ``word_bytes`` in each text, with A to Z in lower case."""
     data, bounds = utf8(pc.ascii_lower(texts))

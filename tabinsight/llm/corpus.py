@@ -21,6 +21,11 @@ def document_key(*also: Column | str) -> Column:
     return F.struct("doc_id", F.xxhash64("text", *also).alias("digest"))
 
 
+def ddl(frame: DataFrame, column: str) -> str:
+    """A column's entry in a schema string, for tasks that pass it through."""
+    return f"{column} {frame.schema[column].dataType.simpleString()}"
+
+
 def matching(documents: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     """The documents whose ``key`` is (``how="semi"``) or is not (``"anti"``) in the single column of ``keys``."""
     name = unused_name("_key", documents)

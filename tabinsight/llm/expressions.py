@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import codecs
+import operator
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,29 +23,59 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_sums(numbers: Column) -> Column:
-    """Each element plus all before it. Doubling the reach in each pass avoids a copy of the array per element."""
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it. Doubling the reach in each pass avoids an array copy per element."""
 
-    def widen(sums: Column, power: Column) -> Column:
+    def widen(totals: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - reach), F.lit(0)))
+        return F.transform(totals, lambda total, i: F.coalesce(combine(total, F.get(totals, i - reach)), total))
 
-    return let(numbers, lambda items: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, widen))
+    def scan(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, widen)
 
+    return let(values, scan)
 
-def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
-    """The text with each span, ``start`` to ``end`` in code points, replaced. Spans are sorted and do not nest."""
 
-    def rebuilt(wide: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            start = F.coalesce(start, F.lit(0))
-            piece = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
-            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+def located(text: Column, pattern: str) -> Column:
+    """The leftmost non-overlapping matches: ``start`` and exclusive ``end`` in code points, and ``value``."""
+
+    def place(matches: Column) -> Column:
+        gaps = F.when(F.size(matches) > 0, F.slice(F.split(text, pattern), 1, F.size(matches))).otherwise(matches)
+        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
+        return F.zip_with(ends, matches, span)
+
+    def span(end: Column, match: Column) -> Column:
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("value"))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), place)
+
+
+def disjoint(spans: Column) -> Column:
+    """Spans, whose first field is ``start``, in order and shortened to what no earlier one covers."""
+
+    def shortened(ordered: Column, reach: Column) -> Column:
+        later = F.transform(ordered, lambda span, i: span.withField("start", F.greatest(span.start, F.get(reach, i - 1))))
+        return F.filter(later, lambda span: span.start < span.end)
+
+    return let(F.sort_array(spans), lambda ordered: let(running(ordered.end, F.greatest), partial(shortened, ordered)))
+
+
+def with_pieces(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+    """``body(piece)``, where ``piece(start, end)`` cuts the text at code points without reading it up to there."""
+
+    def piece(wide: Column, start: Column, end: Column) -> Column:
+        start, end = F.greatest(start, F.lit(0)), F.least(end, (F.length(wide) / 4).cast("int"))
+        cut = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
+
+    return let(F.encode(F.make_valid_utf8(text), "UTF-32"), lambda wide: body(partial(piece, wide)))
+
+
+def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
+    """The text with each span, ``start`` to ``end`` in code points, replaced. Spans are sorted and do not overlap."""
 
-        parts = F.transform(
-            spans, lambda span, i: F.concat(between(F.get(spans, i - 1).end, span.start), replacement(span))
-        )
-        return F.concat(F.array_join(parts, ""), between(F.try_element_at(spans, F.lit(-1)).end, F.length(wide) / 4))
+    def rebuilt(cuts: Column, piece: Callable[[Column, Column], Column]) -> Column:
+        parts = F.transform(cuts, lambda span, i: F.concat(piece(F.get(cuts, i - 1).end, span.start), replacement(span)))
+        return F.concat(F.array_join(parts, ""), piece(F.try_element_at(cuts, F.lit(-1)).end, F.length(text)))
 
-    # With four bytes for every code point, a piece is found without reading the text up to it.
-    return let(F.encode(F.make_valid_utf8(text), "UTF-32"), rebuilt)
+    return let(spans, lambda cuts: with_pieces(text, partial(rebuilt, cuts)))

@@ -59,8 +59,7 @@ def token_pieces(
             counts = -(-totals // capacity)
             owner, piece = np.repeat(np.arange(len(rows)), counts), places_within(counts)
             length = np.minimum(totals[owner] - piece * capacity, capacity)
-            offsets = (bounds_of(length) * _ID_TYPE.itemsize).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(piece), [None, pa.py_buffer(offsets), pa.py_buffer(ended)])
+            packed = binaries(ended, bounds_of(length))
             yield with_columns(
                 rows.take(owner), piece=piece.astype(np.int32), start=piece * capacity, length=length, ids=packed
             )

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabinsight.llm import boilerplate, decontamination, packing, quality, simhash
 from tabinsight.llm.corpus import read_corpus_table
+from tabinsight.llm.identifiers import KINDS
+from tabinsight.llm.language_model import score_documents
+from tabinsight.llm.sanitisation import sanitise
+from tabinsight.llm.toxicity import ToxicityModel
+from tabinsight.llm.unigrams import unigram_scores
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +21,39 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance", "stratum")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under the attention model and the word counts, with a tenth held out."""
+    documents, is_training = _documents(spark, data_dir), _fold(10) != 0
+    scores = score_documents(documents, is_training).join(unigram_scores(documents, is_training), "key")
+    base = ["n_tokens", "n_known", "train_tokens", "base_score"]
+    return scores.select("key.doc_id", (~F.col("is_training")).alias("held_out"), *base, "score", "n_subwords")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned with a third of the labels held out."""
+    documents, held_out = _documents(spark, data_dir), _fold(3) == 1
+    model = ToxicityModel.train(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", "predicted", "cue")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's identifiers and revealing terms, and its text without them."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return sanitise(_documents(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.col("text").alias("sanitised_text"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats benchmark items, and which ones."""
     found = decontamination.benchmark_overlap(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -52,3 +90,7 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds

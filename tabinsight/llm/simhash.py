@@ -13,11 +13,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from tabinsight.llm.batches import MEGABYTE, bounds_of, lower_words, places_within, text_chunks, utf8, with_columns
 from tabinsight.llm.components import connected_components
-from tabinsight.llm.corpus import document_key, matching
+from tabinsight.llm.corpus import ddl, document_key, matching
 from tabinsight.llm.pivots import BITS, spanning_links
 from tabinsight.operators.lookup import Lookup, unused_name
 from tabinsight.runtime import spread, stored
@@ -97,8 +96,7 @@ def _with_roots(documents: DataFrame, shingle_words: int, max_distance: int) ->
             yield with_columns(rows, fingerprint=simhash(texts, shingle_words))
 
     texts = spread(documents.select(document_key().alias("key"), "text"))
-    schema = StructType([texts.schema["key"]]).add("fingerprint", LongType())
-    members = stored(texts.mapInArrow(fingerprint, schema), "fingerprints")
+    members = stored(texts.mapInArrow(fingerprint, f"{ddl(texts, 'key')}, fingerprint bigint"), "fingerprints")
     roots = connected_components(spanning_links(members.select("fingerprint").distinct(), max_distance))
     placed = Lookup(roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"]).attach(members, "left")
     return placed.withColumn("root", F.coalesce("root", "fingerprint"))
