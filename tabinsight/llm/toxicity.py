@@ -45,8 +45,8 @@ from tabinsight.runtime import shuffle_partitions, spread, stored
 
 TEXTS_PER_CLASS = 3_000
 LANDMARKS = 384
-COST = 3.0
-ROUNDS = 3
+COST = 1.0
+ROUNDS = 2
 THRESHOLD = 0.7
 
 # Longer words and sentences are cut into pieces of these sizes, all of which are scored.
@@ -56,9 +56,11 @@ SENTENCE_WORDS = 12
 _STEM_LENGTHS = (4, 6, WORD_CHARACTERS)
 _PRIOR_TEXTS = 4
 _CUES_PER_TEXT = 3
+_EVEN_ODDS = 1.0
 _CALIBRATION_FOLDS = 4
 _SIGMOID_STEPS = 50
 _LEAST_SLOPE = 0.1
+_PICKED = "rank bigint, weight double, words array<string>"
 
 WordWeights = Callable[[pa.StringArray], pa.Array]
 
@@ -90,17 +92,16 @@ class Sentences(NamedTuple):
         text_bounds = sentence[(np.cumsum(apart) - 1)[words.bounds]]
         return cls(coded.dictionary, pairs & 2**32 - 1, bounds_of(np.bincount(pairs >> 32)), text_bounds)
 
-    def worst(self, weigh: WordWeights) -> Iterator[tuple[float, np.ndarray]]:
-        """Per text, the greatest sum of word weights in a sentence and that sentence's members, heaviest first."""
+    def worst(self, weigh: WordWeights, count: int) -> Iterator[tuple[int, int, float, np.ndarray]]:
+        """Each text's ``count`` heaviest sentences: text number, rank from 0, weight, and members by falling weight."""
         weights = weigh(self.vocabulary).to_numpy()
         sums = np.add.reduceat(weights[self.members], self.member_bounds[:-1])
-        for start, stop in pairwise(self.text_bounds):
+        for text, (start, stop) in enumerate(pairwise(self.text_bounds)):
             if start == stop:
-                yield 0.0, self.members[:0]
-                continue
-            at = start + sums[start:stop].argmax()
-            members = self.members[self.member_bounds[at] : self.member_bounds[at + 1]]
-            yield sums[at], members[np.argsort(-weights[members])]
+                yield text, 0, 0.0, self.members[:0]
+            for rank, at in enumerate(start + np.argsort(-sums[start:stop], kind="stable")[:count]):
+                members = self.members[self.member_bounds[at] : self.member_bounds[at + 1]]
+                yield text, rank, sums[at], members[np.argsort(-weights[members])]
 
 
 @dataclass(frozen=True)
@@ -153,18 +154,18 @@ class ToxicityModel:
             log_odds = math.log((toxic + 1) / (size - toxic + 1))
             return cls(SentenceMachine(LandmarkKernel(_words([])), np.zeros(0), log_odds))
         cues = _cues(sample, toxic / size, landmarks // 2)
-        weigh, picked = partial(_cue_weights, cues), []
+        latest, picked = _worst_sentences(sample, partial(_cue_weights, cues), _EVEN_ODDS), []
         for _ in range(ROUNDS):
-            picked += [row for row in _worst_sentences(sample, weigh) if not row.calibrates]
+            picked += [row for row in latest if not row.calibrates]
             machine = SentenceMachine.fit(list(cues), picked, landmarks)
-            weigh = machine.word_weights
-        last = _worst_sentences(sample, weigh)
+            latest = _worst_sentences(sample, machine.word_weights, -machine.intercept)
         # A machine is too sure of its own training texts, so the sigmoid is fitted on texts kept from it until now.
+        last = [row for row in latest if row.rank == 0]
         unseen = [row for row in last if row.calibrates]
         judged = unseen if len({row.toxic for row in unseen}) == 2 else last
         margins = np.array([row.weight + machine.intercept for row in judged])
         slope, shift = _fit_sigmoid(margins, np.array([row.toxic for row in judged]))
-        return cls(SentenceMachine.fit(list(cues), picked + last, landmarks), slope, shift)
+        return cls(SentenceMachine.fit(list(cues), picked + latest, landmarks), slope, shift)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``score`` from 0 to 1, ``predicted``, and the ``cue`` word that weighs most.
@@ -174,8 +175,8 @@ class ToxicityModel:
         """
         memo = PerWorker(documents.sparkSession, partial(Memo, self.machine.word_weights, pa.float64()))
         texts = spread(documents.select("doc_id", "text"))
-        schema = f"{ddl(texts, 'doc_id')}, weight double, words array<string>"
-        worst = texts.mapInArrow(lambda batches: _pick_worst(memo.get(), batches), schema)
+        schema = f"{ddl(texts, 'doc_id')}, {_PICKED}"
+        worst = texts.mapInArrow(lambda batches: _pick_worst(memo.get(), 1, batches), schema)
         score = 1 / (1 + F.exp(-self.slope * (F.col("weight") + self.machine.intercept) - self.shift))
         verdict = [score.alias("score"), (score >= THRESHOLD).cast("int").alias("predicted")]
         return worst.select("doc_id", *verdict, F.get("words", 0).alias("cue"))
@@ -245,18 +246,20 @@ def _cue_weights(cues: dict[str, float], words: pa.StringArray) -> pa.Array:
     return odds.take(pc.index_in(words, _words(list(cues)))).fill_null(0.0)
 
 
-def _worst_sentences(sample: DataFrame, weigh: WordWeights) -> list[Row]:
-    schema = "toxic boolean, calibrates boolean, weight double, words array<string>"
-    return sample.drop("digest").mapInArrow(partial(_pick_worst, Memo(weigh, pa.float64())), schema).collect()
+def _worst_sentences(sample: DataFrame, weigh: WordWeights, toxic_from: float) -> list[Row]:
+    """Each text's worst sentence, and the next few of a toxic text as far as they weigh enough to be toxic."""
+    pick = partial(_pick_worst, Memo(weigh, pa.float64()), _CUES_PER_TEXT)
+    picked = sample.drop("digest").mapInArrow(pick, f"toxic boolean, calibrates boolean, {_PICKED}")
+    return picked.where((F.col("rank") == 0) | F.col("toxic") & (F.col("weight") > toxic_from)).collect()
 
 
-def _pick_worst(weigh: WordWeights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pick_worst(weigh: WordWeights, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_chunks(batches, 6 * MEGABYTE):
         split = Sentences.of(texts)
-        weights, members = zip(*split.worst(weigh))
+        owners, ranks, weights, members = zip(*split.worst(weigh, count))
         bounds = pa.array(bounds_of([len(words) for words in members]), pa.int32())
         words = pa.ListArray.from_arrays(bounds, split.vocabulary.take(np.concatenate(members)))
-        yield with_columns(rows, weight=np.array(weights, float), words=words)
+        yield with_columns(rows.take(list(owners)), rank=np.array(ranks), weight=np.array(weights), words=words)
 
 
 def _fit_sigmoid(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
