@@ -188,11 +188,12 @@ def _context_counts(training: DataFrame, end_id: int) -> np.ndarray:
 
 
 def _cluster(counts: np.ndarray, classes: int) -> np.ndarray:
-    """Classes, numbered without gaps, under which the tokens' contexts are likeliest. Frequent tokens seed them."""
-    sums = counts[np.argsort(-counts.sum(axis=1), kind="stable")[:classes]]
-    chosen = np.zeros(len(counts), np.intp)
+    """Classes under which the tokens' contexts are likeliest. Each holds one of the most frequent tokens."""
+    seeds = np.argsort(-counts.sum(axis=1), kind="stable")[:classes]
+    sums, chosen = counts[seeds], np.zeros(len(counts), np.intp)
     for _ in range(_CLUSTER_STEPS if len(counts) else 0):
         profiles = (sums + _SMOOTHING) / (sums + _SMOOTHING).sum(axis=1, keepdims=True)
         chosen = (counts @ np.log(profiles).T).argmax(axis=1)
+        chosen[seeds] = np.arange(len(seeds))
         sums = np.eye(len(sums))[chosen].T @ counts
-    return np.unique(chosen, return_inverse=True)[1]
+    return chosen

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from tabinsight.functions.draws import SEED
 from tabinsight.llm.batches import places_within
-from tabinsight.llm.components import local_roots
 from tabinsight.operators.lookup import Lookup
 from tabinsight.runtime import checkpoint
 
@@ -104,10 +103,22 @@ def _link_cells(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             fingerprints = block.flatten().to_numpy()
             left, right = _close_pairs(fingerprints, block.value_lengths().to_numpy(), max_distance)
             distinct, node = np.unique(fingerprints, return_inverse=True)
-            roots = distinct[local_roots(len(distinct), node[left], node[right])]
+            roots = distinct[_local_roots(len(distinct), node[left], node[right])]
             yield pa.record_batch({"a": distinct[roots != distinct], "b": roots[roots != distinct]})
 
 
+def _local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the smallest that each reaches over the given links."""
+    roots = np.arange(size)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
 def _close_pairs(fingerprints: np.ndarray, cell_sizes: np.ndarray, max_distance: int) -> np.ndarray:
     """The places of the linked pairs in consecutive cells. Each pass sets rows against those ``lag`` places before."""
     table, bits = distance_table(fingerprints), fingerprints.view(np.uint64)

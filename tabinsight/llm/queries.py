@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tabinsight.llm import boilerplate, decontamination, packing, quality, simhash
 from tabinsight.llm.corpus import read_corpus_table
+from tabinsight.llm.derivatives import parsed_response
 from tabinsight.llm.identifiers import KINDS
 from tabinsight.llm.language_model import score_documents
 from tabinsight.llm.sanitisation import sanitise
 from tabinsight.llm.toxicity import ToxicityModel
 from tabinsight.llm.unigrams import unigram_scores
+from tabinsight.runtime import stored
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +90,13 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     return boilerplate.drop_boilerplate(documents, "source").withColumn("n_dropped", F.col("n_lines") - lines)
 
 
+def page_text_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page, without the menus, adverts and footers that its host repeats."""
+    text = parsed_response(F.col("html").cast("binary"))["text"].alias("text")
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", boilerplate.host_of("url").alias("host"), text)
+    return boilerplate.drop_boilerplate(stored(pages, "page-texts"), "host")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

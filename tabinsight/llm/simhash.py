@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabinsight.llm.batches import MEGABYTE, bounds_of, lower_words, places_within, text_chunks, utf8, with_columns
-from tabinsight.llm.components import connected_components
 from tabinsight.llm.corpus import ddl, document_key, matching
 from tabinsight.llm.pivots import BITS, spanning_links
+from tabinsight.operators.components import connected_components
 from tabinsight.operators.lookup import Lookup, unused_name
 from tabinsight.runtime import spread, stored
 

@@ -47,12 +47,13 @@ def unigram_scores(documents: DataFrame, is_training: Column, frequent_words: in
     firsts = [F.max(name).alias(name) for name in ("n_words", "n_frequent", "weight")]
     whole = settled.groupBy("key").agg(*firsts, F.count("*").alias("copies")).join(rest, "key", "left").fillna(0)
 
-    n_tokens = F.col("n_words") + 1
-    weight = F.col("weight") + F.col("rare_weight") / F.col("copies") + _log_weight(F.lit(ends))
+    n_tokens, known_words = F.col("n_words") + 1, F.expr("n_frequent + n_rare DIV copies")
+    unknown_weight = (F.col("n_words") - known_words) * _log_weight(F.lit(0))
+    weight = F.col("weight") + F.col("rare_weight") / F.col("copies") + unknown_weight + _log_weight(F.lit(ends))
     return whole.select(
         "key",
         n_tokens.alias("n_tokens"),
-        (F.expr("n_frequent + n_rare DIV copies") + int(ends > 0)).alias("n_known"),
+        (known_words + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (weight - n_tokens * F.log10(F.lit(tokens + SMOOTHING * (kinds + 1)))).alias("base_score"),
     )
