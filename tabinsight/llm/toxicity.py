@@ -162,9 +162,7 @@ class ToxicityModel:
         # A machine is too sure of its own training texts, so the sigmoid is fitted on texts kept from it until now.
         last = [row for row in latest if row.rank == 0]
         unseen = [row for row in last if row.calibrates]
-        judged = unseen if len({row.toxic for row in unseen}) == 2 else last
-        margins = np.array([row.weight + machine.intercept for row in judged])
-        slope, shift = _fit_sigmoid(margins, np.array([row.toxic for row in judged]))
+        slope, shift = _calibrate(machine, unseen if len({row.toxic for row in unseen}) == 2 else last)
         return cls(SentenceMachine.fit(list(cues), picked + latest, landmarks), slope, shift)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -262,6 +260,19 @@ def _pick_worst(weigh: WordWeights, count: int, batches: Iterator[pa.RecordBatch
         yield with_columns(rows.take(list(owners)), rank=np.array(ranks), weight=np.array(weights), words=words)
 
 
+def _calibrate(machine: SentenceMachine, worst: Sequence[Row]) -> tuple[float, float]:
+    """The sigmoid for these sentences, and for each toxic one with a character inserted into its heaviest word.
+
+    Disguised insults thus count as toxic as far as clean texts with similar words allow.
+    """
+    toxic = [row for row in worst if row.toxic and row.words]
+    plain = [row.words[0] for row in toxic]
+    disguised = [f"{word[: len(word) // 2]}0{word[len(word) // 2 :]}" for word in plain]
+    losses = machine.word_weights(_words(plain)).to_numpy() - machine.word_weights(_words(disguised)).to_numpy()
+    weights = [row.weight for row in worst] + [row.weight - loss for row, loss in zip(toxic, losses)]
+    return _fit_sigmoid(np.array(weights) + machine.intercept, np.array([row.toxic for row in [*worst, *toxic]]))
+
+
 def _fit_sigmoid(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Platt's slope and shift, with both classes weighing the same, as the sample does not keep their shares."""
     sizes = np.where(toxic, toxic.sum(), (~toxic).sum())
