@@ -156,8 +156,8 @@ def score_documents(
     """Train on the documents where ``is_training`` holds, and score all, as ``LanguageModel.score`` describes.
 
     Texts of any length are scored whole, and a null text like an empty one: by its end alone. Equal texts get
-    equal scores, and repeated rows each get a row. A null id is kept, and a null ``is_training`` is false. Other
-    columns are ignored, and no documents give no rows.
+    the same score to single precision, and repeated rows each get a row. A null id is kept, and a null
+    ``is_training`` is false. Other columns are ignored, and no documents give no rows.
     """
     corpus = TokenisedCorpus.of(documents, is_training, tokenizer_path)
     return LanguageModel.train(corpus, shape).score(corpus)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabinsight.llm.batches import bounds_of, places_within, text_chunks, with_columns
+from tabinsight.llm.batches import binaries, bounds_of, places_within, text_chunks, with_columns
 from tabinsight.llm.subwords import CHUNK_BYTES, SubwordEncoder, read_tokenizer
 from tabinsight.operators.lookup import collect_bounded, unused_name
 from tabinsight.operators.ordering import sum_before
