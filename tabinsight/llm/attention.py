@@ -77,7 +77,8 @@ class Network:
 
     def __init__(self, shape: Architecture, tokens: int, weights: np.ndarray | None = None):
         square = (shape.width, shape.width)
-        parts = [(tokens, shape.width), square, square, (shape.classes, shape.width), (shape.classes, 1), (shape.window,)]
+        head = [(shape.classes, shape.width), (shape.classes, 1)]
+        parts = [(tokens, shape.width), square, square, *head, (shape.window,)]
         bounds = bounds_of([math.prod(part) for part in parts])
         self.shape, self.tokens = shape, tokens
         self.weights = np.zeros(bounds[-1], np.float32) if weights is None else weights

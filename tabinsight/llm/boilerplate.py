@@ -37,7 +37,8 @@ def boilerplate_lines(
     listed = F.explode(F.concat(lines, F.array(F.lit(None).cast("bigint")))).alias("line_hash")
     hashed = pages.select(_site(host).alias("site"), F.xxhash64(text_or_empty()).alias("page"), "text")
     seen = hashed.select("site", "page", listed).distinct()
-    counts = checkpoint(seen.groupBy("site", "line_hash").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages))
+    counts = seen.groupBy("site", "line_hash").agg(F.count("*").alias("pages"))
+    counts = checkpoint(counts.where(F.col("pages") >= min_pages))
     totals = counts.where(F.isnull("line_hash")).select("site", F.col("pages").alias("site_pages"))
     shared = Lookup(totals, ["site"]).attach(counts.where(F.isnotnull("line_hash")))
     return shared.where(F.col("pages") / F.col("site_pages") > ratio)

@@ -74,7 +74,7 @@ def benchmark_overlap(
 def decontaminate(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, max_coverage: Fraction = MAX_COVERAGE
 ) -> DataFrame:
-    """Drop the contaminated documents of ``benchmark_overlap``, and cut spans of ``window`` words or more from the rest.
+    """Drop what ``benchmark_overlap`` finds contaminated, and cut spans of ``window`` words or more from the rest.
 
     Every other row stays as it is, with null texts, repeats and all columns; ``n_chars`` follows the text.
     """

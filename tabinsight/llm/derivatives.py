@@ -32,7 +32,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     ignored.
     """
     responses = records.where((F.lower(header("WARC-Type")) == "response") & F.isnotnull("block"))
-    read = responses.select("headers", labelled_sha1(F.sha1("block")).alias("actual"), parsed_response("block").alias("http"))
+    actual = labelled_sha1(F.sha1("block")).alias("actual")
+    read = responses.select("headers", actual, parsed_response("block").alias("http"))
     sources = read.select(
         "*",
         F.coalesce(header("WARC-Record-ID"), record_id(F.concat(F.to_json("headers"), "actual"))).alias("source_id"),
@@ -44,7 +45,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     named = sources.withColumn("text_id", F.when(F.isnotnull("http.text"), _derived_id(CONVERSION)))
     link = {"WARC-Concurrent-To": F.col("text_id"), "Content-Type": F.lit("application/json")}
     metadata = _derived(METADATA, _derived_id(METADATA), link, _description())
-    conversion = _derived(CONVERSION, F.col("text_id"), {"Content-Type": F.lit("text/plain; charset=utf-8")}, F.col("http.text"))
+    plain = {"Content-Type": F.lit("text/plain; charset=utf-8")}
+    conversion = _derived(CONVERSION, F.col("text_id"), plain, F.col("http.text"))
     both = F.array(metadata, F.when(F.isnotnull("text_id"), conversion))
     return named.select(F.inline_outer(F.array_compact(both))).select("record_type", "record.*")
 
@@ -88,7 +90,7 @@ def _description() -> Column:
     declared = F.upper("block_digest")
     verified = F.when(declared.rlike("^SHA1:[A-Z2-7]{32}$"), declared == F.upper("actual"))
     source = F.struct("headers", "block_digest", verified.alias("block_digest_verified"))
-    payload = F.struct(F.col("payload_digest").alias("digest"), F.col("http.payload_length").alias("length"), "http.problem")
+    payload = F.expr("struct(payload_digest AS digest, http.payload_length AS length, http.problem)")
     parts = {
         "source": source,
         "http": F.struct("http.status", "http.headers"),

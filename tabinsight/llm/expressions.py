@@ -54,7 +54,10 @@ def disjoint(spans: Column) -> Column:
     """Spans, whose first field is ``start``, in order and shortened to what no earlier one covers."""
 
     def shortened(ordered: Column, reach: Column) -> Column:
-        later = F.transform(ordered, lambda span, i: span.withField("start", F.greatest(span.start, F.get(reach, i - 1))))
+        def after_earlier(span: Column, index: Column) -> Column:
+            return span.withField("start", F.greatest(span.start, F.get(reach, index - 1)))
+
+        later = F.transform(ordered, after_earlier)
         return F.filter(later, lambda span: span.start < span.end)
 
     return let(F.sort_array(spans), lambda ordered: let(running(ordered.end, F.greatest), partial(shortened, ordered)))
@@ -75,7 +78,7 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
     """The text with each span, ``start`` to ``end`` in code points, replaced. Spans are sorted and do not overlap."""
 
     def rebuilt(cuts: Column, piece: Callable[[Column, Column], Column]) -> Column:
-        parts = F.transform(cuts, lambda span, i: F.concat(piece(F.get(cuts, i - 1).end, span.start), replacement(span)))
+        parts = F.transform(cuts, lambda cut, i: F.concat(piece(F.get(cuts, i - 1).end, cut.start), replacement(cut)))
         return F.concat(F.array_join(parts, ""), piece(F.try_element_at(cuts, F.lit(-1)).end, F.length(text)))
 
     return let(spans, lambda cuts: with_pieces(text, partial(rebuilt, cuts)))

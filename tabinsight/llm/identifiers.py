@@ -27,14 +27,15 @@ def identifier_spans(text: Column, names: Sequence[str] = ()) -> Column:
     found = F.concat(
         _spans(text, "email", PATTERNS["email"], F.lower),
         _spans(text, "ip", PATTERNS["ip"], F.lower, _is_address),
-        _spans(text, "card", PATTERNS["card"], _digits, lambda digits: F.length(digits).between(16, 19) & _luhn(digits)),
+        _spans(text, "card", PATTERNS["card"], _digits, _is_card),
         _spans(text, "phone", PATTERNS["phone"], _digits, lambda digits: F.length(digits).between(8, 15)),
     )
     found = F.when(text.rlike("[@0-9]"), found).otherwise(F.array().cast(SPANS))
     if not names:
         return found
     quoted = ["".join(rf"\x{{{ord(letter):x}}}" for letter in name) for name in sorted(names, key=len, reverse=True)]
-    return F.concat(found, _spans(text, NAME, rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(quoted)})(?![\p{{L}}\p{{N}}])", F.lower))
+    whole_name = rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(quoted)})(?![\p{{L}}\p{{N}}])"
+    return F.concat(found, _spans(text, NAME, whole_name, F.lower))
 
 
 def _spans(
@@ -58,8 +59,11 @@ def _is_address(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.cast("double") <= 255)
 
 
-def _luhn(digits: Column) -> Column:
+def _is_card(digits: Column) -> Column:
+    """Luhn's check: with every second digit from the right doubled, the digits sum to a multiple of ten."""
+
     def weighted(digit: Column, place: Column) -> Column:
         return let(digit.cast("int") * (1 + place % 2), lambda value: F.when(value > 9, value - 9).otherwise(value))
 
-    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighted), F.lit(0), lambda a, b: a + b) % 10 == 0
+    total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighted), F.lit(0), lambda a, b: a + b)
+    return F.length(digits).between(16, 19) & (total % 10 == 0)

@@ -116,7 +116,8 @@ class LanguageModel:
         classes[seen] = _cluster(context_counts[seen], shape.classes)
         totals = np.bincount(classes, counts + _SMOOTHING)
         network = Network.untrained(replace(shape, classes=len(totals)), int(seen.sum()) + 1, totals / totals.sum())
-        return cls(network, np.cumsum(seen, dtype=np.int32) * seen, classes, np.log((counts + _SMOOTHING) / totals[classes]))
+        log_shares = np.log((counts + _SMOOTHING) / totals[classes])
+        return cls(network, np.cumsum(seen, dtype=np.int32) * seen, classes, log_shares)
 
     def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Windows]]:
         end_id = len(self.classes) - 1
@@ -163,7 +164,9 @@ def score_documents(
     return LanguageModel.train(corpus, shape).score(corpus)
 
 
-def _id_chunks(batches: Iterator[pa.RecordBatch], end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def _id_chunks(
+    batches: Iterator[pa.RecordBatch], end_id: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     kind = np.min_scalar_type(end_id)
     for rows, packed in text_chunks(batches, 2 * MEGABYTE, "ids", pa.binary()):
         data, bounds = utf8(packed)

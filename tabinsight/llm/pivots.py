@@ -81,7 +81,8 @@ def _tiled_cells(fingerprints: DataFrame, max_distance: int, tile_size: int) ->
             break
     own = F.pmod(F.xxhash64("fingerprint"), F.col("tiles"))
     paired = reduce(DataFrame.union, settled).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    return paired.select(F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")).alias("cell"), "fingerprint")
+    tile_pair = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
+    return paired.select(tile_pair.alias("cell"), "fingerprint")
 
 
 def _subcells(deal: int, max_distance: int) -> list[Column]:

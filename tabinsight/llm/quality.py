@@ -122,13 +122,14 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(windows: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
-            return (window.digest == F.get(windows, index - 1).digest) | (window.digest == F.get(windows, index + 1).digest)
+            return window.digest.isin(F.get(windows, index - 1).digest, F.get(windows, index + 1).digest)
 
         places = F.transform(F.filter(windows, has_twin), lambda w: F.array(*[w.at + i for i in range(REPEAT_WORDS)]))
         return F.size(F.array_distinct(F.flatten(places)))
 
     def window_at(at: Column) -> Column:
-        return F.struct(F.xxhash64(*[F.get(words, at + i) for i in range(REPEAT_WORDS)]).alias("digest"), at.alias("at"))
+        digest = F.xxhash64(*[F.get(words, at + step) for step in range(REPEAT_WORDS)])
+        return F.struct(digest.alias("digest"), at.alias("at"))
 
     windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WORDS), window_at))
     return F.when(F.size(words) > REPEAT_WORDS, let(windows, covered)).otherwise(0)

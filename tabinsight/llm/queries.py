@@ -58,7 +58,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats benchmark items, and which ones."""
-    found = decontamination.benchmark_overlap(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    found = decontamination.benchmark_overlap(_documents(spark, data_dir), benchmark)
     return found.select(
         "doc_id",
         "n_words",
@@ -93,7 +94,8 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def page_text_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page, without the menus, adverts and footers that its host repeats."""
     text = parsed_response(F.col("html").cast("binary"))["text"].alias("text")
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", boilerplate.host_of("url").alias("host"), text)
+    host = boilerplate.host_of("url").alias("host")
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", host, text)
     return boilerplate.drop_boilerplate(stored(pages, "page-texts"), "host")
 
 

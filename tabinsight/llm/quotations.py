@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabinsight.llm.expressions import let, text_or_empty
-from tabinsight.operators.ordering import PLACE, SLICE, across_slices, in_slices, number_rows, slice_per_task, within_slice
+from tabinsight.operators.ordering import (
+    PLACE,
+    SLICE,
+    across_slices,
+    in_slices,
+    number_rows,
+    slice_per_task,
+    within_slice,
+)
 from tabinsight.runtime import checkpoint, spread, stored
 
 # A single line of a longer passage is matched on its own from this length on, which finds trimmed quotations.
@@ -39,9 +47,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
     node = F.struct("sent_at", "message_id", F.xxhash64("role", "text").alias("digest")).alias("node")
     content = F.inline_outer(F.array(let(_quote_lines(text_or_empty()), _body_and_passages)))
     parsed = stored(spread(messages.select(node, "role", "text")).select("node", "role", content), "messages")
-    votes = _sources(parsed.select("node", F.inline("passages"))).groupBy("node", "source", "level").agg(F.sum("size").alias("size"))
+    sources = _sources(parsed.select("node", F.inline("passages")))
+    votes = sources.groupBy("node", "source", "level").agg(F.sum("size").alias("size"))
     best = F.max(F.struct(-F.col("level"), "size", "source", "level")).alias("best")
-    parents = checkpoint(votes.groupBy("node").agg(best).select("node", F.col("best.source").alias("parent"), "best.level"))
+    parents = checkpoint(votes.groupBy("node").agg(best).selectExpr("node", "best.source AS parent", "best.level"))
     placed = parsed.join(parents, "node", "left").join(_threads(parents), "node", "left")
     return placed.select(
         F.coalesce("above", "node").message_id.alias("conversation_id"),
@@ -59,7 +68,8 @@ def transcripts(linked: DataFrame, turns: int = TURNS_PER_TRANSCRIPT) -> DataFra
     """The result of ``link_replies`` as chat ``messages`` in reply order. A long conversation has several parts."""
     keyed = linked.withColumn("thread", F.struct("conversation_id"))
     ranked = number_rows(keyed, ["turn", "sent_at", "message_id", F.xxhash64("role", "text")], ["thread"])
-    ordered = F.sort_array(F.collect_list(F.struct("row_no", F.struct("role", F.col("text").alias("content")).alias("said"))))
+    said = F.struct("role", F.col("text").alias("content")).alias("said")
+    ordered = F.sort_array(F.collect_list(F.struct("row_no", said)))
     return ranked.groupBy("conversation_id", F.expr(f"row_no DIV {turns} AS part")).agg(ordered.said.alias("messages"))
 
 
@@ -96,9 +106,11 @@ def _body_and_passages(lines: Column) -> Column:
         return let(joined, lambda normal: passage(F.get(lines, first).level, normal))
 
     places = F.transform(lines, lambda _, at: at)
-    firsts, lasts = F.filter(places, lambda at: ends_paragraph(at, -1)), F.filter(places, lambda at: ends_paragraph(at, 1))
+    firsts = F.filter(places, lambda at: ends_paragraph(at, -1))
+    lasts = F.filter(places, lambda at: ends_paragraph(at, 1))
     long_lines = F.filter(lines, lambda line: F.length(line.normal) >= MIN_LINE_CHARACTERS)
-    passages = F.concat(F.zip_with(firsts, lasts, paragraph), F.transform(long_lines, lambda line: passage(line.level, line.normal)))
+    by_line = F.transform(long_lines, lambda line: passage(line.level, line.normal))
+    passages = F.concat(F.zip_with(firsts, lasts, paragraph), by_line)
     body = F.btrim(F.array_join(F.filter(lines, lambda line: line.level == 0).line, "\n"), F.lit("\n"))
     return F.struct(body.alias("body"), passages.alias("passages"))
 
@@ -126,7 +138,8 @@ def _threads(parents: DataFrame) -> DataFrame:
     while climbing.count():
         onward = reduce(DataFrame.union, arrived, climbing).toDF("above", "higher", "more", "at_top")
         further = "coalesce(higher, above) AS above", "depth + coalesce(more, 0) AS depth"
-        moved = checkpoint(climbing.join(onward, "above", "left").selectExpr("node", *further, "coalesce(at_top, true) AS arrived"))
+        joined = climbing.join(onward, "above", "left")
+        moved = checkpoint(joined.selectExpr("node", *further, "coalesce(at_top, true) AS arrived"))
         climbing = moved.where("NOT arrived")
         arrived.append(moved.where("arrived"))
     return reduce(DataFrame.union, arrived, climbing).drop("arrived")

@@ -53,7 +53,8 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     sanitised. A null text is empty. Copies and repeated rows count as one text, and each gets its row. Null ids are
     kept, other columns are ignored, and no documents give no rows.
     """
-    texts = spread(documents.select("doc_id", text_or_empty().alias("text"))).withColumn("digest", F.unhex(F.md5("text")))
+    texts = spread(documents.select("doc_id", text_or_empty().alias("text")))
+    texts = texts.withColumn("digest", F.unhex(F.md5("text")))
     found = let(identifier_spans(F.col("text"), policy.names), lambda spans: _with_mentions(spans, policy.reach))
     findings = stored(texts.select("digest", F.inline_outer(F.array(found))), "identifiers")
     terms = _revealing_terms(texts, findings, policy)
@@ -101,7 +102,8 @@ def _with_mentions(identifiers: Column, reach: int) -> Column:
     padded = F.concat(F.lit(" "), _blanked(identifiers), F.lit(" "))
     # The values themselves are not needed again, and so never reach scratch storage.
     places = F.transform(identifiers, lambda span: span.withField("value", F.lit("")))
-    return F.struct(places.alias("identifiers"), F.when(F.size(identifiers) > 0, with_pieces(padded, mentions)).alias("mentions"))
+    listed = F.when(F.size(identifiers) > 0, with_pieces(padded, mentions))
+    return F.struct(places.alias("identifiers"), listed.alias("mentions"))
 
 
 def _revealing_terms(texts: DataFrame, findings: DataFrame, policy: Policy) -> DataFrame:
@@ -121,11 +123,12 @@ def _revealing_terms(texts: DataFrame, findings: DataFrame, policy: Policy) -> D
     candidates = Lookup(possible, ["term"])
     everywhere = texts.select("digest", F.explode_outer(_terms(F.col("text"), _TERM)).alias("term"))
     holders = checkpoint(candidates.attach(everywhere, "semi").distinct())
-    risky = checkpoint(holders.groupBy("term").count().join(candidates.table, "term").where("count <= most").select("term"))
+    counted = holders.groupBy("term").count().join(candidates.table, "term")
+    risky = checkpoint(counted.where("count <= most").select("term"))
 
     too_telling = risky.select(F.col("term").alias("general"), F.lit(REMOVED).alias("action"))
     actions = risky.where(~F.col("term").endswith("*")).withColumn("general", _generalised(F.col("term")))
-    decided = actions.join(too_telling, "general", "left").select("term", F.coalesce("action", F.lit(GENERALISED)).alias("action"))
+    decided = actions.join(too_telling, "general", "left").fillna(GENERALISED, ["action"]).drop("general")
     entries = F.map_from_entries(F.collect_list(F.struct("term", "action")))
     return Lookup(decided, ["term"]).attach(holders).groupBy("digest").agg(entries.alias("terms"))
 

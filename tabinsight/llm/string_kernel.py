@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabinsight.llm.batches import places_within
+from tabinsight.llm.batches import bounds_of, places_within
 
 DECAY = 0.8
 MAX_GAP = 3
@@ -48,7 +48,8 @@ class LandmarkKernel:
         entries = _subsequences(landmarks, decay)
         order = np.argsort(entries.features, kind="stable")
         self._entries = _Subsequences(*(column[order] for column in entries))
-        self._features, self._first, self._counts = np.unique(self._entries.features, return_index=True, return_counts=True)
+        self._features, self._counts = np.unique(self._entries.features, return_counts=True)
+        self._first = bounds_of(self._counts)
 
     def similarities(self, words: pa.StringArray) -> np.ndarray:
         """One row per word and one column per landmark, from 0 to 1."""
@@ -59,7 +60,8 @@ class LandmarkKernel:
             known = pc.index_in(entries.features, pa.array(self._features)).fill_null(-1).to_numpy()
             shared = np.flatnonzero(known >= 0)
             counts = self._counts[known[shared]]
-            ours, theirs = np.repeat(shared, counts), np.repeat(self._first[known[shared]], counts) + places_within(counts)
+            ours = np.repeat(shared, counts)
+            theirs = np.repeat(self._first[known[shared]], counts) + places_within(counts)
             cells = entries.words[ours] * len(self.landmarks) + self._entries.words[theirs]
             block.flat = np.bincount(cells, entries.weights[ours] * self._entries.weights[theirs], block.size)
         return found**DEGREE
@@ -108,4 +110,5 @@ def _subsequences(words: pa.StringArray, decay: float) -> _Subsequences:
     is_new = np.diff(keys, prepend=~np.uint64(0)) != 0
     weights = np.bincount(np.cumsum(is_new) - 1, (decay ** np.arange(MAX_GAP + 1))[gaps])
     owner = (keys[is_new] >> _FEATURE_BITS).astype(np.intp)
-    return _Subsequences(owner, keys[is_new] & 2**_FEATURE_BITS - 1, weights / np.sqrt(np.bincount(owner, weights**2))[owner])
+    lengths = np.sqrt(np.bincount(owner, weights**2))
+    return _Subsequences(owner, keys[is_new] & 2**_FEATURE_BITS - 1, weights / lengths[owner])

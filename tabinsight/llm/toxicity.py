@@ -196,10 +196,10 @@ def _sentence_similarities(kernel: LandmarkKernel, sentences: Sequence[Sequence[
 
 def _sample(documents: DataFrame, labels: DataFrame, texts_per_class: int) -> DataFrame:
     """Stored rows ``(digest, toxic, calibrates, text)``. Ids are drawn first, so other texts are never moved."""
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("any(boolean(toxic)) AS toxic"))
     present = stored(known.join(documents.select("doc_id"), "doc_id", "semi"), "labels")
     draw = draw_bits("toxicity sample", SEED, "doc_id")
-    toxic, clean = (present.where(F.col("toxic") == label).orderBy(draw).limit(texts_per_class) for label in (True, False))
+    toxic, clean = (present.where(kind).orderBy(draw).limit(texts_per_class) for kind in ("toxic", "NOT toxic"))
     texts = documents.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
     distinct = texts.repartition(shuffle_partitions(documents.sparkSession), "text").select("toxic", "text").distinct()
     digest = F.xxhash64("toxic", "text")
@@ -225,7 +225,7 @@ def _cues(sample: DataFrame, toxic_share: float, limit: int) -> dict[str, float]
     def stems(word):
         return F.array(*[F.substring(F.concat(word, F.lit(" ")), 1, length) for length in _STEM_LENGTHS])
 
-    listed = sample.select("digest", "toxic", "text").mapInArrow(distinct_words, "digest bigint, toxic boolean, words array<string>")
+    listed = sample.drop("calibrates").mapInArrow(distinct_words, "digest bigint, toxic boolean, words array<string>")
     held = listed.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform("words", stems)))).alias("stem"))
     evidence = (F.count_if("toxic") + _PRIOR_TEXTS * toxic_share) / (F.count("*") + _PRIOR_TEXTS)
     telling = held.groupBy("stem").agg(evidence.alias("evidence")).where(F.col("evidence") > toxic_share)
@@ -239,7 +239,7 @@ def _cues(sample: DataFrame, toxic_share: float, limit: int) -> dict[str, float]
 
 
 def _cue_weights(cues: dict[str, float], words: pa.StringArray) -> pa.Array:
-    """The weights before the first fit: the odds of the evidence, so that one strong cue outweighs several weak ones."""
+    """The weights before the first fit: the odds of the evidence, so that a strong cue outweighs several weak ones."""
     odds = pa.array([evidence / (1 - evidence) for evidence in cues.values()], pa.float64())
     return odds.take(pc.index_in(words, _words(list(cues)))).fill_null(0.0)
 
@@ -281,5 +281,6 @@ def _fit_sigmoid(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     weighted = inputs.T / sizes
     for _ in range(_SIGMOID_STEPS):
         scores = (1 + np.tanh(inputs @ line / 2)) / 2
-        line += np.linalg.solve(weighted * (scores * (1 - scores)) @ inputs + 1e-6 * np.eye(2), weighted @ (targets - scores))
+        curvature = (weighted * scores * (1 - scores)) @ inputs + 1e-6 * np.eye(2)
+        line += np.linalg.solve(curvature, weighted @ (targets - scores))
     return max(float(line[0]), _LEAST_SLOPE), float(line[1])

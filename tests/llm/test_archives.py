@@ -31,7 +31,8 @@ def response(payload, *lines):
 
 
 def fields(kind, name, *more):
-    return [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:{name}>"), ("WARC-Target-URI", f"http://{name}.example/"), *more]
+    address = ("WARC-Target-URI", f"http://{name}.example/")
+    return [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:{name}>"), address, *more]
 
 
 def serialised(headers, block):
@@ -56,8 +57,10 @@ def test_transfer_and_character_encodings():
 @pytest.mark.parametrize("pack", [bytes, gzip.compress], ids=["plain", "gzip members"])
 def test_reading_goes_on_after_damage(pack):
     good = serialised(fields("response", "a", ("Note", "folded\r\n  line")), b"WARC/1.0\r\n\r\n")
-    found = list(warc.parse_archive(b"".join(map(pack, [good, b"junk\nmore\n", b"WARC/1.0\r\n\r\nx\n", good, good[:-9]]))))
-    assert [row.get("problem") for row in found] == [None, "bytes outside a record", "no usable length", None, "cut off"]
+    parts = [good, b"junk\nmore\n", b"WARC/1.0\r\n\r\nx\n", good, good[:-9]]
+    found = list(warc.parse_archive(b"".join(map(pack, parts))))
+    problems = [None, "bytes outside a record", "no usable length", None, "cut off"]
+    assert [row.get("problem") for row in found] == problems
     assert found[1]["offset"] == len(good) and dict(found[3]["headers"])["Note"] == "folded line"
     assert list(warc.parse_archive(gzip.compress(good)[:-20]))[-1]["problem"] == "broken compression"
 
@@ -75,7 +78,7 @@ def test_derived_archives_refer_to_their_responses(spark, tmp_path):
     crawl = [
         (fields("request", "ignored"), b"GET / HTTP/1.1"),
         (fields("response", "page", ("WARC-Date", "2026-01-01T00:00:00Z"), ("WARC-Block-Digest", digest(page))), page),
-        (fields("Response", "image", ("WARC-Block-Digest", digest(b"other")), ("WARC-Payload-Digest", "md5:00")), image),
+        (fields("Response", "image", ("WARC-Block-Digest", digest(b"x")), ("WARC-Payload-Digest", "md5:00")), image),
     ]
     (tmp_path / "crawl").mkdir()
     (tmp_path / "crawl" / "a.warc.gz").write_bytes(b"".join(gzip.compress(serialised(*record)) for record in crawl))
@@ -103,6 +106,7 @@ def test_odd_records(spark):
     long = ([("WARC-Type", "response")], b"<p>" + b"word " * 400_000)
     rows = [empty, empty, long, (None, b"x"), (fields("response", "none"), None), ([(None, None)], b"x")]
     derived = derive_records(with_clashing_columns(literal_table(spark, rows, RECORDS))).collect()
-    texts = sorted((len(row.block), dict(row.headers)["WARC-Refers-To"][:10]) for row in derived if row[0] == "conversion")
+    conversions = [row for row in derived if row.record_type == "conversion"]
+    texts = sorted((len(row.block), dict(row.headers)["WARC-Refers-To"][:10]) for row in conversions)
     assert len(derived) == 6 and texts == [(0, "<urn:empty"), (0, "<urn:empty"), (1_999_999, "<urn:uuid:")]
     assert derive_records(literal_table(spark, [], RECORDS)).isEmpty()

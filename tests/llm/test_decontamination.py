@@ -66,7 +66,8 @@ def test_automaton_finds_every_window_and_the_longest_match(items, text, window)
 )
 def test_odd_rows_and_items(spark, items, shard_bytes):
     at_limit = f"{QUESTION} {prose(1, 285)}"
-    rows = with_odd_rows([f"{QUESTION.upper()}\ntitan, or RHEA; zwölf Äpfel", at_limit, f"{at_limit} more", "ZWÖLF Äpfel"])
+    chained = f"{QUESTION.upper()}\ntitan, or RHEA; zwölf Äpfel"
+    rows = with_odd_rows([chained, at_limit, f"{at_limit} more", "ZWÖLF Äpfel"])
     found = benchmark_overlap(documents(spark, rows), benchmark(spark, items), shard_bytes=shard_bytes)
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected_overlap(rows, items))
 
@@ -80,7 +81,8 @@ def test_contaminated_documents_go_and_long_spans_are_cut_from_the_rest(spark):
 
 
 def test_stored_documents(spark, medium_dir):
-    rows, items = ([tuple(row.values())[:2] for row in read_rows(medium_dir, name)] for name in ("documents", "benchmark"))
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(medium_dir, "documents")]
+    items = [(row["item_id"], row["text"]) for row in read_rows(medium_dir, "benchmark")]
     expected = [
         (*counts, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), contaminated)
         for *counts, found, contaminated in expected_overlap(rows, items)

@@ -91,7 +91,8 @@ def test_odd_rows(spark, trained, frequent):
     rows = with_odd_rows(map(prose, range(15)))
     frame, is_training = documents(spark, rows), F.col("doc_id") < trained
     expected = base_scores(rows, lambda doc_id: doc_id is not None and doc_id < trained)
-    assert_rows(unigram_scores(frame, is_training, frequent).select("key.doc_id", *BASE), dict(zip(rows, expected)).values())
+    once_each = dict(zip(rows, expected)).values()
+    assert_rows(unigram_scores(frame, is_training, frequent).select("key.doc_id", *BASE), once_each)
     scores = score_documents(frame, is_training).select("key.doc_id", "n_subwords", "score").collect()
     found = {row.doc_id: row[1:] for row in scores}
     assert len(scores) == len(rows) and all(-math.inf < row.score < 0 for row in scores)

@@ -41,7 +41,8 @@ def test_estimate_ignores_a_third_of_equal_outliers(spark):
     # Each coordinate of the outliers is ordinary; only their combination is not.
     points = [("mixed", *point) for point in [*clean.tolist(), *[[3.0, 0.0]] * 1_000]] + [("flat", 5.0, 5.0)] * 9
     estimator = RobustCovariance({"x": 0.1, "y": 0.1})
-    fitted = {row.stratum: row for row in estimator.fit(literal_table(spark, points, "stratum string, x double, y double")).collect()}
+    frame = literal_table(spark, points, "stratum string, x double, y double")
+    fitted = {row.stratum: row for row in estimator.fit(frame).collect()}
     found = np.linalg.inv(np.reshape(fitted["mixed"].precision, (2, 2)))
     np.testing.assert_allclose(fitted["mixed"].centre, [1, 2], atol=0.06)
     np.testing.assert_allclose(found, covariance, atol=0.08)

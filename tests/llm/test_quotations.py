@@ -16,9 +16,17 @@ def test_nested_rewrapped_and_trimmed_quotes(spark, many_partitions):
     archive = [
         ("early", "> Use the second lever.\nNobody has said that yet."),
         ("ask", "How do I start the pump?\nIt has been silent since May."),
-        ("answer", "On Monday, Kim wrote:\r\n\r\n> How do I  start the PUMP? It\r\n> has been silent since May.\r\nUse the second lever."),
+        (
+            "answer",
+            "On Monday, Kim wrote:\r\n\r\n> How do I  start the PUMP? It\r\n> has been silent since May.\r\n"
+            "Use the second lever.",
+        ),
         ("aside", "> It has been silent since May.\n\nSince April, in fact."),
-        ("thanks", "Thanks!\n\nLee wrote:\n> Kim wrote:\n> > How do I start the pump?\n>> It has been silent since May.\n>Use the second lever."),
+        (
+            "thanks",
+            "Thanks!\n\nLee wrote:\n> Kim wrote:\n> > How do I start the pump?\n>> It has been silent since May.\n"
+            ">Use the second lever.",
+        ),
         ("gap", "> A message that the archive lacks.\n>> Thanks!\nAs the manual says:\n\nno quote"),
     ]
     linked = link_replies(messages(spark, archive))
@@ -35,14 +43,16 @@ def test_nested_rewrapped_and_trimmed_quotes(spark, many_partitions):
         ],
     )
     parts = sorted(transcripts(linked, turns=3).where("conversation_id = 'ask'").collect())
-    assert [[said.content[:5] for said in part.messages] for part in parts] == [["How d", "Use t", "Since"], ["Thank", "As th"]]
+    openings = [[said.content[:5] for said in part.messages] for part in parts]
+    assert openings == [["How d", "Use t", "Since"], ["Thank", "As th"]]
 
 
 def test_a_hot_greeting_and_a_long_chain_across_slices(spark, many_partitions):
     pairs = [row for at in range(150) for row in ((f"hello {at}", "Hello"), (f"reply {at}", f"> Hello\nNumber {at}"))]
     chain = [(f"step {at}", f"> Step {at - 1}\nStep {at}") for at in range(20)]
     linked = link_replies(messages(spark, pairs + chain)).where("turn > 0")
-    expected = [(f"reply {at}", f"hello {at}", 1) for at in range(150)] + [(f"step {at}", "step 0", at) for at in range(1, 20)]
+    expected = [(f"reply {at}", f"hello {at}", 1) for at in range(150)]
+    expected += [(f"step {at}", "step 0", at) for at in range(1, 20)]
     assert_rows(linked.select("message_id", "conversation_id", "turn"), expected)
 
 
@@ -57,7 +67,8 @@ def test_odd_rows(spark):
     ]
     linked = link_replies(literal_table(spark, rows, "message_id int, sent_at int, role string, text string"))
     assert linked.count() == len(rows) and linked.where("text IS NULL").isEmpty()
-    assert_rows(linked.where("turn = 1").select("message_id", "parent_id", "text"), [(20, None, "")] * 2 + [(21, 3, "")])
+    replies = linked.where("turn = 1").select("message_id", "parent_id", "text")
+    assert_rows(replies, [(20, None, ""), (20, None, ""), (21, 3, "")])
 
 
 def test_no_messages(spark):

@@ -42,7 +42,7 @@ def test_identifiers_in_tangled_and_odd_texts(spark):
     rows = with_odd_rows("".join(draw.choices(FRAGMENTS, k=8)) for _ in range(400))
     result = sanitise(documents(spark, rows))
     assert_runs_no_python(result)
-    found = [(row.doc_id, [tuple(span) for span in row.spans if span.kind in PLAIN_PATTERNS]) for row in result.collect()]
+    found = [(row.doc_id, [tuple(s) for s in row.spans if s.kind in PLAIN_PATTERNS]) for row in result.collect()]
     assert sorted(found, key=repr) == sorted(((doc_id, identifiers(text)) for doc_id, text in rows), key=repr)
 
 

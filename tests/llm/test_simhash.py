@@ -50,7 +50,7 @@ def rows():
 
 
 def test_groups_of_odd_rows_and_near_copies(spark, rows):
-    expected = [(doc_id, int(np.uint64(value).view(np.int64)), *group) for doc_id, value, *group in expected_groups(rows)]
+    expected = [(doc_id, value - 2**64 * (value >> 63), *group) for doc_id, value, *group in expected_groups(rows)]
     assert len({row[1] for row in expected if row[2] == 10}) > 3
     assert_rows(simhash.near_duplicate_groups(documents(spark, rows)), expected)
 
@@ -70,7 +70,8 @@ def test_no_link_is_lost_in_split_and_tiled_cells(spark, distance, tile_size):
     for _ in range(150):
         values.add(draw.choice(sorted(values)) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4))))
     signed = [value - 2**64 * (value >> 63) for value in values]
-    links = pivots.spanning_links(literal_table(spark, zip(signed), "fingerprint bigint"), distance, tile_size).collect()
+    frame = literal_table(spark, zip(signed), "fingerprint bigint")
+    links = pivots.spanning_links(frame, distance, tile_size).collect()
     assert groups_of(signed, links) == groups_of(signed, all_links(signed, distance))
 
 

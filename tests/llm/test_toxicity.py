@@ -1,4 +1,7 @@
-"""The string kernel against its definition, and the classifier on held-out rows. All insults are made up for the tests."""
+"""The string kernel against its definition, and the classifier on held-out rows.
+
+The insulting sentences are made up for the tests.
+"""
 
 import random
 from collections import Counter
@@ -20,7 +23,15 @@ from tests.support import brute_force
 from tests.support.compare import as_pandas
 
 INSULTS = ["blockhead", "nitwitted", "scoundrel"]
-DISGUISED = ["blockhxead", "nitwittted", "scoun*drel", "b.l.o.c.k.h.e.a.d", "s c o u n d r e l", "NITWITTED!!!", "scoundrl"]
+DISGUISED = [
+    "blockhxead",
+    "nitwittted",
+    "scoun*drel",
+    "b.l.o.c.k.h.e.a.d",
+    "s c o u n d r e l",
+    "NITWITTED!!!",
+    "scoundrl",
+]
 
 
 def subsequence_kernel(first, second):
@@ -78,7 +89,8 @@ def test_machine_reaches_the_optimum():
 
 
 def test_sentences_are_bounded_and_lose_nothing():
-    split = Sentences.of(pa.array(["Hi there, hi. You f o o l!", "", "x" * 100, " ".join(f"w{at}" for at in range(30))]))
+    endless = " ".join(f"w{at}" for at in range(30))
+    split = Sentences.of(pa.array(["Hi there, hi. You f o o l!", "", "x" * 100, endless]))
     words = [set(split.vocabulary.take(split.members[a:b]).to_pylist()) for a, b in pairwise(split.member_bounds)]
     assert list(split.text_bounds) == [0, 2, 2, 3, 6] and list(map(len, words[3:])) == [12, 12, 6]
     assert words[:3] == [{"hi", "there"}, {"you", "fool"}, {"x" * 48, "xxxx"}]
