@@ -40,7 +40,7 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are 5% or more benchmark text and cut its passages from the rest. Other rows stay as they are."""
+    """Drop texts that are 5% or more benchmark and cut its passages from the rest. Other rows stay as they are."""
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
