@@ -6,11 +6,14 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabinsight.functions.categorical import indicators
-from tabinsight.functions.numeric import literal_doubles, varies
+from tabinsight.functions.numeric import literal_doubles
 from tabinsight.ml.stages import Stage, param
 from tabinsight.operators.lookup import collect_bounded
 
@@ -90,11 +93,13 @@ class Standardizer(Stage):
     @classmethod
     def learn(cls, frame: DataFrame) -> Standardizer:
         """A stage that gives the features of ``frame`` mean 0 and variance 1."""
-        mean = F.when(varies("value"), F.avg("value")).otherwise(F.min("value"))
-        entries = frame.select(F.posexplode("features").alias("at", "value"))
-        moments = entries.groupBy("at").agg(mean, F.when(varies("value"), F.stddev_pop("value")))
-        found = sorted(collect_bounded(moments, 2 * MAX_FEATURES, "features"))
-        return cls(means=[row[1] for row in found], scales=[row[2] or 1.0 for row in found])
+        if frame.isEmpty():
+            return cls(means=[], scales=[])
+        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(array_to_vector("features"))
+        rows, *moments = frame.agg(summary).first()[0]
+        means, variances, lows, highs = (vector.toArray() for vector in moments)
+        scales = np.sqrt(variances * (rows - 1) / rows) * (lows < highs)
+        return cls(means=np.where(scales > 0, means, lows).tolist(), scales=np.where(scales > 0, scales, 1.0).tolist())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if not self["means"]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.ml import PipelineModel, Transformer
@@ -15,6 +16,8 @@ from tabinsight.functions.numeric import literal_doubles
 
 VECTOR = "feature_vector"
 PROBABILITY_THRESHOLD = 0.5
+# Up to this many features are spelled out in arithmetic, which Spark compiles. It interprets functions of arrays.
+NARROW_FEATURES = 40
 
 
 def param(name: str, doc: str) -> Param:
@@ -40,15 +43,12 @@ class AsVector(Stage):
         return dataset.withColumn(VECTOR, array_to_vector("features"))
 
 
-class MeanProbability(Stage):
-    """Replaces MLlib's vectors of class probabilities by ``score`` and ``prediction``."""
-
-    sources = param("sources", "vector columns whose entries for class 1 are averaged into the score")
+class ProbabilityScore(Stage):
+    """Replaces MLlib's vector of class probabilities by ``score`` and ``prediction``."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        sources = self["sources"]
-        mean = sum(vector_to_array(name)[1] for name in sources) / len(sources)
-        return with_score(dataset, mean, PROBABILITY_THRESHOLD).drop(VECTOR, *sources)
+        source = probability_columns()["probabilityCol"]
+        return with_score(dataset, vector_to_array(source)[1], PROBABILITY_THRESHOLD).drop(VECTOR, source)
 
 
 class LinearScore(Stage):
@@ -59,8 +59,12 @@ class LinearScore(Stage):
     log_odds = param("log_odds", "whether the sum is log odds, to be scored as a probability, or a margin")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = F.zip_with("features", literal_doubles(self["weights"]), lambda value, weight: value * weight)
-        total = F.aggregate(terms, F.lit(self["intercept"]), lambda so_far, term: so_far + term)
+        if len(self["weights"]) <= NARROW_FEATURES:
+            terms = [f"features[{at}] * {weight!r}D" for at, weight in enumerate(self["weights"])]
+            total = F.expr(" + ".join([f"{self['intercept']!r}D", *terms]))
+        else:
+            terms = F.zip_with("features", literal_doubles(self["weights"]), lambda value, weight: value * weight)
+            total = F.aggregate(terms, F.lit(self["intercept"]), lambda so_far, term: so_far + term)
         if self["log_odds"]:
             return with_score(dataset, 1 / (1 + F.exp(-total)), PROBABILITY_THRESHOLD)
         return with_score(dataset, total, 0.0)
@@ -81,17 +85,25 @@ def with_score(dataset: DataFrame, score: Column, threshold: float) -> DataFrame
     return dataset.withColumn("score", score).withColumn("prediction", (F.col("score") > threshold).cast("int"))
 
 
-def probability_columns(name: str = "class_probabilities") -> dict[str, str]:
+def with_scores(rows: DataFrame, models: Mapping[str, PipelineModel], name: str) -> DataFrame:
+    """Add an array of ``(model, score, prediction)``, so that one pass over the rows serves all models."""
+    parts = [f"_scored_{number}" for number in range(len(models))]
+    for part, (model_name, model) in zip(parts, models.items()):
+        scored = F.struct(F.lit(model_name).alias("model"), "score", "prediction")
+        rows = model.transform(rows).select(*rows.columns, scored.alias(part))
+    return rows.withColumn(name, F.array(*parts)).drop(*parts)
+
+
+def probability_columns() -> dict[str, str]:
     """The column settings for an MLlib classifier that is to emit its probabilities and nothing else."""
-    return {"featuresCol": VECTOR, "probabilityCol": name, "rawPredictionCol": "", "predictionCol": ""}
+    return {"featuresCol": VECTOR, "probabilityCol": "class_probabilities", "rawPredictionCol": "", "predictionCol": ""}
 
 
-def probability_model(*members: Transformer) -> PipelineModel:
-    """A classifier whose score is the mean probability of class 1 among fitted MLlib models."""
-    sources = [member.getProbabilityCol() for member in members]
-    return PipelineModel([AsVector(), *members, MeanProbability(sources=sources)])
+def probability_model(fitted: Transformer) -> PipelineModel:
+    """A classifier whose score is the probability of class 1 under a fitted MLlib model."""
+    return PipelineModel([AsVector(), fitted, ProbabilityScore()])
 
 
 def mllib_models(model: PipelineModel) -> list[Transformer]:
-    """The MLlib models inside a tree classifier; none if it was fitted on a single class."""
+    """The MLlib models inside a classifier; none if it was fitted on a single class."""
     return [stage for stage in model.stages if not isinstance(stage, Stage)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -21,19 +21,26 @@ from tabinsight.ml.tuning import out_of_fold_scores
 from tabinsight.runtime import checkpoint
 
 LANDMARKS = 256
+MAX_ITERATIONS = 2_000
 
 # The hinge loss converges slowly at the end. This stops about 0.1% above the least objective.
-_MAX_ITERATIONS, _TOLERANCE = 100, 3e-4
+_TOLERANCE = 3e-4
 # With a single class every margin is 1 or -1, and a sigmoid this steep turns it into certainty.
 _CERTAIN_SLOPE = -50.0
 
 
 @dataclass(frozen=True)
 class SupportVectorMachine(Learner):
-    """Minimises ``cost`` times the summed hinge loss plus half the squared weights; the score is the margin."""
+    """Minimises ``cost`` times the summed hinge loss plus half the squared weights; the score is the margin.
+
+    The radial kernel is approximated through ``landmarks`` rows: more of them lower its error and cost time in
+    proportion. A fit that has not converged after ``max_iterations`` is an error.
+    """
 
     cost: float = 1.0
     kernel: str = "linear"
+    landmarks: int = field(default=LANDMARKS, kw_only=True)
+    max_iterations: int = field(default=MAX_ITERATIONS, kw_only=True)
 
     certain_scores = (-1.0, 1.0)
 
@@ -48,22 +55,31 @@ class SupportVectorMachine(Learner):
         return sum(weight**2 for weight in line["weights"]) / 2 + self.cost * (loss or 0.0)
 
     def _fit(self, training: TrainingSet) -> PipelineModel:
+        if self.kernel == "linear":
+            weights, intercept = self._solve(training, training.rows)
+            return PipelineModel([LinearScore(weights=weights.tolist(), intercept=intercept, log_odds=False)])
+
+        def map_rows() -> tuple[RadialKernel, DataFrame]:
+            learned = RadialKernel.learn(training, self.landmarks)
+            return learned, checkpoint(learned.map_features(training.rows.select("label", "features")))
+
+        kernel, mapped = training.derived(("radial kernel", self.landmarks), map_rows)
+        weights, intercept = self._solve(training, mapped)
+        stage = partial(RadialScore, gamma=kernel.gamma, landmarks=kernel.landmarks.tolist(), intercept=intercept)
+        return PipelineModel([stage(weights=(kernel.whitening() @ weights).tolist())])
+
+    def _solve(self, training: TrainingSet, rows: DataFrame) -> tuple[np.ndarray, float]:
         machine = LinearSVC(
             featuresCol=VECTOR,
             regParam=1 / (self.cost * training.size),
             standardization=False,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=self.max_iterations,
             tol=_TOLERANCE,
         )
-        if self.kernel == "linear":
-            fitted = machine.fit(AsVector().transform(training.rows))
-            stage = partial(LinearScore, weights=fitted.coefficients.toArray().tolist(), log_odds=False)
-        else:
-            kernel = RadialKernel.learn(training)
-            fitted = machine.fit(AsVector().transform(kernel.map_features(training.rows)))
-            weights = (kernel.whitening() @ fitted.coefficients.toArray()).tolist()
-            stage = partial(RadialScore, weights=weights, gamma=kernel.gamma, landmarks=kernel.landmarks.tolist())
-        return PipelineModel([stage(intercept=fitted.intercept)])
+        fitted = training.fit(machine, AsVector().transform(rows))
+        if fitted.summary().totalIterations >= self.max_iterations:
+            raise RuntimeError(f"{self} did not converge.")
+        return fitted.coefficients.toArray(), fitted.intercept
 
 
 def separating_line(model: PipelineModel, width: int) -> LinearScore:
@@ -86,9 +102,9 @@ class RadialKernel:
     landmarks: np.ndarray
 
     @classmethod
-    def learn(cls, training: TrainingSet) -> RadialKernel:
+    def learn(cls, training: TrainingSet, count: int = LANDMARKS) -> RadialKernel:
         """Random landmarks, and ``gamma = 1 / (features * variance of all values)``."""
-        sample = training.rows.orderBy(draw_bits("landmarks", SEED, *training.key)).select("features").take(LANDMARKS)
+        sample = training.rows.orderBy(draw_bits("landmarks", SEED, *training.key)).select("features").take(count)
         variance = training.rows.select(F.explode("features").alias("value")).agg(F.var_pop("value")).first()[0]
         landmarks = np.array([row.features for row in sample])
         return cls(1 / (landmarks.shape[1] * variance) if variance else 1.0, landmarks)
@@ -160,7 +176,7 @@ def calibrate(machine: SupportVectorMachine, training: TrainingSet, folds: int)
     """
     steps = [partial(machine.fit, training), partial(out_of_fold_scores, machine, training, folds)]
     model, margins = training.run_fits(steps)
-    margins = checkpoint(margins.repartition(partitions_for(margins, training.size), *training.key))
+    margins = checkpoint(margins.repartition(partitions_for(training.size), *training.key))
     sigmoid = MarginSigmoid(a=_CERTAIN_SLOPE, b=0.0)
     if len(training.labels) == 2:
         fitted = LogisticRegression().fit(margins.select("label", array_to_vector(F.array("score")).alias("features")))

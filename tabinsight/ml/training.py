@@ -3,49 +3,68 @@
 from __future__ import annotations
 
 import math
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import ClassVar
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from dataclasses import dataclass, field, fields, replace
+from functools import partial
+from typing import Any, ClassVar, TypeVar
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabinsight.ml.stages import ConstantScore
 from tabinsight.operators.lookup import collect_bounded
+from tabinsight.operators.sampling import apportion, exact_draw
 from tabinsight.runtime import checkpoint, run_together
 
+T = TypeVar("T")
+
 # A fit runs hundreds of jobs, so a partition should hold enough rows to be worth a task in each.
 MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 50_000, 1_000_000
+# A deep tree has nodes in proportion to its rows, and MLlib grows it on one machine.
+TREE_ROWS = 250_000
 
+_FEW_PARTITIONS = 64
 _MAX_FOLD_CLASSES = 1_000
 _TASKS_PER_CORE = 4
+_MOST_FITS = 12
+
 
+def partitions_for(rows: int) -> int:
+    """Into how many partitions to cut rows that a solver passes over again and again.
 
-def partitions_for(frame: DataFrame, rows: int) -> int:
-    """Into how many partitions to cut ``rows`` rows that a solver passes over again and again."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return max(min(math.ceil(rows / MIN_PARTITION_ROWS), cores), math.ceil(rows / MAX_PARTITION_ROWS), 1)
+    MLlib seeds its draws per partition, so the number follows from the rows alone and never from the cluster.
+    """
+    return max(min(math.ceil(rows / MIN_PARTITION_ROWS), _FEW_PARTITIONS), math.ceil(rows / MAX_PARTITION_ROWS), 1)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows with their key, ``label``, ``features`` and ``fold``, counted per fold and label."""
+    """Stored rows with their key, ``label``, ``features`` and ``fold``, counted per fold and label.
+
+    Single trees and forests are grown on a seeded, stratified draw of at most ``tree_rows`` of them.
+    """
 
     rows: DataFrame
     key: Sequence[str]
     counts: Mapping[tuple[int, int], int]
+    tree_rows: int
+    _turns: threading.Semaphore
+    _derived: dict = field(default_factory=dict, init=False)
 
     @classmethod
-    def of(cls, frame: DataFrame, key: Sequence[str]) -> TrainingSet:
+    def of(cls, frame: DataFrame, key: Sequence[str], tree_rows: int = TREE_ROWS) -> TrainingSet:
         """Store the rows in a layout fixed by their keys, which makes seeded learners repeatable."""
         fold = F.col("fold") if "fold" in frame.columns else F.lit(0)
         rows = frame.select(*key, "label", "features", fold.alias("fold"))
         counted = collect_bounded(rows.groupBy("fold", "label").count(), _MAX_FOLD_CLASSES, "folds and labels")
         counts = {(fold, label): size for fold, label, size in counted}
-        laid_out = rows.repartition(partitions_for(rows, sum(counts.values())), *key).sortWithinPartitions(*key)
-        return cls(checkpoint(laid_out), key, counts)
+        partitions = partitions_for(sum(counts.values()))
+        room = _TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism // partitions
+        laid_out = checkpoint(rows.repartition(partitions, *key).sortWithinPartitions(*key))
+        return cls(laid_out, key, counts, tree_rows, threading.Semaphore(max(min(room, _MOST_FITS), 1)))
 
     @property
     def size(self) -> int:
@@ -62,13 +81,33 @@ class TrainingSet:
     def without_fold(self, fold: int) -> TrainingSet:
         """The rows of all other folds."""
         counts = {cell: size for cell, size in self.counts.items() if cell[0] != fold}
-        return replace(self, rows=self.rows.where(F.col("fold") != fold), counts=counts)
+        return self.derived(fold, lambda: replace(self, rows=self.rows.where(F.col("fold") != fold), counts=counts))
+
+    def for_trees(self) -> TrainingSet:
+        """At most ``tree_rows`` rows, in the proportions of the classes."""
+
+        def draw() -> TrainingSet:
+            drawn = exact_draw(self.rows, self.key, partial(apportion, self.tree_rows), "label", "tree rows")
+            return replace(TrainingSet.of(self.rows.where(drawn), self.key, self.tree_rows), _turns=self._turns)
 
-    def run_fits(self, fits: Sequence[Callable], most: int = 8) -> list:
-        """Run fits on these rows side by side, but no more than fill the cluster: each caches its own copy."""
-        spark = self.rows.sparkSession
-        room = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism // partitions_for(self.rows, self.size)
-        return run_together(spark, fits, max(min(room, most), 1))
+        return self if self.size <= self.tree_rows else self.derived("tree rows", draw)
+
+    def derived(self, name: Hashable, build: Callable[[], T]) -> T:
+        """Something made from these rows once, however many fits ask for it at the same time."""
+        entry = self._derived.setdefault(name, {"lock": threading.Lock()})
+        with entry["lock"]:
+            if "value" not in entry:
+                entry["value"] = build()
+        return entry["value"]
+
+    def fit(self, estimator: Estimator, rows: DataFrame) -> Model:
+        """Run one fit of MLlib when its turn comes. Each caches its own copy, so no more run than fill the cluster."""
+        with self._turns:
+            return estimator.fit(rows)
+
+    def run_fits(self, fits: Sequence[Callable[[], T]]) -> list[T]:
+        """Start learners side by side. All learners of these rows and their folds share the turns of ``fit``."""
+        return run_together(self.rows.sparkSession, fits, len(fits))
 
 
 class Learner(ABC):
@@ -76,8 +115,11 @@ class Learner(ABC):
 
     # The scores of a model that has seen only class 0, or only class 1.
     certain_scores: ClassVar[tuple[float, float]] = (0.0, 1.0)
-    # The most fits that a search runs at once.
-    side_by_side: ClassVar[int] = 12
+
+    @property
+    def settings(self) -> dict[str, Any]:
+        """What a grid varies: the fields that can be given by position."""
+        return {entry.name: getattr(self, entry.name) for entry in fields(self) if not entry.kw_only}
 
     def fit(self, training: TrainingSet) -> PipelineModel:
         """A model that adds ``score`` and ``prediction`` to rows with ``features``."""
@@ -87,7 +129,7 @@ class Learner(ABC):
         return self._fit(training)
 
     def largest_sibling(self, grid: Sequence[Learner]) -> Learner:
-        """The grid point whose model holds this one's as a part, so that one fit serves both."""
+        """The learner whose model holds this one's as a part, so that one fit serves both."""
         return self
 
     def part_of(self, model: PipelineModel) -> PipelineModel:

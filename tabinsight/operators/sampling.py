@@ -112,6 +112,13 @@ def contiguous_folds(
     return numbered.withColumn("fold", fold.cast("int")).drop("_size")
 
 
+def random_folds(
+    frame: DataFrame, key: Sequence[str], folds: int, stratify: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Add ``fold``: the folds of ``contiguous_folds``, cut from the rows in a seeded random order."""
+    return contiguous_folds(frame, [draw_bits("folds", seed, *key), *key], folds, stratify).drop("position")
+
+
 def dealt_folds(frame: DataFrame, order: Sequence[Column | str], folds: int, stratify: str | None = None) -> DataFrame:
     """Add ``fold``, dealing the ordered rows out in turn, so that every fold spans the whole order."""
     numbered = number_rows(frame, [stratify, *order] if stratify else order, name="fold")

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabinsight.ml.features import FeatureEncoder, Standardizer, encodable
-from tabinsight.ml.training import TrainingSet
+from tabinsight.ml.training import TREE_ROWS, TrainingSet
 from tabinsight.operators.density import density_curve
 from tabinsight.operators.reshape import long_numbers
-from tabinsight.operators.sampling import contiguous_folds, dealt_folds, split_rows, train_test_split
+from tabinsight.operators.sampling import dealt_folds, random_folds, split_rows, train_test_split
 from tabinsight.operators.smote import oversample
 from tabinsight.plans.sessions.columns import DURATIONS, MEASURES
 from tabinsight.runtime import checkpoint
@@ -77,16 +77,12 @@ class PurchaseData:
         scaler = Standardizer.learn(self.train)
         return replace(self, rows=scaler.transform(self.rows), scaler=scaler)
 
-    def training_set(self, folds: int | None = None, dealt: bool = False) -> TrainingSet:
-        """The training rows, if asked in folds that keep the class proportions.
-
-        Sessions are numbered by time, so contiguous folds test a model on other months than it learned
-        from. Folds that are ``dealt`` in turn test it on the same ones.
-        """
+    def training_set(self, folds: int | None = None, dealt: bool = False, tree_rows: int = TREE_ROWS) -> TrainingSet:
+        """The training rows, if asked in folds that keep the class proportions: random, or ``dealt`` in turn."""
         rows = self.train.select(*self.key, "label", "features")
         if folds:
-            rows = (dealt_folds if dealt else contiguous_folds)(rows, self.key, folds, stratify="label")
-        return TrainingSet.of(rows, self.key)
+            rows = (dealt_folds if dealt else random_folds)(rows, self.key, folds, stratify="label")
+        return TrainingSet.of(rows, self.key, tree_rows)
 
     def split_densities(self) -> DataFrame:
         """Density curves of the watched features per split, to show that the test rows are typical."""

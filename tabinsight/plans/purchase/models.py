@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, astuple
 from functools import partial
 from itertools import product, starmap
 
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from tabinsight.functions.categorical import label_values
 from tabinsight.ml.logistic import Logistic
 from tabinsight.ml.persistence import ModelBundle
+from tabinsight.ml.stages import with_scores
 from tabinsight.ml.svm import SupportVectorMachine
 from tabinsight.ml.training import Learner, TrainingSet
 from tabinsight.ml.trees import BoostedTrees, DecisionTree, RandomForest
@@ -65,15 +65,6 @@ def fit_all(learners: Mapping[str, Learner], training: TrainingSet) -> dict[str,
     return dict(zip(learners, training.run_fits(fits)))
 
 
-def with_scores(rows: DataFrame, models: Mapping[str, PipelineModel], name: str) -> DataFrame:
-    """Add an array of ``(model, score, prediction)``, so that one pass over the rows serves all models."""
-    parts = [f"_scored_{number}" for number in range(len(models))]
-    for part, (model_name, model) in zip(parts, models.items()):
-        scored = F.struct(F.lit(model_name).alias("model"), "score", "prediction")
-        rows = model.transform(rows).select(*rows.columns, scored.alias(part))
-    return rows.withColumn(name, F.array(*parts)).drop(*parts)
-
-
 def held_out_predictions(data: PurchaseData, models: Mapping[str, PipelineModel]) -> DataFrame:
     """One stored row per test row and model: ``label``, ``model``, ``score`` and ``prediction``."""
     scored = with_scores(data.test.select("label", "features"), models, "scores")
@@ -101,13 +92,13 @@ def tune(data: PurchaseData, name: str, grid: Sequence[Learner], model_folder: s
     tested = compare(held_out_predictions(data, winner)).select("accuracy", "roc_auc").first()
 
     rows = [
-        (number, *astuple(trial.learner), *trial.accuracies, trial.mean_accuracy, trial is best)
+        (number, *trial.learner.settings.values(), *trial.accuracies, trial.mean_accuracy, trial is best)
         + (tuple(tested) if tested and trial is best else (None, None))
         for number, trial in enumerate(trials, start=1)
     ]
     columns = [
         "grid_no int",
-        *[f"{setting} {_SQL_TYPES[type(value)]}" for setting, value in asdict(best.learner).items()],
+        *[f"{setting} {_SQL_TYPES[type(value)]}" for setting, value in best.learner.settings.items()],
         *[f"accuracy_{fold} double" for fold in range(TUNING_FOLDS)],
         "mean_accuracy double, best boolean, test_accuracy double, test_roc_auc double",
     ]

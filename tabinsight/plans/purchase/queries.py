@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabinsight.functions.numeric import above
 from tabinsight.ml.persistence import ModelBundle
+from tabinsight.ml.stages import with_scores
 from tabinsight.ml.svm import SupportVectorMachine, calibrate, separating_line
 from tabinsight.ml.training import Learner
 from tabinsight.ml.trees import feature_importance
@@ -185,8 +186,11 @@ def purchase_svm_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tune(spark, data_dir, models.SVM)
 
 
-def purchase_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features ranked by how much the tuned forest relies on them."""
+def purchase_feature_importance(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+    """The features ranked by how much the tuned forest relies on them; a ``model_folder`` saves tuning it again."""
+    if model_folder:
+        saved = ModelBundle.load(spark, model_folder, [models.FOREST])
+        return feature_importance(spark, saved.models[models.FOREST], saved.encoder.feature_names)
     data = _held_out(spark, data_dir)
     training = data.training_set(models.TUNING_FOLDS)
     best = best_trial(grid_search(models.GRIDS[models.FOREST], training, models.TUNING_FOLDS))
@@ -208,8 +212,8 @@ def purchase_model_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [models.FOREST, models.BOOSTING, models.SVM]
     trained = jobs.train_on_all(sessions, folder, names)
     loaded = ModelBundle.load(spark, folder, names)
-    rows = models.with_scores(trained.prepare(complete_sessions(sessions)), trained.models, "trained")
-    rows = models.with_scores(loaded.prepare(rows), loaded.models, "loaded")
+    rows = with_scores(trained.prepare(complete_sessions(sessions)), trained.models, "trained")
+    rows = with_scores(loaded.prepare(rows), loaded.models, "loaded")
     return rows.select("session_id", "label", F.inline_outer(F.arrays_zip("trained", "loaded"))).select(
         "loaded.model",
         "session_id",

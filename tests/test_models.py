@@ -3,16 +3,17 @@
 import glob
 import math
 import os
-from dataclasses import astuple
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from tabinsight.ml.logistic import Logistic, fit_multinomial
+from tabinsight.ml.persistence import ModelBundle
 from tabinsight.ml.svm import RadialKernel, SupportVectorMachine
 from tabinsight.ml.training import TrainingSet
-from tabinsight.ml.trees import BoostedTrees, DecisionTree, RandomForest, tree_nodes
+from tabinsight.ml.trees import MAX_DEPTH, BoostedTrees, DecisionTree, RandomForest, tree_nodes
 from tabinsight.plans.efficiency.jobs import assess_design
 from tabinsight.plans.efficiency.labels import SHARES, label_sessions
 from tabinsight.plans.purchase import jobs, models, queries
@@ -42,13 +43,13 @@ def small_ensembles(monkeypatch):
     """Few trees, for tests of the steps around training."""
     monkeypatch.setitem(models.UNTUNED, models.FOREST, SMALL_GRIDS[models.FOREST][-1])
     monkeypatch.setitem(models.UNTUNED, models.BOOSTING, SMALL_GRIDS[models.BOOSTING][-1])
-    monkeypatch.setitem(models.GRIDS, models.FOREST, SMALL_GRIDS[models.FOREST])
-    monkeypatch.setitem(models.GRIDS, models.BOOSTING, SMALL_GRIDS[models.BOOSTING])
+    for name, grid in SMALL_GRIDS.items():
+        monkeypatch.setitem(models.GRIDS, name, grid)
 
 
-def training_set(spark, points, labels):
+def training_set(spark, points, labels, **bounds):
     rows = zip(range(len(points)), np.asarray(labels, int).tolist(), np.asarray(points, float).tolist())
-    return TrainingSet.of(literal_table(spark, rows, "id bigint, label int, features array<double>"), ["id"])
+    return TrainingSet.of(literal_table(spark, rows, "id bigint, label int, features array<double>"), ["id"], **bounds)
 
 
 def test_train_and_test_densities(spark, medium_dir, held_out):
@@ -128,6 +129,8 @@ def test_tree_fits_its_training_rows_and_generalises(spark, medium_dir, held_out
 def test_tree_nodes_count_exactly_the_sessions_that_reach_them(spark, small_dir):
     features, labels = brute_force.session_features(small_dir)
     nodes = {node.node_id: node for node in queries.purchase_tree_nodes(spark, small_dir).collect()}
+    splits = {(node.feature, node.threshold) for node in nodes.values() if node.feature is not None}
+    sides = np.array([features[feature].to_numpy() <= threshold for feature, threshold in splits])
     pending = [(0, 0, np.ones(len(labels), bool))]
     while pending:
         node_id, depth, here = pending.pop()
@@ -138,16 +141,50 @@ def test_tree_nodes_count_exactly_the_sessions_that_reach_them(spark, small_dir)
         if node.feature is not None:
             left = features[node.feature].to_numpy() <= node.threshold
             pending += [(node.left_id, depth + 1, here & left), (node.right_id, depth + 1, here & ~left)]
+        elif depth < MAX_DEPTH:
+            # A threshold would lower this leaf's impurity if it left another share of purchases on its left.
+            np.testing.assert_allclose(sides[:, here] @ labels[here].to_numpy(), share * sides[:, here].sum(axis=1))
     assert not nodes
 
 
+def test_a_tree_grown_on_few_rows_still_counts_and_scores_all(spark):
+    draw = np.random.default_rng(9)
+    points, labels = draw.normal(size=(500, 3)), draw.random(500) < 0.3
+    training = training_set(spark, points, labels, tree_rows=50)
+    assert training.for_trees().counts == {(0, 0): 50 - round(labels.mean() * 50), (0, 1): round(labels.mean() * 50)}
+    tree = DecisionTree().fit(training)
+    nodes = as_pandas(tree_nodes(tree, training, list("xyz")), "node_id")
+    assert len(nodes) < 100 and (nodes.negatives[0], nodes.positives[0]) == ((~labels).sum(), labels.sum())
+    shares = as_pandas(tree.transform(training.rows)).groupby("score").label.agg(["mean", "size"])
+    np.testing.assert_allclose(shares["mean"], shares.index)
+    assert shares["size"].sum() == 500 and len(RandomForest(20, 2, 5).fit(training).stages[0].nodes.rows) < 5 * 100
+
+
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    rows = spark.range(60_000).selectExpr("id", "int(hash(id) % 3 = 0) label", "array(sin(id), cos(3 * id)) features")
+    scores = []
+    for cores in (1, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = RandomForest(4, 2, 3).fit(TrainingSet.of(rows, ["id"]))
+        scores.append(rows_of(forest.transform(rows.where("id < 200"))))
+    assert scores[0] == scores[1]
+
+
+def test_a_machine_that_has_not_converged_is_an_error(spark):
+    points = np.random.default_rng(7).normal(size=(200, 3))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        SupportVectorMachine(max_iterations=2).fit(training_set(spark, points, points.sum(axis=1) > 0.5))
+
+
 @pytest.mark.parametrize("name", [models.FOREST, models.BOOSTING])
 def test_part_of_a_larger_ensemble_equals_the_smaller_one(spark, name):
     points = np.random.default_rng(7).normal(size=(200, 3))
-    training, (smaller, larger) = training_set(spark, points, points.prod(axis=1) > 0), SMALL_GRIDS[name][-2:]
-    assert smaller.largest_sibling(SMALL_GRIDS[name]) == larger
-    alone = smaller.fit(training).transform(training.rows)
-    assert_rows(smaller.part_of(larger.fit(training)).transform(training.rows), rows_of(alone))
+    training, grid = training_set(spark, points, points.prod(axis=1) > 0), SMALL_GRIDS[name]
+    (largest,) = {learner.largest_sibling(grid) for learner in grid}
+    whole = largest.fit(training)
+    for smaller in grid[:-1]:
+        alone = smaller.fit(training).transform(training.rows)
+        assert_rows(smaller.part_of(whole).transform(training.rows), rows_of(alone))
 
 
 def test_classes_absent_from_training(spark):
@@ -177,9 +214,33 @@ def test_design_job_comes_close_to_the_multinomial_optimum(spark, medium_dir, ou
     assert set(pd.read_parquet(output.path("missing_shares")).missing) == {(~known & ~test).sum()}
 
 
-def test_search_reports_every_fold_and_tests_only_the_winner(spark, small_dir, small_ensembles):
-    settings = [astuple(learner) for learner in SMALL_GRIDS[models.BOOSTING]]
-    assert model_results.winner_of(queries.purchase_boosting_tuning(spark, small_dir), settings).test_roc_auc > 0.7
+@pytest.mark.parametrize(
+    ("name", "query"),
+    [
+        (models.FOREST, queries.purchase_forest_tuning),
+        (models.BOOSTING, queries.purchase_boosting_tuning),
+        (models.SVM, queries.purchase_svm_tuning),
+    ],
+)
+def test_search_reports_every_fold_and_saves_the_winner(
+    spark, small_dir, small_ensembles, monkeypatch, tmp_path, name, query
+):
+    monkeypatch.setattr(queries, "fresh_folder", lambda *_: str(tmp_path))
+    grid, search = SMALL_GRIDS[name], query(spark, small_dir)
+    winner = model_results.winner_of(search, [tuple(learner.settings.values()) for learner in grid])
+    assert winner.test_roc_auc > 0.7
+
+    data = PurchaseData.encode(read_table(spark, small_dir, "shop_sessions")).split().scaled()
+    rows = data.training_set(3).rows
+    alone = grid[0].fit(TrainingSet.of(rows.where("fold != 1").drop("fold"), ["session_id"]))
+    fold = as_pandas(alone.transform(rows.where("fold = 1")))
+    assert search.first().accuracy_1 == pytest.approx((fold.prediction == fold.label).mean())
+
+    saved = ModelBundle.load(spark, str(tmp_path), [name])
+    tested = as_pandas(saved.models[name].transform(saved.prepare(data.test)).select("label", "score"))
+    assert winner.test_roc_auc == pytest.approx(brute_force.roc_auc(tested.label, tested.score))
+    if name == models.FOREST:
+        assert queries.purchase_feature_importance(spark, small_dir, str(tmp_path)).first().feature == "page_values"
 
 
 def test_importances_sum_to_one_and_put_page_value_first(spark, small_dir, small_ensembles):
@@ -196,10 +257,13 @@ def test_saved_models_score_as_the_trained_ones(spark, odd_dir, small_ensembles)
     assert list(found.prediction) == list(found.score_loaded > np.where(found.model == "SVM", 0, 0.5))
 
 
-def test_holdout_comparison_tests_on_real_sessions_only(spark, small_dir, small_ensembles):
-    found = as_pandas(queries.purchase_holdout_comparison(spark, small_dir))
-    assert len(found) == 25 and set(found.test_rows) == {math.ceil(len(brute_force.session_features(small_dir)[1]) / 5)}
-    assert (found.score[found.metric == "ROC-AUC"] > 0.6).all()
+def test_holdout_comparison_tests_on_real_sessions_only(spark, medium_dir, held_out):
+    features, labels, test = held_out
+    found = as_pandas(queries.purchase_holdout_comparison(spark, medium_dir))
+    assert len(found) == 25 and set(found.test_rows) == {test.sum()}
+    areas = found[found.metric == "ROC-AUC"].set_index("model").score
+    assert areas.pop(models.TREE) > 0.6
+    assert (areas > brute_force.roc_auc(labels[test], features.page_values[test])).all()
 
 
 def test_whole_purchase_job_and_scoring_with_what_it_saved(spark, small_dir, odd_dir, output):
