@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +24,8 @@ from tabinsight.runtime import spread
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--(?:-?>|.*?(?:-->|\Z))                       # a comment
-            | (script|style)(?![^\s/>]) {_ATTRIBUTES}        # code, up to its end tag
-              .*? (?:</\1(?![^\s/>])[^>]*+>?|\Z)
+            | (script|style)(?![^\s/>]) {_ATTRIBUTES} >?     # code, up to its end tag
+              (.*?) (?:</\1(?![^\s/>])[^>]*+>?|\Z)
             | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) >           # a start or end tag
             | /?[a-z] .*+                                    # a tag cut off by the end of the page
             | [!?/][^>]*+ >?                                 # a declaration
@@ -61,11 +62,14 @@ class Element:
         return has_class and self.attributes.items() <= attributes.items()
 
 
-def extract_fields(pages: DataFrame, rules: Mapping[str, Element], html: str = "html") -> DataFrame:
+def extract_fields(
+    pages: DataFrame, rules: Mapping[str, Element], html: str = "html", prefix: str | None = None
+) -> DataFrame:
     """Replace the ``html`` column by one column per rule: its element's text, or null without a match.
 
-    The text joins all descendants, with entities decoded and nothing trimmed. Comments, scripts and
-    styles hold neither elements nor text. Filter and select first: Spark cannot push either past this.
+    The text joins all descendants, with entities decoded and nothing trimmed. Comments and scripts hold
+    neither elements nor text. If a ``prefix`` column is named, a page only answers the rules whose names start
+    with its value. Filter and select first: Spark cannot push either past this.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,10 +77,11 @@ def extract_fields(pages: DataFrame, rules: Mapping[str, Element], html: str = "
         read_attributes = lru_cache(_CACHED_TAGS)(_read_attributes)
         for batch in batches:
             texts = {name: [] for name in rules}
-            for source in batch.column(html):
+            prefixes = batch.column(prefix).to_pylist() if prefix else repeat("")
+            for source, wanted in zip(batch.column(html), prefixes):
                 page = _Page((source.as_py() or b"").decode(errors="replace"), read_attributes)
                 for name, rule in rules.items():
-                    texts[name].append(page.text(rule))
+                    texts[name].append(page.text(rule) if name.startswith(wanted) else None)
             result = batch.drop_columns(html)
             columns = result.columns + [pa.array(column, pa.string()) for column in texts.values()]
             yield pa.record_batch(columns, names=[*result.schema.names, *rules])
@@ -101,12 +106,15 @@ class _Page:
     def __init__(self, source: str, read_attributes: Callable[[str], dict[str, str]]):
         self._read_attributes = read_attributes
         parts = _MARKUP.split(source)
-        self._texts, self._attributes = parts[0::4], parts[3::4]
+        self._texts, self._attributes = parts[0::5], parts[4::5]
         self._starts = defaultdict(list)
         self._ends = {}
         open_elements, open_count = [], defaultdict(int)
-        for number, tag in enumerate(parts[2::4]):
+        for number, tag in enumerate(parts[3::5]):
             if tag is None:
+                kind, code = parts[5 * number + 1 : 5 * number + 3]
+                if kind and kind.lower() == "style":
+                    self._texts[number + 1] = code.replace("&", "&amp;") + self._texts[number + 1]
                 continue
             tag = tag.lower()
             if tag[0] != "/":

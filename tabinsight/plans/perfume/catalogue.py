@@ -9,8 +9,8 @@ from tabinsight.functions.numeric import percent
 from tabinsight.functions.text import clean_item, list_items, pound_amounts
 from tabinsight.operators.lookup import Lookup
 from tabinsight.operators.quantiles import exact_quantiles
-from tabinsight.plans.perfume.extraction import NOT_FOUND, extract_all
-from tabinsight.plans.perfume.fetches import recency
+from tabinsight.plans.perfume.extraction import LAYOUTS, NOT_FOUND, extract_all
+from tabinsight.plans.perfume.fetches import recency, succeeded
 from tabinsight.runtime import checkpoint
 
 
@@ -22,24 +22,27 @@ def latest_products(pages: DataFrame) -> DataFrame:
     """
     shown = F.struct("fetch_id", "layout", *NOT_FOUND)
     latest = extract_all(pages).groupBy("url").agg(F.max_by(shown, recency()).alias("shown"), F.count("*").alias("n"))
+    return _as_products(latest.select("url", "shown.*", F.col("n").alias("good_fetches")), "good_fetches")
+
+
+def merge_catalogue(pages: DataFrame) -> DataFrame:
+    """The latest state of every product page, with prices as numbers and absent texts as nulls.
+
+    The latest fetch of each URL is chosen without reading any page, and only that one is parsed.
+    """
+    usable = pages.where(succeeded() & F.col("layout").isin(*LAYOUTS))
+    latest = Lookup(usable.groupBy("url").agg(F.max(recency()).fetch_id.alias("fetch_id")), ["url", "fetch_id"])
+    return _as_products(extract_all(latest.attach(usable, "semi", hot_keys=False)))
+
+
+def _as_products(extracted: DataFrame, *also: str) -> DataFrame:
     texts = [
         F.when(~F.col(name).isin("", *NOT_FOUND[name]), F.col(name)).alias(name)
         for name in ("product_name", "product_description", "ingredients")
     ]
-    return latest.select("url", "shown.*", "n", pound_amounts("shown.price").alias("amounts")).select(
-        "url",
-        "fetch_id",
-        "layout",
-        *texts,
-        F.array_min("amounts").alias("price_min"),
-        F.array_max("amounts").alias("price_max"),
-        F.col("n").alias("good_fetches"),
-    )
-
-
-def merge_catalogue(pages: DataFrame) -> DataFrame:
-    """The latest state of every product page, with prices as numbers and absent texts as nulls."""
-    return latest_products(pages).drop("good_fetches")
+    prices = [F.array_min("amounts").alias("price_min"), F.array_max("amounts").alias("price_max")]
+    priced = extracted.withColumn("amounts", pound_amounts("price"))
+    return priced.select("url", "fetch_id", "layout", *texts, *prices, *also)
 
 
 def ingredient_rows(catalogue: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def extract_all(pages: DataFrame) -> DataFrame:
         for name, value in layout.fields().items():
             choices[name].append(F.when(F.col("layout") == code, value))
     fields = [F.coalesce(*values).alias(name) for name, values in choices.items()]
-    return extract_fields(fetched, rules).select(*fetch, *fields)
+    return extract_fields(fetched, rules, prefix="layout").select(*fetch, *fields)
 
 
 def coverage(extracted: DataFrame) -> DataFrame:

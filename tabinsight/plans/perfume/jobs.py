@@ -1,16 +1,17 @@
-"""From stored pages to product exports, an annotated catalogue and a price model."""
+"""From stored pages to product exports, an annotated catalogue, one record per perfume and a price model."""
 
 from __future__ import annotations
 
 from fractions import Fraction
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabinsight.operators.metrics import regression_metrics
 from tabinsight.operators.sampling import split_rows, train_test_split
-from tabinsight.plans.perfume import pricing
+from tabinsight.plans.perfume import matching, pricing
 from tabinsight.plans.perfume.catalogue import annotate_allergens, merge_catalogue
 from tabinsight.plans.perfume.extraction import extract_layout
 from tabinsight.plans.perfume.fetches import failures
@@ -45,7 +46,8 @@ def write_annotated_catalogue(pages: DataFrame, terms: DataFrame, output: Output
 def predict_prices(pages: DataFrame, terms: DataFrame, output: OutputFolder) -> DataFrame:
     """Learn embeddings and a price model from the training products, and return every product's prediction.
 
-    Beside the catalogue, it writes ``embeddings``, ``price_model``, ``predictions`` and ``test_scores``.
+    Beside the catalogue, it writes ``embeddings``, ``price_model``, ``allergen_terms``, ``predictions`` and
+    ``test_scores``.
     """
     annotated = write_annotated_catalogue(pages, terms, output).withColumnRenamed("price_min", "price")
     usable = annotated.where((F.col("price") > 0) & (F.col("ingredient_count") > 0))
@@ -59,7 +61,38 @@ def predict_prices(pages: DataFrame, terms: DataFrame, output: OutputFolder) ->
     scores = regression_metrics(split_rows(predictions, "test"), "price", "predicted_price")
     writes = [
         partial(model.write().overwrite().save, output.path("price_model")),
+        partial(output.write_table, "allergen_terms", terms),
         partial(output.write_table, "test_scores", scores),
     ]
     run_together(output.spark, writes)
     return predictions
+
+
+def score_prices(pages: DataFrame, output: OutputFolder, model_folder: str) -> DataFrame:
+    """Estimate the price of newly crawled products with what ``predict_prices`` saved. Nothing is trained.
+
+    It writes their catalogue and returns ``scored_products``. A product without ingredients gets no estimate.
+    """
+    spark, saved = output.spark, OutputFolder(output.spark, model_folder)
+    products = write_annotated_catalogue(pages, spark.read.parquet(saved.path("allergen_terms")), output)
+    inputs = pricing.with_composition(products, spark.read.parquet(saved.path("embeddings")))
+    model = PipelineModel.load(saved.path("price_model"))
+    scored = model.transform(inputs.withColumn("allergens", F.coalesce("allergens", F.array()))).select(
+        "url",
+        F.col("price_min").alias("price"),
+        "ingredient_count",
+        "allergen_count",
+        F.when(F.col("ingredient_count") > 0, F.col("predicted_price")).alias("predicted_price"),
+    )
+    return output.write_table("scored_products", scored)
+
+
+def integrate_perfumes(pages: DataFrame, seller_pages: DataFrame, terms: DataFrame, output: OutputFolder) -> DataFrame:
+    """Merge the retailers' and their sellers' listings into one record per perfume, and return these ``perfumes``.
+
+    It also writes ``failed_fetches``, the catalogue, and the annotated ``listings`` with their ``perfume_id``.
+    """
+    pages = pages.unionByName(seller_pages)
+    output.write_table("failed_fetches", failures(pages))
+    listings = output.write_table("listings", matching.group_listings(write_annotated_catalogue(pages, terms, output)))
+    return output.write_table("perfumes", matching.summarise_perfumes(listings))

@@ -1,141 +1,169 @@
-"""Linking the listings of one perfume at the two retailers.
+"""Grouping the listings that show the same perfume, at either retailer or from outside sellers.
 
-Listings of a retailer that read alike form one product. Every product derives match keys from its name
-and its ingredients, and a key that identifies exactly one product at each retailer proposes a link. So
-links come from one aggregation over keys, and no two products are compared without a reason.
+Listings that read alike form one product. Every product derives match keys from its name and its ingredients, and
+is compared with just the two leading products under each key. So the work stays linear in the listings, however
+often a best-seller is listed and misspelt, and no key is too crowded to use.
 
-A link rests on the first of these that holds, which it names in ``matched_on``:
-
-- ``name``: brand, scent, form and size agree, whatever their case, accents, punctuation or abbreviation.
-- ``spelling``: the names differ by a slip in one word, and most ingredients agree.
-- ``ingredients``: a page lacks part of the name, the rest agrees, and so do all ingredients but one.
+Products with a whole name and an ingredient list are *anchors*. Two anchors are one perfume if form and size agree,
+the names differ by slips only, and most ingredients agree. Any other product joins the one better-described product
+that fits it best. It can therefore never merge two perfumes that share a name or a recipe.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabinsight.functions.text import list_items, plain_words
+from tabinsight.operators.components import connected_components
 from tabinsight.operators.lookup import Lookup
 from tabinsight.runtime import checkpoint
 
-RULES = ("name", "spelling", "ingredients")
-
 # The forms in which perfume is sold. In front of the size, retailers may shorten them to their initials.
 FORMS = ("eau de parfum", "eau de toilette", "eau de cologne", "parfum", "body mist", "gift set")
 
 MIN_OVERLAP = 0.5
-# Shorter lists hold little more than alcohol, water and fragrance, and identify nothing.
-MIN_INGREDIENTS = 5
+# Each of two listings may hold a slip of its own.
+MAX_SLIPS = 2
+# A page without any name needs this many ingredients: fewer are alcohol, water and fragrance, and identify nothing.
+NAMELESS_INGREDIENTS = 5
+
+# Where a page lacks its list, the paragraph found in its place is prose.
+_PROSE = r"(\S+ ){8}"
+_SKETCH_ITEMS = 3
+# Slips are looked for in stretches of this length, which keeps the keys linear in the length of a name.
+_STRETCH = 64
+_ANCHOR, _NAMED = 3, 2
+
+
+def group_listings(catalogue: DataFrame) -> DataFrame:
+    """Add ``perfume_id``, the least URL among the listings of the same perfume, to every row of a stored catalogue."""
+    listings = checkpoint(_described(catalogue))
+    fields = ["brand", "scent", "variant", "items", "tier"]
+    alike = listings.where("tier > 0").groupBy("identity", *fields)
+    products = checkpoint(alike.agg(F.min("url").alias("id"), F.count("*").alias("listings")))
+    roots = connected_components(_links(products)).toDF("id", "root")
+    groups = products.join(roots, "id", "left").select("identity", F.coalesce("root", "id").alias("perfume_id"))
+    placed = Lookup(groups, ["identity"]).attach(listings.select("url", "identity")).drop("identity")
+    return catalogue.join(placed, "url", "left").withColumn("perfume_id", F.coalesce("perfume_id", "url"))
+
+
+def summarise_perfumes(listings: DataFrame) -> DataFrame:
+    """Per perfume of annotated listings: their number and least price at each retailer, and its allergens.
+
+    ``disputed_allergens`` are those that only one retailer names; null unless both list ingredients.
+    """
 
-_NAME, _SPELLING, _INGREDIENTS = range(len(RULES))
+    def per_retailer(side: str) -> list[Column]:
+        here = F.col("layout") == side
+        lists = F.collect_set(F.when(here, F.col("allergens")))
+        return [
+            F.count_if(here).alias(f"listings_{side}"),
+            F.min(F.when(here, F.col("price_min"))).alias(f"price_{side}"),
+            F.when(F.size(lists) > 0, F.array_distinct(F.flatten(lists))).alias(side),
+        ]
+
+    either = F.coalesce(F.array_union("a", "b"), "a", "b")
+    disputed = F.array_except(F.array_union("a", "b"), F.array_intersect("a", "b"))
+    return listings.groupBy("perfume_id").agg(*per_retailer("a"), *per_retailer("b")).select(
+        "perfume_id",
+        *[f"{figure}_{side}" for figure in ("listings", "price") for side in "ab"],
+        F.sort_array(either).alias("allergens"),
+        F.sort_array(disputed).alias("disputed_allergens"),
+    )
 
 
-def link_listings(catalogue: DataFrame) -> DataFrame:
-    """Pairs of a listing at each retailer, with the rule that linked them and both prices.
+def _described(catalogue: DataFrame) -> DataFrame:
+    """Each listing's comparable parts, null where its page lacks them, and the ``identity`` of those alike.
 
-    If a retailer lists a perfume several times, each of those listings is paired with the other
-    retailer's first one, so the links grow with the listings and not with their square.
+    The first retailer writes brand and scent as one, which counts as a scent with an empty brand. The ``tier`` is
+    2 for a whole name, plus 1 for an ingredient list.
     """
-    listings = checkpoint(_listings(catalogue))
-    described = F.struct("identity", "name", "complete", "items", "url", "price_min")
-    first = F.min_by(described, F.struct(F.size("items") == 0, "url"))
-    products = listings.groupBy("layout", "identity").agg(first.alias("first")).select("layout", "first.*")
-    links = _links(checkpoint(products))
-
-    ends = F.array(*[F.struct(F.lit(side).alias("layout"), f"{side}.identity") for side in "ab"])
-    linked = Lookup(links.select(F.inline(ends), "*"), ["layout", "identity"]).attach(listings)
-
-    def at(side: str, column: str) -> Column:
-        return F.when(F.col("layout") == side, F.col(column)).otherwise(F.col(f"{side}.{column}"))
-
-    return linked.where(F.col("url") != F.col("b.url")).select(
-        at("a", "url").alias("url_a"),
-        at("b", "url").alias("url_b"),
-        "perfume",
-        F.get(F.lit(list(RULES)), "rule").alias("matched_on"),
-        _overlap(at("a", "items"), at("b", "items")).alias("ingredient_overlap"),
-        at("a", "price_min").alias("price_a"),
-        at("b", "price_min").alias("price_b"),
-    )
-
 
-def _listings(catalogue: DataFrame) -> DataFrame:
-    """Each listing's comparable ``name`` and ``items``, and the ``identity`` it shares with those alike."""
-    name = plain_words(F.replace(F.concat_ws(" ", "product_name", "product_description"), F.lit("&"), F.lit(" and ")))
-    name = F.regexp_replace(name, r"(?<=[0-9]) ml\b", "ml")
-    for form in FORMS:
-        initials = "".join(word[0] for word in form.split())
-        name = F.regexp_replace(name, rf"\b{initials}(?= [0-9 ]+ml\b|$)", form)
-    complete = F.isnotnull("product_name") & ((F.col("layout") == "a") | F.isnotnull("product_description"))
-    listings = catalogue.select(
+    def words(text: Column) -> Column:
+        return F.nullif(plain_words(F.regexp_replace(text, "[&+]", " and ")), F.lit(""))
+
+    is_first = F.col("layout") == "a"
+    title = words(F.when(is_first, F.col("product_name")).otherwise(F.col("product_description")))
+    initials = {form: "".join(word[0] for word in form.split()) for form in FORMS}
+    for form, short in initials.items():
+        title = F.regexp_replace(title, rf"\b{form}(?=( [0-9 ]+ml)?$)", short)
+    variant = rf"\b(({'|'.join(initials.values())})( [0-9 ]+ml)?|[0-9]+ ?ml)$"
+    items = F.sort_array(F.filter(list_items("ingredients"), lambda item: ~item.rlike(_PROSE)))
+    brand = F.when(~is_first, words(F.col("product_name"))).when(F.isnotnull("title"), "")
+    parts = catalogue.withColumns({"title": title, "items": items}).select(
         "url",
-        "layout",
-        "price_min",
-        name.alias("name"),
-        (complete & (name != "")).alias("complete"),
-        F.coalesce(list_items("ingredients"), F.array()).alias("items"),
+        F.replace(brand, F.lit(" ")).alias("brand"),
+        F.replace(F.regexp_replace("title", variant, ""), F.lit(" ")).alias("scent"),
+        F.replace(F.regexp_extract("title", variant, 0), F.lit(" ")).alias("variant"),
+        F.when(F.size("items") > 0, F.col("items")).alias("items"),
     )
-    recipe = F.when(~F.col("complete"), F.array_join(F.array_sort("items"), ";"))
-    return listings.withColumn("identity", F.md5(F.concat_ws("|", F.replace("name", F.lit(" ")), recipe)))
+    tier = F.expr("2 * int(brand IS NOT NULL AND scent IS NOT NULL) + int(items IS NOT NULL)")
+    return parts.withColumns({"tier": tier, "identity": F.md5(F.to_json(F.struct(*parts.columns[1:])))})
 
 
 def _match_keys(products: DataFrame) -> DataFrame:
-    """``(layout, identity, rule, key)``. Leaving out one letter or ingredient at a time makes near misses meet."""
-
-    def keyed(rows: DataFrame, rule: int, keys: Column) -> DataFrame:
-        return rows.select("layout", "identity", F.lit(rule).alias("rule"), F.explode(keys).alias("key"))
-
-    def checksum(texts: str) -> Column:
-        return F.aggregate(texts, F.lit(0).cast("bigint"), lambda total, text: total.bitwiseXOR(F.xxhash64(text)))
-
-    def without(text: Column) -> Column:
-        return F.col("checksum").bitwiseXOR(F.xxhash64(text))
-
-    named = products.where("complete")
-    # Very long words count as several, which keeps the work linear in the length of a name.
-    words = named.withColumn("words", F.regexp_extract_all("name", F.lit(r"\S{1,24}"), 0))
-    words = words.withColumn("checksum", checksum("words")).withColumn("word", F.explode("words"))
-    slips = F.transform(
-        F.sequence(F.lit(1), F.length("word") + 1),
-        lambda place: F.xxhash64(without(F.col("word")), F.overlay("word", F.lit(""), place, 1)),
+    """``(key, standing)``. Leaving out one letter or ingredient at a time makes near misses meet."""
+
+    def keyed(rows: DataFrame, *parts: Column | str) -> DataFrame:
+        return rows.select(F.xxhash64(*parts).alias("key"), F.struct("tier", "listings", "id").alias("standing"))
+
+    named = products.where(F.col("tier") >= _NAMED).withColumn("name", F.concat("brand", "scent"))
+    stretches = named.withColumn("stretch", F.explode(F.regexp_extract_all("name", F.lit(f".{{1,{_STRETCH}}}"), 0)))
+    places = F.sequence(F.lit(1), F.length("stretch") + 1)
+    slips = F.transform(places, lambda at: F.overlay("stretch", F.lit(""), at, 1))
+    # A few ingredients refine a name that several perfumes share. The null stands for the name alone.
+    hashes = F.transform("items", lambda item: F.xxhash64(item))
+    few = F.coalesce(F.slice(F.sort_array(hashes), 1, _SKETCH_ITEMS), F.array())
+    sketch = F.array_append(few, F.lit(None).cast("bigint"))
+    spelled = stretches.withColumn("slip", F.explode(F.array_distinct(slips))).withColumn("item", F.explode(sketch))
+
+    checksum = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, item: total.bitwiseXOR(item))
+    recipes = products.where(F.isnotnull("items")).withColumn("checksum", checksum)
+    recipes = recipes.withColumn("left_out", F.explode(F.array_append(hashes, F.lit(0).cast("bigint"))))
+    recipes = recipes.withColumn("within", F.explode(F.array_distinct(F.array("variant", F.lit(None)))))
+    return (
+        keyed(named, F.lit("name"), "variant", "name")
+        .union(keyed(spelled, F.lit("spelling"), "variant", "slip", "item"))
+        .union(keyed(recipes, F.lit("recipe"), "within", F.col("checksum").bitwiseXOR(F.col("left_out"))))
     )
-    listed = products.where(F.size("items") >= MIN_INGREDIENTS).withColumn("checksum", checksum("items"))
-    recipes = F.array_append(F.transform("items", without), F.col("checksum"))
-    by_name = keyed(named, _NAME, F.array(F.xxhash64("identity")))
-    return by_name.union(keyed(words, _SPELLING, slips)).union(keyed(listed, _INGREDIENTS, recipes))
 
 
 def _links(products: DataFrame) -> DataFrame:
-    """The proposed pairs of products that pass their rule's test and are each other's best."""
-
-    def only(side: str) -> Column:
-        identity = F.when(F.col("layout") == side, F.col("identity"))
-        return F.when(F.min(identity) == F.max(identity), F.min(identity)).alias(f"identity_{side}")
-
-    pairs = _match_keys(products).groupBy("rule", "key").agg(only("a"), only("b")).dropna().drop("key").distinct()
+    """Pairs of product ids: every fitting proposal of an anchor, and the best one of any other product."""
+    keys = checkpoint(_match_keys(products))
+    # The second leader is the least listed of the best tier, and so mostly another perfume if the key holds two.
+    other = F.min_by("standing", F.struct(-F.col("standing.tier"), "standing"))
+    leaders = keys.groupBy("key").agg(F.array(F.max("standing"), other).alias("leaders"), F.count("*").alias("n"))
+    led = Lookup(leaders.where("n > 1"), ["key"]).attach(keys).select("standing", F.explode("leaders").alias("leader"))
+    ends = [F.least("standing", "leader")["id"].alias("id_a"), F.greatest("standing", "leader")["id"].alias("id_b")]
+    pairs = checkpoint(led.where("standing != leader").select(*ends).distinct())
+    details = Lookup(products.select("id", F.struct("*").alias("product")), ["id"])
     for side in "ab":
-        details = products.where(F.col("layout") == side).select("identity", F.struct("*"))
-        pairs = pairs.join(details.toDF(f"identity_{side}", side), f"identity_{side}")
-
-    a, b, rule, overlap = F.col("a"), F.col("b"), F.col("rule"), F.col("ingredient_overlap")
-    same_numbers = F.regexp_replace(a["name"], r"\D", "") == F.regexp_replace(b["name"], r"\D", "")
-    fits = (~a["complete"] & b["name"].contains(a["name"])) | (~b["complete"] & a["name"].contains(b["name"]))
-    passed = pairs.withColumn("ingredient_overlap", _overlap(a["items"], b["items"])).where(
-        F.when(rule == _NAME, a["identity"] == b["identity"])
-        .when(rule == _SPELLING, same_numbers & (overlap >= MIN_OVERLAP))
-        .otherwise(fits & (overlap >= MIN_OVERLAP))
+        described = details.attach(pairs.withColumn("id", F.col(f"id_{side}")))
+        pairs = described.drop("id").withColumnRenamed("product", side)
+
+    a, b, slips, overlap = F.col("a"), F.col("b"), F.col("slips"), F.col("overlap")
+    shared = F.array_size(F.array_intersect(a["items"], b["items"]))
+    listed = F.array_size(F.array_union(a["items"], b["items"]))
+    rated = pairs.withColumns({"slips": _slips(a, b), "overlap": shared / listed})
+    fitting = rated.where(F.coalesce(a["variant"] == b["variant"], F.lit(True))).where(
+        F.when(F.isnull(overlap), slips <= 1).otherwise(
+            (overlap >= MIN_OVERLAP) & F.coalesce(slips <= MAX_SLIPS, shared >= NAMELESS_INGREDIENTS)
+        )
+    )
+    merit = F.struct(b["tier"], -F.coalesce(slips, F.lit(0)), overlap, b["listings"], "id_b")
+    choices = fitting.groupBy("id_a", F.when(a["tier"] == _ANCHOR, F.col("id_b")))
+    return choices.agg(F.max(merit).alias("best")).select("id_a", "best.id_b")
+
+
+def _slips(a: Column, b: Column) -> Column:
+    """The edit distance of two names, or of the part that one page shows to the other; null with nothing to compare."""
+    whole = F.concat(b["brand"], b["scent"])
+    return F.coalesce(
+        F.levenshtein(F.concat(a["brand"], a["scent"]), whole),
+        F.least(*[F.levenshtein(a["brand"], F.left(whole, F.length(a["brand"]) + more)) for more in (-1, 0, 1)]),
+        F.least(*[F.levenshtein(a["scent"], F.right(whole, F.length(a["scent"]) + more)) for more in (-1, 0, 1)]),
+        F.levenshtein(a["brand"], b["brand"]),
+        F.levenshtein(a["scent"], b["scent"]),
     )
-
-    merit = ["rule", F.desc("ingredient_overlap"), "identity_a", "identity_b"]
-    places = [F.row_number().over(Window.partitionBy(f"identity_{side}").orderBy(*merit)) for side in "ab"]
-    fuller_name = F.when(F.length(a["name"]) >= F.length(b["name"]), a["name"]).otherwise(b["name"])
-    best = passed.withColumn("place", F.greatest(*places)).where(F.col("place") == 1)
-    return best.select("a", "b", "rule", F.nullif(fuller_name, F.lit("")).alias("perfume"))
-
-
-def _overlap(first: Column, second: Column) -> Column:
-    """The share of two products' ingredients that both list; null unless both have a list."""
-    shared = F.size(F.array_intersect(first, second)) / F.size(F.array_union(first, second))
-    return F.when((F.size(first) > 0) & (F.size(second) > 0), shared)

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler, VectorSizeHint
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabinsight.ml.embeddings import DIMENSIONS, embed_sentences, learn_embeddings
+from tabinsight.ml.features import MAX_FEATURES
+from tabinsight.operators.lookup import collect_bounded
 from tabinsight.plans.perfume.catalogue import ingredient_rows
 from tabinsight.runtime import checkpoint
 
 # Rarer ingredients are mostly typos.
 MIN_PRODUCTS = 5
 
-_ALLERGEN_SLOTS = 512
 # The ridge penalty weighs as much as this many products, so it fades as the catalogue grows.
 _RIDGE_PRODUCTS = 50
 
@@ -38,16 +39,19 @@ def fit_price_model(training: DataFrame) -> PipelineModel:
     """A model that adds ``predicted_price`` from ``composition`` and ``allergens``; 0 with nothing to learn from.
 
     It is a ridge regression on the logarithm of ``price``, so that a few luxury prices do not pull
-    every prediction up and none is negative.
+    every prediction up and none is negative. Each allergen seen in training has an indicator of its own.
     """
     products = training.count()
     if not products:
         return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS predicted_price FROM __THIS__")])
+    found = collect_bounded(training.select(F.explode("allergens")).distinct(), MAX_FEATURES, "allergens")
+    # MLlib wants at least one term.
+    vocabulary = sorted(row[0] for row in found) or [""]
     stages = [
         VectorSizeHint(inputCol="composition", size=DIMENSIONS),
-        HashingTF(inputCol="allergens", outputCol="allergen_flags", numFeatures=_ALLERGEN_SLOTS, binary=True),
+        CountVectorizerModel.from_vocabulary(vocabulary, "allergens", "allergen_flags", binary=True),
         VectorAssembler(inputCols=["composition", "allergen_flags"], outputCol="features"),
-        LinearRegression(regParam=_RIDGE_PRODUCTS / products, solver="normal"),
+        LinearRegression(regParam=_RIDGE_PRODUCTS / products),
         SQLTransformer(statement="SELECT *, exp(prediction) AS predicted_price FROM __THIS__"),
     ]
     return Pipeline(stages=stages).fit(training.withColumn("label", F.log("price")))

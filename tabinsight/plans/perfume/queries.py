@@ -82,8 +82,27 @@ def ingredient_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_retailer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of listings that are the same perfume at the two retailers, with both prices."""
-    return matching.link_listings(catalogue.merge_catalogue(_pages(spark, data_dir)))
+    """Every listing of the retailers and their sellers, with the id of the perfume that it shows."""
+    pages = _pages(spark, data_dir).unionByName(_seller_pages(spark, data_dir))
+    listings = matching.group_listings(jobs.write_catalogue(pages, OutputFolder.fresh(spark, "listings")))
+    return listings.select("url", "layout", "perfume_id", "product_name", "product_description", "price_min")
+
+
+def perfume_integration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole integration job and return one record per perfume, with both prices and disputed allergens."""
+    tables = _pages(spark, data_dir), _seller_pages(spark, data_dir), _terms(spark, data_dir)
+    return jobs.integrate_perfumes(*tables, OutputFolder.fresh(spark, "perfume-integration"))
+
+
+def perfume_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the price model, then estimate the price of every seller's listing with the saved copy."""
+    saved = OutputFolder.fresh(spark, "perfume-prices")
+    jobs.predict_prices(_pages(spark, data_dir), _terms(spark, data_dir), saved)
+    return jobs.score_prices(_seller_pages(spark, data_dir), OutputFolder.fresh(spark, "price-scoring"), saved.root)
+
+
+def _seller_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "seller_pages")
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:

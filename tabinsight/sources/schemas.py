@@ -54,6 +54,7 @@ def columns_ddl(fields: Sequence[Field]) -> str:
 
 
 UPLOAD_SCHEMA = "upload_id bigint, file_name string, uploaded_at timestamp_ntz, file_bytes binary"
+FETCH_SCHEMA = "fetch_id bigint, url string, layout string, fetched_at timestamp_ntz, status_code int, html string"
 
 TABLE_SCHEMAS = {
     "shop_sessions": (
@@ -67,9 +68,8 @@ TABLE_SCHEMAS = {
     ),
     "salary_records": "record_id bigint, " + columns_ddl(SALARY_FIELDS),
     "salary_uploads": UPLOAD_SCHEMA,
-    "product_pages": (
-        "fetch_id bigint, url string, layout string, fetched_at timestamp_ntz, status_code int, html string"
-    ),
+    "product_pages": FETCH_SCHEMA,
+    "seller_pages": FETCH_SCHEMA,
     "crawl_list": "entry_id bigint, url string, layout string",
     "allergen_terms": "term string, allergen string",
     "pages": "page_id bigint, url string, html string",

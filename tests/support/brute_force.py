@@ -125,7 +125,7 @@ class Document(HTMLParser):
                 pass
 
     def handle_data(self, data):
-        if not (self._open and self._open[-1]["tag"] in ("script", "style")):
+        if not (self._open and self._open[-1]["tag"] == "script"):
             for element in self._open:
                 element["text"] += data
 

@@ -7,8 +7,6 @@ from pathlib import Path
 
 import duckdb
 
-from tabinsight.sources.schemas import TABLE_SCHEMAS
-
 _UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
@@ -47,8 +45,8 @@ def assert_rows(frame, expected):
 def assert_matches_sql(frame, sql, data_dir):
     """Names, types and rows equal DuckDB's, and the plan has no cross join or row-at-a-time Python."""
     with duckdb.connect() as database:
-        for table in TABLE_SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = database.sql(sql)
         columns, rows = list(zip(result.columns, map(str, result.types))), result.fetchall()
     spelled = [(name, re.sub(r"(.*)\[]", r"array<\1>", kind.lower())) for name, kind in columns]

@@ -1,7 +1,5 @@
 """Extraction, the catalogue, allergens, embeddings, prices and matching. The pages are made up for the tests."""
 
-import re
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,6 +8,7 @@ from pyspark.ml import PipelineModel
 from tabinsight.operators.html_fields import Element, extract_fields
 from tabinsight.plans.perfume import catalogue, extraction, jobs, matching, pricing, queries
 from tabinsight.sources.schemas import TABLE_SCHEMAS
+from tabinsight.sources.sinks import OutputFolder
 from tabinsight.sources.tables import literal_table, read_table
 from tests.support.brute_force import Document
 from tests.support.compare import as_pandas, assert_rows, csv_records, rows_of
@@ -34,6 +33,7 @@ def test_broken_markup_is_read_without_errors(spark):
         '<main><div class="box"><p>a<b>b</main>c': ("ab", "ab", "ab"),
         '<div class="box"><div>a</div></span>b</div>c': ("ab", None, None),
         '<div class="box">a<!-- <p>x</p> --><script>"</div><p>"</script>b</div>': ("ab", None, None),
+        '<div class="box">a<STYLE media=x><p>&amp;</style>b</div>': ("a<p>&amp;b", None, None),
         '<div class="box"/><p>a': ("", None, "a"),
         '<div class="box">&#' + "9" * 5_000 + ";": ("\N{REPLACEMENT CHARACTER}", None, None),
         '<div class="box">a<!-- <p>cut': ("a", None, None),
@@ -161,8 +161,18 @@ def test_price_model_beats_the_mean_on_held_out_products_and_loads_again(spark,
     prices = dict(again.select("url", "predicted_price").collect())
     assert [prices[url] for url in found.url] == list(found.predicted_price) and np.isfinite(prices["new"])
 
+    trained_on = as_pandas(products).set_index("url").allergens[train.url]
+    flags = PipelineModel.load(output.path("price_model")).stages[1]
+    assert flags.vocabulary == sorted(set(np.concatenate(trained_on.values)))
+
+    scoring = OutputFolder(spark, output.path("scoring"))
+    scored = as_pandas(jobs.score_prices(read_table(spark, medium_dir, "seller_pages"), scoring, output.root))
+    assert scored.url.is_unique and list(np.isfinite(scored.predicted_price)) == list(scored.ingredient_count > 0)
+    known = scored.dropna()
+    assert (known.price - known.predicted_price).abs().mean() < (known.price - found.price.mean()).abs().mean()
 
-def test_listings_are_linked_by_name_spelling_or_ingredients(spark):
+
+def test_listings_are_linked_by_name_spelling_or_ingredients(spark, output):
     def recipe(name, length=8):
         return ", ".join(f"{name} {number}x" for number in range(length))
 
@@ -182,16 +192,62 @@ def test_listings_are_linked_by_name_spelling_or_ingredients(spark):
         at_b("b-oud", "", "Oud BM 30ml", recipe("oud", 7)),
         at_a("a-lime", "Noor Lime Parfum 30ml", recipe("lime")),
         at_b("b-time", "Noor", "Time Parfum 30ml", recipe("time")),
+        at_a("a-magnolia", "Noor Magnolia P 30ml", recipe("m", 2)),
+        at_a("a-magnolia1", "Noor Magnlia P 30ml", recipe("m", 2)),
+        at_b("b-magnolia", "Noor", "Magnolia Parfum 30ml", recipe("m", 2)),
+        at_a("a-iris1", "Noor Iridescant P 30ml", recipe("iris")),
+        at_b("b-iris2", "Noor", "Iridescnt P 30ml", recipe("iris")),
+        at_a("a-tuberose", "Noor Tuberose Parfum 30ml", recipe("tuberose")),
+        at_b("b-tuberose", "Noor", "Tuberse Parfum 30ml", ""),
+        at_a("a-tuberose2", "", recipe("tuberose")),
+        *[at_a(f"a-musk{n}", "Noor Musk Parfum 30ml", items) for n, items in enumerate([recipe("musk")] * 2 + [""])],
+        at_b("b-namesake", "Noor", "Musk Parfum 30ml", recipe("namesake")),
         ("a-blank", "a", ""),
-        ("b-blank", "b", ""),
+        ("b-void", "b", ""),
+    ]
+    grouped = as_pandas(matching.group_listings(jobs.write_catalogue(fetched(spark, pages), output)))
+    expected = grouped.groupby(grouped.url.str[2:].str.rstrip("012")).url.transform("min")
+    assert len(grouped) == len(pages) and dict(zip(grouped.url, grouped.perfume_id)) == dict(zip(grouped.url, expected))
+
+
+def test_one_record_per_perfume(spark):
+    listings = [
+        ("both", "a", 30.0, ["Citral", "Linalool"]),
+        ("both", "a", 20.0, None),
+        ("both", "b", None, ["Linalool", "Eugenol"]),
+        ("one-sided", "a", 5.0, None),
+        ("one-sided", "b", 6.0, []),
+        ("unknown", "b", None, None),
     ]
-    links = matching.link_listings(catalogue.merge_catalogue(fetched(spark, pages)))
-    roses = [(f"a-rose{a}", f"b-rose{b}", "name") for a in range(3) for b in range(3) if 0 in (a, b)]
-    expected = [*roses, ("a-iris", "b-iris", "spelling"), ("a-oud", "b-oud", "ingredients")]
-    assert_rows(links.drop("perfume", "ingredient_overlap"), [(*link, 10.0, 12.0) for link in expected])
+    schema = "perfume_id string, layout string, price_min double, allergens array<string>"
+    frame = literal_table(spark, listings, schema)
+    assert_rows(
+        matching.summarise_perfumes(frame),
+        [
+            ("both", 2, 1, 20.0, None, ["Citral", "Eugenol", "Linalool"], ["Citral", "Eugenol"]),
+            ("one-sided", 1, 1, 5.0, 6.0, [], None),
+            ("unknown", 0, 1, None, None, None, None),
+        ],
+    )
 
 
-def test_stored_listings_link_to_pages_of_the_same_address(spark, medium_dir):
-    links = queries.cross_retailer_matching(spark, medium_dir).collect()
-    names = [{re.search(r"/([^/]*?)(?:-|_p)\d{7,}", url)[1] for url in link[:2]} for link in links]
-    assert len(links) > 80 and np.mean([len(pair) == 1 for pair in names]) > 0.98
+def test_stored_listings_are_grouped_like_their_addresses_and_recipes(spark, medium_dir, output):
+    tables = [read_table(spark, medium_dir, name) for name in ("product_pages", "seller_pages", "allergen_terms")]
+    perfumes = as_pandas(jobs.integrate_perfumes(*tables, output))
+    stored = spark.read.parquet(output.path("listings"))
+    listings = as_pandas(stored)
+    assert listings.url.is_unique and (perfumes.listings_a + perfumes.listings_b).sum() == len(listings)
+
+    # The addresses are no input of the matching. A retailer's own pages of one perfume have neighbouring numbers.
+    listings[["slug", "number"]] = listings.url.str.extract(r"/([^/]*?)(?:-|_p)(\d{7,})")
+    own = listings[listings.url.isin(as_pandas(tables[0].select("url")).url)].astype({"number": int})
+    own = own[own.product_name.notna() | (own.ingredient_count > 1)]
+    at_a, at_b = own[own.layout == "a"], own[own.layout == "b"]
+    true_pairs = at_a.assign(number=at_a.number + 1).merge(at_b, on=["slug", "number"])
+    found_pairs = at_a.merge(at_b, on="perfume_id")
+    assert len(true_pairs) > 80 and (true_pairs.perfume_id_x == true_pairs.perfume_id_y).mean() > 0.93
+    assert (found_pairs.slug_x == found_pairs.slug_y).mean() > 0.98
+
+    recipes = as_pandas(catalogue.ingredient_rows(stored)).groupby("url").ingredient.agg(frozenset)
+    best_seller = listings.set_index("url").perfume_id[recipes.index[recipes == recipes.value_counts().index[0]]]
+    assert len(best_seller) > 25 and best_seller.nunique() == 1
