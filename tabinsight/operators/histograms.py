@@ -48,14 +48,20 @@ def automatic_bins(frame: DataFrame, column: str) -> int:
     return math.ceil(max(math.log2(found.n) + 1, min(by_spread, 2 * math.sqrt(found.n))))
 
 
-def scatter_density(frame: DataFrame, x: str, y: str, by: Sequence[str] = (), bins: int = BINS) -> DataFrame:
-    """A scatter plot of bounded size: the count ``n`` and lower edges of every filled grid cell."""
+def scatter_density(
+    frame: DataFrame, x: str, y: str, by: Sequence[str] = (), bins: int = BINS, upper_edges: bool = False
+) -> DataFrame:
+    """A scatter plot of bounded size: the count ``n`` and lower edges, if asked the upper too, of every filled cell."""
     points = frame.select(*by, as_number(x).alias("x"), as_number(y).alias("y"))
     points = with_keys(points, points.columns)
     ranges = Lookup(points.groupBy(*by).agg(*_range("x"), *_range("y")), by)
     axes = {name: (F.col(f"{name}_min"), F.col(f"{name}_max"), bins) for name in ("x", "y")}
     indexes = [bin_index(F.col(name), *axis).alias(f"{name}_bin") for name, axis in axes.items()]
-    edges = [bin_edge(F.col(f"{name}_bin"), *axis).alias(f"{name}_lo") for name, axis in axes.items()]
+    edges = [
+        bin_edge(F.col(f"{name}_bin") + step, *axis).alias(f"{name}_{end}")
+        for name, axis in axes.items()
+        for step, end in enumerate(("lo", "hi") if upper_edges else ("lo",))
+    ]
     cells = ranges.attach(points).groupBy(*ranges.table.columns, *indexes).agg(F.count("*").alias("n"))
     return cells.select(*by, "x_bin", "y_bin", *edges, "n")
 

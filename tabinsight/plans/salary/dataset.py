@@ -14,11 +14,13 @@ from tabinsight.operators.frequencies import code_book, in_order_of_appearance,
 from tabinsight.operators.outliers import Fences
 from tabinsight.operators.quantiles import exact_quantiles
 from tabinsight.operators.reshape import with_keys
-from tabinsight.runtime import run_together
+from tabinsight.runtime import checkpoint, run_together
 
 PAY = "salary_in_usd"
 LEVEL_CODES = {"experience_level": "experience_code", "expertise_level": "expertise_code"}
 
+_UNUSED = ("job_title", "salary_currency")
+
 
 @dataclass(frozen=True)
 class PayScale:
@@ -55,8 +57,9 @@ class Salaries:
         """Drop outliers and incomplete records, and add the level codes, ``salary_z`` and ``high_salary``.
 
         Outliers are judged on ``salary`` in its own currency. Codes follow the spelling of the levels,
-        not their seniority.
+        not their seniority. The source is read once, and its narrow columns are stored for the passes that follow.
         """
+        records = checkpoint(records.drop(*_UNUSED))
         fences = Fences.exact(records, "salary")
         kept = with_keys(records.where(fences.keeps()), [*LEVEL_CODES, PAY])
         steps = [partial(PayScale.of, kept), partial(code_book, kept, list(LEVEL_CODES), key)]

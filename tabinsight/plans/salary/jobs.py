@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 from fractions import Fraction
 from functools import partial
@@ -18,6 +19,7 @@ from tabinsight.plans.salary import distribution, models
 from tabinsight.plans.salary.dataset import Salaries
 from tabinsight.runtime import checkpoint, run_together
 from tabinsight.sources.csv_uploads import parse_csv_files
+from tabinsight.sources.large_csv import read_large_csv
 from tabinsight.sources.schemas import SALARY_FIELDS
 from tabinsight.sources.sinks import OutputFolder
 from tabinsight.sources.tables import literal_table
@@ -25,7 +27,6 @@ from tabinsight.sources.uploads import store_parsed
 
 TEST_SHARE = Fraction(3, 10)
 
-_KEY = ("upload_id", "record_no")
 _SUMMARY_SCHEMA = (
     "records_read bigint, records_modelled bigint, lower_fence double, upper_fence double, "
     "mean_usd double, sd_usd double, median_usd double, cv_r2 double, cv_mae double, cv_mse double, "
@@ -38,10 +39,28 @@ def ingest_salary_files(uploads: DataFrame, output: OutputFolder) -> DataFrame:
     return store_parsed(parse_csv_files(uploads, SALARY_FIELDS), "record_no", output, "records")
 
 
+def load_salary_csv(path: str, output: OutputFolder) -> DataFrame:
+    """Write ``records``, numbered in file order, and ``quarantine`` from one CSV file of any size; return the first."""
+    parsed = read_large_csv(output.spark, path, SALARY_FIELDS)
+    tables = {
+        "records": lambda: parsed.where(F.isnull("reason")).drop("reason"),
+        "quarantine": lambda: parsed.where(F.isnotnull("reason")).select("row_no", "reason"),
+    }
+    return output.write_tables(tables)["records"]
+
+
+def write_salary_csv_report(path: str, output: OutputFolder) -> DataFrame:
+    """Write the whole salary report from one CSV file of any size, and return the one-row summary."""
+    return _write_report(load_salary_csv(path, output), ("row_no",), output)
+
+
 def write_salary_report(uploads: DataFrame, output: OutputFolder) -> DataFrame:
     """Ingest and prepare the salaries, write every report and model table, and return the one-row summary."""
-    records = ingest_salary_files(uploads, output)
-    salaries = Salaries.prepare(records, _KEY)
+    return _write_report(ingest_salary_files(uploads, output), ("upload_id", "record_no"), output)
+
+
+def _write_report(records: DataFrame, key: Sequence[str], output: OutputFolder) -> DataFrame:
+    salaries = Salaries.prepare(records, key)
     salaries = replace(salaries, rows=output.write_table("prepared", salaries.rows))
     descriptive = {
         "histogram": partial(distribution.pay_histogram, salaries),
@@ -50,7 +69,7 @@ def write_salary_report(uploads: DataFrame, output: OutputFolder) -> DataFrame:
         "statistics": partial(distribution.statistics, salaries),
         "scatter": partial(distribution.scatter_by_expertise, salaries),
         "correlations": partial(distribution.correlations, salaries),
-        "missing_counts": partial(table_profile, records.drop(*_KEY)),
+        "missing_counts": partial(table_profile, records.drop(*key)),
         "level_codes": salaries.level_codes,
     }
     steps = [partial(_write_model_tables, records, salaries, output), partial(output.write_tables, descriptive)]
@@ -59,7 +78,7 @@ def write_salary_report(uploads: DataFrame, output: OutputFolder) -> DataFrame:
 
 def _write_model_tables(records: DataFrame, salaries: Salaries, output: OutputFolder) -> DataFrame:
     """Fit both models on the training rows, write how they do on the test rows, and return the summary."""
-    rows = train_test_split(salaries.modelling_table(), _KEY, TEST_SHARE)
+    rows = train_test_split(salaries.modelling_table(), salaries.key, TEST_SHARE)
     train = split_rows(rows, "train")
     tested = split_rows(rows, "test").withColumn("predicted", models.pay_line(train).predict())
     tested = checkpoint(models.with_high_pay_probability(tested, models.high_pay_counts(train)))
@@ -67,7 +86,7 @@ def _write_model_tables(records: DataFrame, salaries: Salaries, output: OutputFo
         "residual_curve": partial(_residual_curve, tested),
         "summary": partial(_summary, records, salaries, tested),
         "roc_curve": partial(roc_curve, tested, "high_salary", "probability"),
-        "residuals": lambda: ranked_residuals(tested, "salary_z", "predicted", _KEY).orderBy("row_no"),
+        "residuals": lambda: ranked_residuals(tested, "salary_z", "predicted", salaries.key).orderBy("row_no"),
     }
     return output.write_tables(tables)["summary"]
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tabinsight.ml.least_squares import Line, fit_line, held_out_prediction
 from tabinsight.ml.logistic import Logistic
+from tabinsight.operators.histograms import scatter_density
 from tabinsight.operators.lowess import robust_lowess
 from tabinsight.operators.metrics import regression_metrics
 from tabinsight.operators.sampling import contiguous_folds
-from tabinsight.plans.salary.dataset import LEVEL_CODES, Salaries
+from tabinsight.plans.salary.dataset import LEVEL_CODES, PAY, Salaries
 from tabinsight.runtime import checkpoint
 
 PREDICTORS = tuple(LEVEL_CODES.values())
@@ -40,7 +41,7 @@ def pay_line(rows: DataFrame) -> Line:
 
 def cross_predict(salaries: Salaries) -> DataFrame:
     """Every record with its ``fold``, in key order, and the pay ``predicted`` from the other folds."""
-    folded = contiguous_folds(salaries.rows.select(*salaries.key, *PREDICTORS, "salary_z"), salaries.key, FOLDS)
+    folded = contiguous_folds(salaries.rows.select(*salaries.key, *PREDICTORS, PAY, "salary_z"), salaries.key, FOLDS)
     return folded.withColumn("predicted", held_out_prediction(folded, PREDICTORS, "salary_z"))
 
 
@@ -53,6 +54,15 @@ def cross_validate(salaries: Salaries) -> DataFrame:
     return scores if salaries.pay.n >= FOLDS else scores.limit(0)
 
 
+def actual_against_predicted(salaries: Salaries) -> DataFrame:
+    """Records per cell of pay against its held-out prediction, both standardised; no rows if a fold would be empty."""
+    cells = scatter_density(cross_predict(salaries), PAY, "predicted", upper_edges=True)
+    grid = cells.withColumns({edge: salaries.pay.standardised(edge) for edge in ("x_lo", "x_hi")}).toDF(
+        "actual_bin", "predicted_bin", "actual_lo", "actual_hi", "predicted_lo", "predicted_hi", "records"
+    )
+    return grid if salaries.pay.n >= FOLDS else grid.limit(0)
+
+
 def smooth_residuals(residuals: DataFrame) -> DataFrame:
     """Add ``detrended`` and ``smoothed``: residuals without their linear trend, and the bias left in them."""
     residuals = checkpoint(residuals)

@@ -144,6 +144,11 @@ def salary_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.cross_validate(_prepared(spark, data_dir))
 
 
+def salary_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against held-out predicted pay as a grid of counts, to show where the regression misses."""
+    return models.actual_against_predicted(_prepared(spark, data_dir))
+
+
 def salary_residuals_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted pay for every record, numbered from the lowest pay to the highest."""
     rows = _prepared(spark, data_dir).rows

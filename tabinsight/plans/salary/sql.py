@@ -109,14 +109,25 @@ SELECT record_id, row_number() OVER (ORDER BY salary_in_usd, record_id) - 1 AS r
        predicted, residual
 FROM {_FITTED}"""
 
-SALARY_CROSS_VALIDATION = f"""{_PREPARED},
+_HELD_OUT = f"""{_PREPARED},
 folded AS (SELECT *, ntile(5) OVER (ORDER BY record_id) - 1 AS fold FROM prepared QUALIFY count(*) OVER () >= 5),
+held_out AS (
+    SELECT *, {_PREDICTED} AS predicted, salary_z - predicted AS residual
+    FROM folded JOIN {_lines("SELECT *, (fold + unnest([1, 2, 3, 4])) % 5 AS fit FROM folded")} ON fit = fold
+)"""
+
+SALARY_ACTUAL_VS_PREDICTED = f"""{_HELD_OUT}
+SELECT x_bin AS actual_bin, y_bin AS predicted_bin,
+       (x_min + x_bin * (x_max - x_min) / 30 - mean) / scale AS actual_lo,
+       (x_min + (x_bin + 1) * (x_max - x_min) / 30 - mean) / scale AS actual_hi,
+       y_min + y_bin * (y_max - y_min) / 30 AS predicted_lo,
+       y_min + (y_bin + 1) * (y_max - y_min) / 30 AS predicted_hi, count(*) AS records
+FROM (SELECT *, predicted AS y, {axis("x")}, {axis("y")} FROM held_out) GROUP BY ALL"""
+
+SALARY_CROSS_VALIDATION = f"""{_HELD_OUT},
 scores AS (
     SELECT fold::VARCHAR AS fold, count(*) AS records, {_R2}, avg(abs(residual)) AS mae, avg(residual ** 2) AS mse
-    FROM (
-        SELECT fold, salary_z, salary_z - ({_PREDICTED}) AS residual
-        FROM folded JOIN {_lines("SELECT *, (fold + unnest([1, 2, 3, 4])) % 5 AS fit FROM folded")} ON fit = fold
-    ) GROUP BY fold
+    FROM held_out GROUP BY fold
 )
 FROM scores
 UNION ALL SELECT 'mean', sum(records)::BIGINT, avg(r2), avg(mae), avg(mse) FROM scores HAVING count(*) > 0"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,6 +19,8 @@ from tabinsight.sources.schemas import Field
 from tabinsight.sources.uploads import UnusableFile, header_positions, unpack_files
 
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
+# Python's reader ends a record at a carriage return alone. It is hidden behind a character that UTF-8 cannot hold.
+_BARE_RETURN, _MASK = re.compile(r"\r(?!\n)"), "\ud800"
 
 
 def parse_csv_files(uploads: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -27,7 +30,11 @@ def parse_csv_files(uploads: DataFrame, fields: Sequence[Field]) -> DataFrame:
     its field count differs from the header's or a value does not fit its type. Empty fields are null.
     """
     read = partial(_read_csv, headers=[field.header for field in fields])
-    records = unpack_files(uploads, read, "record_no int, surplus_fields int, texts array<string>")
+    return typed_records(unpack_files(uploads, read, "record_no int, surplus_fields int, texts array<string>"), fields)
+
+
+def typed_records(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Replace ``texts`` and ``surplus_fields`` by the typed fields, and give a bad record its ``reason``."""
     typed = {}
     reasons = [
         F.col("reason"),
@@ -49,7 +56,10 @@ def _read_csv(content: bytes, headers: list[str]) -> list[tuple]:
     """``(record_no, surplus_fields, texts)`` of every record after the header."""
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     try:
-        records = filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True))
+        text, masked = _BARE_RETURN.subn(_MASK, content.decode("utf-8-sig"))
+        records = filter(None, csv.reader(io.StringIO(text, newline=""), strict=True))
+        if masked:
+            records = ([value.replace(_MASK, "\r") for value in record] for record in records)
         titles = next(records, [])
         positions = header_positions(list(enumerate(titles)), headers)
         rows = []

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tabinsight.plans.salary import jobs, queries
+from tabinsight.sources.schemas import SALARY_FIELDS
 from tabinsight.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.compare import as_pandas
@@ -79,6 +80,16 @@ def test_sketched_fences_and_exact_split(spark, data_dir):
     assert {(split.split == "test").sum(), *split.test_rows} == {math.ceil(3 * len(salary) / 10)}
 
 
+def test_whole_salary_job_from_one_file(spark, small_dir, tmp_path, output):
+    records = pd.read_parquet(f"{small_dir}/salary_records.parquet", dtype_backend="pyarrow").sort_values("record_id")
+    headers = [field.header for field in SALARY_FIELDS]
+    records.drop(columns="record_id").to_csv(tmp_path / "pay.csv", index=False, header=headers)
+    summary = jobs.write_salary_csv_report(str(tmp_path / "pay.csv"), output).first()
+    expected = queries.salary_cross_validation(spark, small_dir).where("fold = 'mean'").first()
+    assert (summary.records_read, summary.records_modelled) == (len(records), expected.records)
+    assert summary.cv_mse == pytest.approx(expected.mse)
+
+
 def test_whole_salary_job(spark, medium_dir, output):
     summary = jobs.write_salary_report(read_table(spark, medium_dir, "salary_uploads"), output).first()
     tables = {name: pd.read_parquet(output.path(name)) for name in os.listdir(output.root)}
