@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabinsight.ml.training import TREE_ROWS
 from tabinsight.plans.efficiency import jobs as efficiency
 from tabinsight.plans.perfume import jobs as perfume
 from tabinsight.plans.perfume.extraction import LAYOUTS
@@ -26,16 +27,20 @@ from tabinsight.streaming.arrivals import read_arrivals
 
 @dataclass(frozen=True)
 class Job:
-    """A function of its input tables, an output folder and the options that the command line may give it."""
+    """A function of its input tables, or without any of the input path, an output folder and its options."""
 
     run: Callable[..., DataFrame]
-    tables: Sequence[str]
+    tables: Sequence[str] = ()
     options: Mapping[str, dict] = field(default_factory=dict)
     streamed: bool = False
 
 
 _LAYOUT = {"--layout": {"required": True, "choices": list(LAYOUTS), "help": "the retailer"}}
-_CHOSEN = {"--chosen": {"choices": list(UNTUNED), "help": "the model whose confusion matrix is written"}}
+_TRAINING = {
+    "--chosen": {"choices": list(UNTUNED), "help": "the model whose confusion matrix is written"},
+    "--tree-rows": {"type": int, "help": f"the most rows that a tree or forest is grown on (default {TREE_ROWS:,})"},
+}
+_PRICE_MODEL = {"--model-folder": {"required": True, "help": "the output folder of 'perfume-prices'"}}
 _SAVED_MODEL = {
     "--model-folder": {"required": True, "help": "the folder 'models' of an earlier training run"},
     "--model": {"dest": "name", "choices": list(UNTUNED), "help": "which of its models to use"},
@@ -45,13 +50,17 @@ JOBS = {
     "ingest-workbooks": Job(sessions.ingest_workbooks, ["session_workbooks"]),
     "session-report": Job(sessions.write_session_report, ["session_workbooks"]),
     "design-efficiency": Job(efficiency.assess_design, ["shop_sessions"]),
-    "train-purchase-models": Job(purchase.train_and_compare, ["shop_sessions"], _CHOSEN),
+    "train-purchase-models": Job(purchase.train_and_compare, ["shop_sessions"], _TRAINING),
     "score-visits": Job(purchase.score_visits, ["new_visits"], _SAVED_MODEL),
     "ingest-salaries": Job(salary.ingest_salary_files, ["salary_uploads"]),
     "salary-report": Job(salary.write_salary_report, ["salary_uploads"]),
+    "load-salary-csv": Job(salary.load_salary_csv),
+    "salary-csv-report": Job(salary.write_salary_csv_report),
     "export-products": Job(perfume.export_products, ["product_pages"], _LAYOUT),
     "annotate-allergens": Job(perfume.write_annotated_catalogue, ["product_pages", "allergen_terms"]),
     "perfume-prices": Job(perfume.predict_prices, ["product_pages", "allergen_terms"]),
+    "score-perfume-prices": Job(perfume.score_prices, ["seller_pages"], _PRICE_MODEL),
+    "integrate-perfumes": Job(perfume.integrate_perfumes, ["product_pages", "seller_pages", "allergen_terms"]),
     "stream-months": Job(streaming.update_monthly_summary, ["shop_sessions"], streamed=True),
     "stream-days": Job(streaming.update_daily_efficiency, ["shop_sessions"], streamed=True),
     "stream-profile": Job(streaming.update_session_profile, ["shop_sessions"], streamed=True),
@@ -61,13 +70,6 @@ JOBS = {
 }
 
 _UPLOAD_PATTERNS = {"session_workbooks": "*.xlsx", "salary_uploads": "*.csv"}
-# State that grows with the URLs or requests seen belongs on disk, not in the executors' heap.
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -75,13 +77,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     command, source, target = (options.pop(name) for name in ("command", "input", "output"))
     job = JOBS.get(command)
-    spark = build_session(f"tabinsight {command}", _STREAM_SETTINGS if job and job.streamed else None)
+    spark = build_session(f"tabinsight {command}")
     output = OutputFolder(spark, target)
     if job is None:
         output.write_table(command, QUERIES[command](spark, source))
     else:
         raw_files = options.pop("files", False)
-        job.run(*[_read(spark, source, table, job.streamed, raw_files) for table in job.tables], output, **options)
+        inputs = [_read(spark, source, table, job.streamed, raw_files) for table in job.tables] or [source]
+        job.run(*inputs, output, **options)
 
 
 def _read(spark: SparkSession, source: str, table: str, streamed: bool, raw_files: bool) -> DataFrame:
@@ -98,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(function).replace("``", "'")
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text, argument_default=argparse.SUPPRESS)
-        command.add_argument("--input", required=True, help="the folder that holds the tables")
+        command.add_argument("--input", required=True, help="the folder that holds the tables, or a job's one file")
         command.add_argument("--output", required=True, help="the folder to write to")
         return command
 
@@ -106,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
         command = add_command(name, job.run)
         for flag, settings in job.options.items():
             command.add_argument(flag, **settings)
-        if job.tables[0] in _UPLOAD_PATTERNS and not job.streamed:
+        if _UPLOAD_PATTERNS.keys() & job.tables and not job.streamed:
             command.add_argument("--files", action="store_true", help="the input folder holds the files themselves")
     for name, query in QUERIES.items():
         add_command(name, query)

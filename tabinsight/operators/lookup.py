@@ -94,7 +94,7 @@ def _bytes(value: Column, kind: DataType) -> Column:
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         content = F.array_size(value).cast("bigint") * _FIELD_BYTES
     elif isinstance(kind, ArrayType):
-        content = F.aggregate(value, F.lit(0).cast("bigint"), lambda total, item: total + _bytes(item, kind.elementType))
+        content = F.aggregate(value, F.expr("0L"), lambda total, item: total + _bytes(item, kind.elementType))
     else:
         content = F.octet_length(value.cast("string"))
     return F.coalesce(content.cast("bigint"), F.lit(0)) + _FIELD_BYTES

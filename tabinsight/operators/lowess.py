@@ -1,8 +1,10 @@
 """Robust locally weighted regression (LOWESS; Cleveland 1979).
 
-A local line only needs sums per value of x. Each pass therefore aggregates the rows into a bounded
-number of cells along x and fits the lines to those. With few distinct values each is a cell of its
-own and the result is exact; otherwise the cells are narrow both in width and in rank.
+A local line only needs sums per value of x. Each pass therefore aggregates the rows into narrow cells
+along x and fits the lines to those. The sums are exact; what a cell's rows share is their kernel weight.
+Cells are cut so narrow, against every window that reaches them, that this weight is off by less than
+``tolerance / 2``. They widen with the distance from the median, so their number grows only with the
+logarithm of the range.
 """
 
 from __future__ import annotations
@@ -20,22 +22,27 @@ from tabinsight.functions.numeric import as_number, literal_doubles
 from tabinsight.operators.quantiles import approximate_quantiles, exact_quantiles
 from tabinsight.runtime import checkpoint
 
-CELLS = 2_000
+TOLERANCE = 0.01
 
+_RANK_STEPS = 1_000
+_CELLS_PER_TOLERANCE = 10
 _OUTLIER_MEDIANS = 6
 
 
-def robust_lowess(frame: DataFrame, x: str, y: str, span: Fraction = Fraction(2, 3), reweights: int = 3) -> DataFrame:
+def robust_lowess(
+    frame: DataFrame, x: str, y: str, span: Fraction = Fraction(2, 3), reweights: int = 3, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Add ``smoothed``: the value at each row's x of a line fitted to the nearest ``span`` of the rows.
 
     After the first fit, ``reweights`` more give rows with large errors less and less say.
+    ``tolerance`` is the error allowed for pooling, in units of the scatter of y, for spans of half or more.
     """
     points = frame.withColumns({"_x": as_number(x), "_y": as_number(y)})
     known = points.select("_x", "_y").dropna()
-    edges = _cell_edges(known)
+    edges = _cell_edges(known, span, tolerance)
     if not edges:
         return frame.withColumn("smoothed", F.lit(None).cast("double"))
-    cells = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_x", outputCol="_cell")
+    cells = _cells(edges)
     known = checkpoint(cells.transform(known))
 
     smoothed = _fit(known, F.lit(1.0), span, edges)
@@ -48,13 +55,22 @@ def robust_lowess(frame: DataFrame, x: str, y: str, span: Fraction = Fraction(2,
     return cells.transform(points).select(*frame.columns, smoothed.alias("smoothed"))
 
 
-def _cell_edges(points: DataFrame) -> list[float]:
-    """The lower edges of at most ``CELLS`` cells."""
-    distinct = points.select("_x").distinct().take(CELLS + 1)
-    if len(distinct) <= CELLS:
-        return sorted(row[0] for row in distinct)
-    by_rank = points.agg(approximate_quantiles("_x", np.linspace(0, 1, CELLS // 2), 1 / CELLS)).first()[0]
-    return np.union1d(by_rank, np.linspace(by_rank[0], by_rank[-1], CELLS // 2)).tolist()
+def _cells(edges: list[float]) -> Bucketizer:
+    return Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_x", outputCol="_cell")
+
+
+def _cell_edges(points: DataFrame, span: Fraction, tolerance: float) -> list[float]:
+    """The least x of every filled cell. Cells also end at each thousandth of the rows, which sets ties apart."""
+    levels = np.linspace(0, 1, _RANK_STEPS + 1)
+    by_rank = np.array(points.agg(approximate_quantiles("_x", levels, 0.5 / _RANK_STEPS)).first()[0] or [])
+    if not len(by_rank):
+        return []
+    reach = max(math.floor(_RANK_STEPS * span) - 1, 1)
+    least_radius = (by_rank[reach:] - by_rank[:-reach]).min() / 2 or np.ptp(by_rank) / _RANK_STEPS or 1.0
+    from_median = (F.col("_x") - float(np.median(by_rank))) / float(least_radius)
+    step = F.floor(F.asinh(from_median) * _CELLS_PER_TOLERANCE / tolerance)
+    filled = points.groupBy(step).agg(F.min("_x").alias("low")).toArrow()
+    return np.union1d(by_rank, filled["low"]).tolist()
 
 
 def _fit(points: DataFrame, weight: Column, span: Fraction, edges: list[float]) -> Column:

@@ -30,7 +30,7 @@ MIN_CELL_ROWS, MAX_CELL_ROWS = 2_000, 100_000
 # Visitors to one cell are served in lots of this size, each by a task of its own.
 LOT_ROWS = 200_000
 
-_FEW_CELLS, _MAX_CELLS = 16, 2**15
+_FEW_CELLS = 16
 _SAMPLE_PER_CELL = 32
 _FOUND = "id bigint, neighbour_id array<bigint>, distance array<double>"
 
@@ -64,7 +64,7 @@ def _among_copies(rows: DataFrame, points: DataFrame, count: int) -> DataFrame:
 
 
 def _search(points: DataFrame, size: int, count: int, reach: float) -> DataFrame:
-    cells = min(max(math.ceil(size / MAX_CELL_ROWS), min(size // MIN_CELL_ROWS, _FEW_CELLS), 1), _MAX_CELLS)
+    cells = max(math.ceil(size / MAX_CELL_ROWS), min(size // MIN_CELL_ROWS, _FEW_CELLS), 1)
     tree = _learn_cells(points, size, cells)
 
     @F.arrow_udf("int")
@@ -105,7 +105,11 @@ def _search(points: DataFrame, size: int, count: int, reach: float) -> DataFrame
 
 
 def _learn_cells(points: DataFrame, size: int, cells: int) -> KdTree:
-    """A tree of about ``cells`` cells. The sample only balances them and has no say in the result."""
+    """A tree of about ``cells`` cells, balanced on a sample.
+
+    The exact search finds the same neighbours under any tree. In the approximate one, the borders decide which
+    few are missed, within the same bound on distances.
+    """
     if cells == 1:
         return KdTree(np.empty((0, 0)), _SAMPLE_PER_CELL)
     sampled = draw_uniform("cells", SEED, "id") < cells * _SAMPLE_PER_CELL / size

@@ -15,6 +15,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabinsight.functions.draws import SEED
 from tabinsight.functions.numeric import as_number, literal_doubles
 from tabinsight.operators.lookup import Lookup
 from tabinsight.operators.reshape import with_keys
@@ -24,6 +25,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # The most values per group and quantile that one task ranks.
 RANKED_VALUES = 200_000
 
+_SIZE_SAMPLE = 400
 _STEPS = 500
 # A new bracket spans at most four steps of the sketch, and each end can be off by half a step.
 _SHRINK = 5 / _STEPS
@@ -57,10 +59,13 @@ def approximate_quantiles(value: Column | str, levels: Sequence[float], rank_err
 def _coarsen_large_groups(rows: DataFrame, levels: Sequence[float], by: Sequence[str]) -> DataFrame:
     """Leave each group at most ``RANKED_VALUES`` distinct ``_value`` per level, with the same quantiles."""
     values = rows.select(*by, "_value").dropna()
-    large = Lookup(values.groupBy(*by).count().where(f"count > {RANKED_VALUES}"), by)
-    if large.table.isEmpty():
+    # Sizes only choose the plan, so an estimate will do, and small groups are not shuffled to be counted.
+    share = min(_SIZE_SAMPLE / RANKED_VALUES, 1.0)
+    sizes = values.sample(share, SEED).groupBy(*by).agg((F.count("*") / share).alias("count"))
+    undecided = sizes.agg(F.max("count")).first()[0] or 0
+    if undecided <= RANKED_VALUES:
         return rows
-    undecided = large.table.agg(F.max("count")).first()[0]
+    large = Lookup(sizes.where(f"count > {RANKED_VALUES}"), by)
     names = [(f"_low{index}", f"_high{index}") for index in range(len(levels))]
     # All levels start from one and the same bracket, so the first pass builds a single sketch.
     brackets, edges = large, [(F.lit(-math.inf), F.lit(math.inf))] * len(levels)

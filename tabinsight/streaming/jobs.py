@@ -7,6 +7,7 @@ watermark: rows can be weeks late and must still count.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,14 @@ from tabinsight.sources.workbooks import parse_workbooks
 from tabinsight.streaming.upserts import UpsertTable, read_finished
 
 # A stream commits a state store per shuffle partition in every batch, which a few hundred rows do not need.
-_FEW_STORES = 2
+_SMALL_STATE = {"spark.sql.shuffle.partitions": 2}
+# State that grows with the URLs or requests seen belongs on disk, not in the executors' heap.
+_GROWING_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _CATEGORY_COLUMNS = {
     labels.INEFFICIENT: "inefficient",
@@ -43,7 +51,7 @@ _CATEGORY_COLUMNS = {
 
 def update_monthly_summary(sessions: DataFrame, output: OutputFolder) -> DataFrame:
     """Keep ``months`` current and return the summary of all twelve. The state is one row per month."""
-    months = _keep_current(conversion.month_totals(sessions), "month_name", output, "months", _FEW_STORES)
+    months = _keep_current(conversion.month_totals(sessions), "month_name", output, "months", _SMALL_STATE)
     return conversion.as_calendar(months)
 
 
@@ -56,13 +64,13 @@ def update_daily_efficiency(sessions: DataFrame, output: OutputFolder) -> DataFr
         conversion.purchases(),
         conversion.conversion_pct(),
     )
-    return _keep_current(days, "session_date", output, "days", _FEW_STORES)
+    return _keep_current(days, "session_date", output, "days", _SMALL_STATE)
 
 
 def update_session_profile(sessions: DataFrame, output: OutputFolder) -> DataFrame:
     """Keep the ``profile`` of every measure current. The state is one row of running moments per measure."""
     stats = column_stats(sessions, MEASURES).drop("total")
-    stored = _keep_current(stats, "column_name", output, "profile", _FEW_STORES)
+    stored = _keep_current(stats, "column_name", output, "profile", _SMALL_STATE)
     return reindex(stored, "column_name", MEASURES).drop("ordinal").fillna(0, ["n", "missing"])
 
 
@@ -70,7 +78,7 @@ def update_catalogue(pages: DataFrame, output: OutputFolder) -> DataFrame:
     """Keep the ``catalogue`` current and append to ``failed_fetches``. The state is one product per URL."""
     failed = failures(pages).writeStream.format("parquet").option("path", output.path("failed_fetches"))
     streams = [
-        partial(_keep_current, latest_products(pages), "url", output, "catalogue"),
+        partial(_keep_current, latest_products(pages), "url", output, "catalogue", _GROWING_STATE),
         partial(_catch_up, failed, output, "failed_fetches"),
     ]
     return run_together(output.spark, streams)[0]
@@ -95,7 +103,7 @@ def score_arriving_visits(
         new = batch.where(~F.col("answered_before")).drop("answered_before")
         output.write_table(f"scored_visits/batch={batch_id}", new)
 
-    _catch_up(merged.writeStream.outputMode("update").foreachBatch(append), output, "scored_visits")
+    _catch_up(merged.writeStream.outputMode("update").foreachBatch(append), output, "scored_visits", _GROWING_STATE)
     return read_finished(output.spark, output.path("scored_visits"), answers.schema)
 
 
@@ -129,18 +137,16 @@ def _workbook_table(output: OutputFolder, schema: StructType | None) -> UpsertTa
     return UpsertTable(output.spark, output.path("sessions"), ["file_name"], ["uploaded_at", "upload_id"], schema)
 
 
-def _keep_current(
-    aggregate: DataFrame, key: str, output: OutputFolder, name: str, stores: int | None = None
-) -> DataFrame:
+def _keep_current(aggregate: DataFrame, key: str, output: OutputFolder, name: str, state: Mapping) -> DataFrame:
     """Upsert the groups that each micro-batch changes, and return the stored table."""
     table = UpsertTable(output.spark, output.path(name), [key], schema=aggregate.schema)
-    _catch_up(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), output, name, stores)
+    _catch_up(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), output, name, state)
     return table.read()
 
 
-def _catch_up(writer: DataStreamWriter, output: OutputFolder, name: str, stores: int | None = None) -> None:
-    """Process all that has arrived. A stream copies the settings as it starts, so ``stores`` stays with it."""
-    with overridden(output.spark, {"spark.sql.shuffle.partitions": stores} if stores else {}):
+def _catch_up(writer: DataStreamWriter, output: OutputFolder, name: str, state: Mapping | None = None) -> None:
+    """Process all that has arrived. A stream copies the settings as it starts, so those of ``state`` stay with it."""
+    with overridden(output.spark, state or {}):
         query = writer.option("checkpointLocation", output.path(f"progress/{name}")).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -60,6 +60,14 @@ def test_first_folds_take_the_rows_left_over(spark, rows):
     assert list(folds) == [fold for fold, run in enumerate(np.array_split(range(rows), 3)) for _ in run]
 
 
+def test_random_folds_are_stratified_shuffled_and_repeatable(spark):
+    frame = spark.range(305).selectExpr("id", "id < 100 AS label")
+    folds = sampling.random_folds(frame, ["id"], 3, stratify="label")
+    found = as_pandas(folds, "id")
+    assert list(found.groupby(["label", "fold"]).size()) == [69, 68, 68, 34, 33, 33] and found.fold[:20].nunique() == 3
+    assert rows_of(sampling.random_folds(frame.repartition(5), ["id"], 3, stratify="label")) == rows_of(folds)
+
+
 @settings(max_examples=25, deadline=None, database=None)
 @given(st.integers(0, 1_000), st.integers(1, 900), st.integers(1, 6), st.sampled_from([0.0, 1e9]))
 def test_search_within_a_task_equals_comparing_all_pairs(seed, size, width, offset):
@@ -83,6 +91,14 @@ def test_neighbours_across_cells_with_a_third_of_the_rows_equal(spark, monkeypat
     assert share_of_exact_neighbours(found, np.arange(len(points)), points) >= least_share
 
 
+def test_approximate_neighbours_keep_their_recall_over_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_CELL_ROWS", 50)
+    points = np.random.default_rng(9).normal(size=(3_000, 5))
+    frame = labelled_points(spark, points, [1] * len(points))
+    found = neighbours.nearest_neighbours(frame, "id", "features", 5, neighbours.APPROXIMATE)
+    assert share_of_exact_neighbours(as_pandas(found, "id", "neighbour_rank"), np.arange(3_000), points) >= 0.9
+
+
 @pytest.mark.parametrize(("query", "least_share"), [("smote_neighbours", 1.0), ("smote_neighbours_approx", 0.9)])
 def test_session_neighbours(spark, medium_dir, query, least_share):
     features, labels = brute_force.session_features(medium_dir)
