@@ -23,6 +23,11 @@ def byte_class(pattern: bytes) -> np.ndarray:
     return np.array([re.fullmatch(pattern, bytes([byte])) is not None for byte in range(256)])
 
 
+def in_class(data: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """``members[data]``, without NumPy's detour through an index of eight bytes for each byte."""
+    return np.frombuffer(data.tobytes().translate(members.tobytes()), bool)
+
+
 NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 
 
@@ -73,7 +78,7 @@ def utf8(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def strings(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+def strings(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.StringArray:
     """The inverse of ``utf8``."""
     return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
 
@@ -86,14 +91,13 @@ def binaries(numbers: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 
 def lower_words(texts: pa.StringArray, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     """The longest runs of ``word_bytes`` in each text, with A to Z in lower case."""
-    data, bounds = utf8(pc.ascii_lower(texts))
-    inside = word_bytes[data]
-    continued = np.concatenate([[False], inside])
-    continued[bounds] = False
-    first = inside & ~continued[:-1]
-    letters = data[inside]
-    values = strings(letters, np.append(np.flatnonzero(first[inside]), len(letters)))
-    return Words(values, np.searchsorted(np.flatnonzero(first), bounds))
+    data, bounds = utf8(texts)
+    inside = in_class(data, word_bytes)
+    joined = np.concatenate([[False], inside[:-1] & inside[1:], [False]])[: len(data) + 1]
+    joined[bounds] = False
+    firsts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
+    letters = data.tobytes().translate(bytes(range(256)).lower(), delete=bytes(np.flatnonzero(~word_bytes).tolist()))
+    return Words(strings(letters, bounds_of(lasts - firsts + 1)), np.searchsorted(firsts, bounds))
 
 
 class Memo:

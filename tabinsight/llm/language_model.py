@@ -100,12 +100,12 @@ class LanguageModel:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of every target, and 0 where it is not scored."""
-        found = self.log_shares[windows.targets]
-        inputs, classes = self.embedding_rows[windows.inputs], self.classes[windows.targets]
+        found = np.empty(windows.targets.shape)
         for start in range(0, len(found), BATCH_WINDOWS):
-            batch = slice(start, start + BATCH_WINDOWS)
-            found[batch] += self.network.log_probabilities(inputs[batch], classes[batch])
-        return found * windows.scored
+            inputs, targets, scored, _ = (part[start : start + BATCH_WINDOWS] for part in windows)
+            of_class = self.network.log_probabilities(self.embedding_rows.take(inputs), self.classes.take(targets))
+            found[start : start + BATCH_WINDOWS] = (of_class + self.log_shares.take(targets)) * scored
+        return found
 
     @classmethod
     def _untrained(cls, context_counts: np.ndarray, shape: Architecture) -> LanguageModel:
@@ -141,9 +141,9 @@ class LanguageModel:
     def _descend(self, learning_rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, random, seen = Trainer(self.network, learning_rate), np.random.default_rng(SEED), 0
         for _, windows in self._windows(batches):
-            inputs, classes = self.embedding_rows[windows.inputs], self.classes[windows.targets]
+            inputs, classes = self.embedding_rows.take(windows.inputs), self.classes.take(windows.targets)
             for batch in np.array_split(random.permutation(len(inputs)), math.ceil(len(inputs) / BATCH_WINDOWS)):
-                trainer.step(inputs[batch], classes[batch], windows.scored[batch])
+                trainer.step(*(part.take(batch, axis=0) for part in (inputs, classes, windows.scored)))
             seen += len(inputs)
         if seen:
             change = trainer.network.weights - self.network.weights

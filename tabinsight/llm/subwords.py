@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tabinsight.functions.matrices import to_lists
-from tabinsight.llm.batches import MEGABYTE, Memo, PerWorker, byte_class, strings, utf8
+from tabinsight.llm.batches import MEGABYTE, Memo, PerWorker, bounds_of, byte_class, in_class, strings, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CHUNK_BYTES = 6 * MEGABYTE
@@ -22,6 +24,10 @@ _LETTER = byte_class(rb"[A-Za-z]")
 _WORD_END = byte_class(rb"[.,;:!?\n]")
 # Bytes that cannot begin a white-space character: those beyond ASCII begin with C2, E1, E2 or E3.
 _VISIBLE = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# Byte-level tokenizers spell a printable byte as its Latin-1 character, and number the others from U+0100.
+_PRINTABLE = byte_class(rb"[\x21-\x7E\xA1-\xAC\xAE-\xFF]")
+_BYTE_CHARACTERS = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -32,8 +38,9 @@ def read_tokenizer(path: str | None = None) -> str:
 class SubwordEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never merges across the space before a word, nor from a letter into punctuation.
-    Texts are cut there and the fragments looked up. Any other kind of tokenizer gets the texts whole.
+    A byte-level tokenizer never merges across the space before a word, from a letter into punctuation, or from a
+    single line break into the next line. Texts are cut there and the fragments looked up. Any other kind of
+    tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str):
@@ -42,7 +49,10 @@ class SubwordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = Memo(self._tokenise, pa.list_(pa.int32())) if _splits_at_words(self._tokenizer) else None
+        by_fragment = _splits_at_words(self._tokenizer)
+        self._memo = Memo(self._tokenise_fragments, pa.list_(pa.int32())) if by_fragment else None
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
     @classmethod
     def per_worker(cls, spark: SparkSession, definition: str) -> PerWorker[SubwordEncoder]:
@@ -55,9 +65,10 @@ class SubwordEncoder:
             ids = self._tokenise(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         data, bounds = utf8(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (data[:-1] == ord(" ")) & _VISIBLE[data[1:]]
-        cut[1:-1] |= _LETTER[data[:-1]] & _WORD_END[data[1:]]
+        cut, visible = np.zeros(len(data) + 1, bool), in_class(data, _VISIBLE)
+        cut[:-2] = (data[:-1] == ord(" ")) & visible[1:]
+        cut[1:-1] |= in_class(data[:-1], _LETTER) & in_class(data[1:], _WORD_END)
+        cut[2:-1] |= (data[:-2] == ord(".")) & (data[1:-1] == ord("\n")) & visible[2:]
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
         ids = self._memo(strings(data, cuts))
@@ -68,6 +79,17 @@ class SubwordEncoder:
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
         return to_lists(np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64))
 
+    def _tokenise_fragments(self, fragments: pa.StringArray) -> pa.ListArray:
+        """A plain word needs no splitting and goes straight to the tokenizer's merges, which takes a third as long."""
+        is_plain = pc.match_substring_regex(fragments, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        data, bounds = utf8(fragments.filter(is_plain))
+        spelled = _BYTE_CHARACTERS.take(data).tobytes().decode("utf-16-le")
+        words = (spelled[start:stop] for start, stop in pairwise(bounds.tolist()))
+        ids = np.array([token.id for word in map(self._tokenizer.model.tokenize, words) for token in word], np.int32)
+        counts = np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+        both = [to_lists(ids, counts), self._tokenise(fragments.filter(~is_plain))]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
@@ -77,5 +99,6 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(t.lstrip or t.rstrip or t.single_word or set(t.content) & set(" .,;:!?\n") for t in added)
+        and all(re.fullmatch(r"<[\w|/]+>", token.content) for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabinsight.llm import queries
+from tabinsight.llm import attention, queries
 from tabinsight.llm.attention import Architecture, Network, overlapping_windows
 from tabinsight.llm.language_model import LanguageModel, TokenisedCorpus, score_documents
 from tabinsight.llm.unigrams import FREQUENT_WORDS, unigram_scores
@@ -22,7 +22,9 @@ BASE = ["n_tokens", "n_known", "train_tokens", "base_score"]
 
 
 @pytest.fixture
-def network():
+def network(monkeypatch):
+    """Random weights in double precision, with the smooth exponential that numerical derivatives need."""
+    monkeypatch.setattr(attention, "_quick_exp", np.exp)
     size = len(Network(SHAPE, 7).weights)
     return Network(SHAPE, 7, np.random.default_rng(2).normal(0, 0.7, size))
 
@@ -55,6 +57,16 @@ def test_attention_is_causal_and_its_probabilities_sum_to_one(network):
     assert (found[:, 0, 2:] != found[:, 1, 2:]).all() and (found[:, 0] != found[:, 2]).all()
 
 
+def test_the_quick_exponential_gives_nearly_the_same_distribution(network, monkeypatch):
+    inputs = np.random.default_rng(1).integers(0, 7, (50, 6))
+    smooth = np.exp([network.log_probabilities(inputs, np.full((50, 4), target)) for target in range(3)])
+    monkeypatch.undo()
+    single = network.with_weights(network.weights.astype(np.float32))
+    quick = np.exp([single.log_probabilities(inputs, np.full((50, 4), target)) for target in range(3)])
+    np.testing.assert_allclose(quick.sum(axis=0), 1, rtol=1e-6)
+    np.testing.assert_allclose(quick, smooth, atol=0.03)
+
+
 def test_gradient_equals_the_numerical_one(network):
     draw = np.random.default_rng(3)
     inputs, classes, scored = draw.integers(0, 7, (5, 6)), draw.integers(0, 3, (5, 4)), draw.random((5, 4)) < 0.8

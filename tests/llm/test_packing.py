@@ -18,7 +18,7 @@ from tests.llm.support import documents, prose, with_clashing_columns, with_odd_
 from tests.support.compare import assert_rows
 from tests.support.tables import read_rows
 
-FRAGMENTS = [*" \n\t.,!'aZé1\x85\xa0 　\x1c中\U0001f600", "'s", "'ll", "  ", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,!'aZé1\x85\xa0 　\x1c中\U0001f600", "'s", "'ll", "  ", ".\n", "Øþĭ", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
