@@ -43,7 +43,7 @@ class Slots(NamedTuple):
 def token_pieces(
     documents: DataFrame, tokenizer_path: str | None = None, capacity: int = SEQUENCE_LENGTH, end_id: int = END_ID
 ) -> DataFrame:
-    """Each document's ids and ``end_id``, cut into full pieces and a rest only if they exceed ``capacity``.
+    """Each document's ids and ``end_id``, cut only if they exceed ``capacity``. All but the first piece are full.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, which holds little-endian 32-bit integers.
     A null or empty text is the end id alone. Every row gets its pieces, also a repeated one or one without an id.
@@ -58,10 +58,11 @@ def token_pieces(
             totals = np.diff(bounds).astype(np.int64) + 1
             counts = -(-totals // capacity)
             owner, piece = np.repeat(np.arange(len(rows)), counts), places_within(counts)
-            length = np.minimum(totals[owner] - piece * capacity, capacity)
+            end = totals[owner] - (counts[owner] - 1 - piece) * capacity
+            length = np.minimum(end, capacity)
             packed = binaries(ended, bounds_of(length))
             yield with_columns(
-                rows.take(owner), piece=piece.astype(np.int32), start=piece * capacity, length=length, ids=packed
+                rows.take(owner), piece=piece.astype(np.int32), start=end - length, length=length, ids=packed
             )
 
     texts = spread(documents.select(F.col("doc_id").cast("bigint"), "text"))

@@ -48,7 +48,7 @@ class Policy:
 def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Per row: ``doc_id``, the sanitised ``text``, and the ``spans`` of the original that were replaced.
 
-    Spans have ``start``, ``end`` and ``kind``: identifiers first, by kind and start, then the terms. Identifiers
+    Spans have ``start``, ``end`` and ``kind``, and are ordered by kind, terms last, and start. Identifiers
     become tags such as ``[EMAIL]``; where two overlap, the earlier goes first. A term exactly at the threshold is
     sanitised. A null text is empty. Copies and repeated rows count as one text, and each gets its row. Null ids are
     kept, other columns are ignored, and no documents give no rows.
@@ -141,8 +141,11 @@ def _term_spans(identifiers: Column, terms: Column) -> Column:
     def span(word: Column) -> Column:
         return F.struct(word.start, word.end, F.try_element_at(terms, F.lower(word.value)), word.value)
 
-    words = let(_blanked(identifiers), lambda text: located(text, _TERM))
-    return F.filter(F.transform(words, span).cast(SPANS), lambda found: F.isnotnull(found.kind))
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda found: found.kind == kind)
+
+    words = F.transform(let(_blanked(identifiers), lambda text: located(text, _TERM)), span).cast(SPANS)
+    return let(words, lambda spans: F.concat(of_kind(spans, GENERALISED), of_kind(spans, REMOVED)))
 
 
 def _replacement(span: Column) -> Column:

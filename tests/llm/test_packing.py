@@ -34,8 +34,8 @@ def encoder():
 def pieces_of(tokenizer, rows, capacity):
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        for piece, start in enumerate(range(0, len(ids), capacity)):
-            yield doc_id, piece, start, len(ids[start : start + capacity]), ids[start : start + capacity].tobytes()
+        for piece, (start, end) in enumerate(pairwise([0, *sorted(range(len(ids), 0, -capacity))])):
+            yield doc_id, piece, start, end - start, ids[start:end].tobytes()
 
 
 def best_fit(lengths, capacity):
