@@ -46,7 +46,9 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's pieces, with their token ids and places in the sequences. A null or empty text is one end id."""
-    return pack(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    packed = pack(token_pieces(docs))
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
 STAGES = [
