@@ -23,13 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    # A stored side joins through a plain shuffle, in which Spark can split the partition of a hub.
+    return checkpoint(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every link on to its own lowest neighbour."""
-    # A stored side joins through a plain shuffle, in which Spark can split the partition of a hub.
-    onward = checkpoint(_lowest(edges).withColumnRenamed("node", "root"))
+    onward = _lowest(edges).withColumnRenamed("node", "root")
     return edges.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 

@@ -11,12 +11,14 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_SPLIT_BYTES = 128 * 2**20
 _FOLDER_LOCK = threading.Lock()
 _SETTINGS_LOCK = threading.Lock()
 
@@ -64,15 +66,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of few files over all cores, ahead of costly per-row work.
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal what comes from a few small files over all cores, ahead of costly per-row work.
 
-    A scan with more splits than cores is parallel already and is never shuffled.
+    Anything larger is parallel already and is never shuffled. Only the files' sizes are read to decide.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+    spark = frame.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, [] if frame.isStreaming else frame.inputFiles()
+    if not 0 < len(files) < cores:
+        return frame
+    sizes = spark.read.load([unquote(file) for file in files], "binaryFile").select("length").collect()
+    return frame.repartition(cores) if sum(row.length for row in sizes) < cores * _SPLIT_BYTES else frame
 
 
 @contextmanager

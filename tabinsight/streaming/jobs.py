@@ -116,6 +116,8 @@ def update_workbook_sessions(uploads: DataFrame, output: OutputFolder) -> DataFr
     table = _workbook_table(output, schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        cores = output.spark.sparkContext.defaultParallelism
+        batch = batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
         parsed = parse_workbooks(batch, SESSION_FIELDS, keep_header=True).persist()
         try:
             table.upsert(parsed.where(F.isnull("reason")).drop("reason"), batch_id)
