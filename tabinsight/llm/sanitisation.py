@@ -28,6 +28,8 @@ GENERALISED, REMOVED = "generalised", "removed"
 _TERM = r"[\p{L}\p{M}\p{N}]{3,}+"
 _WHOLE_TERM = rf"(?<=[^\p{{L}}\p{{M}}\p{{N}}]){_TERM}(?!\z)"
 _KEPT_LETTERS = 3
+# The sieve has at most 2^20 rows of 64 bits, which bounds its broadcast.
+_SIEVE_ROW_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -36,13 +38,14 @@ class Policy:
 
     ``names`` are protected beside the identifiers. A ``strictness`` of 1 sanitises only terms that give an entity
     away for certain; larger values take more. A term must be seen within ``reach`` characters of the entity in
-    ``min_texts`` different texts, since within a single text every rare word seems to be a giveaway.
+    ``min_texts`` different texts. With 1, a word that occurs nowhere but beside an identifier goes, as a rare surname
+    should; with more, only repeated evidence counts.
     """
 
     names: Sequence[str] = ()
     strictness: float = 1.05
     reach: int = 100
-    min_texts: int = 2
+    min_texts: int = 1
 
 
 def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -117,13 +120,13 @@ def _revealing_terms(texts: DataFrame, findings: DataFrame, policy: Policy) -> D
     # PMI >= IC / strictness, solved for the number of texts that hold the term: the most that still give c away.
     information = F.log(F.lit(total) / F.col("n_entity"))
     most = F.col("n_both") * F.exp(information * (1 - 1 / policy.strictness))
-    limits = checkpoint(together).join(checkpoint(entities), "entity").groupBy("term").agg(F.max(most).alias("most"))
+    limits = Lookup(entities, ["entity"]).attach(checkpoint(together)).groupBy("term").agg(F.max(most).alias("most"))
     # Terms that are too common among the mentions alone need no count in the corpus. That rules out all hot ones.
     possible = limits.join(_text_counts(pairs, ["term"], "n_near"), "term").where("n_near <= most").drop("n_near")
-    candidates = Lookup(possible, ["term"])
+    candidates = checkpoint(possible)
     everywhere = texts.select("digest", F.explode_outer(_terms(F.col("text"), _TERM)).alias("term"))
-    holders = checkpoint(candidates.attach(everywhere, "semi").distinct())
-    counted = holders.groupBy("term").count().join(candidates.table, "term")
+    holders = checkpoint(_sieved(everywhere, candidates).distinct())
+    counted = holders.groupBy("term").count().join(candidates, "term")
     risky = checkpoint(counted.where("count <= most").select("term"))
 
     too_telling = risky.select(F.col("term").alias("general"), F.lit(REMOVED).alias("action"))
@@ -133,6 +136,14 @@ def _revealing_terms(texts: DataFrame, findings: DataFrame, policy: Policy) -> D
     return Lookup(decided, ["term"]).attach(holders).groupBy("digest").agg(entries.alias("terms"))
 
 
+def _sieved(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The rows whose ``term`` is a candidate, and a few more. A bitmap of hashes drops the rest before a shuffle."""
+    slot = F.shiftrightunsigned(F.xxhash64("term"), 64 - _SIEVE_ROW_BITS).alias("slot")
+    bit = F.expr("shiftleft(1L, int(xxhash64(term) & 63))")
+    sieve = F.broadcast(candidates.groupBy(slot).agg(F.bit_or(bit).alias("bits")))
+    return rows.select("*", slot).join(sieve, "slot").where(F.col("bits").bitwiseAND(bit) != 0).drop("slot", "bits")
+
+
 def _text_counts(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*by).agg(F.count_distinct("digest").alias(name))
 

@@ -65,11 +65,12 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark):
     others = [f"the beekeeper treats millions {prose(seed, 5)}" for seed in range(60)]
     texts = [*cases, *others, *["only once: bob@example.org in Oakdale"] * 30]
     frame = documents(spark, enumerate(texts))
-    found = dict(sanitise(frame, Policy(names=["Dr. Vane"], strictness=1.2)).select("doc_id", "text").collect())
+    found = dict(sanitise(frame, Policy(names=["Dr. Vane"], strictness=1.2, min_texts=2)).drop("spans").collect())
     assert [found[at] for at in range(len(texts))] == [cases.get(text, text) for text in texts]
 
     certain = dict(sanitise(frame, Policy(strictness=1)).select("doc_id", "text").collect())
-    assert certain[0] == "the Millbrook beekeeper [REMOVED]: [EMAIL]"
+    assert certain[0] == "the Millbrook beekeeper [REMOVED]: [EMAIL]" and "Oakdale" not in certain[3]
+    assert [certain[len(cases) + at] for at in range(len(others))] == others
 
 
 def test_stored_documents(spark, medium_dir):
