@@ -56,7 +56,9 @@ def cross_validate(salaries: Salaries) -> DataFrame:
 
 def actual_against_predicted(salaries: Salaries) -> DataFrame:
     """Records per cell of pay against its held-out prediction, both standardised; no rows if a fold would be empty."""
-    cells = scatter_density(cross_predict(salaries), PAY, "predicted", upper_edges=True)
+    # Predictions from whole-number codes can lie right on an edge, where rounding noise must not pick the bin.
+    rounded = cross_predict(salaries).withColumn("predicted", F.rint(F.col("predicted") * 2**36) / 2**36)
+    cells = scatter_density(rounded, PAY, "predicted", upper_edges=True)
     grid = cells.withColumns({edge: salaries.pay.standardised(edge) for edge in ("x_lo", "x_hi")}).toDF(
         "actual_bin", "predicted_bin", "actual_lo", "actual_hi", "predicted_lo", "predicted_hi", "records"
     )

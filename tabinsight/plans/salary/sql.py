@@ -122,7 +122,7 @@ SELECT x_bin AS actual_bin, y_bin AS predicted_bin,
        (x_min + (x_bin + 1) * (x_max - x_min) / 30 - mean) / scale AS actual_hi,
        y_min + y_bin * (y_max - y_min) / 30 AS predicted_lo,
        y_min + (y_bin + 1) * (y_max - y_min) / 30 AS predicted_hi, count(*) AS records
-FROM (SELECT *, predicted AS y, {axis("x")}, {axis("y")} FROM held_out) GROUP BY ALL"""
+FROM (SELECT *, round(predicted * 2 ** 36) / 2 ** 36 AS y, {axis("x")}, {axis("y")} FROM held_out) GROUP BY ALL"""
 
 SALARY_CROSS_VALIDATION = f"""{_HELD_OUT},
 scores AS (
