@@ -29,7 +29,7 @@ TREE_ROWS = 250_000
 _FEW_PARTITIONS = 64
 _MAX_FOLD_CLASSES = 1_000
 _TASKS_PER_CORE = 4
-_MOST_FITS = 12
+_MOST_FITS = 13
 
 
 def partitions_for(rows: int) -> int:
@@ -40,6 +40,11 @@ def partitions_for(rows: int) -> int:
     return max(min(math.ceil(rows / MIN_PARTITION_ROWS), _FEW_PARTITIONS), math.ceil(rows / MAX_PARTITION_ROWS), 1)
 
 
+def _room(frame: DataFrame, partitions: int) -> int:
+    """How many fits of so many partitions it takes to fill the cluster."""
+    return _TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism // partitions
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Stored rows with their key, ``label``, ``features`` and ``fold``, counted per fold and label.
@@ -62,9 +67,9 @@ class TrainingSet:
         counted = collect_bounded(rows.groupBy("fold", "label").count(), _MAX_FOLD_CLASSES, "folds and labels")
         counts = {(fold, label): size for fold, label, size in counted}
         partitions = partitions_for(sum(counts.values()))
-        room = _TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism // partitions
         laid_out = checkpoint(rows.repartition(partitions, *key).sortWithinPartitions(*key))
-        return cls(laid_out, key, counts, tree_rows, threading.Semaphore(max(min(room, _MOST_FITS), 1)))
+        turns = threading.Semaphore(max(min(_room(frame, partitions), _MOST_FITS), 1))
+        return cls(laid_out, key, counts, tree_rows, turns)
 
     @property
     def size(self) -> int:
@@ -74,6 +79,11 @@ class TrainingSet:
     def labels(self) -> set[int]:
         return {label for _, label in self.counts}
 
+    @property
+    def leaves_room(self) -> bool:
+        """Whether a fit on its own would leave nearly all of the cluster idle."""
+        return _room(self.rows, partitions_for(self.size)) >= _MOST_FITS
+
     def fold(self, fold: int) -> DataFrame:
         """The rows of one fold."""
         return self.rows.where(F.col("fold") == fold)
