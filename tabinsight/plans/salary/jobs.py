@@ -51,7 +51,7 @@ def load_salary_csv(path: str, output: OutputFolder) -> DataFrame:
 
 def write_salary_csv_report(path: str, output: OutputFolder) -> DataFrame:
     """Write the whole salary report from one CSV file of any size, and return the one-row summary."""
-    return _write_report(load_salary_csv(path, output), ("row_no",), output)
+    return _write_report(load_salary_csv(path, output).withColumnRenamed("row_no", "record_no"), ("record_no",), output)
 
 
 def write_salary_report(uploads: DataFrame, output: OutputFolder) -> DataFrame:
