@@ -1,7 +1,7 @@
 """Line deduplication by site-relative frequency: a line on too many pages of one host is its boilerplate.
 
-Only line hashes are shuffled, and they are counted within each task first, so a huge host costs no more than
-many small ones. The texts themselves are edited where they lie.
+Counting shuffles only hashes, by host and line, so a huge host costs no more than many small ones. The texts are
+edited where they lie as long as the hosts' lists prove small enough to broadcast.
 """
 
 from __future__ import annotations

@@ -33,15 +33,22 @@ def matching(documents: DataFrame, key: Column, keys: DataFrame, how: str) -> Da
 
 
 def rewritten(
-    documents: DataFrame, key: Column, edits: DataFrame, edit: Callable[[Column], Column], hot_keys: bool = False
+    documents: DataFrame,
+    key: Column,
+    edits: DataFrame,
+    edit: Callable[[Column], Column],
+    stays: Callable[[Column], Column] = F.isnotnull,
+    hot_keys: bool = False,
 ) -> DataFrame:
     """The documents with ``text`` replaced by ``edit(value)`` wherever ``edits`` has a row ``(key, value)``.
 
-    All other rows and columns stay as they are, except that ``n_chars`` follows a changed text.
+    Such a document is dropped unless ``stays(value)``, so that one join serves both. All other rows and columns
+    stay as they are, except that ``n_chars`` follows a changed text.
     """
     name, value, text = (unused_name(column, documents) for column in ("_key", "_edit", "_text"))
     joined = Lookup(edits.toDF(name, value), [name]).attach(documents.withColumn(name, key), "left", hot_keys)
-    edited = joined.withColumn(text, F.when(F.isnull(value), F.col("text")).otherwise(edit(F.col(value))))
+    kept = joined.where(F.isnull(value) | stays(F.col(value)))
+    edited = kept.withColumn(text, F.when(F.isnull(value), F.col("text")).otherwise(edit(F.col(value))))
     if "n_chars" in documents.columns:
         length = F.when(F.col(text) != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))
         edited = edited.withColumn("n_chars", length)

@@ -1,7 +1,7 @@
 """Finding and removing passages of test items in training text, so that benchmark scores stay honest.
 
 Every worker builds a suffix automaton of the normalised items and streams the documents' words through it.
-No text is shuffled. A benchmark too large for one automaton is dealt into shards, one pass each.
+The search shuffles no text. A benchmark too large for one automaton is dealt into shards, one pass each.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tabinsight.llm.batches import MEGABYTE, PerWorker, byte_class, lower_words, text_chunks, with_columns
-from tabinsight.llm.corpus import document_key, matching, rewritten
+from tabinsight.llm.corpus import document_key, rewritten
 from tabinsight.llm.expressions import let, replace_spans, text_or_empty
 from tabinsight.llm.suffix_automaton import SuffixAutomaton
 from tabinsight.runtime import checkpoint, spread
@@ -78,11 +78,14 @@ def decontaminate(
 
     Every other row stays as it is, with null texts, repeats and all columns; ``n_chars`` follows the text.
     """
-    hits = checkpoint(benchmark_overlap(documents, benchmark, window, max_coverage).where("n_hit > 0"))
-    kept = matching(documents, document_key(), hits.where("contaminated").select("key").distinct(), "anti")
-    long_spans = F.filter("spans", lambda span: span.end_word - span.first_word >= window).alias("cut")
-    cuts = hits.where("NOT contaminated").select("key", long_spans).where("size(cut) > 0").distinct()
-    return rewritten(kept, document_key(), cuts, lambda spans: replace_spans(F.col("text"), spans, lambda _: F.lit("")))
+
+    def without_spans(verdict: Column) -> Column:
+        return replace_spans(F.col("text"), verdict.cuts, lambda _: F.lit(""))
+
+    hits = benchmark_overlap(documents, benchmark, window, max_coverage).where("n_hit > 0")
+    cuts = F.filter("spans", lambda span: span.end_word - span.first_word >= window).alias("cuts")
+    verdicts = hits.select("key", F.struct("contaminated", cuts)).distinct()
+    return rewritten(documents, document_key(), verdicts, without_spans, stays=lambda verdict: ~verdict.contaminated)
 
 
 class _ItemIndex:

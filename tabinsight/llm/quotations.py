@@ -138,6 +138,7 @@ def _threads(parents: DataFrame) -> DataFrame:
     while climbing.count():
         onward = reduce(DataFrame.union, arrived, climbing).toDF("above", "higher", "more", "at_top")
         further = "coalesce(higher, above) AS above", "depth + coalesce(more, 0) AS depth"
+        # Both sides are stored, so Spark can split the partition of a message with very many replies.
         joined = climbing.join(onward, "above", "left")
         moved = checkpoint(joined.selectExpr("node", *further, "coalesce(at_top, true) AS arrived"))
         climbing = moved.where("NOT arrived")
