@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -45,8 +46,20 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = checkpoint(table)
-        self.size, size_in_bytes = self.table.agg(F.count("*"), F.sum(_bytes(F.struct("*"), table.schema))).first()
-        self.is_small = self.size <= BROADCAST_ROWS and (size_in_bytes or 0) <= BROADCAST_BYTES
+
+    @cached_property
+    def _measures(self) -> Row:
+        return self.table.agg(F.count("*"), F.sum(_bytes(F.struct("*"), self.table.schema))).first()
+
+    @property
+    def size(self) -> int:
+        """The number of rows."""
+        return self._measures[0]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size <= BROADCAST_ROWS and (self._measures[1] or 0) <= BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, how: str = "inner", hot_keys: bool = True) -> DataFrame:
         """``rows`` with the table's columns. Without keys, its single row is added to every row.
