@@ -86,16 +86,17 @@ def test_averaged_shards_learn_an_agreement_across_other_words(spark):
         subjects = random.Random(seed).choices(range(2), k=300)
         return "".join(f" {('dogs', 'birds')[subject]} of the old farm {verbs[subject]}" for subject in subjects)
 
-    rows = [*[(seed, story(seed, ("bark", "sing"))) for seed in range(400)], (400, story(399, ("sing", "bark")))]
+    # Attention takes some five hundred steps to find the subject, so each shard must be long enough for that.
+    rows = [(-1, story(0, ("sing", "bark"))), *[(seed, story(seed, ("bark", "sing"))) for seed in range(6_000)]]
     weights = []
     for partitions in (1, 3):
-        corpus = TokenisedCorpus.of(documents(spark, rows).repartition(partitions), F.col("doc_id") < 399)
-        model = LanguageModel.train(corpus, shard_tokens=200_000)
+        corpus = TokenisedCorpus.of(documents(spark, rows).repartition(partitions), F.col("doc_id") > 0)
+        model = LanguageModel.train(corpus, shard_tokens=3_000_000)
         weights.append(model.network.weights)
     np.testing.assert_allclose(*weights, atol=1e-6)
     np.testing.assert_allclose(np.bincount(model.classes, np.exp(model.log_shares)), 1)
     found = dict(model.score(corpus).select("key.doc_id", "score").collect())
-    assert found[399] > found[400] + 300
+    assert found[0] > found[-1] + 300
 
 
 @pytest.mark.parametrize(("trained", "frequent"), [(20, 5), (0, FREQUENT_WORDS)], ids=["rare words", "no training"])
