@@ -56,7 +56,7 @@ def drop_boilerplate(
     through; ``n_chars`` follows the text.
     """
     dropped = boilerplate_lines(pages, host, ratio, min_pages).groupBy("site").agg(F.collect_list("line_hash"))
-    return rewritten(pages, _site(host), dropped, _without_lines, hot_keys=True)
+    return rewritten(pages, _site(host), dropped, _without_lines, per_group=True)
 
 
 def _site(host: Column | str) -> Column:

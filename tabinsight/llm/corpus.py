@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabinsight.llm.sieve import attach_sparse
 from tabinsight.operators.lookup import Lookup, unused_name
 from tabinsight.sources.tables import table_path
 
@@ -29,7 +30,7 @@ def ddl(frame: DataFrame, column: str) -> str:
 def matching(documents: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     """The documents whose ``key`` is (``how="semi"``) or is not (``"anti"``) in the single column of ``keys``."""
     name = unused_name("_key", documents)
-    return Lookup(keys.toDF(name), [name]).attach(documents.withColumn(name, key), how, hot_keys=False).drop(name)
+    return attach_sparse(Lookup(keys.toDF(name), [name]), documents.withColumn(name, key), how).drop(name)
 
 
 def rewritten(
@@ -38,15 +39,17 @@ def rewritten(
     edits: DataFrame,
     edit: Callable[[Column], Column],
     stays: Callable[[Column], Column] = F.isnotnull,
-    hot_keys: bool = False,
+    per_group: bool = False,
 ) -> DataFrame:
     """The documents with ``text`` replaced by ``edit(value)`` wherever ``edits`` has a row ``(key, value)``.
 
     Such a document is dropped unless ``stays(value)``, so that one join serves both. All other rows and columns
-    stay as they are, except that ``n_chars`` follows a changed text.
+    stay as they are, except that ``n_chars`` follows a changed text. ``per_group`` says that the keys name large
+    groups, most of which have an edit, and not a few single documents.
     """
     name, value, text = (unused_name(column, documents) for column in ("_key", "_edit", "_text"))
-    joined = Lookup(edits.toDF(name, value), [name]).attach(documents.withColumn(name, key), "left", hot_keys)
+    lookup, keyed = Lookup(edits.toDF(name, value), [name]), documents.withColumn(name, key)
+    joined = lookup.attach(keyed, "left") if per_group else attach_sparse(lookup, keyed, "left")
     kept = joined.where(F.isnull(value) | stays(F.col(value)))
     edited = kept.withColumn(text, F.when(F.isnull(value), F.col("text")).otherwise(edit(F.col(value))))
     if "n_chars" in documents.columns:

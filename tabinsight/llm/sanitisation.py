@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tabinsight.llm.expressions import disjoint, let, located, replace_spans, text_or_empty, with_pieces
 from tabinsight.llm.identifiers import SPANS, identifier_spans
+from tabinsight.llm.sieve import attach_sparse, sift
 from tabinsight.operators.lookup import Lookup
 from tabinsight.runtime import checkpoint, spread, stored
 
@@ -28,8 +29,6 @@ GENERALISED, REMOVED = "generalised", "removed"
 _TERM = r"[\p{L}\p{M}\p{N}]{3,}+"
 _WHOLE_TERM = rf"(?<=[^\p{{L}}\p{{M}}\p{{N}}]){_TERM}(?!\z)"
 _KEPT_LETTERS = 3
-# The sieve has at most 2^20 rows of 64 bits, which bounds its broadcast.
-_SIEVE_ROW_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -62,7 +61,7 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     findings = stored(texts.select("digest", F.inline_outer(F.array(found))), "identifiers")
     terms = _revealing_terms(texts, findings, policy)
     identifiers = findings.where("size(identifiers) > 0").select("digest", "identifiers").distinct()
-    marked = Lookup(identifiers.join(terms, "digest", "full"), ["digest"]).attach(texts, "left")
+    marked = attach_sparse(Lookup(identifiers.join(terms, "digest", "full"), ["digest"]), texts, "left", hot_keys=True)
 
     nothing = F.array().cast(SPANS)
     marked = marked.withColumn("identifiers", F.coalesce("identifiers", nothing))
@@ -125,7 +124,8 @@ def _revealing_terms(texts: DataFrame, findings: DataFrame, policy: Policy) -> D
     possible = limits.join(_text_counts(pairs, ["term"], "n_near"), "term").where("n_near <= most").drop("n_near")
     candidates = checkpoint(possible)
     everywhere = texts.select("digest", F.explode_outer(_terms(F.col("text"), _TERM)).alias("term"))
-    holders = checkpoint(_sieved(everywhere, candidates).distinct())
+    suspects, _ = sift(everywhere, candidates, ["term"])
+    holders = checkpoint(suspects.distinct())
     counted = holders.groupBy("term").count().join(candidates, "term")
     risky = checkpoint(counted.where("count <= most").select("term"))
 
@@ -136,14 +136,6 @@ def _revealing_terms(texts: DataFrame, findings: DataFrame, policy: Policy) -> D
     return Lookup(decided, ["term"]).attach(holders).groupBy("digest").agg(entries.alias("terms"))
 
 
-def _sieved(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The rows whose ``term`` is a candidate, and a few more. A bitmap of hashes drops the rest before a shuffle."""
-    slot = F.shiftrightunsigned(F.xxhash64("term"), 64 - _SIEVE_ROW_BITS).alias("slot")
-    bit = F.expr("shiftleft(1L, int(xxhash64(term) & 63))")
-    sieve = F.broadcast(candidates.groupBy(slot).agg(F.bit_or(bit).alias("bits")))
-    return rows.select("*", slot).join(sieve, "slot").where(F.col("bits").bitwiseAND(bit) != 0).drop("slot", "bits")
-
-
 def _text_counts(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*by).agg(F.count_distinct("digest").alias(name))
 

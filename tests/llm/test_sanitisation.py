@@ -52,7 +52,7 @@ def test_endless_runs_and_thousands_of_identifiers(spark):
     assert [found[at] for at in range(5)] == [*texts[:3], "[EMAIL]", "é [IP] " * 5_000]
 
 
-def test_revealing_terms_are_generalised_or_removed_everywhere(spark):
+def test_revealing_terms_are_generalised_or_removed_everywhere(spark, either_join):
     cases = {
         "the Millbrook beekeeper Qzar: ann@example.org": "the Mil* beekeeper [REMOVED]: [EMAIL]",
         "ANN@example.org, the beekeeper of millbrook, or qzar": "[EMAIL], the beekeeper of mil*, or [REMOVED]",
