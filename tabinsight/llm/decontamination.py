@@ -1,7 +1,8 @@
 """Finding and removing passages of test items in training text, so that benchmark scores stay honest.
 
 Every worker builds a suffix automaton of the normalised items and streams the documents' words through it.
-The search shuffles no text. A benchmark too large for one automaton is dealt into shards, one pass each.
+The search shuffles no text. A benchmark too large for one automaton is dealt into shards, one pass each. The filter
+then first sets aside the documents that share no window's hash, so that these passes read only the few others.
 """
 
 from __future__ import annotations
@@ -24,17 +25,21 @@ from tabinsight.llm.batches import MEGABYTE, PerWorker, byte_class, lower_words,
 from tabinsight.llm.corpus import document_key, rewritten
 from tabinsight.llm.expressions import let, replace_spans, text_or_empty
 from tabinsight.llm.suffix_automaton import SuffixAutomaton
-from tabinsight.runtime import checkpoint, spread
+from tabinsight.llm.window_hashes import WindowHashes
+from tabinsight.runtime import checkpoint, spread, stored
 
 WINDOW_WORDS = 13
 MAX_COVERAGE = Fraction(1, 20)
+# How much of a benchmark a worker holds as an automaton, and how much as hashes of windows.
 SHARD_BYTES = 2 * MEGABYTE
+SCREEN_BYTES = 64 * MEGABYTE
 
 # Words consist of ASCII letters and digits, and of everything beyond ASCII.
 _WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _WORD = re.compile(_WORD_CHARACTER + "+")
 _WORD_BYTES = byte_class(_WORD_CHARACTER.encode())
 
+_CHUNK_BYTES = 2 * MEGABYTE
 _FINDINGS = (
     "n_words bigint, longest_match bigint, item_ids array<string>, "
     "spans array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
@@ -72,7 +77,11 @@ def benchmark_overlap(
 
 
 def decontaminate(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, max_coverage: Fraction = MAX_COVERAGE
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    max_coverage: Fraction = MAX_COVERAGE,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Drop what ``benchmark_overlap`` finds contaminated, and cut spans of ``window`` words or more from the rest.
 
@@ -82,7 +91,9 @@ def decontaminate(
     def without_spans(verdict: Column) -> Column:
         return replace_spans(F.col("text"), verdict.cuts, lambda _: F.lit(""))
 
-    hits = benchmark_overlap(documents, benchmark, window, max_coverage).where("n_hit > 0")
+    _, size = _measure(benchmark)
+    searched = _suspects(documents, benchmark, window) if size > shard_bytes else documents
+    hits = benchmark_overlap(searched, benchmark, window, max_coverage, shard_bytes).where("n_hit > 0")
     cuts = F.filter("spans", lambda span: span.end_word - span.first_word >= window).alias("cuts")
     verdicts = hits.select("key", F.struct("contaminated", cuts)).distinct()
     return rewritten(documents, document_key(), verdicts, without_spans, stays=lambda verdict: ~verdict.contaminated)
@@ -99,15 +110,38 @@ class _ItemIndex:
         self.automaton = SuffixAutomaton([numbers[start:stop] for start, stop in pairwise(words.bounds)], window)
 
 
+def _suspects(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """Stored rows ``(doc_id, text)``, among which is every document that holds a window."""
+
+    def hash_windows(items: pa.Table) -> WindowHashes:
+        chunks = text_chunks(items.to_batches(), _CHUNK_BYTES)
+        return WindowHashes((lower_words(texts, _WORD_BYTES) for _, texts in chunks), window)
+
+    def screen(hashes: PerWorker[WindowHashes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_chunks(batches, _CHUNK_BYTES):
+            yield with_columns(rows, text=texts).filter(hashes.get().may_occur_in(lower_words(texts, _WORD_BYTES)))
+
+    texts, passes = spread(documents.select("doc_id", "text")), []
+    for items in _shards(benchmark, SCREEN_BYTES):
+        hashes = PerWorker(documents.sparkSession, partial(hash_windows, items))
+        passes.append(texts.mapInArrow(partial(screen, hashes), texts.schema))
+    return stored(reduce(DataFrame.union, passes), "suspects")
+
+
+def _measure(items: DataFrame) -> tuple[int, int]:
+    """The number of items, and their bytes."""
+    rows, size = items.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
+    return rows, size or 0
+
+
 def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
     """The items in parts that are measured before they are fetched. Only a single item may exceed the size."""
     items = checkpoint(benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text")).distinct())
-    size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     pending = [(0, 1)]
     while pending:
         remainder, modulus = pending.pop()
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(modulus)) == remainder)
-        rows, total = part.agg(F.count("*"), F.sum(size)).first()
+        rows, total = _measure(part)
         if rows > 1 and total > shard_bytes:
             ways = total // shard_bytes + 1
             pending += [(remainder + way * modulus, ways * modulus) for way in range(ways)]
@@ -118,7 +152,7 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
 def _scan(
     shard: PerWorker[_ItemIndex], span_type: pa.DataType, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for rows, texts in text_chunks(batches, 2 * MEGABYTE):
+    for rows, texts in text_chunks(batches, _CHUNK_BYTES):
         index, words = shard.get(), lower_words(texts, _WORD_BYTES)
         numbers = pc.index_in(words.values, index.vocabulary).fill_null(-1).to_numpy()
         overlaps = [index.automaton.overlap(numbers[start:stop].tolist()) for start, stop in pairwise(words.bounds)]

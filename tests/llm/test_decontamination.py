@@ -3,13 +3,16 @@
 import hashlib
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabinsight.llm import queries
+from tabinsight.llm import decontamination, queries
+from tabinsight.llm.batches import lower_words
 from tabinsight.llm.decontamination import SHARD_BYTES, benchmark_overlap, decontaminate
 from tabinsight.llm.suffix_automaton import SuffixAutomaton
+from tabinsight.llm.window_hashes import WindowHashes
 from tabinsight.sources.tables import literal_table
 from tests.llm.support import documents, lower, prose, texts_of, with_odd_rows
 from tests.support.compare import assert_rows
@@ -61,6 +64,16 @@ def test_automaton_finds_every_window_and_the_longest_match(items, text, window)
     assert found.longest == max((len(part) for part in passages if any(part in item for item in items)), default=0)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text("abc", max_size=9), max_size=5), st.lists(st.text("abcd", max_size=12)), st.integers(1, 5))
+def test_hashes_single_out_the_texts_with_a_window(items, texts, window):
+    def as_words(sequences):
+        return lower_words(pa.array([" ".join(letters) for letters in sequences], pa.string()))
+
+    found = WindowHashes([as_words(items[:2]), as_words(items[2:])], window).may_occur_in(as_words(texts))
+    assert found.tolist() == [bool(hits(text, enumerate(items), window)[0]) for text in texts]
+
+
 @pytest.mark.parametrize(
     ("items", "shard_bytes"), [(ITEMS * 2, SHARD_BYTES), (ITEMS, 100), ([], SHARD_BYTES)], ids=["one", "shards", "none"]
 )
@@ -72,12 +85,21 @@ def test_odd_rows_and_items(spark, items, shard_bytes):
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected_overlap(rows, items))
 
 
-def test_contaminated_documents_go_and_long_spans_are_cut_from_the_rest(spark):
+@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 100], ids=["one automaton", "screened"])
+def test_contaminated_documents_go_and_long_spans_are_cut_from_the_rest(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(decontamination, "SCREEN_BYTES", 150)
     head, tail = f"﻿\U0001f600 {prose(1, 200)} ", f" {prose(2, 200)} zwölf Äpfel"
     rows = with_odd_rows([head + QUESTION + tail, f"Quiz: {QUESTION}"])
     frame = documents(spark, rows)
     expected = [(0, f"{head}?{tail}") if row == rows[0] else row for row in rows if row[1] not in (rows[1][1], "One")]
-    assert texts_of(decontaminate(frame, benchmark(spark, ITEMS)), frame) == sorted(expected, key=repr)
+    kept = decontaminate(frame, benchmark(spark, ITEMS), shard_bytes=shard_bytes)
+    assert texts_of(kept, frame) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, prose(2))]], ids=["no documents", "clean documents"])
+def test_screening_that_leaves_no_suspects(spark, rows):
+    frame = documents(spark, rows)
+    assert texts_of(decontaminate(frame, benchmark(spark, ITEMS), shard_bytes=150), frame) == rows
 
 
 def test_stored_documents(spark, medium_dir):
