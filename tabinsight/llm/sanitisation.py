@@ -6,8 +6,8 @@ is a protected entity ``c``, with the information content ``IC(c) = -log p(c)``.
 text, also where the entity is not named. It is generalised to its first letters, like a shortened postcode, unless
 even that is above the threshold; then it is removed.
 
-Probabilities are shares of all distinct texts. A term co-occurs with an entity if it stands near a mention, so a
-text yields pairs in proportion to its mentions and never all pairs of its entities and words.
+Probabilities are shares of all distinct texts, and a term co-occurs with an entity if one text holds both, however
+far apart. A term is paired only with the entities for which it is rare enough to reach the threshold.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabinsight.llm.expressions import disjoint, let, located, replace_spans, text_or_empty, with_pieces
+from tabinsight.llm.expressions import disjoint, let, located, replace_spans, text_or_empty
 from tabinsight.llm.identifiers import SPANS, identifier_spans
 from tabinsight.llm.sieve import attach_sparse, sift
 from tabinsight.operators.lookup import Lookup
@@ -27,7 +27,6 @@ from tabinsight.runtime import checkpoint, spread, stored
 GENERALISED, REMOVED = "generalised", "removed"
 
 _TERM = r"[\p{L}\p{M}\p{N}]{3,}+"
-_WHOLE_TERM = rf"(?<=[^\p{{L}}\p{{M}}\p{{N}}]){_TERM}(?!\z)"
 _KEPT_LETTERS = 3
 
 
@@ -36,14 +35,13 @@ class Policy:
     """What to protect, and how strictly.
 
     ``names`` are protected beside the identifiers. A ``strictness`` of 1 sanitises only terms that give an entity
-    away for certain; larger values take more. A term must be seen within ``reach`` characters of the entity in
-    ``min_texts`` different texts. With 1, a word that occurs nowhere but beside an identifier goes, as a rare surname
-    should; with more, only repeated evidence counts.
+    away for certain; larger values take more. A term must be seen with the entity in ``min_texts`` different texts.
+    With 1, a word that occurs nowhere but in a text with an identifier goes, as a rare surname should; with more,
+    only repeated evidence counts.
     """
 
     names: Sequence[str] = ()
     strictness: float = 1.05
-    reach: int = 100
     min_texts: int = 1
 
 
@@ -57,7 +55,7 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     texts = spread(documents.select("doc_id", text_or_empty().alias("text")))
     texts = texts.withColumn("digest", F.unhex(F.md5("text")))
-    found = let(identifier_spans(F.col("text"), policy.names), lambda spans: _with_mentions(spans, policy.reach))
+    found = let(identifier_spans(F.col("text"), policy.names), _with_mentions)
     findings = stored(texts.select("digest", F.inline_outer(F.array(found))), "identifiers")
     terms = _revealing_terms(texts, findings, policy)
     identifiers = findings.where("size(identifiers) > 0").select("digest", "identifiers").distinct()
@@ -79,9 +77,9 @@ def _generalised(term: Column) -> Column:
     return F.concat(F.left(term, F.least(F.shiftright(F.length(term), 1), F.lit(_KEPT_LETTERS))), F.lit("*"))
 
 
-def _terms(text: Column, pattern: str) -> Column:
+def _terms(text: Column) -> Column:
     """The distinct terms of a text in lower case, and their generalisations, which are rated like terms."""
-    words = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda word: F.lower(word)))
+    words = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), lambda word: F.lower(word)))
     return let(words, lambda terms: F.array_union(terms, F.transform(terms, _generalised)))
 
 
@@ -90,42 +88,28 @@ def _blanked(identifiers: Column) -> Column:
     return replace_spans(F.col("text"), disjoint(identifiers), lambda span: F.repeat(F.lit(" "), span.end - span.start))
 
 
-def _with_mentions(identifiers: Column, reach: int) -> Column:
-    """A struct of the identifiers and, for each, its entity and the terms around it."""
-
-    def mentions(piece) -> Column:
-        def mention(span: Column) -> Column:
-            # One more character on either side shows whether the outermost terms are whole.
-            near = _terms(piece(span.start - reach, span.end + reach + 2), _WHOLE_TERM)
-            return F.struct(F.xxhash64(span.kind, span.value).alias("entity"), near.alias("near"))
-
-        return F.transform(identifiers, mention)
-
-    padded = F.concat(F.lit(" "), _blanked(identifiers), F.lit(" "))
+def _with_mentions(identifiers: Column) -> Column:
+    """A struct of the identifiers, their distinct entities and, if there are any, all terms of the text."""
+    entities = F.array_distinct(F.transform(identifiers, lambda span: F.xxhash64(span.kind, span.value)))
     # The values themselves are not needed again, and so never reach scratch storage.
     places = F.transform(identifiers, lambda span: span.withField("value", F.lit("")))
-    listed = F.when(F.size(identifiers) > 0, with_pieces(padded, mentions))
-    return F.struct(places.alias("identifiers"), listed.alias("mentions"))
+    terms = F.when(F.size(identifiers) > 0, _terms(_blanked(identifiers)))
+    return F.struct(places.alias("identifiers"), entities.alias("entities"), terms.alias("terms"))
 
 
 def _revealing_terms(texts: DataFrame, findings: DataFrame, policy: Policy) -> DataFrame:
     """Per ``digest`` of a text that has any: a map ``terms`` from each revealing term to what is done with it."""
     total = findings.select("digest").distinct().count()
-    mentions = findings.select("digest", F.inline("mentions"))
-    entities = _text_counts(mentions, ["entity"], "n_entity").where(F.col("n_entity") >= policy.min_texts)
-    pairs = mentions.select("digest", "entity", F.explode("near").alias("term"))
-    together = _text_counts(pairs, ["entity", "term"], "n_both").where(F.col("n_both") >= policy.min_texts)
-
-    # PMI >= IC / strictness, solved for the number of texts that hold the term: the most that still give c away.
-    information = F.log(F.lit(total) / F.col("n_entity"))
-    most = F.col("n_both") * F.exp(information * (1 - 1 / policy.strictness))
-    limits = Lookup(entities, ["entity"]).attach(checkpoint(together)).groupBy("term").agg(F.max(most).alias("most"))
-    # Terms that are too common among the mentions alone need no count in the corpus. That rules out all hot ones.
-    possible = limits.join(_text_counts(pairs, ["term"], "n_near"), "term").where("n_near <= most").drop("n_near")
-    candidates = checkpoint(possible)
-    everywhere = texts.select("digest", F.explode_outer(_terms(F.col("text"), _TERM)).alias("term"))
-    suspects, _ = sift(everywhere, candidates, ["term"])
-    holders = checkpoint(suspects.distinct())
+    personal = stored(findings.where("size(entities) > 0").drop("identifiers").dropDuplicates(["digest"]), "mentions")
+    mentions = personal.select("digest", F.explode("entities").alias("entity"))
+    beside = personal.select("digest", F.explode("terms").alias("term"))
+    candidates = checkpoint(_candidates(mentions, beside, total, policy))
+
+    everywhere = texts.select("digest", F.explode_outer(_terms(F.col("text"))).alias("term"))
+    suspects, listed = (sift(rows, candidates, ["term"])[0] for rows in (everywhere, beside))
+    # A text with identifiers counts with the terms listed for it, or an address would count against a name in it.
+    others = Lookup(personal.select("digest"), ["digest"]).attach(suspects.distinct(), "anti", hot_keys=False)
+    holders = checkpoint(others.unionByName(listed))
     counted = holders.groupBy("term").count().join(candidates, "term")
     risky = checkpoint(counted.where("count <= most").select("term"))
 
@@ -136,8 +120,24 @@ def _revealing_terms(texts: DataFrame, findings: DataFrame, policy: Policy) -> D
     return Lookup(decided, ["term"]).attach(holders).groupBy("digest").agg(entries.alias("terms"))
 
 
-def _text_counts(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    return rows.groupBy(*by).agg(F.count_distinct("digest").alias(name))
+def _candidates(mentions: DataFrame, beside: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """Each ``term`` that may give an entity away, and the ``most`` texts that can hold it if it does."""
+    counted = mentions.groupBy("entity").agg(F.expr("count(*) AS n_entity"), F.expr("bit_xor(xxhash64(digest)) AS at"))
+    # Entities of the very same texts have the same figures, so one stands for a whole list of addresses.
+    distinct = counted.where(F.col("n_entity") >= policy.min_texts).groupBy("n_entity", "at")
+    # PMI >= IC / strictness holds as long as at most ``slack`` times as many texts have the term as have both.
+    slack = F.exp(F.log(F.lit(total) / F.col("n_entity")) * (1 - 1 / policy.strictness))
+    entities = Lookup(distinct.agg(F.min("entity").alias("entity")).drop("at").withColumn("slack", slack), ["entity"])
+    ceiling = F.col("n_entity") * F.col("slack")
+    highest = entities.table.agg(F.max(ceiling)).first()[0] or 0
+
+    # A term's count in the texts with identifiers is a floor for that in the corpus, and n_both <= n_entity.
+    rare = beside.groupBy("term").agg(F.count("*").alias("n_least")).where(F.col("n_least") <= highest)
+    terms = Lookup(rare.where(F.col("n_least") >= policy.min_texts), ["term"]).attach(beside)
+    pairs = terms.join(entities.attach(mentions), "digest").where(F.col("n_least") <= ceiling)
+    together = pairs.groupBy("entity", "slack", "term", "n_least").agg(F.count("*").alias("n_both"))
+    limits = together.where(F.col("n_both") >= policy.min_texts).groupBy("term", "n_least")
+    return limits.agg(F.expr("max(n_both * slack) AS most")).where("n_least <= most").drop("n_least")
 
 
 def _term_spans(identifiers: Column, terms: Column) -> Column:

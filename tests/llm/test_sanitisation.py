@@ -73,6 +73,19 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark, either_joi
     assert [certain[len(cases) + at] for at in range(len(others))] == others
 
 
+def test_terms_count_however_far_from_the_identifier(spark, either_join):
+    filler = "and then some more " * 20
+    cases = {
+        f"Dear Qzar, {filler} ann@example.org": f"Dear [REMOVED], {filler} [EMAIL]",
+        f"{filler} Wyxel wyxel@example.org": f"{filler} [REMOVED] [EMAIL]",
+        f"Wyxel {filler} wyxel@example.org": f"[REMOVED] {filler} [EMAIL]",
+        f"{filler} wyxel@example.org": f"{filler} [EMAIL]",
+    }
+    texts = [*cases, *[f"Dear {filler} {at}" for at in range(20)]]
+    found = dict(sanitise(documents(spark, enumerate(texts))).drop("spans").collect())
+    assert [found[at] for at in range(len(texts))] == [cases.get(text, text) for text in texts]
+
+
 def test_stored_documents(spark, medium_dir):
     found = {row.doc_id: row for row in queries.personal_data(spark, medium_dir).collect()}
     for document in read_rows(medium_dir, "documents"):
