@@ -1,18 +1,21 @@
 """Conversations from mail and forum archives, linked by what the messages quote. All of it is Spark SQL.
 
 Every message is parsed into passages by quote level. A quoted passage is joined, by the hash of its normalised text,
-to the latest earlier message that wrote it. A greeting that a third of all messages share thus costs a sort, and
-never all pairs of its writers and quoters.
+to the latest earlier message that wrote it, which is credited with all that it holds of the quotation. A greeting
+that a third of all messages share thus costs a sort, and never all pairs of its writers and quoters. Where another
+writer could still hold more, all are searched, and those that hold the same passages are rated as one.
 """
 
 from __future__ import annotations
 
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabinsight.llm.expressions import let, text_or_empty
+from tabinsight.llm.expressions import let, running, text_or_empty
+from tabinsight.operators.lookup import Lookup
 from tabinsight.operators.ordering import (
     PLACE,
     SLICE,
@@ -47,10 +50,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     node = F.struct("sent_at", "message_id", F.xxhash64("role", "text").alias("digest")).alias("node")
     content = F.inline_outer(F.array(let(_quote_lines(text_or_empty()), _body_and_passages)))
     parsed = stored(spread(messages.select(node, "role", "text")).select("node", "role", content), "messages")
-    sources = _sources(parsed.select("node", F.inline("passages")))
-    votes = sources.groupBy("node", "source", "level").agg(F.sum("size").alias("size"))
-    best = F.max(F.struct(-F.col("level"), "size", "source", "level")).alias("best")
-    parents = checkpoint(votes.groupBy("node").agg(best).selectExpr("node", "best.source AS parent", "best.level"))
+    parents = checkpoint(_parents(parsed.select("node", "passages")))
     placed = parsed.join(parents, "node", "left").join(_threads(parents), "node", "left")
     return placed.select(
         F.coalesce("above", "node").message_id.alias("conversation_id"),
@@ -115,6 +115,77 @@ def _body_and_passages(lines: Column) -> Column:
     return F.struct(body.alias("body"), passages.alias("passages"))
 
 
+def _parents(parsed: DataFrame) -> DataFrame:
+    """For each reply, the ``parent`` that holds most of what it quotes at its shallowest known ``level``."""
+    passages = parsed.select("node", F.inline("passages"))
+    own = F.array_distinct(F.filter("passages", lambda passage: passage.level == 0).passage)
+    writers = parsed.select(F.col("node").alias("source"), own.alias("held"))
+    quotations = stored(_quotations(passages, writers), "quotations")
+    sources = F.array_distinct("quoted.source")
+    plain = quotations.where(F.size(sources) == 1).select("node", sources[0].alias("parent"), "level")
+    mixed = quotations.where(F.size(sources) > 1)
+    if mixed.isEmpty():
+        return plain
+
+    def best(rated: DataFrame) -> DataFrame:
+        return rated.groupBy("node", "level").agg(F.max(F.struct("size", "source")).alias("best"))
+
+    latest = mixed.withColumn("source", F.explode(sources)).join(writers.distinct(), "source")
+    so_far = checkpoint(best(latest.withColumn("size", _length_held())))
+    rivals = _rivals(mixed.join(so_far, ["node", "level"]), writers)
+    chosen = best(so_far.select("node", "level", "best.*").unionByName(rivals))
+    return plain.union(chosen.select("node", "best.source", "level"))
+
+
+def _quotations(passages: DataFrame, writers: DataFrame) -> DataFrame:
+    """Per reply, the passages ``quoted`` at the shallowest ``level`` that has a source, those of few writers first."""
+    counts = writers.select(F.explode("held").alias("passage")).groupBy("passage").agg(F.count("*").alias("writers"))
+    counted = Lookup(counts.where("writers > 1"), ["passage"]).attach(_sources(passages), "left").fillna(1, ["writers"])
+    quoted = F.sort_array(F.collect_list(F.struct("writers", "passage", "size", "source")))
+    return _foremost(counted, "level").groupBy("node", "level").agg(quoted.alias("quoted"))
+
+
+def _length_held() -> Column:
+    """The summed size of the ``quoted`` passages that are among those ``held``."""
+    found = F.filter("quoted", lambda quote: F.array_contains("held", quote.passage))
+    return F.aggregate(found, F.lit(0).cast("bigint"), lambda total, quote: total + quote.size)
+
+
+def _rivals(quotations: DataFrame, writers: DataFrame) -> DataFrame:
+    """Rows ``(node, level, size, source)``, among which is the best writer wherever it beats the ``best`` so far.
+
+    A writer holds at most its rarest passage of a quotation and all commoner ones, so only passages from which
+    that would be enough are followed up. A passage's only writer is its latest, and has been rated.
+    """
+
+    def promising(quoted: Column) -> Column:
+        def bounded(quote: Column, most: Column) -> Column:
+            return F.when(F.struct(most.alias("size"), quote.source.alias("source")) > F.col("best"), quote.passage)
+
+        sums = running(quoted.size.cast("array<bigint>"), operator.add)
+        return F.array_distinct(F.array_compact(F.zip_with(quoted, sums, bounded)))
+
+    shared = quotations.withColumn("quoted", F.filter("quoted", lambda quote: quote.writers > 1))
+    unsettled = checkpoint(shared.withColumn("leads", let(F.reverse("quoted"), promising)).where("size(leads) > 0"))
+    contested = Lookup(unsettled.select(F.explode("quoted.passage").alias("passage")).distinct(), ["passage"])
+    written = contested.attach(writers.select("source", F.explode("held").alias("passage")), "semi")
+    holders = checkpoint(written.groupBy("source").agg(F.sort_array(F.collect_set("passage")).alias("held")))
+    alike = holders.groupBy("held").agg(F.min("source").alias("earliest")).withColumn("passage", F.explode("held"))
+
+    met = Lookup(alike, ["passage"]).attach(unsettled.withColumn("passage", F.explode("leads")))
+    rated = met.where("earliest < node").withColumn("size", _length_held()).where("size >= best.size")
+    # Each set of passages is now traced to its latest earlier writer as if it were one passage.
+    asked = rated.select("node", F.xxhash64("held").alias("passage"), "level", "size")
+    offered = holders.select("source", F.xxhash64("held"), F.lit(0), F.lit(0))
+    return _sources(_foremost(asked, F.desc("size")).distinct().union(offered)).drop("passage")
+
+
+def _foremost(rows: DataFrame, order: Column | str) -> DataFrame:
+    """The rows of each message that tie for the first place."""
+    rank = F.rank().over(Window.partitionBy("node").orderBy(order))
+    return rows.withColumn("rank", rank).where("rank = 1").drop("rank")
+
+
 def _sources(passages: DataFrame) -> DataFrame:
     """Each quoted passage with its ``source``, the latest earlier message that holds it unquoted.
 
@@ -128,7 +199,8 @@ def _sources(passages: DataFrame) -> DataFrame:
     near = F.last(original, ignorenulls=True).over(within_slice().rowsBetween(Window.unboundedPreceding, 0))
     traced = slice_per_task(ordered).withColumn("near", near).where("level > 0").join(F.broadcast(handed_on), SLICE)
     latest = F.coalesce("near", "earlier")
-    return traced.where(latest.passage == F.col("passage")).select("node", "level", "size", latest.node.alias("source"))
+    known = traced.where(latest.passage == F.col("passage"))
+    return known.select("node", "passage", "level", "size", latest.node.alias("source"))
 
 
 def _threads(parents: DataFrame) -> DataFrame:

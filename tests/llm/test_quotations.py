@@ -1,5 +1,7 @@
 """Conversations rebuilt from quotes. The messages are made up for the tests."""
 
+import random
+
 from tabinsight.llm.quotations import link_replies, transcripts
 from tabinsight.sources.tables import literal_table
 from tests.llm.support import ODD_TEXTS, assert_runs_no_python, prose, with_clashing_columns
@@ -56,6 +58,35 @@ def test_a_hot_greeting_and_a_long_chain_across_slices(spark, many_partitions):
     assert_rows(linked.select("message_id", "conversation_id", "turn"), expected)
 
 
+def test_interleaved_threads_that_share_a_footer(spark, many_partitions):
+    question, footer = "How do I start the pump?", "You get this mail as a member of the list. " * 5
+    archive = [
+        ("pump", f"{question}\n\n{footer}"),
+        ("roof", f"Who can mend a roof?\n\n{footer}"),
+        ("bare", question),
+        ("lever", f"> {question}\n>\n> {footer}\nUse the lever.\n\n{footer}"),
+        ("tiler", f"> Who can mend a roof?\n>\n> {footer}\nAsk a tiler.\n\n{footer}"),
+    ]
+    linked = link_replies(messages(spark, archive)).where("turn > 0")
+    assert_rows(linked.select("message_id", "parent_id"), [("lever", "pump"), ("tiler", "roof")])
+
+
+def test_parents_equal_a_comparison_of_all_messages(spark, many_partitions, either_join):
+    draw = random.Random(3)
+    phrases = [letter * draw.randint(3, 6) for letter in "abcdefghijkl"]
+    written = [[*draw.sample(phrases, draw.randint(1, 4)), f"n{at}"] for at in range(120)]
+    quoted = [[*draw.sample(phrases, draw.randint(0, 4)), f"n{draw.randrange(120)}"] for _ in written]
+    texts = ["\n\n".join([*own, *[f"> {quote}" for quote in quotes]]) for own, quotes in zip(written, quoted)]
+
+    def parent(at):
+        lengths = [(sum(len(quote) for quote in quoted[at] if quote in written[other]), other) for other in range(at)]
+        length, other = max(lengths, default=(0, None))
+        return str(other) if length else None
+
+    linked = link_replies(messages(spark, [(str(at), text) for at, text in enumerate(texts)]))
+    assert dict(linked.select("message_id", "parent_id").collect()) == {str(at): parent(at) for at in range(120)}
+
+
 def test_odd_rows(spark):
     long = prose("long", 20_000)
     quote = "> " + long.replace("\n", "\n> ")
