@@ -1,8 +1,8 @@
 """Grouping the listings that show the same perfume, at either retailer or from outside sellers.
 
-Listings that read alike form one product. Every product derives match keys from its name and its ingredients, and
-is compared with just the two leading products under each key. So the work stays linear in the listings, however
-often a best-seller is listed and misspelt, and no key is too crowded to use.
+Listings that read alike form one product. A product with a whole name meets all whose names are within the allowed
+slips, and one without meets all that have nearly its ingredients. Names and lists are matched once however many
+products share them, and products already linked to the same best-seller are not compared with each other.
 
 Products with a whole name and an ingredient list are *anchors*. Two anchors are one perfume if form and size agree,
 the names differ by slips only, and most ingredients agree. Any other product joins the one better-described product
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabinsight.functions.text import list_items, plain_words
 from tabinsight.operators.components import connected_components
 from tabinsight.operators.lookup import Lookup
-from tabinsight.runtime import checkpoint
+from tabinsight.runtime import checkpoint, shuffle_partitions
 
 # The forms in which perfume is sold. In front of the size, retailers may shorten them to their initials.
 FORMS = ("eau de parfum", "eau de toilette", "eau de cologne", "parfum", "body mist", "gift set")
@@ -30,9 +30,8 @@ NAMELESS_INGREDIENTS = 5
 
 # Where a page lacks its list, the paragraph found in its place is prose.
 _PROSE = r"(\S+ ){8}"
-_SKETCH_ITEMS = 3
-# Slips are looked for in stretches of this length, which keeps the keys linear in the length of a name.
-_STRETCH = 64
+# Keys come from the start of a name, which bounds their number. Names within the allowed slips still share one.
+_KEYED_LETTERS = 64
 _ANCHOR, _NAMED = 3, 2
 
 
@@ -102,43 +101,86 @@ def _described(catalogue: DataFrame) -> DataFrame:
     return parts.withColumns({"tier": tier, "identity": F.md5(F.to_json(F.struct(*parts.columns[1:])))})
 
 
-def _match_keys(products: DataFrame) -> DataFrame:
-    """``(key, standing)``. Leaving out one letter or ingredient at a time makes near misses meet."""
+def _links(products: DataFrame) -> DataFrame:
+    """Pairs of product ids: enough to connect all anchors that fit, and the best fit of any other product."""
+    details = Lookup(products.select("id", F.struct("*").alias("product")), ["id"])
+    products = _dealt(products, "id").withColumn("standing", F.struct("tier", "listings", "id"))
+    named = products.where(F.col("tier") >= _NAMED).withColumn("name", F.concat("brand", "scent"))
+    named = named.withColumn("own", F.xxhash64("variant", "name"))
+    keys = checkpoint(_spelling_keys(named))
+    near = checkpoint(_sharing_a_key(keys, keys))
+
+    # Anchors that fit the same leading product are one clan, and no link among them could change the groups.
+    anchors = named.where(F.col("tier") == _ANCHOR)
+    leaders = anchors.groupBy(F.col("own").alias("other")).agg(F.max("standing").alias("leader"))
+    hubs = near.join(leaders, "other").groupBy("own").agg(F.max("leader")["id"].alias("id_b"))
+    led = Lookup(hubs, ["own"]).attach(anchors).selectExpr("id AS id_a", "id_b")
+    clans = checkpoint(_fitting(led, details).select("id_a", "id_b"))
+    members = named.join(clans.toDF("id", "clan"), "id", "left").withColumn("clan", F.coalesce("clan", "id"))
+    pairs = _name_pairs(checkpoint(members.select("own", "clan", "standing")), near).union(_recipe_pairs(products))
+
+    a, b = F.col("a"), F.col("b")
+    merit = F.struct(b["tier"], -F.coalesce("slips", F.lit(0)), "overlap", b["listings"], "id_b")
+    fitting = _fitting(checkpoint(_dealt(pairs, "id_a", "id_b")), details)
+    choices = fitting.groupBy("id_a", F.when(a["tier"] == _ANCHOR, F.col("id_b")))
+    return choices.agg(F.max(merit).alias("best")).select("id_a", "best.id_b").union(clans)
 
-    def keyed(rows: DataFrame, *parts: Column | str) -> DataFrame:
-        return rows.select(F.xxhash64(*parts).alias("key"), F.struct("tier", "listings", "id").alias("standing"))
 
-    named = products.where(F.col("tier") >= _NAMED).withColumn("name", F.concat("brand", "scent"))
-    stretches = named.withColumn("stretch", F.explode(F.regexp_extract_all("name", F.lit(f".{{1,{_STRETCH}}}"), 0)))
-    places = F.sequence(F.lit(1), F.length("stretch") + 1)
-    slips = F.transform(places, lambda at: F.overlay("stretch", F.lit(""), at, 1))
-    # A few ingredients refine a name that several perfumes share. The null stands for the name alone.
-    hashes = F.transform("items", lambda item: F.xxhash64(item))
-    few = F.coalesce(F.slice(F.sort_array(hashes), 1, _SKETCH_ITEMS), F.array())
-    sketch = F.array_append(few, F.lit(None).cast("bigint"))
-    spelled = stretches.withColumn("slip", F.explode(F.array_distinct(slips))).withColumn("item", F.explode(sketch))
-
-    checksum = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, item: total.bitwiseXOR(item))
-    recipes = products.where(F.isnotnull("items")).withColumn("checksum", checksum)
-    recipes = recipes.withColumn("left_out", F.explode(F.array_append(hashes, F.lit(0).cast("bigint"))))
-    recipes = recipes.withColumn("within", F.explode(F.array_distinct(F.array("variant", F.lit(None)))))
-    return (
-        keyed(named, F.lit("name"), "variant", "name")
-        .union(keyed(spelled, F.lit("spelling"), "variant", "slip", "item"))
-        .union(keyed(recipes, F.lit("recipe"), "within", F.col("checksum").bitwiseXOR(F.col("left_out"))))
-    )
+def _dealt(rows: DataFrame, *by: str) -> DataFrame:
+    """Rows over all tasks, ahead of a step that multiplies them or is costly."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
 
 
-def _links(products: DataFrame) -> DataFrame:
-    """Pairs of product ids: every fitting proposal of an anchor, and the best one of any other product."""
-    keys = checkpoint(_match_keys(products))
-    # The second leader is the least listed of the best tier, and so mostly another perfume if the key holds two.
-    other = F.min_by("standing", F.struct(-F.col("standing.tier"), "standing"))
-    leaders = keys.groupBy("key").agg(F.array(F.max("standing"), other).alias("leaders"), F.count("*").alias("n"))
-    led = Lookup(leaders.where("n > 1"), ["key"]).attach(keys).select("standing", F.explode("leaders").alias("leader"))
-    ends = [F.least("standing", "leader")["id"].alias("id_a"), F.greatest("standing", "leader")["id"].alias("id_b")]
-    pairs = checkpoint(led.where("standing != leader").select(*ends).distinct())
-    details = Lookup(products.select("id", F.struct("*").alias("product")), ["id"])
+def _spelling_keys(named: DataFrame) -> DataFrame:
+    """``(own, key)`` per distinct name. Names some slips apart are equal once each loses at most as many letters."""
+    spellings = _dealt(named, "own").select("own", "variant", F.substring("name", 1, _KEYED_LETTERS).alias("rest"))
+    shorter = F.transform(F.sequence(F.lit(1), F.length("rest") + 1), lambda at: F.overlay("rest", F.lit(""), at, 1))
+    for _ in range(MAX_SLIPS):
+        spellings = spellings.distinct().withColumn("rest", F.explode(shorter))
+    return spellings.select("own", F.xxhash64("variant", "rest").alias("key")).distinct()
+
+
+def _sharing_a_key(asking: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct pairs ``(own, other)`` of two tables of ``(own, key)`` that have a key in common."""
+    return asking.join(keys.toDF("other", "key").hint("merge"), "key").select("own", "other").distinct()
+
+
+def _name_pairs(members: DataFrame, near: DataFrame) -> DataFrame:
+    """All pairs of products from different clans whose names are ``near``."""
+    partners = members.toDF("other", "other_clan", "partner")
+    cells = near.join(partners.drop("partner").distinct(), "other")
+    asking = Lookup(cells, ["own"]).attach(_dealt(members, "standing")).where("clan != other_clan")
+    return _pairs(asking, partners, ["other", "other_clan"])
+
+
+def _recipe_pairs(products: DataFrame) -> DataFrame:
+    """Each product without a whole name, with all whose list is the same once either loses at most one ingredient."""
+    hashes, nothing = F.transform("items", lambda item: F.xxhash64(item)), F.lit(0).cast("bigint")
+    checksum = F.aggregate(hashes, nothing, lambda total, item: total.bitwiseXOR(item))
+    listed = products.where(F.isnotnull("items")).withColumn("own", checksum)
+    nameless = listed.where(F.col("tier") < _NAMED)
+
+    def keys(rows: DataFrame) -> DataFrame:
+        lists = rows.select("own", "items").distinct().withColumn("out", F.explode(F.array_append(hashes, nothing)))
+        return lists.select("own", F.col("own").bitwiseXOR(F.col("out")).alias("key"))
+
+    # A product that states its form and size can fit only those that state the same, or none.
+    wanted = F.expr("IF(variant IS NULL, array('*'), array(variant, '?'))")
+    offered = F.expr("array('*', coalesce(variant, '?'))")
+    near = Lookup(_sharing_a_key(keys(nameless), keys(listed)), ["own"])
+    asking = near.attach(nameless.select("own", "standing", F.explode(wanted).alias("within")))
+    partners = listed.select("own", F.explode(offered), "standing").toDF("other", "within", "partner")
+    return _pairs(asking, partners, ["other", "within"])
+
+
+def _pairs(asking: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
+    """The ids of each asking product and of every partner of a higher standing under its keys."""
+    met = Lookup(partners, keys).attach(asking).where("standing < partner")
+    return met.selectExpr("standing.id AS id_a", "partner.id AS id_b")
+
+
+def _fitting(pairs: DataFrame, details: Lookup) -> DataFrame:
+    """The pairs that may be one perfume, with both products, their ``slips`` and their ``overlap``."""
     for side in "ab":
         described = details.attach(pairs.withColumn("id", F.col(f"id_{side}")))
         pairs = described.drop("id").withColumnRenamed("product", side)
@@ -147,14 +189,11 @@ def _links(products: DataFrame) -> DataFrame:
     shared = F.array_size(F.array_intersect(a["items"], b["items"]))
     listed = F.array_size(F.array_union(a["items"], b["items"]))
     rated = pairs.withColumns({"slips": _slips(a, b), "overlap": shared / listed})
-    fitting = rated.where(F.coalesce(a["variant"] == b["variant"], F.lit(True))).where(
+    return rated.where(F.coalesce(a["variant"] == b["variant"], F.lit(True))).where(
         F.when(F.isnull(overlap), slips <= 1).otherwise(
             (overlap >= MIN_OVERLAP) & F.coalesce(slips <= MAX_SLIPS, shared >= NAMELESS_INGREDIENTS)
         )
     )
-    merit = F.struct(b["tier"], -F.coalesce(slips, F.lit(0)), overlap, b["listings"], "id_b")
-    choices = fitting.groupBy("id_a", F.when(a["tier"] == _ANCHOR, F.col("id_b")))
-    return choices.agg(F.max(merit).alias("best")).select("id_a", "best.id_b")
 
 
 def _slips(a: Column, b: Column) -> Column:

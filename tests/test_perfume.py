@@ -210,6 +210,28 @@ def test_listings_are_linked_by_name_spelling_or_ingredients(spark, output):
     assert len(grouped) == len(pages) and dict(zip(grouped.url, grouped.perfume_id)) == dict(zip(grouped.url, expected))
 
 
+def test_links_survive_an_ingredient_list_that_many_perfumes_share(spark, output):
+    generic = ", ".join(f"base {number}x" for number in range(8))
+    # The misspellings are made up for the test.
+    scents = {
+        **{f"amber{n}": "Amber" for n in range(3)},
+        "acacia": "Acacia",
+        "magnolia1": "Magnxlia",
+        "magnolia2": "Magnolxa",
+        "neroli1": "Nerolibloom",
+        "neroli2": "Nroliblom",
+        "saga1": "Xy" + "Endless tale " * 8,
+        "saga2": "Endless tale " * 8,
+        "tuberose1": "Tuberose",
+        "vetiver": "Vetiver",
+    }
+    pages = [(url, "a", page_a(f"Noor {scent} Parfum 30ml", "£10", generic)) for url, scent in scents.items()]
+    pages.append(("tuberose2", "b", page_b("", "Tuberose Parfum 30ml", "£12", "£15", generic)))
+    grouped = as_pandas(matching.group_listings(jobs.write_catalogue(fetched(spark, pages), output)))
+    expected = grouped.groupby(grouped.url.str.rstrip("012")).url.transform("min")
+    assert len(grouped) == len(pages) and dict(zip(grouped.url, grouped.perfume_id)) == dict(zip(grouped.url, expected))
+
+
 def test_one_record_per_perfume(spark):
     listings = [
         ("both", "a", 30.0, ["Citral", "Linalool"]),
