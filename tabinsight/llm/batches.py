@@ -108,11 +108,17 @@ class Memo:
 
     _STEP = 4096
 
-    def __init__(self, compute: Callable[[pa.StringArray], pa.Array], kind: pa.DataType, capacity: int = 800_000):
+    def __init__(
+        self,
+        compute: Callable[[pa.Array], pa.Array],
+        kind: pa.DataType,
+        capacity: int = 800_000,
+        key_kind: pa.DataType = pa.string(),
+    ):
         self._compute, self._capacity = compute, capacity
-        self._keys, self._values = pa.array([], pa.string()), pa.array([], kind)
+        self._keys, self._values = pa.array([], key_kind), pa.array([], kind)
 
-    def __call__(self, keys: pa.StringArray) -> pa.Array:
+    def __call__(self, keys: pa.Array) -> pa.Array:
         known = len(self._keys)
         coded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
         distinct = coded.dictionary

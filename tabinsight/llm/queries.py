@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabinsight.llm import boilerplate, decontamination, packing, quality, simhash
+from tabinsight.functions.numeric import literal_doubles
+from tabinsight.llm import boilerplate, decontamination, packing, quality, simhash, token_alignment
+from tabinsight.llm.balanced_packing import pack_balanced
 from tabinsight.llm.corpus import read_corpus_table
 from tabinsight.llm.derivatives import parsed_response
 from tabinsight.llm.identifiers import KINDS
@@ -13,8 +15,12 @@ from tabinsight.llm.language_model import score_documents
 from tabinsight.llm.sanitisation import sanitise
 from tabinsight.llm.toxicity import ToxicityModel
 from tabinsight.llm.unigrams import unigram_scores
+from tabinsight.llm.whitening import Whitening, is_finite_vector
 from tabinsight.runtime import stored
 
+# Embeddings are reported on a grid of whole numbers: so many steps per unit, around this origin.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
+
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics, and whether the base rules and the outlier test keep it."""
@@ -99,6 +105,75 @@ def page_text_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     return boilerplate.drop_boilerplate(stored(pages, "page-texts"), "host")
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding's 16 leading whitened components, learned from the distinct vectors on a grid.
+
+    ``deviation`` is the exact squared distance from the mean times ``n`` squared, and null if that exceeds 64 bits.
+    A vector that is too large for the grid, or has another length than most, gives no rows.
+    """
+    points = _on_grid(read_corpus_table(spark, data_dir, "embeddings"))
+    distinct = stored(points.select("x").distinct(), "distinct-vectors")
+    whitening = Whitening.fit(distinct, "x")
+    measured = points.withColumn("deviation", _grid_deviation(distinct, whitening))
+    whitened = whitening.transform(measured, "x")
+    long = whitened.select("vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
+    return long.where(F.isnotnull("place")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.rows).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(literal_doubles([*whitening.explained, 0]), F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(distinct, "x")).alias("identity_error"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer align on every document, and how usual its links are."""
+    aligned = stored(token_alignment.align_tokens(_documents(spark, data_dir)), "aligned")
+    digested = aligned.withColumn("groups_sha256", token_alignment.groups_sha256())
+    scored = token_alignment.score_links(digested, token_alignment.link_counts(aligned))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def vocabulary_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every SentencePiece id in the documents, the byte-level ids that it overlaps most often."""
+    counts = token_alignment.link_counts(token_alignment.align_tokens(_documents(spark, data_dir)))
+    return counts.where("is_best").select("b_id", "a_id", "links")
+
+
+def balanced_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's ids go in nearly equal windows of at most 2,048 tokens, with a checksum per piece."""
+    pieces = pack_balanced(_documents(spark, data_dir))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def _on_grid(embeddings: DataFrame) -> DataFrame:
+    """``vec_id`` and the vector ``x`` of whole numbers, as far as doubles hold those exactly."""
+
+    def step(entry: Column) -> Column:
+        scaled = entry.cast("double") * GRID_STEPS
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled) + GRID_ORIGIN)
+
+    return embeddings.select("vec_id", F.transform("embedding", step).alias("x")).where(is_finite_vector("x"))
+
+
+def _grid_deviation(distinct: DataFrame, whitening: Whitening) -> Column:
+    """The sum over dimensions of ``(n * x - S) ** 2``, where ``S`` holds the sums of the ``n`` distinct vectors."""
+    size, n = len(whitening.mean), whitening.rows
+    entries = distinct.where(F.array_size("x") == size).select(F.posexplode("x").alias("place", "entry"))
+    sums = entries.groupBy("place").agg(F.sum(F.col("entry").cast("decimal(20, 0)"))).collect()
+    # Taking the whole part of the mean off first keeps the products within 64 bits for as long as the result is.
+    parts = [divmod(int(total), n) for _, total in sorted(sums)]
+    whole, rest = (F.from_json(F.lit(str([part[at] for part in parts])), "array<bigint>") for at in (0, 1))
+
+    def gap(entry: Column, at: Column) -> Column:
+        return F.try_subtract(F.try_multiply(entry - F.get(whole, at), F.lit(n)), F.get(rest, at))
+
+    return F.aggregate(F.transform("x", gap), F.expr("0L"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

@@ -27,7 +27,7 @@ _VISIBLE = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 # Byte-level tokenizers spell a printable byte as its Latin-1 character, and number the others from U+0100.
 _PRINTABLE = byte_class(rb"[\x21-\x7E\xA1-\xAC\xAE-\xFF]")
-_BYTE_CHARACTERS = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
+BYTE_CHARACTERS = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -40,13 +40,14 @@ class SubwordEncoder:
 
     A byte-level tokenizer never merges across the space before a word, from a letter into punctuation, or from a
     single line break into the next line. Texts are cut there and the fragments looked up. Any other kind of
-    tokenizer gets the texts whole.
+    tokenizer gets the texts whole. With ``special_as_text``, the string of a special token is ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         by_fragment = _splits_at_words(self._tokenizer)
@@ -83,7 +84,7 @@ class SubwordEncoder:
         """A plain word needs no splitting and goes straight to the tokenizer's merges, which takes a third as long."""
         is_plain = pc.match_substring_regex(fragments, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         data, bounds = utf8(fragments.filter(is_plain))
-        spelled = _BYTE_CHARACTERS.take(data).tobytes().decode("utf-16-le")
+        spelled = BYTE_CHARACTERS.take(data).tobytes().decode("utf-16-le")
         words = (spelled[start:stop] for start, stop in pairwise(bounds.tolist()))
         ids = np.array([token.id for word in map(self._tokenizer.model.tokenize, words) for token in word], np.int32)
         counts = np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
