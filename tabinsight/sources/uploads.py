@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabinsight.operators.lookup import Lookup
 from tabinsight.runtime import checkpoint, spread
 from tabinsight.sources.sinks import OutputFolder
 
-_BATCH_ROWS = 20_000
+# The most records that a task holds, however many a file has.
+BATCH_ROWS = 20_000
 
 
 class UnusableFile(Exception):
@@ -33,29 +35,50 @@ def header_positions(found: Iterable[tuple[int, object]], wanted: list[str]) ->
     return [first[header] for header in wanted]
 
 
-def unpack_files(uploads: DataFrame, read: Callable[[bytes], list[tuple]], record_schema: str) -> DataFrame:
-    """Replace ``file_bytes`` by the records that ``read`` finds in them, in parallel across files."""
-    record = StructType.fromDDL(f"{record_schema}, reason string")
+def unpack_files(uploads: DataFrame, read: Callable[[bytes], Iterable[tuple]], record_schema: str) -> DataFrame:
+    """Replace ``file_bytes`` by the records that ``read`` yields, in parallel across files, and store the result.
+
+    Records leave their task in bounded batches, before it is known whether their file is sound to its end. If it is
+    not, its closing row revokes them. So a file gives all of its records or none.
+    """
+    record = StructType.fromDDL(f"{record_schema}, reason string, revokes boolean")
     record_type = pa.struct(to_arrow_schema(record))
-    no_record = (None,) * (len(record) - 1)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             described = batch.drop_columns("file_bytes")
-            owners, rows = [], []
-            for index, content in enumerate(batch.column("file_bytes")):
-                try:
-                    rows += [(*values, None) for values in read(content.as_py() or b"")]
-                except UnusableFile as problem:
-                    rows.append((*no_record, str(problem)))
-                owners += [index] * (len(rows) - len(owners))
-                if rows and (len(rows) >= _BATCH_ROWS or index == batch.num_rows - 1):
-                    columns = described.take(owners).columns + pa.array(rows, record_type).flatten()
-                    yield pa.record_batch(columns, names=described.schema.names + record.names)
-                    owners, rows = [], []
+            contents = (content.as_py() or b"" for content in batch.column("file_bytes"))
+            for owners, rows in record_batches(contents, read, len(record) - 2):
+                columns = described.take(owners).columns + pa.array(rows, record_type).flatten()
+                yield pa.record_batch(columns, names=described.schema.names + record.names)
 
     schema = StructType(uploads.drop("file_bytes").schema.fields + record.fields)
-    return spread(uploads).mapInArrow(unpack, schema)
+    parsed = checkpoint(spread(uploads).mapInArrow(unpack, schema))
+    closing = parsed.where("revokes")
+    if closing.count():
+        revoked = Lookup(closing.select("upload_id"), ["upload_id"])
+        parsed = closing.unionByName(revoked.attach(parsed, "anti"))
+    return parsed.drop("revokes")
+
+
+def record_batches(
+    files: Iterable[bytes], read: Callable[[bytes], Iterable[tuple]], width: int
+) -> Iterator[tuple[list[int], list[tuple]]]:
+    """Batches of rows with the index of each row's file. A row is ``width`` values, a reason and whether it revokes."""
+    owners, rows = [], []
+    for index, content in enumerate(files):
+        first, some_left = len(rows), False
+        try:
+            for values in read(content):
+                owners.append(index)
+                rows.append((*values, None, False))
+                if len(rows) >= BATCH_ROWS:
+                    yield owners, rows
+                    owners, rows, first, some_left = [], [], 0, True
+        except UnusableFile as problem:
+            owners[first:], rows[first:] = [index], [(*[None] * width, str(problem), some_left)]
+    if rows:
+        yield owners, rows
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
@@ -70,7 +93,6 @@ def quarantined(parsed: DataFrame, record_no: str) -> DataFrame:
 
 
 def store_parsed(parsed: DataFrame, record_no: str, output: OutputFolder, table: str) -> DataFrame:
-    """Write the typed table and the quarantine from a single parse, and return the typed table."""
-    parsed = checkpoint(parsed)
+    """Write the typed table and the quarantine, and return the typed table."""
     builders = {table: lambda: good_records(parsed), "quarantine": lambda: quarantined(parsed, record_no)}
     return output.write_tables(builders)[table]

@@ -1,6 +1,7 @@
 """Uploaded .xlsx workbooks as typed rows.
 
-Spark has no workbook source, so tasks unzip each file and pick the cells under the wanted headers.
+Spark has no workbook source, so tasks unzip each file and pick the cells under the wanted headers. A sheet is
+parsed as it is unzipped, so a task holds the packed file, its shared strings and one batch of rows.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ import math
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from typing import IO
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
@@ -42,11 +45,16 @@ def parse_workbooks(uploads: DataFrame, fields: Sequence[Field], keep_header: bo
     gives null. ``keep_header`` keeps row 1, with null fields, so that a usable file without data
     still shows.
     """
-    parsed = unpack_files(uploads, partial(_read_workbook, fields=fields), f"sheet_row int, {columns_ddl(fields)}")
+    parsed = unpack_files(uploads, partial(read_workbook, fields=fields), sheet_schema(fields))
     return parsed if keep_header else parsed.where(~F.col("sheet_row").eqNullSafe(1))
 
 
-def _read_workbook(content: bytes, fields: Sequence[Field]) -> list[tuple]:
+def sheet_schema(fields: Sequence[Field]) -> str:
+    """The columns that a sheet's row adds to those of its upload."""
+    return f"sheet_row int, {columns_ddl(fields)}"
+
+
+def read_workbook(content: bytes, fields: Sequence[Field]) -> Iterator[tuple]:
     """The number and the fields of the header row and of every later row that holds something."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
@@ -54,12 +62,37 @@ def _read_workbook(content: bytes, fields: Sequence[Field]) -> list[tuple]:
             number, titles = next(rows, (1, {}))
             positions = header_positions(titles.items() if number == 1 else [], [field.header for field in fields])
             wanted = [(position, field.type) for position, field in zip(positions, fields)]
-            records = [(number, *[_typed(cells.get(at), kind) for at, kind in wanted]) for number, cells in rows]
-            return [(1, *[None] * len(fields)), *records]
+            yield 1, *[None] * len(fields)
+            for number, cells in rows:
+                yield number, *[_typed(cells.get(at), kind) for at, kind in wanted]
     except _DAMAGE as error:
         raise UnusableFile(f"unreadable workbook: {error}") from error
 
 
+class _SharedStrings:
+    """A workbook's texts by number, in one buffer instead of a Python object each."""
+
+    def __init__(self, texts: Iterable[str]):
+        self._bytes, self._bounds = bytearray(), array("q", [0])
+        for text in texts:
+            self._bytes += text.encode()
+            self._bounds.append(len(self._bytes))
+
+    def __getitem__(self, number: int) -> str:
+        return self._bytes[self._bounds[number] : self._bounds[number + 1]].decode()
+
+
+def _children(member: IO[bytes], parent: str, child: str) -> Iterator[ElementTree.Element]:
+    """The elements of a long list one by one. Each is taken out of the tree after use, so that it does not grow."""
+    holder, wanted = None, None
+    for event, element in ElementTree.iterparse(member, ("start", "end")):
+        if element.tag == wanted and event == "end":
+            yield element
+            holder.clear()
+        elif wanted is None and element.tag.rpartition("}")[2] == parent:
+            holder, wanted = element, element.tag.removesuffix(parent) + child
+
+
 def _typed(cell: _Cell, sql_type: str) -> _Cell:
     """The cell if it is of the kind that the type needs, else None."""
     if isinstance(cell, (str, bool)):
@@ -75,9 +108,7 @@ def _filled_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, _Cel
     """The number and the cells by column of each non-empty row of the first sheet; an error cell is None."""
     sheet, shared = _first_sheet(archive)
     number = 0
-    for _, row in ElementTree.iterparse(archive.open(sheet)):
-        if not row.tag.endswith("}row"):
-            continue
+    for row in _children(archive.open(sheet), "sheetData", "row"):
         namespace = row.tag.removesuffix("row")
         number = int(row.get("r", number + 1))
         if not 0 < number < 2**31:
@@ -90,12 +121,11 @@ def _filled_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, _Cel
                     cells[column] = _rich_text(item)
             elif text := cell.findtext(f"{namespace}v"):
                 cells[column] = _stored_value(cell.get("t", "n"), text, shared)
-        row.clear()
         if cells:
             yield number, cells
 
 
-def _stored_value(stored_as: str, text: str, shared: list[str]) -> _Cell:
+def _stored_value(stored_as: str, text: str, shared: _SharedStrings) -> _Cell:
     if stored_as == "n":
         try:
             number = float(text)
@@ -111,17 +141,17 @@ def _stored_value(stored_as: str, text: str, shared: list[str]) -> _Cell:
     return text if stored_as == "str" else None
 
 
-def _first_sheet(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
+def _first_sheet(archive: zipfile.ZipFile) -> tuple[str, _SharedStrings]:
     """The archive member that holds the first tab, and the workbook's shared strings."""
     members, shared = {}, []
     for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
         member = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         members[link.get("Id")] = member
         if link.get("Type", "").endswith("/sharedStrings"):
-            shared = [_rich_text(item) for item in ElementTree.fromstring(archive.read(member))]
+            shared = map(_rich_text, _children(archive.open(member), "sst", "si"))
     tabs = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")
     link_ids = [value for name, value in tabs[0].items() if name.endswith("}id")]
-    return members[link_ids[0]], shared
+    return members[link_ids[0]], _SharedStrings(shared)
 
 
 def _rich_text(item: ElementTree.Element) -> str:

@@ -29,7 +29,7 @@ from tabinsight.runtime import overridden, run_together
 from tabinsight.sources.schemas import SESSION_FIELDS
 from tabinsight.sources.sinks import OutputFolder
 from tabinsight.sources.uploads import quarantined
-from tabinsight.sources.workbooks import parse_workbooks
+from tabinsight.sources.workbooks import parse_workbooks, sheet_schema
 from tabinsight.streaming.upserts import UpsertTable, read_finished
 
 # A stream commits a state store per shuffle partition in every batch, which a few hundred rows do not need.
@@ -112,18 +112,15 @@ def update_workbook_sessions(uploads: DataFrame, output: OutputFolder) -> DataFr
 
     Header rows are stored too, so that an upload without data still replaces the one before it.
     """
-    schema = parse_workbooks(uploads, SESSION_FIELDS).drop("reason").schema
+    schema = StructType([*uploads.drop("file_bytes").schema, *StructType.fromDDL(sheet_schema(SESSION_FIELDS))])
     table = _workbook_table(output, schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         cores = output.spark.sparkContext.defaultParallelism
         batch = batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
-        parsed = parse_workbooks(batch, SESSION_FIELDS, keep_header=True).persist()
-        try:
-            table.upsert(parsed.where(F.isnull("reason")).drop("reason"), batch_id)
-            output.write_table(f"quarantine/batch={batch_id}", quarantined(parsed, "sheet_row"))
-        finally:
-            parsed.unpersist()
+        parsed = parse_workbooks(batch, SESSION_FIELDS, keep_header=True)
+        table.upsert(parsed.where(F.isnull("reason")).drop("reason"), batch_id)
+        output.write_table(f"quarantine/batch={batch_id}", quarantined(parsed, "sheet_row"))
 
     _catch_up(uploads.writeStream.foreachBatch(store), output, "sessions")
     return read_workbook_sessions(output, schema)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tabinsight.operators import lookup
 from tabinsight.session import build_session
 from tabinsight.sources.sinks import OutputFolder
 from tests.support import tables
@@ -36,6 +37,34 @@ def many_partitions(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def tiny_blocks(spark):
+    """Cut even a small file into many blocks, some of which begin inside quotes, and give a task several of them."""
+    settings = {"spark.sql.files.maxPartitionBytes": 64, "spark.sql.files.maxPartitionNum": 8}
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
+@pytest.fixture
+def large_lookups(spark, monkeypatch):
+    """Treat every table that is joined as too large to broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", -1)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.fixture(params=["small", "large"])
+def any_lookups(request):
+    """Run a test once with broadcasts and once without."""
+    if request.param == "large":
+        request.getfixturevalue("large_lookups")
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return OutputFolder(spark, str(tmp_path / "output"))
