@@ -7,17 +7,19 @@ each file into records. Checking and typing the records is left to Spark express
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabinsight.sources.schemas import Field
 from tabinsight.sources.uploads import UnusableFile, header_positions, unpack_files
 
+_RECORD = "record_no int, surplus_fields int, texts array<string>"
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 # Python's reader ends a record at a carriage return alone. It is hidden behind a character that UTF-8 cannot hold.
 _BARE_RETURN, _MASK = re.compile(r"\r(?!\n)"), "\ud800"
@@ -29,18 +31,26 @@ def parse_csv_files(uploads: DataFrame, fields: Sequence[Field]) -> DataFrame:
     A file is unusable if it is not UTF-8, has broken quoting or lacks a header. A record is bad if
     its field count differs from the header's or a value does not fit its type. Empty fields are null.
     """
-    read = partial(_read_csv, headers=[field.header for field in fields])
-    return typed_records(unpack_files(uploads, read, "record_no int, surplus_fields int, texts array<string>"), fields)
+    read = partial(_declared_fields, headers=[field.header for field in fields])
+    return typed_records(_counted(unpack_files(uploads, read, _RECORD)), fields)
+
+
+def split_csv_files(uploads: DataFrame) -> DataFrame:
+    """One row per record of each upload with all its ``texts``, whatever the headers, which come as record 0.
+
+    Files with the same headers have the same ``layout``. Only a wrong field count makes a record bad.
+    """
+    return _counted(unpack_files(uploads, _all_fields, f"{_RECORD}, layout binary"))
+
+
+def miscounted(surplus_fields: Column) -> Column:
+    """The reason against a record with so many more fields than its header; null if it has as many."""
+    return F.when(surplus_fields < 0, "too few fields").when(surplus_fields > 0, "too many fields")
 
 
 def typed_records(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Replace ``texts`` and ``surplus_fields`` by the typed fields, and give a bad record its ``reason``."""
-    typed = {}
-    reasons = [
-        F.col("reason"),
-        F.when(F.col("surplus_fields") < 0, "too few fields"),
-        F.when(F.col("surplus_fields") > 0, "too many fields"),
-    ]
+    """Replace ``texts`` by the typed fields, and give a record whose value does not fit its ``reason``."""
+    typed, reasons = {}, [F.col("reason")]
     for index, field in enumerate(fields):
         text = F.nullif(F.get("texts", index), F.lit(""))
         value = text.try_cast(field.type)
@@ -49,24 +59,40 @@ def typed_records(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
         typed[field.name] = value
         if field.type != "string":
             reasons.append(F.when(text.isNotNull() & value.isNull(), f"{field.header} is no {field.type}"))
-    return records.withColumns({**typed, "reason": F.coalesce(*reasons)}).drop("surplus_fields", "texts")
+    return records.withColumns({**typed, "reason": F.coalesce(*reasons)}).drop("texts")
+
+
+def _counted(records: DataFrame) -> DataFrame:
+    reason = F.coalesce("reason", miscounted(F.col("surplus_fields")))
+    return records.withColumn("reason", reason).drop("surplus_fields")
+
+
+def _declared_fields(content: bytes, headers: list[str]) -> Iterator[tuple]:
+    records = _read_csv(content)
+    titles = next(records, [])
+    positions = header_positions(list(enumerate(titles)), headers)
+    for number, record in enumerate(records, start=1):
+        surplus = len(record) - len(titles)
+        yield number, surplus, None if surplus else [record[at] for at in positions]
+
+
+def _all_fields(content: bytes) -> Iterator[tuple]:
+    records = _read_csv(content)
+    if not (titles := next(records, [])):
+        raise UnusableFile("no header")
+    layout = hashlib.blake2b(ascii(titles).encode(), digest_size=16).digest()
+    yield 0, 0, titles, layout
+    for number, record in enumerate(records, start=1):
+        yield number, len(record) - len(titles), record, layout
 
 
-def _read_csv(content: bytes, headers: list[str]) -> list[tuple]:
-    """``(record_no, surplus_fields, texts)`` of every record after the header."""
+def _read_csv(content: bytes) -> Iterator[list[str]]:
+    """The fields of every record. Empty lines are skipped."""
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     try:
         text, masked = _BARE_RETURN.subn(_MASK, content.decode("utf-8-sig"))
-        records = filter(None, csv.reader(io.StringIO(text, newline=""), strict=True))
-        if masked:
-            records = ([value.replace(_MASK, "\r") for value in record] for record in records)
-        titles = next(records, [])
-        positions = header_positions(list(enumerate(titles)), headers)
-        rows = []
-        for number, record in enumerate(records, start=1):
-            surplus = len(record) - len(titles)
-            rows.append((number, surplus, None if surplus else [record[at] for at in positions]))
-        return rows
+        for record in filter(None, csv.reader(io.StringIO(text, newline=""), strict=True)):
+            yield [value.replace(_MASK, "\r") for value in record] if masked else record
     except UnicodeDecodeError as error:
         raise UnusableFile(f"not UTF-8: {error.reason} at byte {error.start}") from error
     except csv.Error as error:

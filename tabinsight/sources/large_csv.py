@@ -1,87 +1,66 @@
-"""One CSV file of any size, read by many tasks although its quoted fields may hold line breaks.
+"""One CSV file that exceeds any machine's memory, read by many tasks although its fields may hold line breaks.
 
-Spark's own reader gives such a file to a single task, since a task that starts in the middle cannot know whether it
-is inside quotes. Here each block of lines counts its records under both assumptions. The number of quotes in the
-earlier blocks then tells which one holds, and with it every record's number.
+Spark's own reader gives such a file to a single task. The file is UTF-8 with LF or CRLF line ends and doubled quotes.
+A quote inside an unquoted field is ordinary text, and one that is never closed costs only its own line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabinsight.operators.lookup import Lookup
-from tabinsight.operators.ordering import sum_before
-from tabinsight.runtime import stored
-from tabinsight.sources.csv_uploads import typed_records
+from tabinsight.sources.csv_uploads import miscounted, typed_records
+from tabinsight.sources.record_borders import FIELD, WELL_FORMED, cut_records
 from tabinsight.sources.schemas import Field
 from tabinsight.sources.uploads import UnusableFile, header_positions
 
-_FIELD = r'(?:"(?:[^"]|"")*+"|[^",]*+)'
 
+class CsvFile(NamedTuple):
+    """A file's headers, and its records: ``record_no``, ``byte_offset``, ``texts`` and, if it is bad, a ``reason``.
 
-def read_large_csv(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
-    """One row per record after the header: ``row_no`` from 0 in file order, the typed ``fields`` and a ``reason``.
-
-    The file is UTF-8 with LF or CRLF line ends, doubled quotes and its headers on the first line. Empty lines are
-    skipped and empty fields are null. A bad record has a reason. A missing header or an unclosed quote is an error.
+    The header is record 0. Empty lines are skipped.
     """
+
+    titles: list[str]
+    records: DataFrame
+
+
+def open_csv(spark: SparkSession, path: str) -> CsvFile:
+    """Cut a file into records and fields, which all stay text. A file without a readable header is an error."""
     lines = spark.read.text(path, lineSep="\n")
     if len(lines.inputFiles()) > 1:
         raise ValueError(f"Expected one file at {path}.")
-    first = lines.where("_metadata.file_block_start = 0").select(_split(F.col("value"))).first()
-    titles = first[0] if first else []
-    positions = header_positions(list(enumerate(titles)), [field.header for field in fields])
+    records, first = map(_with_fields, cut_records(lines))
+    header = first.where(F.isnull("reason")).collect()
+    if not header:
+        raise UnusableFile("no readable header")
+    titles = header[0].texts
+    reason = F.coalesce("reason", miscounted(F.array_size("texts") - len(titles)))
+    return CsvFile(titles, records.withColumn("reason", reason))
 
-    records = _records(lines).where("record_no > 0").withColumn("fields", _split(F.col("value")))
-    readable = F.is_valid_utf8("value") & F.col("value").rlike(rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z")
-    texts = records.select(
-        (F.col("record_no") - 1).alias("row_no"),
-        (F.size("fields") - len(titles)).alias("surplus_fields"),
-        F.array(*[F.get("fields", at) for at in positions]).alias("texts"),
-        F.when(~readable, "broken quoting or encoding").alias("reason"),
-    )
-    return typed_records(texts, fields)
+
+def read_large_csv(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
+    """One row per record after the header: ``row_no`` from 0 in file order, the typed ``fields`` and a ``reason``.
+
+    Empty fields are null. A bad record has a reason, and a missing header is an error.
+    """
+    titles, records = open_csv(spark, path)
+    positions = header_positions(list(enumerate(titles)), [field.header for field in fields])
+    texts = F.array(*[F.get("texts", at) for at in positions]).alias("texts")
+    rows = records.where("record_no > 0").select((F.col("record_no") - 1).alias("row_no"), texts, "reason")
+    return typed_records(rows, fields)
 
 
-def _split(record: Column) -> Column:
+def _with_fields(records: DataFrame) -> DataFrame:
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    ended = F.concat(F.regexp_replace(record, r"\r\z", ""), F.lit(","))
-    return F.transform(F.regexp_extract_all(ended, F.lit(rf"\G({_FIELD}),"), 1), unquoted)
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """Each record's text as ``value``, and its ``record_no`` from 0."""
-    block = Window.partitionBy("block").orderBy("place")
-    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = lines.select(
-        "value",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-    ).withColumn("parity", sum_before("quotes", block) % 2)
-    filled = ~F.col("value").isin("", "\r")
-    starts = {f"starts_{parity}": F.count_if(filled & (F.col("parity") == parity)).over(so_far) for parity in (0, 1)}
-    counted = stored(placed.withColumns(starts), "csv-lines")
-
-    # One row per block of the file is all that meets in a single task.
-    totals = counted.groupBy("block").agg(F.sum("quotes").alias("all_quotes"), *[F.max(n).alias(n) for n in starts])
-    started = F.when(F.col("entry") == 0, F.col("starts_0")).otherwise(F.col("starts_1"))
-    entered = totals.withColumn("entry", sum_before("all_quotes", Window.orderBy("block")) % 2).withColumn("n", started)
-    earlier = sum_before("n", Window.orderBy("block")).alias("earlier")
-    blocks = Lookup(entered.select("block", "entry", "all_quotes", earlier), ["block"])
-    if blocks.table.agg(F.sum("all_quotes") % 2).first()[0]:
-        raise UnusableFile("broken quoting: a quote is never closed")
-
-    outside = F.col("parity") == F.col("entry")
-    numbered = blocks.attach(counted, hot_keys=False).where(filled | ~outside)
-    numbered = numbered.withColumn("record_no", F.col("earlier") + started - 1)
-    whole = outside & (F.col("quotes") % 2 == 0)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "place", "value")))["value"], "\n")
-    of_several_lines = numbered.where(~whole).groupBy("record_no").agg(joined)
-    return numbered.where(whole).select("record_no", "value").union(of_several_lines)
+    value = F.col("value")
+    quoted = F.transform(F.regexp_extract_all(F.concat(value, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1), unquoted)
+    texts = F.when(value.contains('"'), quoted).otherwise(F.split(value, ","))
+    readable = F.is_valid_utf8(value) & (~value.contains('"') | value.rlike(WELL_FORMED))
+    return records.withColumns({"texts": texts, "reason": F.when(~readable, "broken quoting or encoding")}).drop(value)

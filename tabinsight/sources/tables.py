@@ -23,11 +23,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """CSV files with a header and doubled quotes. Without a schema, an extra pass infers the types."""
-    return spark.read.csv(path, schema, header=True, inferSchema=schema is None, escape='"', multiLine=True)
-
-
 def read_uploads(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The files below ``path`` as a table of uploads, one row per file, identified by its path."""
     files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)

@@ -8,7 +8,7 @@ from tabinsight.cli import main
 from tabinsight.plans.salary.jobs import ingest_salary_files, load_salary_csv
 from tabinsight.plans.sessions.jobs import ingest_workbooks, write_session_report
 from tabinsight.sources.schemas import SALARY_FIELDS, UPLOAD_SCHEMA
-from tabinsight.sources.tables import literal_table, read_csv
+from tabinsight.sources.tables import literal_table
 from tabinsight.sources.uploads import UnusableFile
 from tests.support.compare import assert_rows, csv_records, rows_of
 from tests.support.tables import ERROR_CELL, SESSION_CELLS, SESSION_HEADERS, day, workbook
@@ -98,20 +98,12 @@ def test_csv_records_are_typed_or_quarantined(spark, output):
     }
 
 
-@pytest.fixture
-def tiny_blocks(spark):
-    """Cut even a small file into many blocks, some of which begin inside quotes."""
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 64)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 def test_one_large_file_keeps_its_order_across_blocks(spark, tmp_path, output, tiny_blocks):
     titles = ['a\n\n"b",1,2\n' * 20, " back\\slash\\", "cr\rlf\r\n", '"', "\n", "£5 é \U0001f600", None] * 3
     quoted = ['"{}"'.format(title.replace('"', '""')) if title else "" for title in titles]
     records = [f"{title},,Mid,{at},EUR,-1,2024" for at, title in enumerate(quoted)]
     path = tmp_path / "pay.csv"
-    lines = [f"{SALARY_HEADER}\r", *records, "", ",,,,,,\r", 'a"b",,,,,,', ",,,85k,,,"]
+    lines = [f"{SALARY_HEADER}\r", *records, "", ",,,,,,\r", '"a"b,,,,,,', ",,,85k,,,"]
     path.write_bytes("\n".join(lines).encode("utf-8-sig"))
     expected = [(at, title, None, "Mid", at, "EUR", -1, 2024) for at, title in enumerate(titles)]
     assert_rows(load_salary_csv(str(path), output), [*expected, (21, *[None] * 7)])
@@ -120,11 +112,14 @@ def test_one_large_file_keeps_its_order_across_blocks(spark, tmp_path, output, t
 
 
 def test_one_large_file_without_records_headers_or_a_closing_quote(spark, tmp_path, output):
-    for name, content in {"header": SALARY_HEADER, "open": f'{SALARY_HEADER}\n"a,,,,,,\n', "other": "a,b\n"}.items():
+    contents = {"header": SALARY_HEADER, "open": f'{SALARY_HEADER}\n"a,,,,,,\nb,,,,,,', "other": "a,b\n", "empty": ""}
+    for name, content in contents.items():
         (tmp_path / f"{name}.csv").write_text(content)
     main(["load-salary-csv", "--input", str(tmp_path / "header.csv"), "--output", output.root])
     assert spark.read.parquet(output.path("records")).isEmpty()
-    for name, reason in (("open", "never closed"), ("other", "missing headers")):
+    assert_rows(load_salary_csv(str(tmp_path / "open.csv"), output), [(1, "b", *[None] * 6)])
+    assert_rows(spark.read.parquet(output.path("quarantine")), [(0, "broken quoting or encoding")])
+    for name, reason in (("empty", "no readable header"), ("other", "missing headers")):
         with pytest.raises(UnusableFile, match=reason):
             load_salary_csv(str(tmp_path / f"{name}.csv"), output)
 
@@ -133,7 +128,8 @@ def test_text_reads_back_from_written_csv(spark, output):
     texts = ['a, "b"', " padded ", "two\nlines", "cr\rlf\r\n", "lone\rcr", "back\\slash\\", "£5 é", "#first", None]
     rows = list(enumerate(texts))
     output.write_csv("texts", literal_table(spark, rows, "id int, text string"))
-    assert_rows(read_csv(spark, output.path("texts")), rows)
+    read = spark.read.csv(output.path("texts"), "id int, text string", header=True, escape='"', multiLine=True)
+    assert_rows(read, rows)
     assert csv_records(output.path("texts"), ["id", "text"]) == [(str(at), text or "") for at, text in rows]
 
 
