@@ -5,7 +5,7 @@ The same tree deals points to Spark tasks and, within a task, to blocks small en
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -20,6 +20,9 @@ class KdTree:
     The cells cover all of space. Node 0 is the root, and a cell is named by its node.
     """
 
+    # A node is cut along an axis, on which it reaches from low to high. Its children are ``child`` and the next node.
+    CUT_FIELDS = ("node", "axis", "low", "at", "high", "child")
+
     def __init__(self, points: np.ndarray, cell_points: int):
         self._cuts = {}
         pending = [(0, points, {})]
@@ -41,6 +44,17 @@ class KdTree:
             pending.append((child, members[below], {**bounds, axis: (low, at)}))
             pending.append((child + 1, members[~below], {**bounds, axis: (at, high)}))
 
+    @classmethod
+    def from_cuts(cls, cuts: Iterable[tuple]) -> KdTree:
+        """The tree that ``cuts`` gave these rows."""
+        tree = cls(np.empty((0, 0)), 0)
+        tree._cuts = {node: tuple(cut) for node, *cut in cuts}
+        return tree
+
+    def cuts(self) -> list[tuple]:
+        """The tree as rows of ``CUT_FIELDS``."""
+        return [(node, *cut) for node, cut in self._cuts.items()]
+
     def cells_near(self, points: np.ndarray, radii: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell with the indexes of the points that lie in it, or closer to it than their radius."""
         limits = np.zeros(len(points)) if radii is None else radii**2 * (1 + _ROUNDING)
@@ -58,6 +72,11 @@ class KdTree:
                 if near.any():
                     pending.append((child + side, indexes[near], np.where(inside, gaps, across)[near]))
 
+    def visits(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``cells_near`` as pairs: the indexes of the points, and the cell that goes with each."""
+        cells, indexes = zip(*self.cells_near(points, radii))
+        return np.concatenate(indexes), np.repeat(cells, list(map(len, indexes)))
+
     def home_cells(self, points: np.ndarray) -> np.ndarray:
         """The cell that each point lies in."""
         homes = np.empty(len(points), np.int32)

@@ -1,7 +1,7 @@
 """Nearest neighbours by Euclidean distance, without comparing all pairs.
 
 1. Surplus copies of a vector are set aside, since their neighbours are simply other copies.
-2. A k-d tree learned from a sample deals the other rows to cells of about equal size.
+2. An index of k-d trees deals the other rows to cells of about equal size.
 3. Each row finds its neighbours within its cell, which bounds how far the true ones can be.
 4. It then visits only the cells that come closer than that bound, and keeps the best of all.
 """
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabinsight.functions.draws import SEED, draw_uniform
 from tabinsight.functions.matrices import to_lists, to_matrix
+from tabinsight.operators.cell_index import CellIndex
 from tabinsight.operators.kdtree import KdTree, nearest_points
 from tabinsight.operators.lookup import Lookup
 from tabinsight.runtime import checkpoint
@@ -31,7 +31,6 @@ MIN_CELL_ROWS, MAX_CELL_ROWS = 2_000, 100_000
 LOT_ROWS = 200_000
 
 _FEW_CELLS = 16
-_SAMPLE_PER_CELL = 32
 _FOUND = "id bigint, neighbour_id array<bigint>, distance array<double>"
 
 
@@ -64,62 +63,33 @@ def _among_copies(rows: DataFrame, points: DataFrame, count: int) -> DataFrame:
 
 
 def _search(points: DataFrame, size: int, count: int, reach: float) -> DataFrame:
+    """The exact search finds the same neighbours under any index; the approximate one may miss a few others."""
     cells = max(math.ceil(size / MAX_CELL_ROWS), min(size // MIN_CELL_ROWS, _FEW_CELLS), 1)
-    tree = _learn_cells(points, size, cells)
-
-    @F.arrow_udf("int")
-    def home_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(tree.home_cells(to_matrix(vectors)))
+    index, housed = CellIndex.build(points, size, cells, MAX_CELL_ROWS, LOT_ROWS)
+    top = index.top
 
     def search_home(residents: pa.Table) -> pa.Table:
-        return _search_home(residents, tree, count, reach)
+        return _search_home(residents, top, count, reach)
 
     def search_abroad(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         return _search_abroad(visitors, residents, count, reach)
 
-    housed = points.withColumn("cell", home_cell("vector")).repartition(cells, "cell").groupBy("cell")
-    home_schema = f"{_FOUND}, vector array<double>, cell int, radius double, to_visit array<int>"
-    home = checkpoint(housed.applyInArrow(search_home, home_schema))
+    home_schema = f"{_FOUND}, vector array<double>, cell bigint, radius double, to_visit array<bigint>"
+    home = checkpoint(housed.repartition(cells, "cell").groupBy("cell").applyInArrow(search_home, home_schema))
     found = home.select("id", "neighbour_id", "distance")
 
     if cells > 1:
-        visits = home.select("id", "vector", "radius", F.explode("to_visit").alias("cell"))
-        lots = Lookup(visits.groupBy("cell").agg(F.ceil(F.count("*") / LOT_ROWS).alias("lots")), ["cell"])
-        visitors = lots.attach(visits).withColumn("lot", F.pmod(F.xxhash64("id"), "lots"))
-        residents = lots.attach(home).select(
-            F.col("cell").alias("host_cell"),
-            F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("host_lot"),
-            F.col("id").alias("host_id"),
-            F.col("vector").alias("host_vector"),
-        )
-        meetings = (
-            visitors.repartition(cells, "cell", "lot")
-            .groupBy("cell", "lot")
-            .cogroup(residents.repartition(cells, "host_cell", "host_lot").groupBy("host_cell", "host_lot"))
-        )
-        found = found.unionByName(meetings.applyInArrow(search_abroad, _FOUND))
+        near = home.select("id", "vector", "radius", F.col("cell").alias("home"), F.explode("to_visit").alias("cell"))
+        visits = index.refine(near, reach).where("cell != home")
+        found = found.unionByName(index.meet(visits, home.select("cell", "id", "vector"), search_abroad, _FOUND))
 
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
     candidates = found.select("id", F.inline(F.arrays_zip("neighbour_id", "distance")))
     return candidates.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= count)
 
 
-def _learn_cells(points: DataFrame, size: int, cells: int) -> KdTree:
-    """A tree of about ``cells`` cells, balanced on a sample.
-
-    The exact search finds the same neighbours under any tree. In the approximate one, the borders decide which
-    few are missed, within the same bound on distances.
-    """
-    if cells == 1:
-        return KdTree(np.empty((0, 0)), _SAMPLE_PER_CELL)
-    sampled = draw_uniform("cells", SEED, "id") < cells * _SAMPLE_PER_CELL / size
-    sample = points.where(sampled).toArrow().sort_by("id")
-    # Halving stops anywhere between the limit and half of it, so the limit lies above the mean size.
-    return KdTree(to_matrix(sample["vector"]), _SAMPLE_PER_CELL * 3 // 2)
-
-
 def _search_home(residents: pa.Table, tree: KdTree, count: int, reach: float) -> pa.Table:
-    """Each row's neighbours within its cell, and the other cells that may hold nearer ones."""
+    """Each row's neighbours within its cell, and the cells of the top tree that may hold nearer ones."""
     residents = residents.sort_by("id")
     points, radii = to_matrix(residents["vector"]), np.full(len(residents), np.inf)
     query, point, distance = nearest_points(points, radii, points, count + 1, reach)
@@ -127,11 +97,7 @@ def _search_home(residents: pa.Table, tree: KdTree, count: int, reach: float) ->
     lengths = np.bincount(query, minlength=len(points))
     radii[lengths >= count] = distance[np.cumsum(lengths)[lengths >= count] - 1]
 
-    near = list(tree.cells_near(points, reach * radii))
-    visitor = np.concatenate([indexes for _, indexes in near])
-    cell = np.concatenate([np.full(len(indexes), cell, np.int32) for cell, indexes in near])
-    abroad = cell != residents["cell"][0].as_py()
-    visitor, cell = visitor[abroad], cell[abroad]
+    visitor, cell = tree.visits(points, reach * radii)
     return pa.table(
         {
             "id": residents["id"],
