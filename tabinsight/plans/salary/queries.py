@@ -12,10 +12,14 @@ from tabinsight.operators.outliers import Fences, drop_outliers
 from tabinsight.operators.profile import table_profile
 from tabinsight.operators.roc import roc_auc, roc_curve
 from tabinsight.operators.sampling import train_test_split
-from tabinsight.plans.salary import distribution, jobs, models
+from tabinsight.plans.salary import benchmarks, distribution, jobs, models
 from tabinsight.plans.salary.dataset import Salaries
+from tabinsight.sources.csv_uploads import parse_csv_files
+from tabinsight.sources.inference import load_inferred_uploads
+from tabinsight.sources.schemas import SALARY_FIELDS
 from tabinsight.sources.sinks import OutputFolder
 from tabinsight.sources.tables import read_table
+from tabinsight.sources.uploads import good_records
 
 # Fewer records leave too little in each neighbourhood for a local line to mean anything.
 MIN_SMOOTHED_RECORDS = 10
@@ -29,6 +33,12 @@ def salary_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_salary_files(uploads, OutputFolder.fresh(spark, "salary-ingest"))
 
 
+def salary_csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every uploaded CSV file without a declared schema, and return what was inferred for each column."""
+    uploads = read_table(spark, data_dir, "salary_uploads")
+    return load_inferred_uploads(uploads, OutputFolder.fresh(spark, "salary-inferred"))
+
+
 def salary_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole salary job on the uploaded files and return its one-row summary."""
     uploads = read_table(spark, data_dir, "salary_uploads")
@@ -110,6 +120,12 @@ def salary_level_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.level_trends(_prepared(spark, data_dir))
 
 
+def salary_source_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay benchmarks of the stored records beside those of the uploads, with the groups that only one of them has."""
+    uploaded = good_records(parse_csv_files(read_table(spark, data_dir, "salary_uploads"), SALARY_FIELDS))
+    return benchmarks.compare_sources(_records(spark, data_dir), uploaded)
+
+
 def high_salary_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelled chance of high pay per expertise level, and how well it separates the records."""
     counts = models.high_pay_counts(_prepared(spark, data_dir).rows)
