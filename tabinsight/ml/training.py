@@ -93,12 +93,16 @@ class TrainingSet:
         counts = {cell: size for cell, size in self.counts.items() if cell[0] != fold}
         return self.derived(fold, lambda: replace(self, rows=self.rows.where(F.col("fold") != fold), counts=counts))
 
+    def with_rows(self, frame: DataFrame, key: Sequence[str]) -> TrainingSet:
+        """Rows made from these, whose fits take turns with the fits of these."""
+        return replace(TrainingSet.of(frame, key, self.tree_rows), _turns=self._turns)
+
     def for_trees(self) -> TrainingSet:
         """At most ``tree_rows`` rows, in the proportions of the classes."""
 
         def draw() -> TrainingSet:
             drawn = exact_draw(self.rows, self.key, partial(apportion, self.tree_rows), "label", "tree rows")
-            return replace(TrainingSet.of(self.rows.where(drawn), self.key, self.tree_rows), _turns=self._turns)
+            return self.with_rows(self.rows.where(drawn), self.key)
 
         return self if self.size <= self.tree_rows else self.derived("tree rows", draw)
 

@@ -22,6 +22,8 @@ from tabinsight.runtime import checkpoint
 NUMERIC_FEATURES = (*MEASURES, "weekend")
 SKEWED_FEATURES = (*DURATIONS, "page_values")
 CATEGORICAL_FEATURES = ("month_name", "visitor_type")
+# The cookie has too many values for dense features.
+SPARSE_FEATURES = (*CATEGORICAL_FEATURES, "visitor_id")
 # The features whose training and test distributions are compared.
 WATCHED_FEATURES = ("product_related_duration", "page_values", "bounce_rates", "exit_rates")
 

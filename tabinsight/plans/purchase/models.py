@@ -18,6 +18,7 @@ from tabinsight.ml.svm import SupportVectorMachine
 from tabinsight.ml.training import Learner, TrainingSet
 from tabinsight.ml.trees import BoostedTrees, DecisionTree, RandomForest
 from tabinsight.ml.tuning import best_trial, grid_search
+from tabinsight.operators.alignment import align_summaries
 from tabinsight.operators.metrics import BINARY_COUNTS, binary_metrics
 from tabinsight.operators.roc import roc_auc
 from tabinsight.plans.purchase.dataset import PurchaseData, align_requests
@@ -76,7 +77,8 @@ def compare(predictions: DataFrame) -> DataFrame:
     counts = binary_metrics(predictions, "label", "prediction", ["model"])
     areas = roc_auc(predictions, "label", "score", ["model"]).select("model", "roc_auc")
     test_rows = sum(map(F.col, BINARY_COUNTS)).alias("test_rows")
-    return counts.join(areas, "model").select("model", test_rows, *BINARY_COUNTS, *SCORE_NAMES)
+    scores = align_summaries({"counts": counts, "areas": areas}, ["model"])
+    return scores.select("model", test_rows, *BINARY_COUNTS, *SCORE_NAMES)
 
 
 def tune(data: PurchaseData, name: str, grid: Sequence[Learner], model_folder: str) -> DataFrame:

@@ -37,6 +37,11 @@ def purchase_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_and_compare(_sessions(spark, data_dir), OutputFolder.fresh(spark, "purchase-prediction"))
 
 
+def purchase_retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune the forest with balancing and scaling inside every fold, publish it, and return each fold's counts."""
+    return jobs.retrain_forest(_sessions(spark, data_dir), OutputFolder.fresh(spark, "purchase-retraining"))
+
+
 def purchase_score_new_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a forest, then tell with the saved copy which new visits will end in a purchase."""
     output = OutputFolder.fresh(spark, "visit-scoring")
@@ -85,6 +90,11 @@ def purchase_features_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encoded(spark, data_dir).scaled().rows.select("session_id", "label", "features")
 
 
+def session_sparse_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month, visitor type and cookie of every session as the positions of its ones in a stored vocabulary."""
+    return jobs.encode_sparse(_sessions(spark, data_dir), OutputFolder.fresh(spark, "sparse-sessions"))
+
+
 def new_visit_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incomplete scoring requests in the layout and on the scale of the training features."""
     data = _encoded(spark, data_dir).scaled()

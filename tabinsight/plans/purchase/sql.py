@@ -56,6 +56,20 @@ SELECT request_id, count(x) = count(*) AS valid,
        CASE WHEN count(x) = count(*) THEN list((x - mean) / scale ORDER BY place) END AS features
 FROM amounts JOIN scaler USING (place) GROUP BY request_id"""
 
+SESSION_SPARSE_ONE_HOT = f"""{_ENCODED},
+vocabulary AS (
+    SELECT *, row_number() OVER (ORDER BY part, text, number) - 1 AS place
+    FROM (SELECT 1 AS part, month_name AS text, NULL AS number FROM complete
+          UNION SELECT 2, visitor_type, NULL FROM complete UNION SELECT 3, NULL, visitor_id FROM complete)
+    WHERE text IS NOT NULL OR number IS NOT NULL
+)
+SELECT session_id, (SELECT count(*) FROM vocabulary) AS width,
+       [one FOR one IN [m.place, t.place, v.place] IF one IS NOT NULL] AS positions
+FROM shop_sessions
+LEFT JOIN (FROM vocabulary WHERE part = 1) m ON m.text = month_name
+LEFT JOIN (FROM vocabulary WHERE part = 2) t ON t.text = visitor_type
+LEFT JOIN vocabulary v ON v.number = visitor_id"""
+
 SESSION_STRATIFIED_FOLDS = """
 SELECT session_id, revenue, row_number() OVER class - 1 AS class_position, (ntile(3) OVER class - 1)::INT AS fold
 FROM shop_sessions WHERE revenue IS NOT NULL WINDOW class AS (PARTITION BY revenue ORDER BY session_id)"""
