@@ -25,14 +25,19 @@ def latest_products(pages: DataFrame) -> DataFrame:
     return _as_products(latest.select("url", "shown.*", F.col("n").alias("good_fetches")), "good_fetches")
 
 
-def merge_catalogue(pages: DataFrame) -> DataFrame:
-    """The latest state of every product page, with prices as numbers and absent texts as nulls.
+def latest_extracts(pages: DataFrame) -> DataFrame:
+    """What the latest successful fetch of every product page shows, with the texts for missing elements.
 
     The latest fetch of each URL is chosen without reading any page, and only that one is parsed.
     """
     usable = pages.where(succeeded() & F.col("layout").isin(*LAYOUTS))
     latest = Lookup(usable.groupBy("url").agg(F.max(recency()).fetch_id.alias("fetch_id")), ["url", "fetch_id"])
-    return _as_products(extract_all(latest.attach(usable, "semi", hot_keys=False)))
+    return extract_all(latest.attach(usable, "semi", hot_keys=False))
+
+
+def merge_catalogue(pages: DataFrame) -> DataFrame:
+    """The latest state of every product page, with prices as numbers and absent texts as nulls."""
+    return _as_products(latest_extracts(pages))
 
 
 def _as_products(extracted: DataFrame, *also: str) -> DataFrame:

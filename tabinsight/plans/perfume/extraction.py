@@ -75,13 +75,14 @@ def _fields_b() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Layout:
-    """A retailer's pages: the elements to read, and the product fields made of them, in export order."""
+    """A retailer's pages: the elements to read, the product fields in export order, and the export's name."""
 
     rules: Mapping[str, Element]
     fields: Callable[[], dict[str, Column]]
+    file_name: str
 
 
-LAYOUTS = {"a": Layout(_A_RULES, _fields_a), "b": Layout(_B_RULES, _fields_b)}
+LAYOUTS = {"a": Layout(_A_RULES, _fields_a, "perfumes.csv"), "b": Layout(_B_RULES, _fields_b, "perfumes_data.csv")}
 
 
 def extract_layout(pages: DataFrame, layout: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabinsight.operators.alignment import FOUND_IN, align_rows, only_side
+
 
 def succeeded() -> Column:
     """Whether a fetch was a plain success. Other codes of the 200 range may hold a partial or cached page."""
@@ -26,13 +28,20 @@ def backlog(crawl_list: DataFrame, pages: DataFrame) -> DataFrame:
 
     Both sides are reduced to one row per URL first, so a much-watched page cannot skew the join.
     """
-    listed = crawl_list.groupBy("url").agg(
-        F.min("entry_id").alias("first_entry_id"), F.count("*").alias("times_listed")
-    )
     tried = pages.groupBy("url").agg(
         F.count("*").alias("attempts"),
         F.max_by("status_code", recency()).alias("last_status_code"),
         F.bool_or(succeeded()).alias("done"),
     )
-    waiting = listed.join(tried, "url", "left").where(~F.col("done").eqNullSafe(True))
+    waiting = _listed(crawl_list).join(tried, "url", "left").where(~F.col("done").eqNullSafe(True))
     return waiting.drop("done").fillna(0, ["attempts"])
+
+
+def audit(crawl_list: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every fetch beside its URL's place in the crawl list, with the unlisted fetches and the URLs never fetched."""
+    fetched = pages.select("url", "fetch_id", "status_code")
+    return align_rows(fetched, _listed(crawl_list), ["url"], ("fetched", "listed")).withColumn(FOUND_IN, only_side())
+
+
+def _listed(crawl_list: DataFrame) -> DataFrame:
+    return crawl_list.groupBy("url").agg(F.min("entry_id").alias("first_entry_id"), F.count("*").alias("times_listed"))

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabinsight.operators.lookup import Lookup
 from tabinsight.operators.metrics import regression_metrics
 from tabinsight.operators.sampling import split_rows, train_test_split
 from tabinsight.plans.perfume import matching, pricing
-from tabinsight.plans.perfume.catalogue import annotate_allergens, merge_catalogue
-from tabinsight.plans.perfume.extraction import extract_layout
-from tabinsight.plans.perfume.fetches import failures
+from tabinsight.plans.perfume.catalogue import annotate_allergens, latest_extracts, merge_catalogue
+from tabinsight.plans.perfume.extraction import LAYOUTS, NOT_FOUND, extract_layout
+from tabinsight.plans.perfume.fetches import failures, succeeded
 from tabinsight.runtime import checkpoint, run_together
+from tabinsight.sources.large_csv import open_csv
+from tabinsight.sources.single_file import write_csv_file
 from tabinsight.sources.sinks import OutputFolder
 
 TEST_SHARE = Fraction(3, 10)
@@ -33,6 +35,30 @@ def export_products(pages: DataFrame, output: OutputFolder, layout: str) -> Data
     return products
 
 
+def export_crawl_list(crawl_list: DataFrame, pages: DataFrame, output: OutputFolder) -> DataFrame:
+    """Deliver each retailer's listed products as one CSV file in list order, and return the files' records.
+
+    Every entry gives a record from the latest successful fetch of its URL, also a repeated entry. The others are
+    written to ``unanswered_entries``. A returned record has its file, its number from 1 and its byte offset there.
+    """
+    products = Lookup(latest_extracts(pages), ["url"])
+    listed = checkpoint(products.attach(crawl_list.select("entry_id", "url")))
+    answered = Lookup(pages.where(succeeded()).select("url").distinct(), ["url"])
+
+    def deliver(code: str) -> DataFrame:
+        name, columns = LAYOUTS[code].file_name, {field: field for field in LAYOUTS[code].fields()}
+        write_csv_file(listed.where(F.col("layout") == code), output.path(name), columns, ["entry_id"])
+        titles, records = open_csv(output.spark, output.path(name))
+        texts = {title: F.get("texts", at) for at, title in enumerate(titles)}
+        fields = [texts.get(field, F.lit(None)).cast("string").alias(field) for field in NOT_FOUND]
+        places = F.lit(name).alias("file_name"), "record_no", "byte_offset"
+        return records.where("record_no > 0").select(*places, *fields)
+
+    report = partial(output.write_table, "unanswered_entries", answered.attach(crawl_list, "anti"))
+    _, *files = run_together(output.spark, [report, *[partial(deliver, code) for code in LAYOUTS]])
+    return reduce(DataFrame.union, files)
+
+
 def write_catalogue(pages: DataFrame, output: OutputFolder) -> DataFrame:
     """Write and return the ``catalogue`` of both retailers."""
     return output.write_table("catalogue", merge_catalogue(pages))
@@ -46,8 +72,8 @@ def write_annotated_catalogue(pages: DataFrame, terms: DataFrame, output: Output
 def predict_prices(pages: DataFrame, terms: DataFrame, output: OutputFolder) -> DataFrame:
     """Learn embeddings and a price model from the training products, and return every product's prediction.
 
-    Beside the catalogue, it writes ``embeddings``, ``price_model``, ``allergen_terms``, ``predictions`` and
-    ``test_scores``.
+    Beside the catalogue, it writes ``embeddings``, ``predictions`` and ``test_scores``. The folder ``price_model``
+    gets the model with its embeddings and allergen list, which replace the earlier ones together.
     """
     annotated = write_annotated_catalogue(pages, terms, output).withColumnRenamed("price_min", "price")
     usable = annotated.where((F.col("price") > 0) & (F.col("ingredient_count") > 0))
@@ -60,8 +86,7 @@ def predict_prices(pages: DataFrame, terms: DataFrame, output: OutputFolder) ->
     predictions = output.write_table("predictions", model.transform(inputs).select(*reported, "predicted_price"))
     scores = regression_metrics(split_rows(predictions, "test"), "price", "predicted_price")
     writes = [
-        partial(model.write().overwrite().save, output.path("price_model")),
-        partial(output.write_table, "allergen_terms", terms),
+        partial(pricing.PriceBundle(terms, embeddings, model).save, output.path("price_model")),
         partial(output.write_table, "test_scores", scores),
     ]
     run_together(output.spark, writes)
@@ -73,10 +98,8 @@ def score_prices(pages: DataFrame, output: OutputFolder, model_folder: str) -> D
 
     It writes their catalogue and returns ``scored_products``. A product without ingredients gets no estimate.
     """
-    spark, saved = output.spark, OutputFolder(output.spark, model_folder)
-    products = write_annotated_catalogue(pages, spark.read.parquet(saved.path("allergen_terms")), output)
-    inputs = pricing.with_composition(products, spark.read.parquet(saved.path("embeddings")))
-    model = PipelineModel.load(saved.path("price_model"))
+    terms, embeddings, model = pricing.PriceBundle.load(output.spark, f"{model_folder}/price_model")
+    inputs = pricing.with_composition(write_annotated_catalogue(pages, terms, output), embeddings)
     scored = model.transform(inputs.withColumn("allergens", F.coalesce("allergens", F.array()))).select(
         "url",
         F.col("price_min").alias("price"),

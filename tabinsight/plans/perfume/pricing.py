@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabinsight.ml.embeddings import DIMENSIONS, embed_sentences, learn_embeddings
@@ -14,6 +16,7 @@ from tabinsight.ml.features import MAX_FEATURES
 from tabinsight.operators.lookup import collect_bounded
 from tabinsight.plans.perfume.catalogue import ingredient_rows
 from tabinsight.runtime import checkpoint
+from tabinsight.sources.versions import VersionedFolder
 
 # Rarer ingredients are mostly typos.
 MIN_PRODUCTS = 5
@@ -22,6 +25,25 @@ MIN_PRODUCTS = 5
 _RIDGE_PRODUCTS = 50
 
 
+class PriceBundle(NamedTuple):
+    """A price model with the allergen list and the embeddings that its weights refer to."""
+
+    terms: DataFrame
+    embeddings: DataFrame
+    model: PipelineModel
+
+    def save(self, folder: str) -> str:
+        """Replace the folder's bundle as a whole, and return the new version."""
+        writers = [self.terms.write.parquet, self.embeddings.write.parquet, self.model.save]
+        return VersionedFolder(self.terms.sparkSession, folder).publish(dict(zip(self._fields, writers)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PriceBundle:
+        """The bundle of the last complete save."""
+        terms, embeddings, model = map(VersionedFolder(spark, folder).parts().get, cls._fields)
+        return cls(spark.read.parquet(terms), spark.read.parquet(embeddings), PipelineModel.load(model))
+
+
 def embed_ingredients(products: DataFrame) -> DataFrame:
     """An ``embedding`` per common ``ingredient``, reading each list as a sentence, with its ``products``."""
     embeddings = learn_embeddings(checkpoint(_occurrences(products)), MIN_PRODUCTS)

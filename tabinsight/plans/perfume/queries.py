@@ -29,6 +29,12 @@ def extract_products_b(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_products(_pages(spark, data_dir), OutputFolder.fresh(spark, "products-b"), "b")
 
 
+def crawl_list_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver each retailer's listed products as a single CSV file, and return the records as read back."""
+    tables = read_table(spark, data_dir, "crawl_list"), _pages(spark, data_dir)
+    return jobs.export_crawl_list(*tables, OutputFolder.fresh(spark, "crawl-export"))
+
+
 def perfume_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole perfume job and return each product's actual and predicted price."""
     output = OutputFolder.fresh(spark, "perfume-prices")
@@ -51,6 +57,11 @@ def crawl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.backlog(read_table(spark, data_dir, "crawl_list"), _pages(spark, data_dir))
 
 
+def crawl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetch beside its crawl list entries, showing what was fetched unasked and what was never tried."""
+    return fetches.audit(read_table(spark, data_dir, "crawl_list"), _pages(spark, data_dir))
+
+
 def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field is found per retailer. A sudden fall means that its markup has changed."""
     return extraction.coverage(extraction.extract_all(_pages(spark, data_dir)))

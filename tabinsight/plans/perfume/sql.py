@@ -10,3 +10,11 @@ FROM (SELECT url, min(entry_id) AS first_entry_id, count(*) AS times_listed FROM
 LEFT JOIN product_pages USING (url)
 WHERE url NOT IN (SELECT url FROM product_pages WHERE status_code = 200)
 GROUP BY ALL"""
+
+CRAWL_AUDIT = """
+SELECT url,
+       CASE WHEN fetch_id IS NULL THEN 'listed' WHEN times_listed IS NULL THEN 'fetched' ELSE 'both' END AS found_in,
+       fetch_id, status_code, first_entry_id, times_listed
+FROM product_pages
+FULL JOIN (SELECT url, min(entry_id) AS first_entry_id, count(*) AS times_listed FROM crawl_list GROUP BY url)
+USING (url)"""

@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from tabinsight.operators.html_fields import Element, extract_fields
 from tabinsight.plans.perfume import catalogue, extraction, jobs, matching, pricing, queries
@@ -156,13 +155,14 @@ def test_price_model_beats_the_mean_on_held_out_products_and_loads_again(spark,
 
     products = spark.read.parquet(output.path("annotated_products")).select("url", "ingredients", "allergens")
     unseen = literal_table(spark, [("new", "Unheard Of", [])], products.schema.toDDL())
-    inputs = pricing.with_composition(products.union(unseen), spark.read.parquet(output.path("embeddings")))
-    again = PipelineModel.load(output.path("price_model")).transform(inputs.dropna(subset="allergens"))
+    saved = pricing.PriceBundle.load(spark, output.path("price_model"))
+    inputs = pricing.with_composition(products.union(unseen), saved.embeddings)
+    again = saved.model.transform(inputs.dropna(subset="allergens"))
     prices = dict(again.select("url", "predicted_price").collect())
     assert [prices[url] for url in found.url] == list(found.predicted_price) and np.isfinite(prices["new"])
 
     trained_on = as_pandas(products).set_index("url").allergens[train.url]
-    flags = PipelineModel.load(output.path("price_model")).stages[1]
+    flags = saved.model.stages[1]
     assert flags.vocabulary == sorted(set(np.concatenate(trained_on.values)))
 
     scoring = OutputFolder(spark, output.path("scoring"))
