@@ -19,6 +19,7 @@ from tabinsight.plans.salary import jobs as salary
 from tabinsight.plans.sessions import jobs as sessions
 from tabinsight.queries import QUERIES
 from tabinsight.session import build_session
+from tabinsight.sources import inference
 from tabinsight.sources.sinks import OutputFolder
 from tabinsight.sources.tables import read_table, read_uploads, table_path
 from tabinsight.streaming import jobs as streaming
@@ -36,10 +37,14 @@ class Job:
 
 
 _LAYOUT = {"--layout": {"required": True, "choices": list(LAYOUTS), "help": "the retailer"}}
+_TREE_ROWS = {
+    "--tree-rows": {"type": int, "help": f"the most rows that a tree or forest is grown on (default {TREE_ROWS:,})"},
+}
 _TRAINING = {
     "--chosen": {"choices": list(UNTUNED), "help": "the model whose confusion matrix is written"},
-    "--tree-rows": {"type": int, "help": f"the most rows that a tree or forest is grown on (default {TREE_ROWS:,})"},
+    **_TREE_ROWS,
 }
+_VOCABULARY = {"--vocabulary-path": {"help": "the table 'vocabulary' of an earlier run, to use instead of a new one"}}
 _PRICE_MODEL = {"--model-folder": {"required": True, "help": "the output folder of 'perfume-prices'"}}
 _SAVED_MODEL = {
     "--model-folder": {"required": True, "help": "the folder 'models' of an earlier training run"},
@@ -51,12 +56,17 @@ JOBS = {
     "session-report": Job(sessions.write_session_report, ["session_workbooks"]),
     "design-efficiency": Job(efficiency.assess_design, ["shop_sessions"]),
     "train-purchase-models": Job(purchase.train_and_compare, ["shop_sessions"], _TRAINING),
+    "retrain-purchase-forest": Job(purchase.retrain_forest, ["shop_sessions"], _TREE_ROWS),
+    "encode-sparse-sessions": Job(purchase.encode_sparse, ["shop_sessions"], _VOCABULARY),
     "score-visits": Job(purchase.score_visits, ["new_visits"], _SAVED_MODEL),
     "ingest-salaries": Job(salary.ingest_salary_files, ["salary_uploads"]),
     "salary-report": Job(salary.write_salary_report, ["salary_uploads"]),
     "load-salary-csv": Job(salary.load_salary_csv),
     "salary-csv-report": Job(salary.write_salary_csv_report),
+    "infer-csv-files": Job(inference.load_inferred_uploads, ["salary_uploads"]),
+    "infer-large-csv": Job(inference.load_inferred_file),
     "export-products": Job(perfume.export_products, ["product_pages"], _LAYOUT),
+    "export-crawl-list": Job(perfume.export_crawl_list, ["crawl_list", "product_pages"]),
     "annotate-allergens": Job(perfume.write_annotated_catalogue, ["product_pages", "allergen_terms"]),
     "perfume-prices": Job(perfume.predict_prices, ["product_pages", "allergen_terms"]),
     "score-perfume-prices": Job(perfume.score_prices, ["seller_pages"], _PRICE_MODEL),
