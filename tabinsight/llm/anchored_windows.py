@@ -21,7 +21,6 @@ from tabinsight.llm.spelled_tokenizers import SpelledTokenizer
 
 A_ENDS, B_ENDS, BOTH_END = 1, 2, 3
 
-_ID_TYPE = np.dtype("<u4")
 # Marks the second tokenizer's ids in the key of a window.
 _B_FLAG = np.uint32(2**31)
 _KNOWN_WINDOWS = 400_000
@@ -33,11 +32,10 @@ class Runs(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
-    @classmethod
-    def unpacked(cls, column: pa.BinaryArray, kind: np.dtype) -> Runs:
-        """The numbers in a column of raw bytes."""
-        data, bounds = utf8(column)
-        return cls(data.view(kind), bounds // kind.itemsize)
+    def as_integers(self, count: int) -> Runs:
+        """Bytes read as so many little-endian integers of equal width."""
+        width = len(self.values) // count if count else 1
+        return Runs(self.values.view(f"<u{width}"), self.bounds // width)
 
     @property
     def lengths(self) -> np.ndarray:
@@ -58,8 +56,9 @@ class Alignments(NamedTuple):
     @classmethod
     def of(cls, rows: pa.RecordBatch) -> Alignments:
         """The alignments in rows with a column of raw bytes for each field."""
-        kinds = (_ID_TYPE, _ID_TYPE, np.dtype(np.uint8))
-        return cls(*(Runs.unpacked(rows[name].cast(pa.binary()), kind) for name, kind in zip(cls._fields, kinds)))
+        a, b, steps = (Runs(*utf8(rows[name].cast(pa.binary()))) for name in cls._fields)
+        a_count, b_count = (np.count_nonzero(steps.values != other) for other in (B_ENDS, A_ENDS))
+        return cls(a.as_integers(a_count), b.as_integers(b_count), steps)
 
     def linked_ids(self) -> tuple[np.ndarray, np.ndarray]:
         """The two ids of each step."""
@@ -91,7 +90,7 @@ class WindowAligner:
         """Align each text after a leading space. It has no tokens if it is empty or either side misspells it."""
         a, b = self._tokenise(texts)
         a_cuts, b_cuts = self._anchors(a, b)
-        keys = interleaved(a.values, a_cuts, b.values | _B_FLAG, b_cuts)
+        keys = interleaved(a.values.astype(np.uint32), a_cuts, b.values | _B_FLAG, b_cuts)
         steps, bounds = utf8(self._known(binaries(keys, a_cuts + b_cuts)))
         return Alignments(a, b, Runs(steps, bounds[np.searchsorted(a_cuts, a.bounds)]))
 
@@ -103,9 +102,10 @@ class WindowAligner:
             data, starts = utf8(tokenizer.spellings.take(ids))
             same = pc.equal(binaries(data, starts[bounds]), spaced.cast(pa.binary()))
             faithful &= same.to_numpy(zero_copy_only=False)
+        kinds = ["<u2" if len(sizes) <= 2**16 else "<u4" for sizes in self._sizes]
         return [
-            Runs(side.values[np.repeat(faithful, side.lengths)].astype(_ID_TYPE), bounds_of(side.lengths * faithful))
-            for side in sides
+            Runs(side.values[np.repeat(faithful, side.lengths)].astype(kind), bounds_of(side.lengths * faithful))
+            for side, kind in zip(sides, kinds)
         ]
 
     def _anchors(self, *sides: Runs) -> list[np.ndarray]:
@@ -120,7 +120,8 @@ class WindowAligner:
         return [tokens[votes[offsets] == len(sides)] for tokens, offsets in candidates]
 
     def _align_windows(self, keys: pa.BinaryArray) -> pa.BinaryArray:
-        ids, bounds = Runs.unpacked(keys, _ID_TYPE)
+        data, starts = utf8(keys)
+        ids, bounds = data.view(np.uint32), starts // _B_FLAG.itemsize
         is_a = ids < _B_FLAG
         a_ends, b_ends = bounds_of(self._sizes[0][ids[is_a]]), bounds_of(self._sizes[1][ids[~is_a] ^ _B_FLAG])
         ending = np.zeros(a_ends[-1] + 1, np.uint8)

@@ -131,8 +131,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a byte-level and a SentencePiece tokenizer align on every document, and how usual its links are."""
     aligned = stored(token_alignment.align_tokens(_documents(spark, data_dir)), "aligned")
-    digested = aligned.withColumn("groups_sha256", token_alignment.groups_sha256())
-    scored = token_alignment.score_links(digested, token_alignment.link_counts(aligned))
+    scored = token_alignment.score_links(aligned, token_alignment.link_counts(aligned))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

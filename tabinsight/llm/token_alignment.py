@@ -46,7 +46,8 @@ def align_tokens(documents: DataFrame, a_path: str | None = None, b_path: str |
     A tokenizer is a byte-level ``.json`` file or a SentencePiece model; the defaults lie in ``TOKENIZER_DIR``. Both
     read the text after a leading space and take the strings of special tokens for ordinary text. Beside ``doc_id``
     and the counts ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, a row has ``a_ids`` and ``b_ids`` as little-endian
-    32-bit integers, and ``steps`` with a byte per link: 1 if its A token ends there, 2 if its B token does, 3 if both.
+    integers of 16 bits, or 32 if the vocabulary needs them. Its ``steps`` hold a byte per link: 1 if the link's A token
+    ends there, 2 if its B token does, and 3 if both do.
 
     A text has no tokens if it is null, empty or not UTF-8, or if either side's tokens do not spell it exactly. Very
     long texts are aligned whole. Repeated rows are aligned alike, an empty table gives no rows, and other columns are
@@ -106,41 +107,38 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Replace the ids and steps of each row by how usual its links are under ``link_counts`` of any corpus.
+    """Replace the ids and steps of each row by a checksum, and by how usual its links are under any ``link_counts``.
 
     ``n_best`` counts the links between best pairs, and ``count_sum`` adds up the counts of all links. A pair that
-    was never counted adds nothing. ``aligned`` should be a stored table, since it may be read more than once.
+    was never counted adds nothing. ``groups_sha256`` hashes the groups written as in ``a1,a2|b1;a3|b2,b3``, and is
+    empty for a row without tokens. Columns with these three names are replaced.
     """
     pair = F.shiftleft(F.col("a_id").cast("bigint"), _ID_BITS) + F.col("b_id")
     counts = stored(counts.select(pair.alias("pair"), "links", "is_best"), "link-counts")
-    return (_score_in_place if counts.count() <= BROADCAST_PAIRS else _score_by_join)(aligned, counts)
+    score = _score_in_place if counts.count() <= BROADCAST_PAIRS else _score_by_join
+    return score(aligned.drop("groups_sha256", "n_best", "count_sum"), counts)
 
 
-def groups_sha256() -> Column:
-    """The SHA-256 of an aligned row's groups, written as in ``a1,a2|b1;a3|b2,b3``; empty for a row without tokens."""
+class _GroupHasher:
+    """Writes ids out through a table of numerals, which grows with the largest id that it meets."""
 
-    @F.arrow_udf("string")
-    def digests(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        numerals = pa.array([], pa.string())
-        for columns in batches:
-            hashed = []
-            for _, found in _chunks([pa.record_batch(list(columns), Alignments._fields)]):
-                codes = _numeral_codes(found)
-                if codes.max(initial=0) >= len(numerals):
-                    numbers = range(codes.max(initial=0) // 2 + 1)
-                    numerals = pa.array([f"{number}{mark}" for number in numbers for mark in _SEPARATORS])
-                text, starts = utf8(numerals.take(codes))
-                spans = pairwise(starts[found.a_ids.bounds + found.b_ids.bounds].tolist())
-                hashed += [hashlib.sha256(text[at : end - 1]).hexdigest() if end > at else "" for at, end in spans]
-            yield pa.array(hashed, pa.string())
-
-    return digests(*Alignments._fields)
+    def __init__(self):
+        self._numerals = pa.array([], pa.string())
+
+    def __call__(self, found: Alignments) -> pa.StringArray:
+        codes = _numeral_codes(found)
+        if codes.max(initial=0) >= len(self._numerals):
+            numbers = range(codes.max(initial=0) // 2 + 1)
+            self._numerals = pa.array([f"{number}{mark}" for number in numbers for mark in _SEPARATORS])
+        text, starts = utf8(self._numerals.take(codes))
+        spans = pairwise(starts[found.a_ids.bounds + found.b_ids.bounds].tolist())
+        return pa.array([hashlib.sha256(text[at : end - 1]).hexdigest() if end > at else "" for at, end in spans])
 
 
 def _numeral_codes(found: Alignments) -> np.ndarray:
     """The ids in the order of the groups, each combined with the number of the separator that follows it."""
     a_bounds, b_bounds = found.group_bounds()
-    a, b = (ids.values * len(_SEPARATORS) for ids in (found.a_ids, found.b_ids))
+    a, b = (ids.values.astype(np.int32) * len(_SEPARATORS) for ids in (found.a_ids, found.b_ids))
     a[a_bounds[1:] - 1] += _SEPARATORS.index("|")
     b[b_bounds[1:] - 1] += _SEPARATORS.index(";")
     return interleaved(a, a_bounds, b, b_bounds)
@@ -154,24 +152,30 @@ def _score_in_place(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     shipped = aligned.sparkSession.sparkContext.broadcast(columns)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, links, is_best = shipped.value
+        (pairs, links, is_best), checksums = shipped.value, _GroupHasher()
         for rows, found in _chunks(batches):
             coded = _pair_keys(found).dictionary_encode()
             distinct = coded.dictionary.to_numpy()
             places = np.searchsorted(pairs, distinct)
             places = np.where(pairs[places] == distinct, places, -1).take(coded.indices.to_numpy())
             n_best, count_sum = (found.steps.sums(amounts.take(places)) for amounts in (is_best, links))
-            yield with_columns(rows, n_best=n_best, count_sum=count_sum)
+            yield with_columns(rows, groups_sha256=checksums(found), n_best=n_best, count_sum=count_sum)
 
-    aligned = aligned.drop("n_best", "count_sum")
-    added = StructType.fromDDL("n_best bigint, count_sum bigint")
+    added = StructType.fromDDL("groups_sha256 string, n_best bigint, count_sum bigint")
     return aligned.mapInArrow(score, StructType([*aligned.drop(*Alignments._fields).schema, *added]))
 
 
 def _score_by_join(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """Each row's distinct pairs meet their counts in a join that splits the frequent pairs."""
+
+    @F.arrow_udf("string")
+    def checksums(a_ids: pa.Array, b_ids: pa.Array, steps: pa.Array) -> pa.Array:
+        hasher, batch = _GroupHasher(), pa.record_batch([a_ids, b_ids, steps], Alignments._fields)
+        return pa.concat_arrays([hasher(found) for _, found in _chunks([batch])])
+
     row = unused_name("_row", aligned)
-    numbered = stored(aligned.drop("n_best", "count_sum").withColumn(row, F.monotonically_increasing_id()), "aligned")
+    added = {row: F.monotonically_increasing_id(), "groups_sha256": checksums(*Alignments._fields)}
+    numbered = stored(aligned.withColumns(added), "aligned")
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, found in _chunks(batches):

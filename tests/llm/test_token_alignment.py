@@ -19,7 +19,7 @@ from tabinsight.llm import token_alignment
 from tabinsight.llm.anchored_windows import WindowAligner
 from tabinsight.llm.queries import tokenizer_alignment, vocabulary_mapping
 from tabinsight.llm.spelled_tokenizers import tokenizer_builder
-from tabinsight.llm.token_alignment import align_tokens, groups_sha256, link_counts, score_links, token_groups
+from tabinsight.llm.token_alignment import align_tokens, link_counts, score_links, token_groups
 from tabinsight.runtime import stored
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support.compare import assert_rows, plan_of
@@ -117,7 +117,7 @@ def either_scoring(request, monkeypatch):
 def report(frame, counted=None):
     aligned = stored(align_tokens(frame), "aligned")
     counts = link_counts(aligned if counted is None else align_tokens(counted))
-    return score_links(aligned.withColumn("groups_sha256", groups_sha256()), counts).select(*COLUMNS)
+    return score_links(aligned, counts).select(*COLUMNS)
 
 
 def test_odd_rows_equal_brute_force(spark, either_scoring, monkeypatch):
