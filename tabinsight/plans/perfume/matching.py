@@ -1,12 +1,15 @@
 """Grouping the listings that show the same perfume, at either retailer or from outside sellers.
 
-Listings that read alike form one product. A product with a whole name meets all whose names are within the allowed
-slips, and one without meets all that have nearly its ingredients. Names and lists are matched once however many
-products share them, and products already linked to the same best-seller are not compared with each other.
+Listings that read alike form one product. Products with a whole name and a recipe are *anchors*. Two anchors are one
+perfume if form and size agree, the names differ by slips only, and half of their ingredients are shared. Any other
+product joins the one perfume that fits it best, so it can never merge two that share a name or a recipe:
 
-Products with a whole name and an ingredient list are *anchors*. Two anchors are one perfume if form and size agree,
-the names differ by slips only, and most ingredients agree. Any other product joins the one better-described product
-that fits it best. It can therefore never merge two perfumes that share a name or a recipe.
+- With a whole name alone, it follows the nearest name.
+- With a recipe, it needs nearly the same recipe and a fitting part of the name, or the same scent and half the recipe.
+- With nothing but scent, form and size, it joins the only perfume that has them.
+
+Each rule has keys under which all its pairs meet, so none is missed. A best-seller's many spellings are compared
+with one leading product, and products without a whole name are compared with perfumes, not with their listings.
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ from pyspark.sql import functions as F
 from tabinsight.functions.text import list_items, plain_words
 from tabinsight.operators.components import connected_components
 from tabinsight.operators.lookup import Lookup
-from tabinsight.runtime import checkpoint, shuffle_partitions
+from tabinsight.operators.spellings import near_spellings
+from tabinsight.runtime import checkpoint, run_together, shuffle_partitions, spread
 
 # The forms in which perfume is sold. In front of the size, retailers may shorten them to their initials.
 FORMS = ("eau de parfum", "eau de toilette", "eau de cologne", "parfum", "body mist", "gift set")
@@ -25,25 +29,34 @@ FORMS = ("eau de parfum", "eau de toilette", "eau de cologne", "parfum", "body m
 MIN_OVERLAP = 0.5
 # Each of two listings may hold a slip of its own.
 MAX_SLIPS = 2
-# A page without any name needs this many ingredients: fewer are alcohol, water and fragrance, and identify nothing.
-NAMELESS_INGREDIENTS = 5
+# A shorter list is no recipe: it names alcohol, water and fragrance, and identifies nothing.
+RECIPE_INGREDIENTS = 5
 
 # Where a page lacks its list, the paragraph found in its place is prose.
 _PROSE = r"(\S+ ){8}"
-# Keys come from the start of a name, which bounds their number. Names within the allowed slips still share one.
-_KEYED_LETTERS = 64
 _ANCHOR, _NAMED = 3, 2
+_SPELLING = ["variant", "name"]
 
 
 def group_listings(catalogue: DataFrame) -> DataFrame:
     """Add ``perfume_id``, the least URL among the listings of the same perfume, to every row of a stored catalogue."""
-    listings = checkpoint(_described(catalogue))
-    fields = ["brand", "scent", "variant", "items", "tier"]
-    alike = listings.where("tier > 0").groupBy("identity", *fields)
-    products = checkpoint(alike.agg(F.min("url").alias("id"), F.count("*").alias("listings")))
-    roots = connected_components(_links(products)).toDF("id", "root")
-    groups = products.join(roots, "id", "left").select("identity", F.coalesce("root", "id").alias("perfume_id"))
-    placed = Lookup(groups, ["identity"]).attach(listings.select("url", "identity")).drop("identity")
+    listings = checkpoint(described(spread(catalogue)))
+    alike = listings.groupBy("identity", "name", "brand", "scent", "variant", "recipe", "tier")
+    products = alike.agg(F.min("url").alias("id"), F.count("*").alias("listings"))
+    products = checkpoint(products.withColumn("standing", F.struct("tier", "listings", "id")))
+    named, unnamed = products.where(F.col("tier") >= _NAMED), products.where(F.col("tier") < _NAMED)
+
+    roots = connected_components(_links(named)).toDF("id", "root")
+    members = checkpoint(named.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
+    brands = listings.select(F.col("stated_brand").alias("brand")).dropna().distinct()
+    guests = unnamed.join(_homes(unnamed, members, brands), "id", "left")
+    # Equal parts of a name do not make listings one perfume, but an equal recipe does.
+    guests = guests.withColumn("root", F.coalesce("root", F.when(F.isnotnull("recipe"), F.col("id"))))
+    grouped = checkpoint(members.unionByName(guests.dropna(subset="root")).select("identity", "id", "root"))
+
+    least = Lookup(grouped.groupBy("root").agg(F.min("id").alias("perfume_id")), ["root"])
+    groups = Lookup(least.attach(grouped).select("identity", "perfume_id"), ["identity"])
+    placed = groups.attach(listings.select("url", "identity")).drop("identity")
     return catalogue.join(placed, "url", "left").withColumn("perfume_id", F.coalesce("perfume_id", "url"))
 
 
@@ -72,137 +85,136 @@ def summarise_perfumes(listings: DataFrame) -> DataFrame:
     )
 
 
-def _described(catalogue: DataFrame) -> DataFrame:
+def described(catalogue: DataFrame) -> DataFrame:
     """Each listing's comparable parts, null where its page lacks them, and the ``identity`` of those alike.
 
-    The first retailer writes brand and scent as one, which counts as a scent with an empty brand. The ``tier`` is
-    2 for a whole name, plus 1 for an ingredient list.
+    ``name`` is brand and scent together; these two are filled only where the other is missing. The ``variant`` is form
+    and size. The ``tier`` is 2 for a whole name, plus 1 for a ``recipe``.
     """
 
-    def words(text: Column) -> Column:
-        return F.nullif(plain_words(F.regexp_replace(text, "[&+]", " and ")), F.lit(""))
+    def letters(words: Column) -> Column:
+        return F.regexp_replace(words, r"\band\b| ", "")
 
     is_first = F.col("layout") == "a"
-    title = words(F.when(is_first, F.col("product_name")).otherwise(F.col("product_description")))
+    title = plain_words(F.when(is_first, F.col("product_name")).otherwise(F.col("product_description")))
     initials = {form: "".join(word[0] for word in form.split()) for form in FORMS}
     for form, short in initials.items():
         title = F.regexp_replace(title, rf"\b{form}(?=( [0-9 ]+ml)?$)", short)
     variant = rf"\b(({'|'.join(initials.values())})( [0-9 ]+ml)?|[0-9]+ ?ml)$"
     items = F.sort_array(F.filter(list_items("ingredients"), lambda item: ~item.rlike(_PROSE)))
-    brand = F.when(~is_first, words(F.col("product_name"))).when(F.isnotnull("title"), "")
-    parts = catalogue.withColumns({"title": title, "items": items}).select(
+    titled = catalogue.withColumns({"title": title, "items": items}).replace("", None, "title")
+    stated = titled.select(
         "url",
-        F.replace(brand, F.lit(" ")).alias("brand"),
-        F.replace(F.regexp_replace("title", variant, ""), F.lit(" ")).alias("scent"),
+        is_first.alias("is_first"),
+        F.when(~is_first, F.nullif(letters(plain_words("product_name")), F.lit(""))).alias("stated_brand"),
+        letters(F.regexp_replace("title", variant, "")).alias("rest"),
         F.replace(F.regexp_extract("title", variant, 0), F.lit(" ")).alias("variant"),
-        F.when(F.size("items") > 0, F.col("items")).alias("items"),
+        F.when(F.size("items") >= RECIPE_INGREDIENTS, F.col("items")).alias("recipe"),
     )
-    tier = F.expr("2 * int(brand IS NOT NULL AND scent IS NOT NULL) + int(items IS NOT NULL)")
-    return parts.withColumns({"tier": tier, "identity": F.md5(F.to_json(F.struct(*parts.columns[1:])))})
-
-
-def _links(products: DataFrame) -> DataFrame:
-    """Pairs of product ids: enough to connect all anchors that fit, and the best fit of any other product."""
-    details = Lookup(products.select("id", F.struct("*").alias("product")), ["id"])
-    products = _dealt(products, "id").withColumn("standing", F.struct("tier", "listings", "id"))
-    named = products.where(F.col("tier") >= _NAMED).withColumn("name", F.concat("brand", "scent"))
-    named = named.withColumn("own", F.xxhash64("variant", "name"))
-    keys = checkpoint(_spelling_keys(named))
-    near = checkpoint(_sharing_a_key(keys, keys))
-
-    # Anchors that fit the same leading product are one clan, and no link among them could change the groups.
-    anchors = named.where(F.col("tier") == _ANCHOR)
-    leaders = anchors.groupBy(F.col("own").alias("other")).agg(F.max("standing").alias("leader"))
-    hubs = near.join(leaders, "other").groupBy("own").agg(F.max("leader")["id"].alias("id_b"))
-    led = Lookup(hubs, ["own"]).attach(anchors).selectExpr("id AS id_a", "id_b")
-    clans = checkpoint(_fitting(led, details).select("id_a", "id_b"))
-    members = named.join(clans.toDF("id", "clan"), "id", "left").withColumn("clan", F.coalesce("clan", "id"))
-    pairs = _name_pairs(checkpoint(members.select("own", "clan", "standing")), near).union(_recipe_pairs(products))
-
-    a, b = F.col("a"), F.col("b")
-    merit = F.struct(b["tier"], -F.coalesce("slips", F.lit(0)), "overlap", b["listings"], "id_b")
-    fitting = _fitting(checkpoint(_dealt(pairs, "id_a", "id_b")), details)
-    choices = fitting.groupBy("id_a", F.when(a["tier"] == _ANCHOR, F.col("id_b")))
-    return choices.agg(F.max(merit).alias("best")).select("id_a", "best.id_b").union(clans)
-
-
-def _dealt(rows: DataFrame, *by: str) -> DataFrame:
-    """Rows over all tasks, ahead of a step that multiplies them or is costly."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
-
-
-def _spelling_keys(named: DataFrame) -> DataFrame:
-    """``(own, key)`` per distinct name. Names some slips apart are equal once each loses at most as many letters."""
-    spellings = _dealt(named, "own").select("own", "variant", F.substring("name", 1, _KEYED_LETTERS).alias("rest"))
-    shorter = F.transform(F.sequence(F.lit(1), F.length("rest") + 1), lambda at: F.overlay("rest", F.lit(""), at, 1))
-    for _ in range(MAX_SLIPS):
-        spellings = spellings.distinct().withColumn("rest", F.explode(shorter))
-    return spellings.select("own", F.xxhash64("variant", "rest").alias("key")).distinct()
-
-
-def _sharing_a_key(asking: DataFrame, keys: DataFrame) -> DataFrame:
-    """The distinct pairs ``(own, other)`` of two tables of ``(own, key)`` that have a key in common."""
-    return asking.join(keys.toDF("other", "key").hint("merge"), "key").select("own", "other").distinct()
+    parts = stated.selectExpr(
+        "url",
+        "stated_brand",
+        "nullif(IF(is_first, rest, stated_brand || rest), '') AS name",
+        "IF(name IS NULL, stated_brand, NULL) AS brand",
+        "IF(name IS NULL, nullif(rest, ''), NULL) AS scent",
+        "variant",
+        "recipe",
+    )
+    tier = F.expr("2 * int(name IS NOT NULL) + int(recipe IS NOT NULL)")
+    return parts.withColumns({"tier": tier, "identity": F.md5(F.to_json(F.struct(*parts.columns[2:])))})
 
 
-def _name_pairs(members: DataFrame, near: DataFrame) -> DataFrame:
-    """All pairs of products from different clans whose names are ``near``."""
-    partners = members.toDF("other", "other_clan", "partner")
-    cells = near.join(partners.drop("partner").distinct(), "other")
-    asking = Lookup(cells, ["own"]).attach(_dealt(members, "standing")).where("clan != other_clan")
-    return _pairs(asking, partners, ["other", "other_clan"])
+def _links(named: DataFrame) -> DataFrame:
+    """Pairs of product ids: enough to connect all anchors that fit, and the nearest name of any other product."""
+    spellings = named.withColumnRenamed("variant", "scope")
+    leaders = named.groupBy("variant", F.col("name").alias("other")).agg(_leader("recipe"))
+    near = near_spellings(spellings, MAX_SLIPS).withColumnRenamed("scope", "variant")
+    near = checkpoint(near.join(leaders, ["variant", "other"]))
 
+    # Without a recipe on either side, only a single slip is believed.
+    standing, is_anchor = F.col("leader.standing"), F.col("leader.standing.tier") == _ANCHOR
+    merit = F.struct(is_anchor, F.when(is_anchor, -F.col("slips")), standing.alias("standing"))
+    nearest = F.max(F.when(is_anchor | (F.col("slips") <= 1), merit)).standing.id.alias("nearest")
+    guided = Lookup(near.groupBy(*_SPELLING).agg(F.max("leader").alias("hub"), nearest), _SPELLING).attach(named)
+    followers = guided.where(F.col("tier") < _ANCHOR).select("id", "nearest")
 
-def _recipe_pairs(products: DataFrame) -> DataFrame:
-    """Each product without a whole name, with all whose list is the same once either loses at most one ingredient."""
-    hashes, nothing = F.transform("items", lambda item: F.xxhash64(item)), F.lit(0).cast("bigint")
-    checksum = F.aggregate(hashes, nothing, lambda total, item: total.bitwiseXOR(item))
-    listed = products.where(F.isnotnull("items")).withColumn("own", checksum)
-    nameless = listed.where(F.col("tier") < _NAMED)
-
-    def keys(rows: DataFrame) -> DataFrame:
-        lists = rows.select("own", "items").distinct().withColumn("out", F.explode(F.array_append(hashes, nothing)))
-        return lists.select("own", F.col("own").bitwiseXOR(F.col("out")).alias("key"))
-
-    # A product that states its form and size can fit only those that state the same, or none.
-    wanted = F.expr("IF(variant IS NULL, array('*'), array(variant, '?'))")
-    offered = F.expr("array('*', coalesce(variant, '?'))")
-    near = Lookup(_sharing_a_key(keys(nameless), keys(listed)), ["own"])
-    asking = near.attach(nameless.select("own", "standing", F.explode(wanted).alias("within")))
-    partners = listed.select("own", F.explode(offered), "standing").toDF("other", "within", "partner")
-    return _pairs(asking, partners, ["other", "within"])
-
-
-def _pairs(asking: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
-    """The ids of each asking product and of every partner of a higher standing under its keys."""
-    met = Lookup(partners, keys).attach(asking).where("standing < partner")
-    return met.selectExpr("standing.id AS id_a", "partner.id AS id_b")
-
-
-def _fitting(pairs: DataFrame, details: Lookup) -> DataFrame:
-    """The pairs that may be one perfume, with both products, their ``slips`` and their ``overlap``."""
-    for side in "ab":
-        described = details.attach(pairs.withColumn("id", F.col(f"id_{side}")))
-        pairs = described.drop("id").withColumnRenamed("product", side)
-
-    a, b, slips, overlap = F.col("a"), F.col("b"), F.col("slips"), F.col("overlap")
-    shared = F.array_size(F.array_intersect(a["items"], b["items"]))
-    listed = F.array_size(F.array_union(a["items"], b["items"]))
-    rated = pairs.withColumns({"slips": _slips(a, b), "overlap": shared / listed})
-    return rated.where(F.coalesce(a["variant"] == b["variant"], F.lit(True))).where(
-        F.when(F.isnull(overlap), slips <= 1).otherwise(
-            (overlap >= MIN_OVERLAP) & F.coalesce(slips <= MAX_SLIPS, shared >= NAMELESS_INGREDIENTS)
-        )
+    # Anchors that fit the same leading product are one clan, and no link among them could change the groups.
+    clan = F.when(_overlap("recipe", "hub.recipe") >= MIN_OVERLAP, F.col("hub.standing.id")).otherwise(F.col("id"))
+    anchors = checkpoint(guided.where(F.col("tier") == _ANCHOR).select(*_SPELLING, clan.alias("clan"), "id", "recipe"))
+    return followers.union(anchors.select("id", "clan")).union(_between_clans(anchors, near))
+
+
+def _between_clans(anchors: DataFrame, near: DataFrame) -> DataFrame:
+    """All pairs of anchors from different clans that fit."""
+    partners, cell = anchors.toDF("variant", "other", "rival", "partner", "held"), ["variant", "other", "rival"]
+    cells = near.select(*_SPELLING, "other").join(partners.select(*cell).distinct(), cell[:2])
+    dealt = anchors.repartition(shuffle_partitions(anchors.sparkSession), "id")
+    asking = checkpoint(Lookup(cells, _SPELLING).attach(dealt).where("clan < rival"))
+    asked = Lookup(partners.join(asking.select(*cell).distinct(), cell, "semi"), cell)
+    return asked.attach(asking).where(_overlap("recipe", "held") >= MIN_OVERLAP).select("id", "partner")
+
+
+def _homes(unnamed: DataFrame, members: DataFrame, brands: DataFrame) -> DataFrame:
+    """The ``root`` of the perfume that fits each product without a whole name best, if any does."""
+    size = F.sum("listings").alias("size")
+    perfumes = Lookup(members.groupBy("root").agg(_leader("name", "variant", "recipe"), size), ["root"])
+    searches = [lambda: _by_recipe(unnamed, members, perfumes), lambda: _by_scent(unnamed, perfumes.table, brands)]
+    by_recipe, by_scent = run_together(members.sparkSession, searches)
+    return by_recipe.union(by_scent).groupBy("id").agg(F.max(F.struct("merit", "size", "root")).root.alias("root"))
+
+
+def _by_recipe(unnamed: DataFrame, members: DataFrame, perfumes: Lookup) -> DataFrame:
+    """The perfumes with a recipe that is the same once either loses an ingredient, and whose name does not object."""
+    wanted = F.array(F.coalesce(F.nullif("variant", F.lit("")), F.lit("any")))
+    asking = checkpoint(_recipe_keys(unnamed, wanted).select("key", "id", "brand", "scent", "is_whole"))
+    offered = _recipe_keys(members, F.array("variant", F.lit("any"))).join(asking.select("key").distinct(), "key")
+    holders = Lookup(offered.groupBy("key", "root").agg(F.bool_or("is_whole").alias("held_whole")), ["key"])
+    is_equal = F.bool_or(F.col("is_whole") & F.col("held_whole")).alias("is_equal")
+    met = perfumes.attach(holders.attach(asking).groupBy("id", "brand", "scent", "root").agg(is_equal))
+
+    name, stretches = F.col("leader.name"), range(-MAX_SLIPS, MAX_SLIPS + 1)
+    slips = F.coalesce(
+        F.least(*[F.levenshtein("brand", F.left(name, F.length("brand") + more)) for more in stretches]),
+        F.least(*[F.levenshtein("scent", F.right(name, F.length("scent") + more)) for more in stretches]),
+        F.lit(0),
     )
+    merit = F.array(1.0 + F.col("is_equal").cast("int"), -slips).alias("merit")
+    return met.where(slips <= MAX_SLIPS).select("id", "root", "size", merit)
 
 
-def _slips(a: Column, b: Column) -> Column:
-    """The edit distance of two names, or of the part that one page shows to the other; null with nothing to compare."""
-    whole = F.concat(b["brand"], b["scent"])
-    return F.coalesce(
-        F.levenshtein(F.concat(a["brand"], a["scent"]), whole),
-        F.least(*[F.levenshtein(a["brand"], F.left(whole, F.length(a["brand"]) + more)) for more in (-1, 0, 1)]),
-        F.least(*[F.levenshtein(a["scent"], F.right(whole, F.length(a["scent"]) + more)) for more in (-1, 0, 1)]),
-        F.levenshtein(a["brand"], b["brand"]),
-        F.levenshtein(a["scent"], b["scent"]),
-    )
+def _recipe_keys(products: DataFrame, scopes: Column) -> DataFrame:
+    """In each scope, a ``key`` for the whole recipe and one for every recipe that it leaves without one ingredient."""
+    hashes, nothing = F.transform("recipe", lambda item: F.xxhash64(item)), F.lit(0).cast("bigint")
+    checksum = F.aggregate(hashes, nothing, lambda total, item: total.bitwiseXOR(item))
+    spare = F.when(F.size("recipe") > RECIPE_INGREDIENTS, hashes).otherwise(F.array())
+    summed = products.where(F.isnotnull("recipe")).withColumn("checksum", checksum)
+    keyed = summed.withColumn("out", F.explode(F.array_append(spare, nothing))).withColumn("scope", F.explode(scopes))
+    key = F.xxhash64("scope", F.col("checksum").bitwiseXOR(F.col("out")))
+    return keyed.withColumns({"key": key, "is_whole": F.col("out") == nothing})
+
+
+def _by_scent(unnamed: DataFrame, perfumes: DataFrame, brands: DataFrame) -> DataFrame:
+    """The perfumes of the same form and size whose name is a known brand followed by the product's scent."""
+    name, at, keys = F.col("leader.name"), F.col("at"), ["scent", "variant"]
+    longest = brands.agg(F.max(F.length("brand"))).first()[0] or 1
+    cut = perfumes.withColumn("at", F.explode(F.sequence(F.lit(1), F.least(F.length(name), F.lit(longest)))))
+    parts = {"brand": F.left(name, at), "scent": F.substr(name, at + 1), "variant": F.col("leader.variant")}
+    wanted = cut.withColumns(parts).join(unnamed.select(*keys).distinct(), keys)
+    scents = Lookup(brands, ["brand"]).attach(wanted, "semi").select(*keys, "root", "size", "leader")
+    holders = Lookup(scents, keys)
+
+    overlap = _overlap("recipe", "leader.recipe")
+    confirmed = holders.attach(unnamed.where(F.isnotnull("recipe"))).where(overlap >= MIN_OVERLAP)
+    counted = holders.table.groupBy(*keys).agg(F.min("root").alias("root"), F.count("*").alias("size"))
+    alone = unnamed.where(F.isnull("recipe")).join(counted.where("size = 1"), keys)
+    found = ["id", "root", "size"]
+    return confirmed.select(*found, F.array(F.lit(0.0), overlap)).union(alone.select(*found, F.array(F.lit(0.0))))
+
+
+def _leader(*columns: str) -> Column:
+    """Aggregate: the best described and most listed product."""
+    return F.max(F.struct("standing", *columns)).alias("leader")
+
+
+def _overlap(first: str, second: str) -> Column:
+    return F.array_size(F.array_intersect(first, second)) / F.array_size(F.array_union(first, second))
