@@ -88,10 +88,12 @@ def with_score(dataset: DataFrame, score: Column, threshold: float) -> DataFrame
 def with_scores(rows: DataFrame, models: Mapping[str, PipelineModel], name: str) -> DataFrame:
     """Add an array of ``(model, score, prediction)``, so that one pass over the rows serves all models."""
     parts = [f"_scored_{number}" for number in range(len(models))]
+    # A model may scale the features itself, and the next one must get them as they came.
+    rows = rows.withColumn("_given", F.col("features"))
     for part, (model_name, model) in zip(parts, models.items()):
         scored = F.struct(F.lit(model_name).alias("model"), "score", "prediction")
-        rows = model.transform(rows).select(*rows.columns, scored.alias(part))
-    return rows.withColumn(name, F.array(*parts)).drop(*parts)
+        rows = model.transform(rows).withColumn("features", F.col("_given")).select(*rows.columns, scored.alias(part))
+    return rows.withColumn(name, F.array(*parts)).drop(*parts, "_given")
 
 
 def probability_columns() -> dict[str, str]:
