@@ -65,6 +65,11 @@ class Storage:
         self.create(target, b"")
         self._files.concat(self._path(target), paths)
 
+    def rename(self, source: str, target: str) -> None:
+        """Give a file a name that is still free."""
+        if not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"Cannot rename {source} to {target}.")
+
     def commit(self, draft: str, target: str) -> None:
         """Give a finished file its name, in place of any earlier file. No reader sees a part of either."""
         rename = getattr(self._api, "Options$Rename")
