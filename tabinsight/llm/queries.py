@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabinsight.functions.matrices import to_matrix
 from tabinsight.functions.numeric import literal_doubles
 from tabinsight.llm import boilerplate, decontamination, packing, quality, simhash, token_alignment
 from tabinsight.llm.balanced_packing import pack_balanced
@@ -111,11 +114,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     ``deviation`` is the exact squared distance from the mean times ``n`` squared, and null if that exceeds 64 bits.
     A vector that is too large for the grid, or has another length than most, gives no rows.
     """
-    points = _on_grid(read_corpus_table(spark, data_dir, "embeddings"))
-    distinct = stored(points.select("x").distinct(), "distinct-vectors")
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    distinct = stored(_on_grid(embeddings).select("x").distinct(), "distinct-vectors")
     whitening = Whitening.fit(distinct, "x")
-    measured = points.withColumn("deviation", _grid_deviation(distinct, whitening))
-    whitened = whitening.transform(measured, "x")
+    usable = _on_grid(embeddings.where(F.array_size("embedding") == len(whitening.mean)))
+    whitened = whitening.transform(usable, "x").withColumn("deviation", _grid_deviation(distinct, whitening))
     long = whitened.select("vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
     return long.where(F.isnotnull("place")).select(
         "vec_id",
@@ -150,27 +153,26 @@ def balanced_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _on_grid(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and the vector ``x`` of whole numbers, as far as doubles hold those exactly."""
-
-    def step(entry: Column) -> Column:
-        scaled = entry.cast("double") * GRID_STEPS
-        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled) + GRID_ORIGIN)
-
-    return embeddings.select("vec_id", F.transform("embedding", step).alias("x")).where(is_finite_vector("x"))
+    reach = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    x = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * GRID_STEPS) + GRID_ORIGIN)
+    return embeddings.where(is_finite_vector("embedding") & (reach < 2**52 / GRID_STEPS)).select("vec_id", x.alias("x"))
 
 
 def _grid_deviation(distinct: DataFrame, whitening: Whitening) -> Column:
     """The sum over dimensions of ``(n * x - S) ** 2``, where ``S`` holds the sums of the ``n`` distinct vectors."""
-    size, n = len(whitening.mean), whitening.rows
-    entries = distinct.where(F.array_size("x") == size).select(F.posexplode("x").alias("place", "entry"))
-    sums = entries.groupBy("place").agg(F.sum(F.col("entry").cast("decimal(20, 0)"))).collect()
-    # Taking the whole part of the mean off first keeps the products within 64 bits for as long as the result is.
-    parts = [divmod(int(total), n) for _, total in sorted(sums)]
-    whole, rest = (F.from_json(F.lit(str([part[at] for part in parts])), "array<bigint>") for at in (0, 1))
-
-    def gap(entry: Column, at: Column) -> Column:
-        return F.try_subtract(F.try_multiply(entry - F.get(whole, at), F.lit(n)), F.get(rest, at))
-
-    return F.aggregate(F.transform("x", gap), F.expr("0L"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    mean, n = whitening.mean, whitening.rows
+    entries = distinct.where(F.array_size("x") == len(mean)).select(F.posexplode("x").alias("place", "entry"))
+    totals = entries.groupBy("place").agg(F.sum(F.col("entry").cast("decimal(18, 0)"))).collect()
+    sums = np.array([int(total) % 2**64 for _, total in sorted(totals)], np.uint64).view(np.int64)
+
+    @F.arrow_udf("bigint")
+    def deviation(vectors: pa.Array) -> pa.Array:
+        # Integers that wrap around still end on the right result if that fits. Doubles tell whether it can.
+        x = to_matrix(vectors)
+        exact, rough = ((n * x - sums) ** 2).sum(axis=1), ((n * (x - mean)) ** 2).sum(axis=1)
+        return pa.array(exact, mask=(exact < 0) | (rough > 1.5 * 2**63))
+
+    return deviation("x")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,10 @@ class Whitening:
 
 def is_finite_vector(vector: Column | str) -> Column:
     """Whether an array is there and holds no null, NaN or infinite entry."""
-    return F.forall(vector, lambda entry: F.abs(entry.cast("double")) < math.inf).eqNullSafe(True)
+    # Spark compiles these searches, unlike a test of each entry. Beside a null entry, a failed search gives null.
+    doubles = as_column(vector).cast("array<double>")
+    nan, above, below = (F.array_contains(doubles, value) for value in (math.nan, math.inf, -math.inf))
+    return (nan | above | below).eqNullSafe(False)
 
 
 def centred_moments(vectors: DataFrame, centre: np.ndarray) -> Moments:
