@@ -1,7 +1,7 @@
 """Derivatives of a web archive: for each response a metadata record and a plain-text conversion record.
 
 They are a fraction of the archive's size and all that most later steps need. Each names its response in
-``WARC-Refers-To``. Records are converted where they are read, without a shuffle.
+``WARC-Refers-To``. Records are converted where they are read, and are never shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType
 from tabinsight.llm.responses import RESPONSE, read_response
 from tabinsight.llm.warc import header, labelled_sha1, read_archives, record, record_id, write_archives
 from tabinsight.runtime import stored
+from tabinsight.sources.sinks import OutputFolder
 
 METADATA, CONVERSION = "metadata", "conversion"
 
@@ -25,11 +26,12 @@ def derive_records(records: DataFrame) -> DataFrame:
     Every response gets a metadata record. Its JSON keeps all source and HTTP headers in order, the digests, the
     title and the links. An HTML or plain-text response also gets a conversion record with its whole text, even an
     empty one; the metadata record points to it. Both carry the source's digests as declared, or computed if it has
-    none, and the JSON says whether a declared SHA-1 of the block is right.
+    none, and the JSON says whether a declared SHA-1 of the block is right. A payload that is cut off, cannot be
+    unpacked or unpacks to over 256 MB gets no conversion record, and its JSON names the problem.
 
     Other record types, and rows with null headers or block, give nothing. A response without an id is referred to
     by one made from its content. Repeated responses give repeated records with the same ids. Other columns are
-    ignored.
+    ignored, and no records give no rows.
     """
     responses = records.where((F.lower(header("WARC-Type")) == "response") & F.isnotnull("block"))
     actual = labelled_sha1(F.sha1("block")).alias("actual")
@@ -51,11 +53,16 @@ def derive_records(records: DataFrame) -> DataFrame:
     return named.select(F.inline_outer(F.array_compact(both))).select("record_type", "record.*")
 
 
-def build_derivatives(spark: SparkSession, archive_path: str, output_path: str) -> None:
-    """Read a folder of archives, and write new folders ``metadata`` and ``conversion`` of derived archives."""
-    derived = stored(derive_records(read_archives(spark, archive_path)), "derivatives", ["record_type"])
+def build_derivatives(spark: SparkSession, archive_path: str, output_path: str) -> DataFrame:
+    """Read a folder of archives, and write new folders ``metadata`` and ``conversion`` of derived archives.
+
+    It also writes and returns the table ``rejects``, with the place and the problem of every damaged record.
+    """
+    folder, records = output_path.rstrip("/"), read_archives(spark, archive_path)
+    derived = stored(derive_records(records), "derivatives", ["record_type"])
     for kind in (METADATA, CONVERSION):
-        write_archives(derived.where(F.col("record_type") == kind), f"{output_path.rstrip('/')}/{kind}")
+        write_archives(derived.where(F.col("record_type") == kind), f"{folder}/{kind}")
+    return OutputFolder(spark, folder).write_table("rejects", records.where(F.isnotnull("problem")).drop("block"))
 
 
 def parsed_response(block: Column | str) -> Column:

@@ -7,9 +7,10 @@ import html
 import io
 import re
 import zlib
+from typing import BinaryIO
 
-from tabinsight.llm.warc import HEADERS, read_headers
-
+HEADERS = "array<struct<name: string, value: string>>"
+GZIP_MAGIC = b"\x1f\x8b"
 RESPONSE = (
     f"struct<status: int, headers: {HEADERS}, payload_sha1: string, payload_length: bigint, "
     "title: string, links: array<string>, text: string, problem: string>"
@@ -19,7 +20,7 @@ MAX_UNPACKED_BYTES = 2**28
 
 _STATUS = re.compile(rb"HTTP/\S+ +([0-9]{3})")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.I)
-_HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))", re.I | re.S)
+_HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template)(?![\w-]).*?(?:</\1\s*>|\Z))", re.I | re.S)
 _ATTRIBUTES = r"""(?:[^<>"']++|"[^<"]*+"|'[^<']*+'|["'])*+"""
 # The elements that start a new line.
 _BLOCKS = (
@@ -28,10 +29,22 @@ _BLOCKS = (
 )
 _BLOCK_TAG = re.compile(rf"</?(?:{_BLOCKS})(?![\w-]){_ATTRIBUTES}>", re.I)
 _TAG = re.compile(rf"<[A-Za-z/!?]{_ATTRIBUTES}>")
-_TITLE = re.compile(r"<title\b[^<>]*+>([^<]*+)", re.I)
+_TITLE = re.compile(r"<title(?![\w-])[^<>]*+>([^<]*+)", re.I)
 _LINK = re.compile(r"""<a\s(?:[^<>]*?\s)?href\s*+=\s*+(?:"([^"]*+)|'([^']*+)|([^\s>]++))""", re.I)
 
 
+def read_headers(stream: BinaryIO) -> list[tuple[str, str]]:
+    """The fields up to the next empty line, in order. A line that starts with white space continues the one before."""
+    fields: list[tuple[str, str]] = []
+    while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
+        if fields and line[0] in " \t":
+            fields[-1] = (fields[-1][0], f"{fields[-1][1]} {line.strip()}")
+        else:
+            name, _, value = line.partition(":")
+            fields.append((name.strip(), value.strip()))
+    return fields
+
+
 def read_response(block: bytes) -> dict:
     """The fields of ``RESPONSE``. Only HTML and plain text have a ``text``; a block without a status is all payload."""
     stream, status = io.BytesIO(block), _STATUS.match(block)
@@ -68,17 +81,24 @@ def read_page(markup: str) -> dict:
 def _unpacked(payload: bytes, fields: dict[str, str]) -> bytes:
     if "chunked" in fields.get("transfer-encoding", ""):
         stream, chunks = io.BytesIO(payload), []
-        while (size := int(stream.readline().partition(b";")[0] or b"0", 16)) > 0:
+        while (line := stream.readline()) and (size := int(line.partition(b";")[0], 16)) > 0:
             chunks.append(stream.read(size))
             stream.readline()
+        if payload and not line:
+            raise ValueError("cut off")
         payload = b"".join(chunks)
     if fields.get("content-encoding", "identity") == "identity":
         return payload
-    unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    unpacked = unpacker.decompress(payload, MAX_UNPACKED_BYTES)
-    if unpacker.unconsumed_tail:
-        raise ValueError("too large")
-    return unpacked
+    unpacked = bytearray()
+    while payload:
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        unpacked += unpacker.decompress(payload, MAX_UNPACKED_BYTES + 1 - len(unpacked))
+        if len(unpacked) > MAX_UNPACKED_BYTES:
+            raise ValueError("too large")
+        if not unpacker.eof:
+            raise ValueError("cut off")
+        payload = unpacker.unused_data.lstrip(b"\0\r\n")
+    return bytes(unpacked)
 
 
 def _decoded(content: bytes, kind: str) -> str:

@@ -6,7 +6,7 @@ import gzip
 import io
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabinsight.llm.archive_parts import RECORD_START, archive_parts, declared_length, open_stored
 from tabinsight.llm.batches import MEGABYTE
 from tabinsight.llm.expressions import let
+from tabinsight.llm.responses import GZIP_MAGIC, HEADERS, read_headers
+from tabinsight.sources.storage import Storage
 
-HEADERS = "array<struct<name: string, value: string>>"
+RANGE_BYTES = 128 * MEGABYTE
+# Spark holds no longer value in a row.
+MAX_BLOCK_BYTES = 2**31 - MEGABYTE
 RECORDS_PER_FILE = 10_000
 
 _LINE_END = "\r\n"
-_READ_SCHEMA = f"file string, offset bigint, headers {HEADERS}, block binary, problem string"
+_READ_SCHEMA = f"file string, part bigint, offset bigint, headers {HEADERS}, block binary, problem string"
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _DIGITS, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -65,76 +70,122 @@ def record(fields: Mapping[str, Column], block: Column) -> Column:
 
 
 def write_archives(records: DataFrame, path: str, compress: bool = True, per_file: int = RECORDS_PER_FILE) -> None:
-    """Write the records as archive files into a new folder. With ``compress``, each file is one gzip stream."""
+    """Write the records as archive files into a new folder. With ``compress``, each is a gzip member of its own."""
+
+    @F.arrow_udf("binary")
+    def packed(contents: pa.Array) -> pa.Array:
+        # The writer adds the last byte. It is 0 unless a member is huge, and then an empty member follows.
+        members = (gzip.compress(content.as_py() + 2 * _LINE_END.encode(), 6, mtime=0) for content in contents)
+        return pa.array([(member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1] for member in members])
 
     def line(field: Column) -> Column:
         return F.concat(field["name"], F.lit(": "), F.regexp_replace(field["value"], r"[\r\n]", " "), F.lit(_LINE_END))
 
     head = F.concat(F.lit(f"WARC/1.1{_LINE_END}"), F.array_join(F.transform("headers", line), ""), F.lit(_LINE_END))
     # The text writer passes bytes through unchanged, and its line separator serves as the end of a record.
-    serialised = records.select(F.concat(head.cast("binary"), "block").cast("string"))
-    writer = serialised.write.option("maxRecordsPerFile", per_file)
-    writer.text(path, compression="gzip" if compress else "none", lineSep=2 * _LINE_END)
+    content = F.concat(head.cast("binary"), "block")
+    content, separator, suffix = (packed(content), "\0", ".warc.gz") if compress else (content, 2 * _LINE_END, ".warc")
+    records.select(content.cast("string")).write.option("maxRecordsPerFile", per_file).text(path, "none", separator)
+    storage = Storage(records.sparkSession, path)
+    for name in storage.sizes_in(path):
+        if name.endswith(".txt"):
+            storage.rename(f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{suffix}")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all plain or gzipped files below ``path``: ``file``, ``offset``, ``headers`` and ``block``.
+def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The records of all plain or gzipped files below ``path``: their ``file``, ``headers`` and ``block``.
 
-    Offsets count uncompressed bytes. Damage gives a row with a ``problem`` and no block, and reading goes on at the
-    next record. A task holds one file as stored, which Spark limits to 2 GB, and unpacks it piece by piece.
+    A file is streamed, by one task for about every ``range_bytes``. A record lies ``offset`` uncompressed bytes after
+    the stored byte ``part``. Damage gives a row with a ``problem`` and no block. Reading goes on at the next record, or
+    after broken compression at the next part. From a store that only Hadoop can open, Spark hands over whole files.
     """
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path", "content")
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    example, size = files.agg(F.min("path"), F.sum("length")).first()
     schema = to_arrow_schema(StructType.fromDDL(_READ_SCHEMA))
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
+    def stream_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            with open_stored(part["path"]) as file:
+                for row in parse_archive(file.get_stream(part["start"], part["end"] - part["start"])):
+                    yield {"file": part["path"], "part": part["start"], **row}
+
+    def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for row in parse_archive(content.as_py()):
-                    rows.append({"file": name, **row})
-                    size += len(row.get("block", b"")) + 1024
-                    if size >= 4 * MEGABYTE:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
+                for row in parse_archive(pa.BufferReader(content.as_buffer())):
+                    yield {"file": name, "part": 0, **row}
 
-    return files.mapInArrow(parse, _READ_SCHEMA)
+    if example and _opens_directly(example):
+        tasks = 2 * max(size // range_bytes, spark.sparkContext.defaultParallelism)
+        sources, read = archive_parts(files.select("path", "length"), range_bytes, tasks), stream_parts
+    else:
+        sources, read = files.select("path", "content"), unpack_files
+    return sources.mapInArrow(lambda batches: _batched(read(batches), schema), _READ_SCHEMA)
 
 
-def parse_archive(content: bytes) -> Iterator[dict]:
-    """The records and problems of one file."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+def parse_archive(source: BinaryIO) -> Iterator[dict]:
+    """The records and problems of one file or part."""
+    stored = io.BufferedReader(source, MEGABYTE)
+    stream = _Counted(gzip.open(stored) if stored.peek(2).startswith(GZIP_MAGIC) else stored)
     offset, lost = 0, False
     try:
         while line := stream.readline():
-            if line.startswith(b"WARC/"):
+            if line.startswith(RECORD_START):
                 row = _read_record(stream)
                 lost = "problem" in row
                 yield {"offset": offset, **row}
             elif line.strip() and not lost:
                 lost = True
                 yield {"offset": offset, "problem": "bytes outside a record"}
-            offset = stream.tell()
+            offset = stream.position
     except (EOFError, gzip.BadGzipFile, zlib.error):
         yield {"offset": offset, "problem": "broken compression"}
 
 
-def read_headers(stream: BinaryIO) -> list[tuple[str, str]]:
-    """The fields up to the next empty line, in order. A line that starts with white space continues the one before."""
-    fields: list[tuple[str, str]] = []
-    while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
-        if fields and line[0] in " \t":
-            fields[-1] = (fields[-1][0], f"{fields[-1][1]} {line.strip()}")
-        else:
-            name, _, value = line.partition(":")
-            fields.append((name.strip(), value.strip()))
-    return fields
+class _Counted:
+    """A stream that cannot seek, but knows its ``position``."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self.position = stream, 0
+
+    def readline(self) -> bytes:
+        return self._passed(self._stream.readline())
+
+    def read(self, size: int) -> bytes:
+        return self._passed(self._stream.read(size))
+
+    def _passed(self, content: bytes) -> bytes:
+        self.position += len(content)
+        return content
+
+
+def _opens_directly(path: str) -> bool:
+    try:
+        open_stored(path).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row.get("block", b"")) + 1024
+        if size >= 4 * MEGABYTE:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def _read_record(stream: BinaryIO) -> dict:
+def _read_record(stream: _Counted) -> dict:
     headers = read_headers(stream)
-    length = next((value for name, value in headers if name.lower() == "content-length"), "")
-    if not (length.isdecimal() and len(length) < 10):
+    if (length := declared_length(headers)) is None:
         return {"headers": headers, "problem": "no usable length"}
-    block = stream.read(int(length))
-    return {"headers": headers, **({"block": block} if len(block) == int(length) else {"problem": "cut off"})}
+    if length > MAX_BLOCK_BYTES:
+        end = stream.position + length
+        while stream.read(min(end - stream.position, MEGABYTE)):
+            continue
+        return {"headers": headers, "problem": "too long for a row" if stream.position == end else "cut off"}
+    block = stream.read(length)
+    return {"headers": headers, **({"block": block} if len(block) == length else {"problem": "cut off"})}

@@ -3,8 +3,12 @@
 import base64
 import gzip
 import hashlib
+import io
 import json
+import random
 import uuid
+import zlib
+from functools import partial
 
 import pytest
 
@@ -54,24 +58,55 @@ def test_transfer_and_character_encodings():
     assert read_response(response(b"a\xff", "Content-Type: text/plain; charset=unheard"))["text"] == "a�"
 
 
+def test_no_text_is_lost_without_a_trace():
+    assert read_page("<template-card>a</template-card><template>no</template><p>b")["text"] == "a\nb"
+    lines = ["Content-Type: text/plain", "Content-Encoding: gzip"]
+    members = gzip.compress(b"one ") + gzip.compress(b"two")
+    assert read_response(response(members + b"\r\n", *lines))["text"] == "one two"
+    for cut_off in (response(members[:-12], *lines), response(b"9\r\nhalf", lines[0], "Transfer-Encoding: chunked")):
+        assert read_response(cut_off)["problem"] == "unreadable payload: cut off"
+
+
+@pytest.mark.parametrize("pack", [bytes, partial(gzip.compress, compresslevel=0)], ids=["plain", "gzip members"])
+def test_several_tasks_read_one_archive_that_holds_archives(spark, tmp_path, monkeypatch, pack):
+    draw = random.Random(1)
+    inner = b"".join(pack(serialised(fields("response", "inner"), draw.randbytes(200))) for _ in range(150))
+    blocks = [inner if at % 40 == 20 else draw.randbytes(draw.randrange(3_000)) for at in range(120)]
+    records = [pack(serialised(fields("response", at), block)) for at, block in enumerate(blocks)]
+    (tmp_path / "a 100%.warc").write_bytes(b"".join(records))
+
+    found = warc.read_archives(spark, str(tmp_path), range_bytes=20_000).orderBy("part", "offset").collect()
+    assert [row.block for row in found] == blocks and len({row.part for row in found}) >= 6
+    monkeypatch.setattr(warc, "_opens_directly", lambda _: False)
+    assert [row.block for row in warc.read_archives(spark, str(tmp_path)).collect()] == blocks
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress], ids=["plain", "gzip members"])
 def test_reading_goes_on_after_damage(pack):
     good = serialised(fields("response", "a", ("Note", "folded\r\n  line")), b"WARC/1.0\r\n\r\n")
     parts = [good, b"junk\nmore\n", b"WARC/1.0\r\n\r\nx\n", good, good[:-9]]
-    found = list(warc.parse_archive(b"".join(map(pack, parts))))
+    found = list(warc.parse_archive(io.BytesIO(b"".join(map(pack, parts)))))
     problems = [None, "bytes outside a record", "no usable length", None, "cut off"]
     assert [row.get("problem") for row in found] == problems
     assert found[1]["offset"] == len(good) and dict(found[3]["headers"])["Note"] == "folded line"
-    assert list(warc.parse_archive(gzip.compress(good)[:-20]))[-1]["problem"] == "broken compression"
+    assert list(warc.parse_archive(io.BytesIO(gzip.compress(good)[:-20])))[-1]["problem"] == "broken compression"
 
 
 def test_any_bytes_survive_writing_and_reading(spark, tmp_path):
-    blocks = [bytes(range(256)) * 5_000, b"", b"\r\n\r\n"]
+    blocks = [bytes(range(256)) * 70_000, b"", b"\r\n\r\n"]
     frame = literal_table(spark, zip(blocks), "content binary")
     warc.write_archives(frame.select(warc.record({}, frame.content).alias("r")).select("r.*"), str(tmp_path / "out"))
     found = warc.read_archives(spark, str(tmp_path / "out")).select("block", warc.header("warc-block-digest")).collect()
     assert sorted(found) == sorted((block, digest(block)) for block in blocks)
 
+    members, rest = [], b"".join(file.read_bytes() for file in (tmp_path / "out").glob("*.warc.gz"))
+    while rest:
+        unpacker = zlib.decompressobj(31)
+        members.append(unpacker.decompress(rest))
+        rest = unpacker.unused_data
+    expected = [serialised([("WARC-Block-Digest", digest(block))], block) for block in blocks]
+    assert sorted(filter(None, members)) == sorted(record.replace(b"1.0", b"1.1", 1) for record in expected)
+
 
 def test_derived_archives_refer_to_their_responses(spark, tmp_path):
     page, image = response(PAGE.encode(), "Content-Type: text/html", "Via: 1", "Via: 2"), response(b"\x89PNG")
@@ -82,10 +117,12 @@ def test_derived_archives_refer_to_their_responses(spark, tmp_path):
     ]
     (tmp_path / "crawl").mkdir()
     (tmp_path / "crawl" / "a.warc.gz").write_bytes(b"".join(gzip.compress(serialised(*record)) for record in crawl))
-    build_derivatives(spark, str(tmp_path / "crawl"), str(tmp_path / "derived"))
+    (tmp_path / "crawl" / "b.warc").write_bytes(serialised(*crawl[1])[:-9])
+    rejects = build_derivatives(spark, str(tmp_path / "crawl"), str(tmp_path / "derived")).collect()
+    assert [(row.file[-6:], row.offset, row.problem) for row in rejects] == [("b.warc", 0, "cut off")]
 
     found = {}
-    for row in warc.read_archives(spark, str(tmp_path / "derived")).collect():
+    for row in warc.read_archives(spark, str(tmp_path / "derived" / "{metadata,conversion}")).collect():
         headers = dict(row.headers)
         assert headers["WARC-Block-Digest"] == digest(row.block) and f"/{headers['WARC-Type']}/" in row.file
         found[headers["WARC-Refers-To"], headers["WARC-Type"]] = headers, row.block
