@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabinsight.llm.expressions import let, running, text_or_empty
+from tabinsight.llm.sieve import attach_sparse
 from tabinsight.operators.lookup import Lookup
 from tabinsight.operators.ordering import (
     PLACE,
@@ -27,10 +28,10 @@ from tabinsight.operators.ordering import (
 )
 from tabinsight.runtime import checkpoint, spread, stored
 
-# A single line of a longer passage is matched on its own from this length on, which finds trimmed quotations.
-MIN_LINE_CHARACTERS = 20
 TURNS_PER_TRANSCRIPT = 64
 
+# Anything quoted at the shallowest level outweighs all that is quoted at deeper ones.
+_SHALLOW = 2**31
 _QUOTE_MARKS = r"^(?:[ \t]*+>)*+"
 # How mail programs introduce a quotation in English, German, French and Spanish.
 _ATTRIBUTION = r"(?iU)\b(wrote|writes|schrieb|a écrit|escribió)\b.{0,200}:\s*$"
@@ -43,9 +44,12 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ``message_id``, ``parent_id``, ``quote_level``, ``sent_at``, ``role`` and the message's own ``text``.
 
     The parent is the message quoted at the shallowest level, so a deeper level stands in if a message is missing.
-    Among those it is the one quoted at most length, then the latest. Messages are ordered by ``sent_at``, nulls
-    first, and ties by id. One that quotes nothing known starts a conversation. A null text is empty, null ids and
-    roles are kept, and repeated rows each get a row. Other columns are ignored, and no messages give no rows.
+    Among those it is the one that wrote most of the quotation, where a passage weighs its length over the logarithm of
+    its writers. On a tie it is the one whose own quotes hold most of the deeper levels, and then the latest.
+
+    Messages are ordered by ``sent_at``, nulls first, and ties by id. One that quotes nothing known starts a
+    conversation. A null text is empty and a very long one is read whole. Null ids and roles are kept, and repeated
+    rows each get a row. Other columns are ignored, and no messages give no rows.
     """
     node = F.struct("sent_at", "message_id", F.xxhash64("role", "text").alias("digest")).alias("node")
     content = F.inline_outer(F.array(let(_quote_lines(text_or_empty()), _body_and_passages)))
@@ -92,7 +96,7 @@ def _quote_lines(text: Column) -> Column:
 
 
 def _body_and_passages(lines: Column) -> Column:
-    """The unquoted text, and a hash per paragraph of any level, however it is wrapped, and per long line."""
+    """The unquoted text, and a hash per paragraph of any level, however it is wrapped, and per line."""
 
     def ends_paragraph(at: Column, step: int) -> Column:
         line, neighbour = F.get(lines, at), F.get(lines, at + step)
@@ -108,19 +112,23 @@ def _body_and_passages(lines: Column) -> Column:
     places = F.transform(lines, lambda _, at: at)
     firsts = F.filter(places, lambda at: ends_paragraph(at, -1))
     lasts = F.filter(places, lambda at: ends_paragraph(at, 1))
-    long_lines = F.filter(lines, lambda line: F.length(line.normal) >= MIN_LINE_CHARACTERS)
-    by_line = F.transform(long_lines, lambda line: passage(line.level, line.normal))
-    passages = F.concat(F.zip_with(firsts, lasts, paragraph), by_line)
+    filled = F.filter(lines, lambda line: line.normal != "")
+    by_line = F.transform(filled, lambda line: passage(line.level, line.normal))
+    passages = let(F.sort_array(F.concat(F.zip_with(firsts, lasts, paragraph), by_line)), _without_repeats)
     body = F.btrim(F.array_join(F.filter(lines, lambda line: line.level == 0).line, "\n"), F.lit("\n"))
     return F.struct(body.alias("body"), passages.alias("passages"))
 
 
+def _without_repeats(ordered: Column) -> Column:
+    return F.filter(ordered, lambda entry, at: ~entry.eqNullSafe(F.get(ordered, at - 1)))
+
+
 def _parents(parsed: DataFrame) -> DataFrame:
     """For each reply, the ``parent`` that holds most of what it quotes at its shallowest known ``level``."""
     passages = parsed.select("node", F.inline("passages"))
-    own = F.array_distinct(F.filter("passages", lambda passage: passage.level == 0).passage)
-    writers = parsed.select(F.col("node").alias("source"), own.alias("held"))
-    quotations = stored(_quotations(passages, writers), "quotations")
+    quotations = _with_deeper_levels(stored(_quotations(passages, _SHALLOW), "quotations"), passages)
+    held = F.transform("passages", lambda entry: _at_depth(entry.passage, entry.level))
+    writers = parsed.select(F.col("node").alias("source"), held.alias("held"))
     sources = F.array_distinct("quoted.source")
     plain = quotations.where(F.size(sources) == 1).select("node", sources[0].alias("parent"), "level")
     mixed = quotations.where(F.size(sources) > 1)
@@ -137,12 +145,35 @@ def _parents(parsed: DataFrame) -> DataFrame:
     return plain.union(chosen.select("node", "best.source", "level"))
 
 
-def _quotations(passages: DataFrame, writers: DataFrame) -> DataFrame:
+def _quotations(passages: DataFrame, scale: int) -> DataFrame:
     """Per reply, the passages ``quoted`` at the shallowest ``level`` that has a source, those of few writers first."""
-    counts = writers.select(F.explode("held").alias("passage")).groupBy("passage").agg(F.count("*").alias("writers"))
+    counts = passages.where("level = 0").groupBy("passage").agg(F.count("*").alias("writers"))
     counted = Lookup(counts.where("writers > 1"), ["passage"]).attach(_sources(passages), "left").fillna(1, ["writers"])
-    quoted = F.sort_array(F.collect_list(F.struct("writers", "passage", "size", "source")))
-    return _foremost(counted, "level").groupBy("node", "level").agg(quoted.alias("quoted"))
+    weight = (F.ceil(F.col("size") / F.log2(F.col("writers") + 1)) * scale).alias("size")
+    quoted = F.sort_array(F.collect_list(F.struct("writers", "passage", weight, "source")))
+    return _foremost(counted, "level").groupBy("node", "level").agg(let(quoted, _without_repeats).alias("quoted"))
+
+
+def _at_depth(passage: Column, depth: Column) -> Column:
+    """A passage as its message holds it: written, or quoted so many levels deep."""
+    return F.when(depth == 0, passage).otherwise(F.xxhash64(passage, depth))
+
+
+def _with_deeper_levels(quotations: DataFrame, passages: DataFrame) -> DataFrame:
+    """Where writers may tie, add to the quotation what the parent itself must have quoted."""
+    may_tie = (F.col("quoted")[0].writers > 1) | (F.size(F.array_distinct("quoted.source")) > 1)
+    unclear = Lookup(quotations.where(may_tie).select("node", F.col("level").alias("base")), ["node"])
+    if not unclear.size:
+        return quotations
+    passage, level, base = F.col("passage"), F.col("level"), F.col("base")
+    deeper = attach_sparse(unclear, passages, "inner").where("level > base")
+    asked = checkpoint(deeper.withColumns({"passage": _at_depth(passage, level - base), "level": base}))
+    offered = passages.where("level > 0").withColumns({"passage": _at_depth(passage, level), "level": F.lit(0)})
+    wanted = attach_sparse(Lookup(asked.select("passage").distinct(), ["passage"]), offered, "semi", hot_keys=True)
+    context = _quotations(wanted.unionByName(asked.drop("base")), 1).withColumnRenamed("quoted", "context")
+    both = F.sort_array(F.concat("quoted", F.coalesce("context", F.array()))).alias("quoted")
+    widened = quotations.where(may_tie).join(context, ["node", "level"], "left").select("node", "level", both)
+    return quotations.where(~may_tie).union(checkpoint(widened))
 
 
 def _length_held() -> Column:

@@ -1,6 +1,8 @@
 """Conversations rebuilt from quotes. The messages are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
 from tabinsight.llm.quotations import link_replies, transcripts
 from tabinsight.sources.tables import literal_table
@@ -71,17 +73,42 @@ def test_interleaved_threads_that_share_a_footer(spark, many_partitions):
     assert_rows(linked.select("message_id", "parent_id"), [("lever", "pump"), ("tiler", "roof")])
 
 
+def test_a_deeper_level_settles_a_tie_and_a_short_line_is_enough(spark):
+    archive = [
+        ("pump", "How do I start the pump?\nIs it safe?"),
+        ("manual", "> How do I start the pump?\nSee the manual."),
+        ("roof", "Who can mend a roof?"),
+        ("other manual", "> Who can mend a roof?\nSee the manual."),
+        ("lost", "> See the manual.\n>> How do I start the pump?\nI have lost it."),
+        ("safe", "> Is it safe?\nQuite."),
+    ]
+    linked = link_replies(messages(spark, archive)).where("message_id IN ('lost', 'safe')")
+    assert_rows(linked.select("conversation_id", "parent_id"), [("pump", "manual"), ("pump", "pump")])
+
+
 def test_parents_equal_a_comparison_of_all_messages(spark, many_partitions, either_join):
     draw = random.Random(3)
-    phrases = [letter * draw.randint(3, 6) for letter in "abcdefghijkl"]
-    written = [[*draw.sample(phrases, draw.randint(1, 4)), f"n{at}"] for at in range(120)]
-    quoted = [[*draw.sample(phrases, draw.randint(0, 4)), f"n{draw.randrange(120)}"] for _ in written]
-    texts = ["\n\n".join([*own, *[f"> {quote}" for quote in quotes]]) for own, quotes in zip(written, quoted)]
+    phrases = [letter * draw.randint(3, 14) for letter in "abcdefghijkl"]
+
+    def quotation():
+        return {*draw.sample(phrases, draw.randint(0, 3)), f"n{draw.randrange(240)}"}
+
+    levels = [[{*draw.sample(phrases, 3), f"n{at}"}, quotation(), quotation(), quotation()] for at in range(120)]
+    held = [{(depth, phrase) for depth, level in enumerate(message) for phrase in level} for message in levels]
+    texts = ["\n\n".join(">" * depth + phrase for depth, phrase in sorted(message)) for message in held]
+    writers = Counter(entry for message in held for entry in message)
 
     def parent(at):
-        lengths = [(sum(len(quote) for quote in quoted[at] if quote in written[other]), other) for other in range(at)]
-        length, other = max(lengths, default=(0, None))
-        return str(other) if length else None
+        for base in (1, 2, 3):
+            quoted, merits = {(depth - base, phrase) for depth, phrase in held[at]}, [(0, 0, -1)]
+            for other in range(at):
+                weights = [0, 0]
+                for depth, phrase in quoted & held[other]:
+                    weights[depth > 0] += math.ceil(len(phrase) / math.log(writers[depth, phrase] + 1, 2))
+                merits.append((*weights, other))
+            if max(merits)[0]:
+                return str(max(merits)[-1])
+        return None
 
     linked = link_replies(messages(spark, [(str(at), text) for at, text in enumerate(texts)]))
     assert dict(linked.select("message_id", "parent_id").collect()) == {str(at): parent(at) for at in range(120)}
