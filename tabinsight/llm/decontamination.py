@@ -1,14 +1,15 @@
 """Finding and removing passages of test items in training text, so that benchmark scores stay honest.
 
 Every worker builds a suffix automaton of the normalised items and streams the documents' words through it.
-The search shuffles no text. A benchmark too large for one automaton is dealt into shards, one pass each. The filter
-then first sets aside the documents that share no window's hash, so that these passes read only the few others.
+That shuffles no text. A benchmark too large for one automaton is dealt into shards. The scan then compares only the
+hashes of windows, and sends each of the few suspects to the tasks that build the automata of just its shards.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import partial, reduce
 from itertools import pairwise
@@ -18,14 +19,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from tabinsight.llm.batches import MEGABYTE, PerWorker, byte_class, lower_words, text_chunks, with_columns
 from tabinsight.llm.corpus import document_key, rewritten
 from tabinsight.llm.expressions import let, replace_spans, text_or_empty
+from tabinsight.llm.sieve import attach_sparse
 from tabinsight.llm.suffix_automaton import SuffixAutomaton
 from tabinsight.llm.window_hashes import WindowHashes
+from tabinsight.operators.lookup import Lookup
 from tabinsight.runtime import checkpoint, spread, stored
 
 WINDOW_WORDS = 13
@@ -33,6 +36,8 @@ MAX_COVERAGE = Fraction(1, 20)
 # How much of a benchmark a worker holds as an automaton, and how much as hashes of windows.
 SHARD_BYTES = 2 * MEGABYTE
 SCREEN_BYTES = 64 * MEGABYTE
+# The suspects of a shard are searched in lots of this much text, each by a task of its own.
+LOT_BYTES = 32 * MEGABYTE
 
 # Words consist of ASCII letters and digits, and of everything beyond ASCII.
 _WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -41,7 +46,7 @@ _WORD_BYTES = byte_class(_WORD_CHARACTER.encode())
 
 _CHUNK_BYTES = 2 * MEGABYTE
 _FINDINGS = (
-    "n_words bigint, longest_match bigint, item_ids array<string>, "
+    "n_words bigint, item_ids array<string>, "
     "spans array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
 )
 
@@ -56,20 +61,24 @@ def benchmark_overlap(
     """What each document shares with the items of ``benchmark(item_id, text)``, ignoring ASCII case and punctuation.
 
     A word is hit if it lies in ``window`` consecutive words of an item, or in the whole of a shorter item. Per row:
-    ``key``, ``doc_id``, ``n_words``, ``n_hit``, the ``longest_match`` in words, the sorted ``item_ids`` hit, the
-    ``spans`` of hit words in words and code points, and ``contaminated``: the hits reach ``max_coverage``.
+    ``key``, ``doc_id``, ``n_words``, ``n_hit``, the sorted ``item_ids`` hit, the ``spans`` of hit words in words and
+    code points, and ``contaminated``: the hits reach ``max_coverage``.
 
-    Null and empty texts have no words and hit nothing. An item without an id hits words but is not listed.
-    Repeated documents each get a row; repeated items count once. Other columns are ignored.
+    Null and empty texts have no words and hit nothing, and very long ones are searched whole. An item without an id
+    hits words but is not listed. Repeated documents each get a row; repeated items count once. Other columns are
+    ignored. No documents give no rows, and no items no hits.
     """
     texts = spread(documents.select(document_key().alias("key"), "text"))
-    findings = StructType.fromDDL(_FINDINGS)
-    schema, span_type = StructType([texts.schema["key"], *findings]), to_arrow_type(findings["spans"].dataType)
-    passes = []
-    for items in _shards(benchmark, shard_bytes):
-        index = PerWorker(documents.sparkSession, partial(_ItemIndex, items, window))
-        passes.append(texts.mapInArrow(partial(_scan, index, span_type), schema))
-    found = passes[0] if len(passes) == 1 else _merged(passes)
+    schema = StructType([texts.schema["key"], *StructType.fromDDL(_FINDINGS)])
+    items = checkpoint(benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text")).distinct())
+    shards = math.ceil(_measure(items)[1] / shard_bytes)
+    build = partial(_ItemIndex, window=window, span_type=to_arrow_type(schema["spans"].dataType))
+    if shards > 1:
+        dealt = items.withColumn("shard", F.pmod(F.hash("item_id", "text"), F.lit(shards)))
+        found = _search_shards(_screened(texts, dealt, window), dealt, build, schema)
+    else:
+        index = PerWorker(documents.sparkSession, partial(build, items.toArrow()))
+        found = texts.mapInArrow(lambda batches: index.get().scan(batches), schema)
     hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end_word - span.first_word)
     covered = F.col("n_hit") * max_coverage.denominator >= F.col("n_words") * max_coverage.numerator
     counted = found.withColumns({"doc_id": F.col("key.doc_id"), "n_hit": hit})
@@ -91,9 +100,7 @@ def decontaminate(
     def without_spans(verdict: Column) -> Column:
         return replace_spans(F.col("text"), verdict.cuts, lambda _: F.lit(""))
 
-    _, size = _measure(benchmark)
-    searched = _suspects(documents, benchmark, window) if size > shard_bytes else documents
-    hits = benchmark_overlap(searched, benchmark, window, max_coverage, shard_bytes).where("n_hit > 0")
+    hits = benchmark_overlap(documents, benchmark, window, max_coverage, shard_bytes).where("n_hit > 0")
     cuts = F.filter("spans", lambda span: span.end_word - span.first_word >= window).alias("cuts")
     verdicts = hits.select("key", F.struct("contaminated", cuts)).distinct()
     return rewritten(documents, document_key(), verdicts, without_spans, stays=lambda verdict: ~verdict.contaminated)
@@ -102,30 +109,73 @@ def decontaminate(
 class _ItemIndex:
     """The automaton of one shard, over the numbers that its vocabulary gives to words."""
 
-    def __init__(self, items: pa.Table, window: int):
+    def __init__(self, items: pa.Table, window: int, span_type: pa.DataType):
         words = lower_words(items["text"].combine_chunks().cast(pa.string()), _WORD_BYTES)
         coded = words.values.dictionary_encode()
         numbers = coded.indices.to_numpy().tolist()
-        self.item_ids, self.vocabulary = items["item_id"].to_pylist(), coded.dictionary
-        self.automaton = SuffixAutomaton([numbers[start:stop] for start, stop in pairwise(words.bounds)], window)
+        self._item_ids, self._vocabulary, self._span_type = items["item_id"].to_pylist(), coded.dictionary, span_type
+        self._automaton = SuffixAutomaton([numbers[start:stop] for start, stop in pairwise(words.bounds)], window)
 
+    def scan(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace the ``text`` of each row by its findings."""
+        for rows, texts in text_chunks(batches, _CHUNK_BYTES):
+            words = lower_words(texts, _WORD_BYTES)
+            numbers = pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy()
+            overlaps = [self._automaton.overlap(numbers[start:stop].tolist()) for start, stop in pairwise(words.bounds)]
+            item_ids = [sorted({self._item_ids[item] for item in found.items} - {None}) for found in overlaps]
+            spans = [_located(found.spans, text.as_py()) if found.spans else [] for found, text in zip(overlaps, texts)]
+            yield with_columns(
+                rows,
+                n_words=np.diff(words.bounds),
+                item_ids=pa.array(item_ids, pa.list_(pa.string())),
+                spans=pa.array(spans, self._span_type),
+            )
+
+
+def _screened(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Stored rows for each ``scan``: every document's ``n_words``, and a suspect's ``shards`` and ``text``."""
+
+    def hash_windows(part: pa.Table) -> WindowHashes:
+        chunks = text_chunks(part.to_batches(), _CHUNK_BYTES)
+        return WindowHashes(((lower_words(own, _WORD_BYTES), rows["shard"].to_numpy()) for rows, own in chunks), window)
 
-def _suspects(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """Stored rows ``(doc_id, text)``, among which is every document that holds a window."""
+    def screen(hashes: PerWorker[WindowHashes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, own in text_chunks(batches, _CHUNK_BYTES):
+            words = lower_words(own, _WORD_BYTES)
+            shards = hashes.get().shards_in(words)
+            suspects = pc.if_else(pc.greater(pc.list_value_length(shards), 0), own, None)
+            yield with_columns(rows, text=suspects, n_words=np.diff(words.bounds), shards=shards)
 
-    def hash_windows(items: pa.Table) -> WindowHashes:
-        chunks = text_chunks(items.to_batches(), _CHUNK_BYTES)
-        return WindowHashes((lower_words(texts, _WORD_BYTES) for _, texts in chunks), window)
+    schema, scans = StructType([*texts.schema, *StructType.fromDDL("n_words bigint, shards array<int>")]), []
+    for number, part in enumerate(_measured_parts(items, SCREEN_BYTES)):
+        hashes = PerWorker(texts.sparkSession, partial(hash_windows, part))
+        scans.append(texts.mapInArrow(partial(screen, hashes), schema).withColumn("scan", F.lit(number)))
+    return stored(reduce(DataFrame.union, scans), "screened")
 
-    def screen(hashes: PerWorker[WindowHashes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_chunks(batches, _CHUNK_BYTES):
-            yield with_columns(rows, text=texts).filter(hashes.get().may_occur_in(lower_words(texts, _WORD_BYTES)))
 
-    texts, passes = spread(documents.select("doc_id", "text")), []
-    for items in _shards(benchmark, SCREEN_BYTES):
-        hashes = PerWorker(documents.sparkSession, partial(hash_windows, items))
-        passes.append(texts.mapInArrow(partial(screen, hashes), texts.schema))
-    return stored(reduce(DataFrame.union, passes), "suspects")
+def _search_shards(
+    screened: DataFrame, items: DataFrame, build: Callable[[pa.Table], _ItemIndex], schema: StructType
+) -> DataFrame:
+    """The findings of all shards as if one automaton had made them."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def search(suspects: pa.Table, shard: pa.Table) -> pa.Table:
+        found = list(build(shard).scan(suspects.select(["key", "text"]).to_batches())) if len(suspects) else []
+        return pa.Table.from_batches(found).cast(arrow_schema) if found else arrow_schema.empty_table()
+
+    visits = screened.select("key", "text", F.explode("shards").alias("shard"))
+    needed = F.ceil(F.sum(F.octet_length("text")) / LOT_BYTES).alias("lots")
+    lots = Lookup(visits.groupBy("shard").agg(needed), ["shard"])
+    asking = lots.attach(visits).withColumn("lot", F.pmod(F.xxhash64("key"), "lots")).dropDuplicates(["key", "shard"])
+    copies = lots.attach(items).selectExpr("item_id", "text", "shard AS own", "explode(sequence(0, lots - 1)) AS copy")
+    findings = asking.groupBy("shard", "lot").cogroup(copies.groupBy("own", "copy")).applyInArrow(search, schema)
+    merged = findings.groupBy("key").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        let(F.flatten(F.collect_list("spans")), _union_of_spans).alias("spans"),
+    )
+    counted = screened.where("scan = 0").select("key", "n_words")
+    found = attach_sparse(Lookup(merged, ["key"]), counted, "left", hot_keys=True)
+    return found.withColumns({name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")})
 
 
 def _measure(items: DataFrame) -> tuple[int, int]:
@@ -134,56 +184,25 @@ def _measure(items: DataFrame) -> tuple[int, int]:
     return rows, size or 0
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
+def _measured_parts(items: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
     """The items in parts that are measured before they are fetched. Only a single item may exceed the size."""
-    items = checkpoint(benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text")).distinct())
     pending = [(0, 1)]
     while pending:
         remainder, modulus = pending.pop()
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(modulus)) == remainder)
         rows, total = _measure(part)
-        if rows > 1 and total > shard_bytes:
-            ways = total // shard_bytes + 1
+        if rows > 1 and total > part_bytes:
+            ways = total // part_bytes + 1
             pending += [(remainder + way * modulus, ways * modulus) for way in range(ways)]
         elif rows or modulus == 1:
             yield part.toArrow()
 
 
-def _scan(
-    shard: PerWorker[_ItemIndex], span_type: pa.DataType, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for rows, texts in text_chunks(batches, _CHUNK_BYTES):
-        index, words = shard.get(), lower_words(texts, _WORD_BYTES)
-        numbers = pc.index_in(words.values, index.vocabulary).fill_null(-1).to_numpy()
-        overlaps = [index.automaton.overlap(numbers[start:stop].tolist()) for start, stop in pairwise(words.bounds)]
-        item_ids = [sorted({index.item_ids[item] for item in found.items} - {None}) for found in overlaps]
-        spans = [_located(found.spans, text.as_py()) if found.spans else [] for found, text in zip(overlaps, texts)]
-        yield with_columns(
-            rows,
-            n_words=np.diff(words.bounds),
-            longest_match=pa.array([found.longest for found in overlaps], pa.int64()),
-            item_ids=pa.array(item_ids, pa.list_(pa.string())),
-            spans=pa.array(spans, span_type),
-        )
-
-
 def _located(spans: list[tuple[int, int]], text: str) -> list[tuple[int, int, int, int]]:
     places = [word.span() for word in _WORD.finditer(text)]
     return [(first, end, places[first][0], places[end - 1][1]) for first, end in spans]
 
 
-def _merged(passes: list[DataFrame]) -> DataFrame:
-    """The findings of all shards as if one automaton had made them."""
-    gathered = reduce(DataFrame.union, passes).groupBy("key").agg(
-        F.max("n_words").alias("n_words"),
-        F.max("longest_match").alias("longest_match"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        let(F.flatten(F.collect_set("spans")), _union_of_spans).alias("spans"),
-        F.expr(f"count(*) DIV {len(passes)} AS copies"),
-    )
-    return gathered.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
-
-
 def _union_of_spans(spans: Column) -> Column:
     """With starts and ends sorted apart, the union breaks wherever a start lies beyond the end before it."""
 

@@ -76,7 +76,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        "longest_match",
         F.array_join(F.transform("spans", lambda span: F.concat_ws(":", span.start, span.end)), ",").alias("spans"),
     )
 

@@ -1,4 +1,4 @@
-"""A cheap test of whether a text can hold a window of some item: eight bytes per window, and never a miss."""
+"""A cheap test of which shards of a benchmark a text can overlap: twelve bytes per window, and never a miss."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from tabinsight.functions.matrices import to_lists
 from tabinsight.llm.batches import Words, places_within
 
 # Odd, so that multiplying by it loses nothing of a hash.
@@ -16,31 +17,47 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WindowHashes:
-    """The sorted hashes of all windows, by length. A window is ``window`` words of an item, or all of a shorter one."""
+    """The sorted hashes of all windows, by length, each with the shard of its item.
 
-    def __init__(self, chunks: Iterable[Words], window: int):
+    A window is ``window`` words of an item, or all of a shorter one. A chunk holds some items and their shards.
+    """
+
+    def __init__(self, chunks: Iterable[tuple[Words, np.ndarray]], window: int):
         found = defaultdict(list)
-        for items in chunks:
+        for items, shards in chunks:
             counts = np.diff(items.bounds)
-            item_words = np.repeat(counts, counts)
+            item_words, word_shards = np.repeat(counts, counts), np.repeat(shards, counts)
             lengths = np.minimum(item_words, window)
             lengths[places_within(counts) + lengths > item_words] = 0
             for length, hashes in _passage_hashes(items, window):
                 if (starts := np.flatnonzero(lengths == length)).size:
-                    found[length].append(hashes[starts])
-        self._by_length = {length: np.sort(np.concatenate(parts)) for length, parts in found.items()}
+                    found[length].append((hashes[starts], word_shards[starts]))
+        self._by_length = {length: _distinct_pairs(parts) for length, parts in found.items()}
 
-    def may_occur_in(self, texts: Words) -> np.ndarray:
-        """Per text, false only if no window occurs in it."""
-        suspect, owners = np.zeros(len(texts.bounds) - 1, bool), texts.owners
+    def shards_in(self, texts: Words) -> pa.ListArray:
+        """Per text, some shards. Every shard with a window that occurs in the text is among them."""
+        owners = texts.owners
+        met = [(owners[:0], np.zeros(0, np.int32))]
         for length, hashes in _passage_hashes(texts, max(self._by_length, default=0)):
-            if (known := self._by_length.get(length)) is not None:
+            if length in self._by_length:
+                known, shards = self._by_length[length]
                 # Searching in sorted order keeps the large array in the processor's cache.
                 order = np.argsort(hashes)
                 starts = order[known.take(np.searchsorted(known, hashes[order]), mode="clip") == hashes[order]]
-                within_text = starts[owners[starts] == owners[starts + length - 1]]
-                suspect[owners[within_text]] = True
-        return suspect
+                starts = starts[owners[starts] == owners[starts + length - 1]]
+                first, last = (np.searchsorted(known, hashes[starts], side) for side in ("left", "right"))
+                entries = np.repeat(first, last - first) + places_within(last - first)
+                met.append((np.repeat(owners[starts], last - first), shards[entries]))
+        suspects, shards = _distinct_pairs(met)
+        return to_lists(shards, np.bincount(suspects, minlength=len(texts.bounds) - 1))
+
+
+def _distinct_pairs(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    firsts, seconds = map(np.concatenate, zip(*parts))
+    order = np.lexsort((seconds, firsts))
+    firsts, seconds, is_new = firsts[order], seconds[order], np.ones(len(order), bool)
+    is_new[1:] = (firsts[1:] != firsts[:-1]) | (seconds[1:] != seconds[:-1])
+    return firsts[is_new], seconds[is_new]
 
 
 def _passage_hashes(words: Words, longest: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -70,8 +71,10 @@ def test_hashes_single_out_the_texts_with_a_window(items, texts, window):
     def as_words(sequences):
         return lower_words(pa.array([" ".join(letters) for letters in sequences], pa.string()))
 
-    found = WindowHashes([as_words(items[:2]), as_words(items[2:])], window).may_occur_in(as_words(texts))
-    assert found.tolist() == [bool(hits(text, enumerate(items), window)[0]) for text in texts]
+    shards = np.arange(len(items), dtype=np.int32) % 3
+    hashes = WindowHashes([(as_words(items[:2]), shards[:2]), (as_words(items[2:]), shards[2:])], window)
+    expected = [sorted(hits(text, zip(shards, items), window)[1]) for text in texts]
+    assert hashes.shards_in(as_words(texts)).to_pylist() == expected
 
 
 @pytest.mark.parametrize(
@@ -102,6 +105,21 @@ def test_screening_that_leaves_no_suspects(spark, rows):
     assert texts_of(decontaminate(frame, benchmark(spark, ITEMS), shard_bytes=150), frame) == rows
 
 
+def test_many_shards_cost_one_scan_and_find_the_same(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(decontamination, "LOT_BYTES", 5_000)
+    texts, items = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    found = benchmark_overlap(texts.mapInArrow(counted, texts.schema), items, shard_bytes=2_000).orderBy("doc_id")
+    assert found.collect() == benchmark_overlap(texts, items).orderBy("doc_id").collect()
+    assert rows_read.value == texts.count()
+
+
 def test_stored_documents(spark, medium_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(medium_dir, "documents")]
     items = [(row["item_id"], row["text"]) for row in read_rows(medium_dir, "benchmark")]
@@ -110,4 +128,4 @@ def test_stored_documents(spark, medium_dir):
         for *counts, found, contaminated in expected_overlap(rows, items)
     ]
     assert any(row[-1] for row in expected)
-    assert_rows(queries.benchmark_contamination(spark, medium_dir).drop("longest_match", "spans"), expected)
+    assert_rows(queries.benchmark_contamination(spark, medium_dir).drop("spans"), expected)
