@@ -28,6 +28,8 @@ GENERALISED, REMOVED = "generalised", "removed"
 
 _TERM = r"[\p{L}\p{M}\p{N}]{3,}+"
 _KEPT_LETTERS = 3
+# A directory page with more entities than this meets its terms in several tasks.
+ENTITIES_PER_LOT = 32
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,8 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Spans have ``start``, ``end`` and ``kind``, and are ordered by kind, terms last, and start. Identifiers
     become tags such as ``[EMAIL]``; where two overlap, the earlier goes first. A term exactly at the threshold is
-    sanitised. A null text is empty. Copies and repeated rows count as one text, and each gets its row. Null ids are
-    kept, other columns are ignored, and no documents give no rows.
+    sanitised. A null text is empty and a very long one is read whole. Copies and repeated rows count as one text, and
+    each gets its row. Null ids are kept, other columns are ignored, and no documents give no rows.
     """
     texts = spread(documents.select("doc_id", text_or_empty().alias("text")))
     texts = texts.withColumn("digest", F.unhex(F.md5("text")))
@@ -134,12 +136,21 @@ def _candidates(mentions: DataFrame, beside: DataFrame, total: int, policy: Poli
     # A term's count in the texts with identifiers is a floor for that in the corpus, and n_both <= n_entity.
     rare = beside.groupBy("term").agg(F.count("*").alias("n_least")).where(F.col("n_least") <= highest)
     terms = Lookup(rare.where(F.col("n_least") >= policy.min_texts), ["term"]).attach(beside)
-    pairs = terms.join(entities.attach(mentions), "digest").where(F.col("n_least") <= ceiling)
+    pairs = _within_texts(terms, checkpoint(entities.attach(mentions))).where(F.col("n_least") <= ceiling)
     together = pairs.groupBy("entity", "slack", "term", "n_least").agg(F.count("*").alias("n_both"))
     limits = together.where(F.col("n_both") >= policy.min_texts).groupBy("term", "n_least")
     return limits.agg(F.expr("max(n_both * slack) AS most")).where("n_least <= most").drop("n_least")
 
 
+def _within_texts(terms: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each term with the entities of its text."""
+    counted = mentions.groupBy("digest").agg(F.ceil(F.count("*") / ENTITIES_PER_LOT).alias("lots"))
+    crowded = Lookup(counted.where("lots > 1"), ["digest"])
+    terms, mentions = (crowded.attach(rows, "left", hot_keys=False).fillna(1, ["lots"]) for rows in (terms, mentions))
+    copies = terms.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+    return copies.join(mentions.withColumn("lot", F.pmod("entity", "lots")), ["digest", "lots", "lot"])
+
+
 def _term_spans(identifiers: Column, terms: Column) -> Column:
     def span(word: Column) -> Column:
         return F.struct(word.start, word.end, F.try_element_at(terms, F.lower(word.value)), word.value)

@@ -4,10 +4,12 @@ All addresses, numbers and names are made up for the tests.
 """
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
-from tabinsight.llm import queries
+from tabinsight.llm import queries, sanitisation
 from tabinsight.llm.sanitisation import Policy, sanitise
 from tests.llm.support import assert_runs_no_python, documents, prose, with_odd_rows
 from tests.support.tables import read_rows
@@ -86,6 +88,38 @@ def test_terms_count_however_far_from_the_identifier(spark, either_join):
     assert [found[at] for at in range(len(texts))] == [cases.get(text, text) for text in texts]
 
 
+def test_disclosure_equals_that_of_all_terms_and_entities(spark, monkeypatch):
+    monkeypatch.setattr(sanitisation, "ENTITIES_PER_LOT", 4)
+    draw = random.Random(5)
+    addresses = [f"user{at}@example.org" for at in range(30)]
+    words = ["".join(draw.choices("abcdefg", k=draw.randint(3, 7))) for _ in range(300)]
+    texts = [draw.choices(words, range(300), k=8) + draw.sample(addresses, draw.randint(0, 2)) for _ in range(150)]
+    texts.append(addresses + words[:20])
+
+    def general(word):
+        return word[: min(len(word) // 2, 3)] + "*"
+
+    holders = defaultdict(set)
+    for at, text in enumerate(texts):
+        for term in [*text, *[general(word) for word in text if word in words]]:
+            holders[term].add(at)
+
+    def reveals(term):
+        counts = [(len(holders[address] & holders[term]), len(holders[address])) for address in addresses]
+        n, own = len(texts), len(holders[term])
+        return any(both and math.log(both * n / (its * own)) >= math.log(n / its) / 1.2 for both, its in counts)
+
+    def replaced(word):
+        if word in addresses:
+            return "[EMAIL]"
+        return word if not reveals(word) else "[REMOVED]" if reveals(general(word)) else general(word)
+
+    expected = [" ".join(map(replaced, text)) for text in texts]
+    found = sanitise(documents(spark, enumerate(map(" ".join, texts))), Policy(strictness=1.2))
+    assert dict(found.drop("spans").collect()) == dict(enumerate(expected))
+    assert all(any(mark in text for text in expected) for mark in ("*", "[REMOVED]"))
+
+
 def test_stored_documents(spark, medium_dir):
     found = {row.doc_id: row for row in queries.personal_data(spark, medium_dir).collect()}
     for document in read_rows(medium_dir, "documents"):
