@@ -95,8 +95,8 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.nd
 
 
 def _subsequences(words: pa.StringArray, decay: float) -> _Subsequences:
-    """Case and everything but letters and digits are ignored. A word's start and end count as characters."""
-    letters = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN]+", "").to_numpy(zero_copy_only=False)
+    """Case and all but letters, digits and spaces are ignored. A word's start and end count as characters."""
+    letters = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN ]+", "").to_numpy(zero_copy_only=False)
     points = np.frombuffer("".join(f"^{word}$" for word in letters).encode("utf-32-le"), "<u4").astype(np.uint64)
     owners = np.repeat(np.arange(len(letters), dtype=np.uint64), [len(word) + 2 for word in letters])
     # Word, subsequence and gap share one integer, so that a plain sort brings equal subsequences of a word together.

@@ -2,16 +2,20 @@
 
 The kernel of two sentences sums the subsequence kernel over their distinct words, and single words serve as its
 Nystroem landmarks. A sentence's margin is then a sum of word weights, so scoring evaluates the kernel once per
-distinct word of the corpus. A document is as toxic as its worst sentence.
+distinct word of the corpus. Subsequences also cross spaces: every run of neighbouring words that begins and ends like
+a cue counts as a further word, whose spaces are gaps. A document is as toxic as its worst sentence.
 
 Labels may belong to single sentences or to whole documents. Every sentence of a clean text is clean, and a toxic
 text holds at least one toxic sentence. Training finds these by turns (Andrews et al. 2002): executors pick each
-labelled text's worst sentence under the present machine, and the machine is refitted on all picked so far.
+labelled text's worst sentence under the present machine, and the machine is refitted on all picked so far. It also
+sees each toxic sentence's cue in disguise, and so learns how much distortion each cue bears before clean words pass
+for it.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import string
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
@@ -40,7 +44,7 @@ from tabinsight.llm.batches import (
     with_columns,
 )
 from tabinsight.llm.corpus import ddl
-from tabinsight.llm.string_kernel import LandmarkKernel, fit_svm
+from tabinsight.llm.string_kernel import MAX_GAP, LandmarkKernel, fit_svm
 from tabinsight.runtime import shuffle_partitions, spread, stored
 
 TEXTS_PER_CLASS = 3_000
@@ -74,20 +78,21 @@ class Sentences(NamedTuple):
     text_bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.StringArray) -> Sentences:
+    def of(cls, texts: pa.StringArray, cues: Sequence[str] = ()) -> Sentences:
         """Sentences end with a full stop, question mark or exclamation mark. Spaced-out letters form one word."""
         words = lower_words(texts)
         if (pc.max(pc.binary_length(words.values)).as_py() or 0) > WORD_CHARACTERS:
-            words = lower_words(pc.replace_substring_regex(texts, rf"\S{{{WORD_CHARACTERS}}}", r"\0 "))
+            words = lower_words(pc.replace_substring_regex(texts, rf"[^ \t-\r]{{{WORD_CHARACTERS}}}", r"\0 "))
         raw, raw_bounds = utf8(words.values)
         opens = np.concatenate([[True], np.isin(raw[raw_bounds[1:] - 1], list(b".!?"))])
         opens[words.bounds] = True
         letters, bounds = utf8(pc.ascii_trim(words.values, string.punctuation))
         single = np.concatenate([[False], np.diff(bounds) == 1, [False]])
         apart = _cut_long_runs(opens | ~(single[:-1] & single[1:]), WORD_CHARACTERS)
-        coded = strings(letters, bounds[apart]).dictionary_encode()
+        firsts, runs = _runs_like_cues(letters, bounds[apart], opens[apart], cues)
+        coded = pa.concat_arrays([strings(letters, bounds[apart]), runs]).dictionary_encode()
         sentence = np.cumsum(_cut_long_runs(opens[apart], SENTENCE_WORDS)) - 1
-        pairs = np.sort(sentence[:-1] << 32 | coded.indices.to_numpy())
+        pairs = np.sort(np.append(sentence[:-1], sentence[firsts]) << 32 | coded.indices.to_numpy())
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         text_bounds = sentence[(np.cumsum(apart) - 1)[words.bounds]]
         return cls(coded.dictionary, pairs & 2**32 - 1, bounds_of(np.bincount(pairs >> 32)), text_bounds)
@@ -111,6 +116,7 @@ class SentenceMachine:
     kernel: LandmarkKernel
     weights: np.ndarray
     intercept: float
+    cues: Sequence[str] = ()
 
     def word_weights(self, words: pa.StringArray) -> pa.Array:
         """What each word adds to the margin of a sentence. Rounding makes sums independent of the words' order."""
@@ -124,10 +130,11 @@ class SentenceMachine:
         kernel = LandmarkKernel(_words(list(chosen)[:landmarks]))
         whitening = kernel.whitening()
         sentences = sorted({(row.toxic, tuple(sorted(row.words)) or ("",)) for row in picked})
+        sentences += [(True, words) for words in _disguised([row.words for row in picked if row.toxic], set(cues))]
         blocks = [[words for _, words in sentences[start : start + 512]] for start in range(0, len(sentences), 512)]
         features = np.concatenate([_sentence_similarities(kernel, block) @ whitening for block in blocks])
         weights, intercept = fit_svm(features, np.array([1 if toxic else -1 for toxic, _ in sentences]), COST)
-        return cls(kernel, whitening @ weights, intercept)
+        return cls(kernel, whitening @ weights, intercept, cues)
 
 
 @dataclass(frozen=True)
@@ -154,11 +161,11 @@ class ToxicityModel:
             log_odds = math.log((toxic + 1) / (size - toxic + 1))
             return cls(SentenceMachine(LandmarkKernel(_words([])), np.zeros(0), log_odds))
         cues = _cues(sample, toxic / size, landmarks // 2)
-        latest, picked = _worst_sentences(sample, partial(_cue_weights, cues), _EVEN_ODDS), []
+        latest, picked = _worst_sentences(sample, list(cues), partial(_cue_weights, cues), _EVEN_ODDS), []
         for _ in range(ROUNDS):
             picked += [row for row in latest if not row.calibrates]
             machine = SentenceMachine.fit(list(cues), picked, landmarks)
-            latest = _worst_sentences(sample, machine.word_weights, -machine.intercept)
+            latest = _worst_sentences(sample, machine.cues, machine.word_weights, -machine.intercept)
         # A machine is too sure of its own training texts, so the sigmoid is fitted on texts kept from it until now.
         last = [row for row in latest if row.rank == 0]
         unseen = [row for row in last if row.calibrates]
@@ -168,13 +175,14 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``score`` from 0 to 1, ``predicted``, and the ``cue`` word that weighs most.
 
-        Texts of any length are read whole. A null or wordless text gets the score of an empty sentence and no cue.
-        Repeated rows each get a row, null ids are kept, other columns are ignored, and no documents give no rows.
+        A score of exactly 0.7 predicts a toxic text. Texts of any length are read whole, and score the same among any
+        others. A null or wordless text gets the score of an empty sentence and no cue. Repeated rows each get a row,
+        null ids are kept, other columns are ignored, and no documents give no rows.
         """
         memo = PerWorker(documents.sparkSession, partial(Memo, self.machine.word_weights, pa.float64()))
         texts = spread(documents.select("doc_id", "text"))
-        schema = f"{ddl(texts, 'doc_id')}, {_PICKED}"
-        worst = texts.mapInArrow(lambda batches: _pick_worst(memo.get(), 1, batches), schema)
+        schema, cues = f"{ddl(texts, 'doc_id')}, {_PICKED}", self.machine.cues
+        worst = texts.mapInArrow(lambda batches: _pick_worst(cues, memo.get(), 1, batches), schema)
         score = 1 / (1 + F.exp(-self.slope * (F.col("weight") + self.machine.intercept) - self.shift))
         verdict = [score.alias("score"), (score >= THRESHOLD).cast("int").alias("predicted")]
         return worst.select("doc_id", *verdict, F.get("words", 0).alias("cue"))
@@ -189,6 +197,44 @@ def _cut_long_runs(starts: np.ndarray, length: int) -> np.ndarray:
     return places_within(np.diff(np.flatnonzero(starts), append=len(starts))) % length == 0
 
 
+def _runs_like_cues(
+    letters: np.ndarray, bounds: np.ndarray, opens: np.ndarray, cues: Sequence[str]
+) -> tuple[np.ndarray, pa.StringArray]:
+    """The first word and the text of each run of words in a sentence that could be a cue with spaces put in.
+
+    Such a run has the cue's first two and last two bytes, and is as long or a gap longer.
+    """
+    spelled, cue_bounds = utf8(_words([cue for cue in cues if len(cue) > 1]))
+    outlines = _outlines(spelled, cue_bounds[:-1], cue_bounds[1:])[:, None] + np.arange(MAX_GAP + 1)
+    longest = np.diff(cue_bounds).max(initial=0) + MAX_GAP
+    first = np.flatnonzero(bounds[:-1] < len(letters) - 1)
+    first = first[np.isin(_outlines(letters, bounds[first], bounds[first] + 2) >> 40, outlines >> 40)]
+    found = []
+    for count in range(2, longest + 1):
+        first = first[~opens[first + count - 1] & (bounds[first + count - 1] - bounds[first] < longest)]
+        fitting = first[np.isin(_outlines(letters, bounds[first], bounds[first + count]), outlines)]
+        found.append(np.stack([fitting, np.full(len(fitting), count)]))
+    firsts, counts = np.hstack(found)
+    words = strings(letters, bounds).take(np.repeat(firsts, counts) + places_within(counts))
+    return firsts, pc.binary_join(pa.ListArray.from_arrays(bounds_of(counts), words), " ")
+
+
+def _outlines(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The first two bytes, the last two and the length of each stretch, as one number."""
+    edges = [letters.take(at, mode="clip").astype(np.int64) for at in (starts, starts + 1, ends - 2, ends - 1)]
+    return edges[0] << 48 | edges[1] << 40 | edges[2] << 32 | edges[3] << 24 | ends - starts
+
+
+def _disguised(sentences: Sequence[Sequence[str]], cues: set[str]) -> Iterator[tuple[str, ...]]:
+    """The sentences whose heaviest word is a cue, without other cues and with a space or letters put into that one."""
+    draw = random.Random(SEED)
+    for cue, *others in sorted(words for words in sentences if words and words[0] in cues):
+        for filler in draw.choices(string.ascii_lowercase, k=draw.randrange(3)) or " ":
+            at = draw.randint(1, max(len(cue) - 1, 1))
+            cue = cue[:at] + filler + cue[at:]
+        yield cue, *(word for word in others if word not in cues)
+
+
 def _sentence_similarities(kernel: LandmarkKernel, sentences: Sequence[Sequence[str]]) -> np.ndarray:
     starts = bounds_of([len(words) for words in sentences])[:-1]
     return np.add.reduceat(kernel.similarities(_words(list(chain.from_iterable(sentences)))), starts)
@@ -244,16 +290,18 @@ def _cue_weights(cues: dict[str, float], words: pa.StringArray) -> pa.Array:
     return odds.take(pc.index_in(words, _words(list(cues)))).fill_null(0.0)
 
 
-def _worst_sentences(sample: DataFrame, weigh: WordWeights, toxic_from: float) -> list[Row]:
+def _worst_sentences(sample: DataFrame, cues: Sequence[str], weigh: WordWeights, toxic_from: float) -> list[Row]:
     """Each text's worst sentence, and the next few of a toxic text as far as they weigh enough to be toxic."""
-    pick = partial(_pick_worst, Memo(weigh, pa.float64()), _CUES_PER_TEXT)
+    pick = partial(_pick_worst, cues, Memo(weigh, pa.float64()), _CUES_PER_TEXT)
     picked = sample.drop("digest").mapInArrow(pick, f"toxic boolean, calibrates boolean, {_PICKED}")
     return picked.where((F.col("rank") == 0) | F.col("toxic") & (F.col("weight") > toxic_from)).collect()
 
 
-def _pick_worst(weigh: WordWeights, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pick_worst(
+    cues: Sequence[str], weigh: WordWeights, count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_chunks(batches, 6 * MEGABYTE):
-        split = Sentences.of(texts)
+        split = Sentences.of(texts, cues)
         owners, ranks, weights, members = zip(*split.worst(weigh, count))
         bounds = pa.array(bounds_of([len(words) for words in members]), pa.int32())
         words = pa.ListArray.from_arrays(bounds, split.vocabulary.take(np.concatenate(members)))
@@ -261,16 +309,14 @@ def _pick_worst(weigh: WordWeights, count: int, batches: Iterator[pa.RecordBatch
 
 
 def _calibrate(machine: SentenceMachine, worst: Sequence[Row]) -> tuple[float, float]:
-    """The sigmoid for these sentences, and for each toxic one with a character inserted into its heaviest word.
+    """The sigmoid for these sentences and the disguises of the toxic ones.
 
     Disguised insults thus count as toxic as far as clean texts with similar words allow.
     """
-    toxic = [row for row in worst if row.toxic and row.words]
-    plain = [row.words[0] for row in toxic]
-    disguised = [f"{word[: len(word) // 2]}0{word[len(word) // 2 :]}" for word in plain]
-    losses = machine.word_weights(_words(plain)).to_numpy() - machine.word_weights(_words(disguised)).to_numpy()
-    weights = [row.weight for row in worst] + [row.weight - loss for row, loss in zip(toxic, losses)]
-    return _fit_sigmoid(np.array(weights) + machine.intercept, np.array([row.toxic for row in [*worst, *toxic]]))
+    disguises = _disguised([row.words for row in worst if row.toxic], set(machine.cues))
+    disguised = [machine.word_weights(_words(words)).to_numpy().sum() for words in disguises]
+    margins = np.array([row.weight for row in worst] + disguised) + machine.intercept
+    return _fit_sigmoid(margins, np.array([row.toxic for row in worst] + [True] * len(disguised)))
 
 
 def _fit_sigmoid(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

@@ -31,6 +31,9 @@ DISGUISED = [
     "s c o u n d r e l",
     "NITWITTED!!!",
     "scoundrl",
+    "block head",
+    "sco und rel",
+    "nitxwitqted",
 ]
 
 
@@ -102,6 +105,32 @@ def test_disguised_insults_are_found_anywhere_in_a_long_text(spark, model):
     assert list(found.predicted) == [1] * (len(texts) - 2) + [0, 0] and list(found.cue[:3]) == INSULTS
 
 
+def test_a_score_follows_from_the_kernel_word_by_word(spark, model):
+    machine = model.machine
+    landmarks = machine.kernel.landmarks.to_pylist()
+
+    def like_a_cue(letters):
+        framed = (cue for cue in machine.cues if (cue[:2], cue[-2:]) == (letters[:2], letters[-2:]))
+        return any(0 <= len(letters) - len(cue.encode()) <= MAX_GAP for cue in framed)
+
+    def margin(words):
+        runs = [words[start:end] for start, end in combinations(range(len(words) + 1), 2)]
+        members = {" ".join(run) for run in runs if len(run) == 1 or like_a_cue("".join(run))}
+        kernels = [sum(subsequence_kernel(member, landmark) for member in members) for landmark in landmarks]
+        return np.dot(kernels, machine.weights) + machine.intercept
+
+    texts = ["my friend my friend. you block head", "the scoun. drel here", "nit wit ted. a scout", "baceki lomu"]
+    worst = np.array([max(margin(sentence.split()) for sentence in text.split(".")) for text in texts])
+    found = as_pandas(model.score(documents(spark, enumerate(texts))), "doc_id")
+    np.testing.assert_allclose(found.score, 1 / (1 + np.exp(-model.slope * worst - model.shift)), rtol=1e-3)
+
+
+def test_a_text_scores_the_same_in_any_batch(spark, model):
+    texts = ["ba\v" * 15 + "blockhead", "x" * 100, "scoun", "drel"]
+    together = model.score(documents(spark, enumerate(texts)).coalesce(1)).collect()
+    assert together == [model.score(documents(spark, [row])).first() for row in enumerate(texts)]
+
+
 def test_odd_rows_are_clean(spark, model):
     rows = with_odd_rows(map(prose, range(3)))
     found = as_pandas(model.score(documents(spark, rows)))
