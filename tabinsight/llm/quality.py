@@ -19,19 +19,18 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WORDS = 3
 LEVEL = 0.9999
-MIN_GROUP = 30
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_non_letters")
 
-# Each statistic's formula and the noise that ordinary prose may show in it. The logarithm and the arcsine of
-# the root make a ratio's spread nearly independent of its size.
+# Each statistic, and the inverse of the variance that counting alone gives it. The logarithm and the arcsine of
+# the root make that variance independent of the ratio itself. Digits come by the word, and text repeats by the line.
 STATISTICS = {
-    "word_length": ("ln(word_chars / n_words)", 0.06),
-    "symbols": ("asin(sqrt(n_symbols / word_chars))", 0.04),
-    "capitals": ("asin(sqrt(n_upper / word_chars))", 0.05),
-    "non_letters": ("asin(sqrt(n_non_letters / word_chars))", 0.08),
-    "repeated_lines": ("asin(sqrt(n_dup_lines / n_lines))", 0.25),
-    "repeated_words": ("asin(sqrt(n_repeat_words / n_words))", 0.2),
+    "word_length": ("ln(word_chars / n_words)", "word_chars"),
+    "symbols": ("asin(sqrt(n_symbols / word_chars))", "4 * word_chars"),
+    "capitals": ("asin(sqrt(n_upper / word_chars))", "4 * word_chars"),
+    "non_letters": ("asin(sqrt(n_non_letters / word_chars))", "4 * n_words"),
+    "repeated_lines": ("asin(sqrt(n_dup_lines / n_lines))", "4 * n_lines"),
+    "repeated_words": ("asin(sqrt(n_repeat_words / n_words))", "4 * n_lines"),
 }
 
 
@@ -55,22 +54,21 @@ def text_counts(text: Column) -> Column:
     return let(F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: let(lines, lambda kept: counts(words, kept)))
 
 
-def assess_quality(documents: DataFrame, level: float = LEVEL, min_group: int = MIN_GROUP) -> DataFrame:
-    """Per row: ``key``, ``doc_id``, the ``COUNTS``, ``base_failed``, ``stratum``, ``distance`` and ``kept``.
+def assess_quality(documents: DataFrame, level: float = LEVEL) -> DataFrame:
+    """Per row: ``key``, ``doc_id``, the ``COUNTS``, ``base_failed``, ``distance`` and ``kept``.
 
     A text fails the base rules with fewer than 50 words, as null and empty ones do, or with more than half of
     them in repeated three-word windows. The others are kept unless their robust Mahalanobis ``distance`` exceeds
-    that of ``level`` of normal points; a tie is kept. A language and source with fewer than ``min_group`` such
-    texts is judged against its whole language, or failing that the corpus, as ``stratum`` tells. If even the
-    corpus is too small, the base rules decide alone.
+    that of ``level`` of normal points; a tie is kept. The estimate for a language and source leans on that for the
+    language, and this on the one for the corpus, by a weight that fades as the group grows.
 
-    A null language or source is a value like any other. Repeated rows each count and each get a row. Other
-    columns are ignored, and no documents give no rows.
+    A null language or source is a value like any other. Texts with equal statistics count once in their group's
+    fit, so copies cannot pose as the norm, and each gets a row. Very long texts are counted whole. Other columns
+    are ignored, and no documents give no rows.
     """
     measured = spread(documents.select("doc_id", "text", "lang", "source")).select(
         _key().alias("key"),
-        _stratum("lang", "source").alias("own"),
-        _stratum("lang").alias("language"),
+        F.array(_stratum(), _stratum("lang"), _stratum("lang", "source")).alias("strata"),
         F.inline_outer(F.array(text_counts(text_or_empty()))),
     )
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words AS base_failed"
@@ -78,21 +76,18 @@ def assess_quality(documents: DataFrame, level: float = LEVEL, min_group: int =
     rows = stored(measured, "text-counts").selectExpr("*", failed).selectExpr("*", *vector)
 
     passed = rows.where("NOT base_failed")
-    strata = _strata(passed, min_group)
-    candidates = passed.select(F.explode(F.array("own", "language", _stratum())).alias("stratum"), *STATISTICS)
-    points = checkpoint(Lookup(strata.select("stratum").distinct(), ["stratum"]).attach(candidates, "semi"))
-    estimator = RobustCovariance({name: noise for name, (_, noise) in STATISTICS.items()})
-    estimates = Lookup(strata.join(estimator.fit(points), "stratum"), ["own"])
+    estimator = RobustCovariance(_counting_noise(passed))
+    estimates = Lookup(estimator.fit(checkpoint(passed.select("strata", *STATISTICS).distinct())), ["stratum"])
 
-    judged = estimates.attach(rows, "left").withColumn("squared", estimator.squared_distance())
+    judged = estimates.attach(rows.withColumn("stratum", F.element_at("strata", -1)), "left")
     kept = ~F.col("base_failed") & F.coalesce(F.col("squared") <= estimator.cutoff(level), F.lit(True))
-    verdict = ["base_failed", "stratum", F.sqrt("squared").alias("distance"), kept.alias("kept")]
-    return judged.select("key", "key.doc_id", *COUNTS, *verdict)
+    verdict = ["base_failed", F.sqrt("squared").alias("distance"), kept.alias("kept")]
+    return judged.withColumn("squared", estimator.squared_distance()).select("key", "key.doc_id", *COUNTS, *verdict)
 
 
-def drop_low_quality(documents: DataFrame, level: float = LEVEL, min_group: int = MIN_GROUP) -> DataFrame:
+def drop_low_quality(documents: DataFrame, level: float = LEVEL) -> DataFrame:
     """The rows that ``assess_quality`` keeps, unchanged and with all their columns."""
-    rejected = assess_quality(documents, level, min_group).where("NOT kept").select("key").distinct()
+    rejected = assess_quality(documents, level).where("NOT kept").select("key").distinct()
     return matching(documents, _key(), rejected, "anti")
 
 
@@ -104,17 +99,11 @@ def _key() -> Column:
     return document_key(_stratum("lang", "source"))
 
 
-def _strata(passed: DataFrame, min_group: int) -> DataFrame:
-    """For each language and source, the narrowest ``stratum`` with enough texts to estimate a covariance."""
-    groups = checkpoint(passed.groupBy("own", "language").count())
-    total = groups.agg(F.sum("count")).first()[0] or 0
-    languages = groups.groupBy("language").agg(F.sum("count").alias("in_language"))
-    stratum = (
-        F.when(F.col("count") >= min_group, F.col("own"))
-        .when(F.col("in_language") >= min_group, F.col("language"))
-        .when(F.lit(total >= min_group), _stratum())
-    )
-    return stored(groups.join(languages, "language").select("own", stratum.alias("stratum")), "strata")
+def _counting_noise(passed: DataFrame) -> dict[str, float]:
+    """The standard error of each statistic in a text of the corpus's median size."""
+    # A median of sizes holds at most as many distinct values as the longest text has characters.
+    medians = passed.agg(*[F.median(F.expr(inverse)) for _, inverse in STATISTICS.values()]).first()
+    return {name: (median or 1) ** -0.5 for name, median in zip(STATISTICS, medians)}
 
 
 def _repeated_words(words: Column) -> Column:

@@ -29,7 +29,7 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics, and whether the base rules and the outlier test keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = quality.assess_quality(_documents(spark, data_dir))
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance", "stratum")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

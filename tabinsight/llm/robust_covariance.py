@@ -2,8 +2,9 @@
 
 The estimate is the mean and covariance of the half of the points that lies closest together, so up to half of a
 stratum can be junk without moving it. A concentration step refits on the half nearest to the present estimate.
-Here the points are summed into thin shells of distance first, and the half is cut from those sums: a stratum's
-points are never sorted or gathered, and all strata are fitted in the same passes.
+That half ends at the exact median distance, so a large stratum's points are never sorted or gathered, and all strata
+are fitted in the same passes. Where strata are nested, each estimate leans on its parent's the more, the fewer points
+it has.
 """
 
 from __future__ import annotations
@@ -20,15 +21,16 @@ from pyspark.sql import functions as F
 
 from tabinsight.operators.lookup import Lookup
 from tabinsight.operators.ordering import sum_before
+from tabinsight.operators.quantiles import exact_quantiles
 from tabinsight.runtime import checkpoint
 
 # An estimate is final once a step lowers its log determinant by no more than this.
 TOLERANCE = 0.01
 REWEIGHTING_LEVEL = 0.975
 
-_SHELLS_PER_E_FOLD = 16
 _MEDIAN_DIGITS = 2
 _ESTIMATES_PER_TASK = 50
+_ESTIMATE = ("points", "centre", "covariance")
 
 
 def chi_square_share(value: float, freedom: int) -> float:
@@ -48,8 +50,8 @@ def chi_square_quantile(share: float, freedom: int) -> float:
 class RobustCovariance:
     """Fits the columns named in ``noise``.
 
-    Each value of ``noise`` is a standard deviation that is added to its column's own. It says which differences
-    are too small to matter, and keeps the covariance invertible where most points share a value.
+    Each value of ``noise`` is the standard error with which a point's column is measured. Its square is added to the
+    column's variance, which also keeps the covariance invertible where most points share a value.
     """
 
     noise: Mapping[str, float]
@@ -57,20 +59,26 @@ class RobustCovariance:
     def fit(self, points: DataFrame) -> DataFrame:
         """Per ``stratum``: the ``centre``, the inverse covariance ``precision`` in rows, and its ``log_det``.
 
-        Steps run from two starts, the median and the mean. The lower determinant wins, and the estimate is
-        then refitted on all points that it finds plausible.
+        Each of the stored points lists its nested ``strata``, from the widest to its own. Steps run from two starts,
+        the median and the mean. The lower determinant wins, and the estimate is then refitted on all points that it
+        finds plausible.
         """
+        nested = points.select("strata").distinct().select("strata", F.posexplode("strata").alias("depth", "stratum"))
+        lineages = checkpoint(nested.selectExpr("stratum", "slice(strata, 1, depth + 1) AS strata").distinct())
+        points = points.select(F.explode("strata").alias("stratum"), *self.noise)
+
         moving, steps = Lookup(self._starts(points), ["stratum"]), []
         while moving.size or not steps:
             tasks = 1 + moving.size // _ESTIMATES_PER_TASK
             steps.append(checkpoint(self._concentrated(moving.attach(points)).coalesce(tasks)))
             improved = steps[-1].where(F.col("before") - F.col("log_det") > TOLERANCE)
-            moving = Lookup(improved.drop("before"), ["stratum"])
-        best = F.min_by(F.struct("centre", "precision"), F.struct(F.round("log_det", 9), "start")).alias("best")
-        tried = reduce(DataFrame.union, steps)
-        winners = Lookup(tried.groupBy("stratum").agg(best).select("stratum", "best.*"), ["stratum"])
+            moving = Lookup(improved.select(moving.table.columns), ["stratum"])
+        best = F.min_by(F.struct(*_ESTIMATE), F.struct(F.round("log_det", 9), "start")).alias("best")
+        raw = reduce(DataFrame.union, steps).groupBy("stratum").agg(best).select("stratum", "best.*")
+        winners = Lookup(self._shrunk(raw, lineages), ["stratum"])
         plausible = winners.attach(points).where(self.squared_distance() <= self.cutoff(REWEIGHTING_LEVEL))
-        return self._estimates(plausible.groupBy("stratum").agg(*self._sums()), REWEIGHTING_LEVEL)
+        refitted = self._estimates(plausible.groupBy("stratum").agg(*self._sums()), REWEIGHTING_LEVEL)
+        return self._shrunk(refitted, lineages)
 
     def squared_distance(self) -> Column:
         """The squared Mahalanobis distance of a row that has the fitted columns and those of an estimate."""
@@ -102,18 +110,36 @@ class RobustCovariance:
         diagonal = ", ".join(f"{(a == b) / self.noise[a] ** 2}D" for a, b in product(self.noise, repeat=2))
         robust = f"struct(0 AS start, medians AS centre, array({diagonal}) AS precision)"
         both = f"inline(array({robust}, struct(1 AS start, centre, precision)))"
-        return self._estimates(sums, 1.0).selectExpr("stratum", both, "double('inf') AS log_det")
+        return self._inverted(self._estimates(sums, 1.0)).selectExpr("stratum", both, "double('inf') AS log_det")
 
     def _concentrated(self, points: DataFrame) -> DataFrame:
-        """One step. The shell in which the half ends counts in part, which also settles ties evenly."""
-        shell = F.floor(_SHELLS_PER_E_FOLD * F.log(self.squared_distance() + 0.01)).alias("shell")
-        shells = points.groupBy("stratum", "start", F.col("log_det").alias("before"), shell).agg(*self._sums())
-        model = Window.partitionBy("stratum", "start")
-        half = F.floor((F.sum("points").over(model) + len(self.noise) + 1) / 2)
-        wanted = (half - sum_before("points", model.orderBy("shell"))) / F.col("points")
-        inner = shells.withColumn("part", F.least(wanted, F.lit(1.0))).where("part > 0")
+        """One step. Points that tie at the median, also but for rounding, share what is left of the half evenly."""
+        model, distance = ["stratum", "start"], self.squared_distance().cast("float").alias("distance")
+        measured = points.select(*model, F.col("log_det").alias("before"), distance, *self.noise)
+        medians = Lookup(exact_quantiles(measured, "distance", {"median": 0.5}, model), model)
+        near = medians.attach(measured).where("distance <= median")
+        sides = near.groupBy(*model, "before", "n", F.expr("distance = median AS tied")).agg(*self._sums())
+        left = F.ceil(F.col("n") / 2) - sum_before("points", Window.partitionBy(*model).orderBy("tied"))
+        half = sides.withColumn("part", F.least(left / F.col("points"), F.lit(1.0)))
         sums = [F.expr(f"sum(part * {name}) AS {name}") for name in self._moments()]
-        return self._estimates(inner.groupBy("stratum", "start", "before").agg(*sums), 0.5)
+        return self._inverted(self._estimates(half.groupBy(*model, "before").agg(*sums), 0.5))
+
+    def _shrunk(self, estimates: DataFrame, lineages: DataFrame) -> DataFrame:
+        """A parent counts as the fewest points that could give its centre, one, and its covariance."""
+
+        def blend(parent: Column, own: Column) -> Column:
+            def mixed(field: str, weight: int) -> Column:
+                return F.zip_with(own[field], parent[field], lambda x, y: x + (y - x) * weight / (own.points + weight))
+
+            spread = mixed("covariance", len(self.noise) + 1)
+            return own.withField("centre", mixed("centre", 1)).withField("covariance", spread)
+
+        ancestors = lineages.select(F.col("stratum").alias("heir"), F.posexplode("strata").alias("depth", "stratum"))
+        found = Lookup(estimates.select("stratum", *_ESTIMATE), ["stratum"]).attach(ancestors)
+        lines = found.groupBy("heir").agg(F.sort_array(F.collect_list(F.struct("depth", *_ESTIMATE))).alias("line"))
+        # Blending the first estimate with itself leaves it as it is.
+        blended = F.inline(F.array(F.aggregate("line", F.get("line", 0), blend)))
+        return self._inverted(lines.select(F.col("heir").alias("stratum"), blended)).drop("depth", "points")
 
     def _estimates(self, sums: DataFrame, share: float) -> DataFrame:
         """Estimates from the sums over the innermost ``share`` of the points, widened to stand for all of them."""
@@ -125,9 +151,12 @@ class RobustCovariance:
             for i, j in product(range(size), repeat=2)
         )
         centre = ", ".join(f"sum_{index} / points" for index in range(size))
-        swept = sums.selectExpr("*", f"array({centre}) AS centre", f"{_swept(f'array({covariance})', size)} AS swept")
-        inverted = swept.selectExpr("*", "transform(swept.cells, x -> -x) AS precision", "swept.log_det")
-        return inverted.drop("swept", *self._moments())
+        estimated = sums.selectExpr("*", f"array({centre}) AS centre", f"array({covariance}) AS covariance")
+        return estimated.drop(*self._moments().keys() - {"points"})
+
+    def _inverted(self, estimates: DataFrame) -> DataFrame:
+        swept = estimates.selectExpr("*", f"{_swept('covariance', len(self.noise))} AS swept")
+        return swept.selectExpr("*", "transform(swept.cells, x -> -x) AS precision", "swept.log_det").drop("swept")
 
 
 def _swept(matrix: str, size: int) -> str:

@@ -6,9 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabinsight.llm import queries
 from tabinsight.llm.quality import assess_quality
-from tabinsight.llm.robust_covariance import RobustCovariance, chi_square_quantile
+from tabinsight.llm.robust_covariance import RobustCovariance, chi_square_quantile, chi_square_share
 from tabinsight.sources.tables import literal_table
 from tests.llm.support import assert_runs_no_python, documents, prose, with_odd_rows, words_of
 from tests.support.compare import as_pandas, assert_rows
@@ -30,6 +29,56 @@ def table_row(seed):
     return " | ".join(prose(seed).split(" "))
 
 
+def statistics_of(counts):
+    shares = [counts[name] / counts.word_chars for name in ("n_symbols", "n_upper", "n_non_letters")]
+    shares += [counts.n_dup_lines / counts.n_lines, counts.n_repeat_words / counts.n_words]
+    return np.column_stack([np.log(counts.word_chars / counts.n_words), *np.arcsin(np.sqrt(shares))])
+
+
+def distances_in_memory(passed):
+    """Concentration steps, reweighting and leaning on the parent, one group after the other."""
+    points, distances = statistics_of(passed), np.zeros(len(passed))
+    size, words, lines = passed[["word_chars", "n_words", "n_lines"]].median()
+    noise = np.diag(1 / np.array([size, 4 * size, 4 * size, 4 * words, 4 * lines, 4 * lines]))
+    limits = {share: chi_square_quantile(share, 6) for share in (0.5, 0.975)}
+    widening = {1: 1, **{share: share / chi_square_share(limit, 8) for share, limit in limits.items()}}
+
+    def estimate(rows, share, weights):
+        covariance = np.cov(rows.T, bias=True, aweights=weights)
+        return weights.sum(), np.average(rows, 0, weights), widening[share] * covariance + noise
+
+    def squared(rows, fitted):
+        return np.einsum("ij,jk,ik->i", rows - fitted[1], np.linalg.inv(fitted[2]), rows - fitted[1])
+
+    def steps(rows, fitted, before=np.inf):
+        measured = squared(rows, fitted).astype(np.float32).astype(float)
+        inner, tied = measured < np.median(measured), measured == np.median(measured)
+        fitted = estimate(rows, 0.5, inner + tied * (np.ceil(len(rows) / 2) - inner.sum()) / max(tied.sum(), 1))
+        log_det = np.linalg.slogdet(fitted[2])[1]
+        return [(log_det.round(9), fitted), *(steps(rows, fitted, log_det) if before - log_det > 0.01 else [])]
+
+    def leaning(own, parent):
+        if not own or not parent:
+            return own or parent
+        n, centre, covariance = own
+        return n, (n * centre + parent[1]) / (n + 1), (n * covariance + 7 * parent[2]) / (n + 7)
+
+    def fit(group, levels, raw_parent=None, parent=None):
+        rows = pd.DataFrame(points).join(passed[["lang", "source"]]).loc[group.index].drop_duplicates()
+        rows = rows.iloc[:, :6].to_numpy()
+        starts = (0, np.median(np.rint(rows * 100), axis=0) / 100, noise), estimate(rows, 1, np.ones(len(rows)))
+        tried = [step for start in starts for step in steps(rows, start)]
+        raw = leaning(min(tried, key=lambda step: step[0])[1], raw_parent)
+        plausible = squared(rows, raw) <= limits[0.975]
+        final = leaning(plausible.any() and estimate(rows, 0.975, 1.0 * plausible), parent)
+        distances[group.index] = np.sqrt(squared(points[group.index], final))
+        for _, part in group.groupby(levels[0]) if levels else []:
+            fit(part, levels[1:], raw, final)
+
+    fit(passed, ["lang", "source"])
+    return distances
+
+
 def test_chi_square_matches_the_printed_tables():
     found = [chi_square_quantile(*point) for point in ((0.95, 1), (0.5, 6), (0.999, 10))]
     assert found == pytest.approx([3.841, 5.348, 29.588], abs=1e-3)
@@ -39,9 +88,9 @@ def test_estimate_ignores_a_third_of_equal_outliers(spark):
     covariance = np.array([[1.0, 0.9], [0.9, 1.0]])
     clean = np.random.default_rng(4).multivariate_normal([1, 2], covariance, 2_000)
     # Each coordinate of the outliers is ordinary; only their combination is not.
-    points = [("mixed", *point) for point in [*clean.tolist(), *[[3.0, 0.0]] * 1_000]] + [("flat", 5.0, 5.0)] * 9
+    points = [(["mixed"], *point) for point in [*clean.tolist(), *[[3.0, 0.0]] * 1_000]] + [(["flat"], 5.0, 5.0)] * 9
     estimator = RobustCovariance({"x": 0.1, "y": 0.1})
-    frame = literal_table(spark, points, "stratum string, x double, y double")
+    frame = literal_table(spark, points, "strata array<string>, x double, y double")
     fitted = {row.stratum: row for row in estimator.fit(frame).collect()}
     found = np.linalg.inv(np.reshape(fitted["mixed"].precision, (2, 2)))
     np.testing.assert_allclose(fitted["mixed"].centre, [1, 2], atol=0.06)
@@ -63,18 +112,32 @@ def test_a_text_is_judged_against_its_own_language_and_source(spark):
     found = {row.doc_id: row for row in verdicts.collect()}
     assert not found[42].base_failed and not any(row.kept for row in found.values() if row.base_failed)
     assert {doc_id for doc_id, row in found.items() if not (row.kept or row.base_failed)} - {42} == {40, 41, 202}
-    assert [found[doc_id].stratum for doc_id in (0, 100, 200, 201)] == ['["en","web"]', '["en",null]', '["en"]', "[]"]
 
 
-def test_base_rules_decide_alone_in_a_tiny_corpus(spark):
+def test_a_corpus_of_one_text_is_its_own_norm(spark):
     verdicts = assess_quality(documents(spark, [(1, table_row(1)), (2, "short")]))
-    assert_rows(verdicts.select("doc_id", "kept", "distance"), [(1, True, None), (2, False, None)])
+    assert_rows(verdicts.select("doc_id", "kept", "distance"), [(1, True, 0.0), (2, False, None)])
+
 
+def test_a_text_is_rejected_whose_statistics_are_each_ordinary_but_jointly_odd(spark):
+    def tagged(seed, tags, capitals):
+        words = enumerate(prose(seed, 200).lower().split())
+        return " ".join("#" * (at < tags) + (word.title() if at < capitals else word) for at, word in words)
 
-def test_stored_documents_agree_with_their_labels(spark, medium_dir):
-    found = as_pandas(queries.quality_outliers(spark, medium_dir), "doc_id")
+    texts = [tagged(at, 1 + at % 90, 1 + at % 90) for at in range(180)] + [tagged("odd", 75, 4)]
+    found = as_pandas(assess_quality(documents(spark, enumerate(texts))), "doc_id")
+    points = statistics_of(found)
+    assert ((points[:-1].min(axis=0) <= points[-1]) & (points[-1] <= points[:-1].max(axis=0))).all()
+    assert list(found.kept) == [True] * 180 + [False]
+
+
+def test_stored_documents_agree_with_a_fit_in_memory_and_with_their_labels(spark, medium_dir):
     texts = pd.read_parquet(f"{medium_dir}/documents.parquet").sort_values("doc_id")
+    found = as_pandas(assess_quality(spark.read.parquet(f"{medium_dir}/documents.parquet")), "doc_id")
     assert list(found[BASE].itertuples(index=False)) == list(map(base_counts, texts.doc_id, texts.text))
-    judged = found[~found.base_failed].merge(pd.read_parquet(f"{medium_dir}/labels.parquet"))
+
+    passed = found[~found.base_failed].merge(texts)
+    np.testing.assert_allclose(passed.distance, distances_in_memory(passed), rtol=1e-6)
+    judged = passed.merge(pd.read_parquet(f"{medium_dir}/labels.parquet"))
     kept_of_junk, kept_of_good = judged.groupby("quality").kept.mean()
     assert kept_of_junk < 0.05 and kept_of_good > 0.99
