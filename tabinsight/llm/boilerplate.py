@@ -15,7 +15,6 @@ from tabinsight.operators.lookup import Lookup
 from tabinsight.runtime import checkpoint
 
 BOILERPLATE_RATIO = 0.02
-MIN_PAGES = 3
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
@@ -25,9 +24,7 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
-def boilerplate_lines(
-    pages: DataFrame, host: Column | str, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
-) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, host: Column | str, ratio: float = BOILERPLATE_RATIO) -> DataFrame:
     """The lines to drop: ``site`` (a struct of the host), ``line_hash``, ``pages`` with it, and ``site_pages``.
 
     A host has fewer of them than ``1 / ratio`` times the lines of its average page.
@@ -38,24 +35,22 @@ def boilerplate_lines(
     hashed = pages.select(_site(host).alias("site"), F.xxhash64(text_or_empty()).alias("page"), "text")
     seen = hashed.select("site", "page", listed).distinct()
     counts = seen.groupBy("site", "line_hash").agg(F.count("*").alias("pages"))
-    counts = checkpoint(counts.where(F.col("pages") >= min_pages))
+    counts = checkpoint(counts.where(F.col("pages") > 1))
     totals = counts.where(F.isnull("line_hash")).select("site", F.col("pages").alias("site_pages"))
     shared = Lookup(totals, ["site"]).attach(counts.where(F.isnotnull("line_hash")))
     return shared.where(F.col("pages") / F.col("site_pages") > ratio)
 
 
-def drop_boilerplate(
-    pages: DataFrame, host: Column | str, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
-) -> DataFrame:
-    """Every row of ``pages``, without the lines of ``text`` that are on more than ``ratio`` of its host's pages.
+def drop_boilerplate(pages: DataFrame, host: Column | str, ratio: float = BOILERPLATE_RATIO) -> DataFrame:
+    """Every row of ``pages``, without the lines of ``text`` that recur on more than ``ratio`` of its host's pages.
 
-    A line exactly at the ratio stays, and so does one on fewer than ``min_pages`` pages, which protects small
-    hosts. Lines are compared without surrounding white space; blank lines always stay. Equal texts of a host
-    are one page, so repeated rows and mirrored articles do not become boilerplate. Rows without a host form one
-    host. A null text stays null, and a page of nothing but boilerplate becomes empty. Other columns pass
-    through; ``n_chars`` follows the text.
+    This one rule holds for hosts of every size, and a line exactly at the ratio stays. Lines are compared without
+    surrounding white space; blank lines always stay. Equal texts of a host are one page, so repeated rows and
+    mirrored articles do not become boilerplate. Rows without a host form one host. A null text stays null, a page of
+    nothing but boilerplate becomes empty, and a very long one is edited whole. Other columns pass through;
+    ``n_chars`` follows the text. No pages give no rows.
     """
-    dropped = boilerplate_lines(pages, host, ratio, min_pages).groupBy("site").agg(F.collect_list("line_hash"))
+    dropped = boilerplate_lines(pages, host, ratio).groupBy("site").agg(F.collect_list("line_hash"))
     return rewritten(pages, _site(host), dropped, _without_lines, per_group=True)
 
 
@@ -71,11 +66,21 @@ def _line_hash(line: Column) -> Column:
 
 def _without_lines(hashes: Column) -> Column:
     def rest(lines: Column) -> Column:
-        present = F.array_intersect(hashes, F.transform(lines, _line_hash))
+        present = F.sort_array(F.array_intersect(hashes, F.transform(lines, _line_hash)))
         return let(present, lambda found: F.filter(lines, lambda line: ~_is_among(found, _line_hash(line))))
 
     return F.array_join(let(F.split("text", "\n"), rest), "\n")
 
 
-def _is_among(values: Column, value: Column) -> Column:
-    return F.coalesce(F.array_contains(values, value), F.lit(False))
+def _is_among(ordered: Column, value: Column) -> Column:
+    """A binary search, so that a page with very many boilerplate lines does not cost their square."""
+
+    def search(wanted: Column) -> Column:
+        def advance(at: Column, power: Column) -> Column:
+            further = at + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(F.get(ordered, further) <= wanted, further).otherwise(at)
+
+        powers = F.sequence(F.log2(F.size(ordered)).cast("int"), F.lit(0))
+        return F.coalesce(F.get(ordered, F.aggregate(powers, F.lit(0), advance)) == wanted, F.lit(False))
+
+    return (F.size(ordered) > 0) & let(value, search)

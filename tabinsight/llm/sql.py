@@ -1,6 +1,6 @@
 """The text queries that DuckDB's SQL can state in full."""
 
-from tabinsight.llm.boilerplate import BOILERPLATE_RATIO, MIN_PAGES
+from tabinsight.llm.boilerplate import BOILERPLATE_RATIO
 
 DOCUMENTS_WITHOUT_BOILERPLATE = f"""
 WITH lines AS (
@@ -15,7 +15,7 @@ sites AS (SELECT source AS site, count(DISTINCT page) AS site_pages FROM lines G
 dropped AS (
     SELECT site, trimmed AS boilerplate FROM lines JOIN sites ON site IS NOT DISTINCT FROM source WHERE trimmed <> ''
     GROUP BY site, trimmed, site_pages
-    HAVING count(DISTINCT page) >= {MIN_PAGES} AND count(DISTINCT page) / site_pages > {BOILERPLATE_RATIO}
+    HAVING count(DISTINCT page) > 1 AND count(DISTINCT page) / site_pages > {BOILERPLATE_RATIO}
 )
 SELECT doc_id, source,
        CASE WHEN NOT is_null THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (boilerplate IS NULL), '')

@@ -26,7 +26,7 @@ def test_a_line_is_boilerplate_only_on_the_host_that_repeats_it(spark, monkeypat
     ]
     frame = documents(spark, [(at, text, "en", host) for at, (host, text, _) in enumerate(pages)])
     expected = sorted(((at, kept) for at, (*_, kept) in enumerate(pages)), key=repr)
-    assert texts_of(drop_boilerplate(frame, "source", ratio=0.5, min_pages=2), frame) == expected
+    assert texts_of(drop_boilerplate(frame, "source", ratio=0.5), frame) == expected
 
 
 def test_odd_rows_pass_through(spark):
@@ -35,6 +35,21 @@ def test_odd_rows_pass_through(spark):
     assert texts_of(drop_boilerplate(frame, "source"), frame) == sorted(rows, key=repr)
 
 
+def test_the_ratio_decides_on_small_and_large_hosts_alike(spark):
+    sizes = {"small": 4, "at the ratio": 100, "large": 99}
+    rows = [(at, "Menu\n" * (at < 2) + f"page {at}", "en", host) for host, size in sizes.items() for at in range(size)]
+    kept = drop_boilerplate(documents(spark, rows), "source").where("text LIKE 'Menu%'")
+    assert_rows(kept.select("source"), [("at the ratio",)] * 2)
+
+
+def test_pages_that_share_very_many_lines(spark):
+    def lines(page):
+        return [f"own {page} {at}" if at % 1_000 == 0 else f"shared {at}" for at in range(100_000)]
+
+    found = drop_boilerplate(documents(spark, [(page, "\n".join(lines(page))) for page in range(2)]), "source")
+    assert_rows(found.select("doc_id", "text"), [(page, "\n".join(lines(page)[::1_000])) for page in range(2)])
+
+
 def test_hosts(spark):
     hosts = {"HTTP://me@WWW.Example.com:80/a?b": "www.example.com", "//[::1]:8/": "[::1]", "a/b": None, None: None}
     assert_rows(literal_table(spark, zip(hosts), "url string").select("url", host_of("url")), hosts.items())
