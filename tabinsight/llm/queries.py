@@ -86,6 +86,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed sequences themselves: their token ids, and the documents and lengths that an attention mask needs."""
+    return packing.sequences(packing.pack(packing.token_pieces(_documents(spark, data_dir))))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near copies."""
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
