@@ -2,7 +2,8 @@
 
 One head attends over the embeddings of a window, biased by distance, and adds what it finds to the embedding of
 the present token. With a single head the key and query projections fold into one matrix, and so do the value and
-output projections. The network predicts the *class* of the next token; ``language_model`` says why.
+output projections. A residual feed-forward layer follows. The network predicts the *class* of the next token;
+``language_model`` says why.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ class Architecture:
     """The network's sizes. Consecutive windows share ``overlap`` tokens, which the later one only reads."""
 
     width: int = 16
-    window: int = 16
-    overlap: int = 4
+    window: int = 32
+    overlap: int = 8
     classes: int = 32
+    inner: int = 16
 
     def __post_init__(self) -> None:
         if self.width % 2 or not 0 <= self.overlap < self.window:
@@ -70,6 +72,8 @@ class _Pass(NamedTuple):
     queries: np.ndarray
     attention: np.ndarray
     mixed: np.ndarray
+    attended: np.ndarray
+    inner: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
 
@@ -80,12 +84,14 @@ class Network:
     def __init__(self, shape: Architecture, tokens: int, weights: np.ndarray | None = None):
         square = (shape.width, shape.width)
         head = [(shape.classes, shape.width), (shape.classes, 1)]
-        parts = [(tokens, shape.width), square, square, *head, (shape.window,)]
+        feed_forward = [(shape.width, shape.inner), (shape.inner, shape.width)]
+        parts = [(tokens, shape.width), square, square, (shape.window,), *feed_forward, *head]
         bounds = bounds_of([math.prod(part) for part in parts])
         self.shape, self.tokens = shape, tokens
         self.weights = np.zeros(bounds[-1], np.float32) if weights is None else weights
         views = [self.weights[start:stop].reshape(part) for part, start, stop in zip(parts, bounds, bounds[1:])]
-        self.embedding, self.query, self.value, self.output, self.class_bias, self.distance_bias = views
+        self.embedding, self.query, self.value, self.distance_bias = views[:4]
+        self.widen, self.narrow, self.output, self.class_bias = views[4:]
         distances = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
         self._visible, self._distances = distances >= 0, np.maximum(distances, 0)
 
@@ -112,13 +118,19 @@ class Network:
 
     def gradient(self, inputs: np.ndarray, classes: np.ndarray, scored: np.ndarray, into: Network) -> None:
         """Overwrite ``into`` with the gradient of the mean log loss over the scored positions."""
-        embedded, own, queries, attention, mixed, hidden, d_logits = self._forward(inputs)
+        embedded, own, queries, attention, mixed, attended, inner, hidden, d_logits = self._forward(inputs)
         share = (scored.ravel() / scored.sum()).astype(hidden.dtype)
         d_logits *= share / d_logits.sum(axis=0)
         d_logits.ravel()[_cells(classes)] -= share
         into.output[:], into.class_bias[:, 0] = d_logits @ hidden, _row_sums(d_logits)
 
         d_hidden = d_logits.T @ self.output
+        into.narrow[:] = inner.T @ d_hidden
+        d_inner = d_hidden @ self.narrow.T
+        d_inner *= inner > 0
+        into.widen[:] = attended.T @ d_inner
+        d_hidden += d_inner @ self.widen.T
+
         into.value[:] = mixed.T @ d_hidden
         d_mixed = (d_hidden @ self.value.T).reshape(queries.shape)
         d_scores = d_mixed @ embedded.mT
@@ -143,10 +155,12 @@ class Network:
         attention *= _quick_exp(self.distance_bias[self._distances]) * self._visible
         attention *= (1 / _row_sums(attention))[..., None]
         mixed = (attention @ embedded).reshape(own.shape)
-        hidden = own + mixed @ self.value
+        attended = own + mixed @ self.value
+        inner = np.maximum(attended @ self.widen, 0)
+        hidden = attended + inner @ self.narrow
         logits = self.output @ hidden.T
         logits += self.class_bias
-        return _Pass(embedded, own, queries, attention, mixed, hidden, _quick_exp(logits))
+        return _Pass(embedded, own, queries, attention, mixed, attended, inner, hidden, _quick_exp(logits))
 
 
 class Trainer:

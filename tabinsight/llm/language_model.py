@@ -1,8 +1,8 @@
 """Scoring documents with a self-attention language model that is trained on the corpus itself.
 
 A softmax over all subwords would cost a thousand times more than the attention. So a token's probability is that
-of its class, which the network predicts, times its share within the class, which is counted (Goodman 2001).
-Tokens share a class if they tend to follow the same tokens.
+of its class, which the network predicts, times its share within the class after the token before it, which is counted
+(Goodman 2001). Tokens share a class if they tend to follow the same tokens.
 
 Training is one pass over every training token, by local descent and averaging. In each round all shards start
 from the same weights, and Spark averages their changes. Each round takes four times as many documents as the one
@@ -31,12 +31,15 @@ from tabinsight.llm.subwords import CHUNK_BYTES, SubwordEncoder, read_tokenizer
 from tabinsight.runtime import spread, stored
 
 SHARD_TOKENS = 4_000_000
-BATCH_WINDOWS = 256
+BATCH_WINDOWS = 128
 LEARNING_RATE = 0.02
+# So many frequent tokens have pair counts of their own. The others count with their class, which bounds the table.
+PAIR_TOKENS = 2_048
 
 _GROWTH = 4
 _CONTEXTS = 64
 _SMOOTHING = 0.1
+_PRIOR_PAIRS = 10
 _CLUSTER_STEPS = 15
 
 
@@ -68,12 +71,17 @@ class TokenisedCorpus:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network and, per token id, its embedding row, its class and the logarithm of its share of that class."""
+    """The network and, per token id, its embedding row, its class and the logarithm of its share of that class.
+
+    ``log_lifts`` corrects that share for the token before. Its rows and columns are the tokens' ``pair_slots``.
+    """
 
     network: Network
     embedding_rows: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
+    pair_slots: np.ndarray
+    log_lifts: np.ndarray
 
     @classmethod
     def train(
@@ -81,7 +89,8 @@ class LanguageModel:
     ) -> LanguageModel:
         """Fit on all training documents. Without any, all tokens are equally likely."""
         training = corpus.rows.where("is_training")
-        counts = _context_counts(training, corpus.end_id)
+        every_id = np.arange(corpus.end_id + 1)
+        counts = _pair_counts(training, every_id % _CONTEXTS, every_id).T
         model, tokens = cls._untrained(counts, shape), int(counts.sum())
         top = math.ceil(math.log(max(tokens / shard_tokens, 1), _GROWTH))
         draw = draw_bits("shard", SEED, "key")
@@ -91,7 +100,7 @@ class LanguageModel:
             rows = training.where(F.least("level", F.lit(top)) == level)
             dealt = rows.repartitionById(shards, F.pmod(draw, F.lit(shards)).cast("int")).sortWithinPartitions(draw)
             model = model._after_round(dealt.select("ids"), LEARNING_RATE / (1 + done))
-        return model
+        return model._with_pairs(training, counts.sum(axis=1))
 
     def score(self, corpus: TokenisedCorpus) -> DataFrame:
         """Per row: ``key``, ``is_training``, ``n_subwords`` with the end, and its log10 probability as ``score``."""
@@ -104,7 +113,9 @@ class LanguageModel:
         for start in range(0, len(found), BATCH_WINDOWS):
             inputs, targets, scored, _ = (part[start : start + BATCH_WINDOWS] for part in windows)
             of_class = self.network.log_probabilities(self.embedding_rows.take(inputs), self.classes.take(targets))
-            found[start : start + BATCH_WINDOWS] = (of_class + self.log_shares.take(targets)) * scored
+            before = self.pair_slots.take(inputs[:, self.network.shape.overlap :])
+            lifts = self.log_lifts.take(before * len(self.log_lifts) + self.pair_slots.take(targets))
+            found[start : start + BATCH_WINDOWS] = (of_class + self.log_shares.take(targets) + lifts) * scored
         return found
 
     @classmethod
@@ -117,7 +128,19 @@ class LanguageModel:
         totals = np.bincount(classes, counts + _SMOOTHING)
         network = Network.untrained(replace(shape, classes=len(totals)), int(seen.sum()) + 1, totals / totals.sum())
         log_shares = np.log((counts + _SMOOTHING) / totals[classes])
-        return cls(network, np.cumsum(seen, dtype=np.int32) * seen, classes, log_shares)
+        no_pairs = np.zeros(len(counts), np.int32), np.zeros((1, 1), np.float32)
+        return cls(network, np.cumsum(seen, dtype=np.int32) * seen, classes, log_shares, *no_pairs)
+
+    def _with_pairs(self, training: DataFrame, token_counts: np.ndarray) -> LanguageModel:
+        """A slot's share of its class after another is counted, as if a few more pairs had had the overall shares."""
+        frequent, classes = np.argsort(-token_counts, kind="stable")[:PAIR_TOKENS], self.network.shape.classes
+        slots = self.classes.astype(np.int32)
+        slots[frequent] = classes + np.arange(len(frequent))
+        slot_classes = np.append(np.arange(classes), self.classes[frequent])
+        pairs, shares = _pair_counts(training, slots, slots), np.bincount(slots, np.exp(self.log_shares))
+        of_class = (pairs @ np.eye(classes)[slot_classes])[:, slot_classes]
+        lifts = (pairs / np.where(shares > 0, shares, 1) + _PRIOR_PAIRS) / (of_class + _PRIOR_PAIRS)
+        return replace(self, pair_slots=slots, log_lifts=np.log(lifts, dtype=np.float32))
 
     def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Windows]]:
         end_id = len(self.classes) - 1
@@ -173,21 +196,22 @@ def _id_chunks(
         yield rows, data.view(kind), bounds // kind.itemsize
 
 
-def _context_counts(training: DataFrame, end_id: int) -> np.ndarray:
-    """How often each token follows the tokens of each context, which is the remainder of their id."""
-    cells = (end_id + 1) * _CONTEXTS
+def _pair_counts(training: DataFrame, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How often a token of each row is followed by one of each column, given the row and column of every id."""
+    end_id, width = len(rows) - 1, columns.max() + 1
+    cells, row_starts = (rows.max() + 1) * width, rows.astype(np.intp) * width
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(cells, np.int64)
         for _, ids, bounds in _id_chunks(batches, end_id):
             framed = np.insert(ids, bounds, end_id).astype(np.intp)
-            np.add.at(totals, framed[1:] * _CONTEXTS + framed[:-1] % _CONTEXTS, 1)
+            np.add.at(totals, row_starts.take(framed[:-1]) + columns.take(framed[1:]), 1)
         yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     found = training.select("ids").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow()
     counts = np.zeros(cells)
     counts[found[0].to_numpy()] = found[1].to_numpy()
-    return counts.reshape(-1, _CONTEXTS)
+    return counts.reshape(-1, width)
 
 
 def _cluster(counts: np.ndarray, classes: int) -> np.ndarray:

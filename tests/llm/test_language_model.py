@@ -3,7 +3,8 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -112,6 +113,44 @@ def test_odd_rows(spark, trained, frequent):
     assert found[15] == pytest.approx(found[16]) and found[15][0] == 1
 
 
+def next_token_shares(model, history):
+    """The distribution after these tokens, from the one window that scores that place."""
+    net, end = model.network, len(model.classes) - 1
+    padded = [end] * (net.shape.overlap + 1) + history
+    seen = net.embedding[model.embedding_rows[padded[len(history) - len(history) % net.shape.stride :]]]
+    by_distance = attention._quick_exp(net.distance_bias[: len(seen)][::-1].copy())
+    weights = attention._quick_exp(seen @ (seen[-1] @ net.query)) * by_distance
+    attended = seen[-1] + weights / weights.sum() @ seen @ net.value
+    hidden = attended + np.maximum(attended @ net.widen, 0) @ net.narrow
+    odds = attention._quick_exp(net.output @ hidden + net.class_bias[:, 0])
+    within_class = model.log_shares + model.log_lifts[model.pair_slots[padded[-1]], model.pair_slots]
+    return (odds / odds.sum())[model.classes] * np.exp(within_class)
+
+
+def test_scores_follow_token_by_token_and_beat_a_table_of_pairs(spark, medium_dir):
+    corpus = TokenisedCorpus.of(spark.read.parquet(f"{medium_dir}/documents.parquet"), F.col("doc_id") % 10 > 0)
+    model = LanguageModel.train(corpus)
+    texts = {row.key.doc_id: [*np.frombuffer(row.ids, np.uint16), corpus.end_id] for row in corpus.rows.collect()}
+    scores = dict(model.score(corpus).where("NOT is_training").select("key.doc_id", "score").collect())
+
+    for doc_id in [doc_id for doc_id in scores if 60 < len(texts[doc_id]) < 200][:3]:
+        shares = [next_token_shares(model, texts[doc_id][:at]) for at in range(len(texts[doc_id]))]
+        np.testing.assert_allclose(np.sum(shares, axis=1), 1, rtol=1e-5)
+        assert scores[doc_id] == pytest.approx(sum(map(math.log10, map(np.take, shares, texts[doc_id]))), rel=1e-5)
+
+    followers = defaultdict(Counter)
+    for doc_id in texts.keys() - scores.keys():
+        for before, token in pairwise([corpus.end_id, *texts[doc_id]]):
+            followers[before][token] += 1
+    counts = Counter({token: after.total() for token, after in followers.items()})
+    whole, of_table = counts.total() + 0.1 * len(model.classes), 0
+    for before, token in (pair for doc_id in scores for pair in pairwise([corpus.end_id, *texts[doc_id]])):
+        prior = len(followers[before]) or 1
+        smoothed = followers[before][token] + prior * (counts[token] + 0.1) / whole
+        of_table += math.log10(smoothed / (counts[before] + prior))
+    assert sum(scores.values()) > of_table
+
+
 def test_stored_documents(spark, small_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(small_dir, "documents")]
     scores = queries.language_model_scores(spark, small_dir)
