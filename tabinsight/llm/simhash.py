@@ -33,8 +33,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is
     the smallest id that a chain of links reaches. A null or wordless text has fingerprint 0 and is linked like
-    any other. Repeated rows each get a row, and a null id never names a group that has another id. Other columns
-    are ignored, and no documents give no rows.
+    any other, and a very long one is hashed whole. Repeated rows each get a row, and a null id never names a group
+    that has another id. Other columns are ignored, and no documents give no rows.
     """
     members = _with_roots(documents, shingle_words, max_distance).select("key.doc_id", "fingerprint", "root")
     groups = members.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
