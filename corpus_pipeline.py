@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before kept. Its result is written as Parquet and read again, so a
 lost executor never costs more than the running stage. The first four stages return the columns they were given,
-whatever their names; an empty table passes through all five.
+whatever their names; an empty table passes through all five. Every stage reads very long texts whole, and only
+the last one cuts them, into pieces of which none is lost.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py --input DATA --output OUT
 """

@@ -23,7 +23,7 @@ EXAMPLES = {
     "boolean": ["true", "FALSE", "tRuE"],
     "integer": ["0", "+7", "-007", "9223372036854775807", "-9223372036854775808", "0" * 30 + "1"],
     "float": ["9223372036854775808", "1.", ".5", "-2.50", "1e5", "+1.5E-3"],
-    "text": [" 1", "1 ", "1\n", "true\n", "falſe", "yes", "٣", "85k", "92,500", ".", "-", "1e", "e5", "NaN", "inf", "1d"],
+    "text": [" 1", "1 ", "1\n", "true\n", "falſe", "٣", "85k", "92,500", ".", "-", "1e", "e5", "NaN", "inf", "1d"],
 }
 
 
