@@ -2,9 +2,10 @@
 
 The estimate is the mean and covariance of the half of the points that lies closest together, so up to half of a
 stratum can be junk without moving it. A concentration step refits on the half nearest to the present estimate.
-That half ends at the exact median distance, so a large stratum's points are never sorted or gathered, and all strata
-are fitted in the same passes. Where strata are nested, each estimate leans on its parent's the more, the fewer points
-it has.
+While the steps search, the points are summed into thin shells of distance and the half is cut from those sums, in
+a single pass. The last step takes exactly the nearest half. A large stratum's points are never sorted or gathered, and
+all strata are fitted in the same passes. Where strata are nested, each estimate leans on its parent's the more, the
+fewer points it has.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from tabinsight.runtime import checkpoint
 TOLERANCE = 0.01
 REWEIGHTING_LEVEL = 0.975
 
+_SHELLS_PER_E_FOLD = 16
 _MEDIAN_DIGITS = 2
 _ESTIMATES_PER_TASK = 50
 _ESTIMATE = ("points", "centre", "covariance")
@@ -73,8 +75,9 @@ class RobustCovariance:
             steps.append(checkpoint(self._concentrated(moving.attach(points)).coalesce(tasks)))
             improved = steps[-1].where(F.col("before") - F.col("log_det") > TOLERANCE)
             moving = Lookup(improved.select(moving.table.columns), ["stratum"])
-        best = F.min_by(F.struct(*_ESTIMATE), F.struct(F.round("log_det", 9), "start")).alias("best")
-        raw = reduce(DataFrame.union, steps).groupBy("stratum").agg(best).select("stratum", "best.*")
+        best = F.min_by(F.struct("centre", "precision"), F.struct(F.round("log_det", 9), "start")).alias("best")
+        lowest = reduce(DataFrame.union, steps).groupBy("stratum").agg(best).select("stratum", "best.*")
+        raw = self._nearest_half(Lookup(lowest, ["stratum"]).attach(points))
         winners = Lookup(self._shrunk(raw, lineages), ["stratum"])
         plausible = winners.attach(points).where(self.squared_distance() <= self.cutoff(REWEIGHTING_LEVEL))
         refitted = self._estimates(plausible.groupBy("stratum").agg(*self._sums()), REWEIGHTING_LEVEL)
@@ -113,16 +116,26 @@ class RobustCovariance:
         return self._inverted(self._estimates(sums, 1.0)).selectExpr("stratum", both, "double('inf') AS log_det")
 
     def _concentrated(self, points: DataFrame) -> DataFrame:
-        """One step. Points that tie at the median, also but for rounding, share what is left of the half evenly."""
-        model, distance = ["stratum", "start"], self.squared_distance().cast("float").alias("distance")
-        measured = points.select(*model, F.col("log_det").alias("before"), distance, *self.noise)
-        medians = Lookup(exact_quantiles(measured, "distance", {"median": 0.5}, model), model)
-        near = medians.attach(measured).where("distance <= median")
-        sides = near.groupBy(*model, "before", "n", F.expr("distance = median AS tied")).agg(*self._sums())
-        left = F.ceil(F.col("n") / 2) - sum_before("points", Window.partitionBy(*model).orderBy("tied"))
-        half = sides.withColumn("part", F.least(left / F.col("points"), F.lit(1.0)))
+        """One step of the search. The shell in which the half ends counts in part."""
+        shell = F.floor(_SHELLS_PER_E_FOLD * F.log(self.squared_distance() + 0.01)).alias("shell")
+        shells = points.groupBy("stratum", "start", F.col("log_det").alias("before"), shell).agg(*self._sums())
+        model = ["stratum", "start", "before"]
+        counted = shells.withColumn("n", F.sum("points").over(Window.partitionBy(model)))
+        return self._inverted(self._half(counted, model))
+
+    def _nearest_half(self, points: DataFrame) -> DataFrame:
+        """The exact step. Points that tie at the median, also but for rounding, share what is left of the half."""
+        measured = checkpoint(points.select("stratum", self.squared_distance().cast("float").alias("d"), *self.noise))
+        medians = Lookup(exact_quantiles(measured, "d", {"median": 0.5}, ["stratum"]), ["stratum"])
+        near = medians.attach(measured).where("d <= median")
+        return self._half(near.groupBy("stratum", "n", F.expr("d = median AS shell")).agg(*self._sums()), ["stratum"])
+
+    def _half(self, shells: DataFrame, model: list[str]) -> DataFrame:
+        """The estimate from the innermost shells that hold half of a model's ``n`` points."""
+        wanted = F.ceil(F.col("n") / 2) - sum_before("points", Window.partitionBy(model).orderBy("shell"))
+        inner = shells.withColumn("part", F.least(wanted / F.col("points"), F.lit(1.0))).where("part > 0")
         sums = [F.expr(f"sum(part * {name}) AS {name}") for name in self._moments()]
-        return self._inverted(self._estimates(half.groupBy(*model, "before").agg(*sums), 0.5))
+        return self._estimates(inner.groupBy(model).agg(*sums), 0.5)
 
     def _shrunk(self, estimates: DataFrame, lineages: DataFrame) -> DataFrame:
         """A parent counts as the fewest points that could give its centre, one, and its covariance."""

@@ -50,10 +50,12 @@ def distances_in_memory(passed):
     def squared(rows, fitted):
         return np.einsum("ij,jk,ik->i", rows - fitted[1], np.linalg.inv(fitted[2]), rows - fitted[1])
 
+    def half(rows, ranks):
+        inner, tied = ranks < np.median(ranks), ranks == np.median(ranks)
+        return estimate(rows, 0.5, inner + tied * (np.ceil(len(rows) / 2) - inner.sum()) / max(tied.sum(), 1))
+
     def steps(rows, fitted, before=np.inf):
-        measured = squared(rows, fitted).astype(np.float32).astype(float)
-        inner, tied = measured < np.median(measured), measured == np.median(measured)
-        fitted = estimate(rows, 0.5, inner + tied * (np.ceil(len(rows) / 2) - inner.sum()) / max(tied.sum(), 1))
+        fitted = half(rows, np.floor(16 * np.log(squared(rows, fitted) + 0.01)))
         log_det = np.linalg.slogdet(fitted[2])[1]
         return [(log_det.round(9), fitted), *(steps(rows, fitted, log_det) if before - log_det > 0.01 else [])]
 
@@ -68,7 +70,8 @@ def distances_in_memory(passed):
         rows = rows.iloc[:, :6].to_numpy()
         starts = (0, np.median(np.rint(rows * 100), axis=0) / 100, noise), estimate(rows, 1, np.ones(len(rows)))
         tried = [step for start in starts for step in steps(rows, start)]
-        raw = leaning(min(tried, key=lambda step: step[0])[1], raw_parent)
+        _, lowest = min(tried, key=lambda step: step[0])
+        raw = leaning(half(rows, squared(rows, lowest).astype(np.float32).astype(float)), raw_parent)
         plausible = squared(rows, raw) <= limits[0.975]
         final = leaning(plausible.any() and estimate(rows, 0.975, 1.0 * plausible), parent)
         distances[group.index] = np.sqrt(squared(points[group.index], final))
