@@ -1,8 +1,8 @@
 """Whitening embeddings: centred, turned onto their leading principal components and scaled to variance 1.
 
 One pass finds the mean. In a second, every task multiplies its centred rows and Spark adds up the products. Only
-that square matrix, whose size follows from the dimension alone, reaches the driver. The projection is broadcast,
-so the vectors are never shuffled.
+that square matrix, whose size follows from the dimension alone, is collected. The projection is broadcast, so the
+vectors are never shuffled.
 """
 
 from __future__ import annotations
