@@ -1,8 +1,8 @@
 """An index that deals vectors to cells of bounded size, in as many levels as their number calls for.
 
-The top tree is learned on the driver from a fixed number of rows. Executors then learn a tree for every cell that is
+The top tree is learned from a collected sample of a fixed size. Executors then learn a tree for every cell that is
 still crowded, each from a sample of the same size. These trees stay in a table, and rows meet them in a shuffle, so
-neither the driver nor a task ever holds more than one sample and one tree.
+no process ever holds more than one sample and one tree.
 """
 
 from __future__ import annotations

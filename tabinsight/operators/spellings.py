@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tabinsight.operators.lookup import Lookup
 from tabinsight.runtime import checkpoint, shuffle_partitions
 
-# Remainders come from the start of a name, which bounds their number. Near names still share one.
+# Remainders come from the start of a name, which bounds their number. Near names still share one, but so do all
+# longer names with the same start.
 _KEYED_LETTERS = 64
 
 

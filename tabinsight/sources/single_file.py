@@ -1,7 +1,7 @@
 """One ordered CSV file, however large, for readers that cannot take a folder of parts.
 
-Tasks format and sort ranges of the rows, and no record passes the driver. How the ranges become one file depends on
-the storage:
+Tasks format and sort ranges of the rows, and no record leaves the executors but for storage. How the ranges become
+one file depends on that storage:
 
 - ``in place``: on a mounted file system, every task writes its range at its own offset.
 - ``concat``: on HDFS and the like, the file system links the parts' blocks without copying them.

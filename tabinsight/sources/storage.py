@@ -53,12 +53,12 @@ class Storage:
 
     def concat(self, target: str, sources: Sequence[str]) -> None:
         """Make a new file of files that lie in the same folder and are not empty. They may be gone afterwards."""
-        if len(sources) > FILES_PER_CONCAT:
+        while len(sources) > FILES_PER_CONCAT:
             starts = range(0, len(sources), FILES_PER_CONCAT)
             lots = {f"{target}-{len(sources)}-{start}": sources[start : start + FILES_PER_CONCAT] for start in starts}
             for name, lot in lots.items():
                 self.concat(name, lot)
-            return self.concat(target, list(lots))
+            sources = list(lots)
         paths = self._gateway.new_array(self._path, len(sources))
         paths[:] = [self._path(source) for source in sources]
         # Some file systems add to the target and others replace its content, which comes to the same for an empty one.
