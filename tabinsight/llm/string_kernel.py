@@ -80,16 +80,23 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.nd
     """
     rows = np.column_stack([features, np.ones(len(features), features.dtype)]) * signs[:, None].astype(features.dtype)
 
-    def objective(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + cost * (np.maximum(1 - rows @ weights, 0) ** 2).sum()
+    def objective(weights: np.ndarray, margins: np.ndarray) -> float:
+        return weights @ weights / 2 + cost * (np.maximum(1 - margins, 0) ** 2).sum()
 
-    weights = np.zeros(rows.shape[1])
+    # Only one block of rows at a time is widened to double precision.
+    blocks = np.array_split(np.arange(len(rows)), len(rows) // _BLOCK_WORDS + 1)
+    weights, margins = np.zeros(rows.shape[1]), np.zeros(len(rows))
     for _ in range(_NEWTON_STEPS):
-        support = rows[rows @ weights < 1]
-        curvature = support.T @ support + np.eye(len(weights)) / (2 * cost)
-        step, before = np.linalg.solve(curvature, support.sum(axis=0)) - weights, objective(weights)
-        weights = min((weights + step / 2**halvings for halvings in range(12)), key=objective)
-        if before - objective(weights) <= 1e-9 * before:
+        curvature, pull = np.eye(len(weights)) / (2 * cost), np.zeros(len(weights))
+        for block in blocks:
+            support = rows[block[margins[block] < 1]].astype(float)
+            curvature += support.T @ support
+            pull += support.sum(axis=0)
+        step, before = np.linalg.solve(curvature, pull) - weights, objective(weights, margins)
+        gain = np.concatenate([rows[block] @ step for block in blocks])
+        shortened = ((weights + step / 2**halvings, margins + gain / 2**halvings) for halvings in range(12))
+        weights, margins = min(shortened, key=lambda point: objective(*point))
+        if before - objective(weights, margins) <= 1e-9 * before:
             return weights[:-1], float(weights[-1])
     raise RuntimeError("The support vector machine did not converge.")
 

@@ -2,7 +2,7 @@
 
 The kernel of two sentences sums the subsequence kernel over their distinct words, and single words serve as its
 Nystroem landmarks. A sentence's margin is then a sum of word weights, so scoring evaluates the kernel once per
-distinct word of the corpus. Subsequences also cross spaces: every run of neighbouring words that begins and ends like
+distinct word of the corpus. Subsequences also cross spaces: every run of neighbouring words that spells out
 a cue counts as a further word, whose spaces are gaps. A document is as toxic as its worst sentence.
 
 Labels may belong to single sentences or to whole documents. Every sentence of a clean text is clean, and a toxic
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import string
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
@@ -128,11 +129,11 @@ class SentenceMachine:
         misleading = Counter(sorted(row.words[0] for row in picked if not row.toxic and row.weight > 0))
         chosen = dict.fromkeys(chain(cues, (word for word, _ in misleading.most_common())))
         kernel = LandmarkKernel(_words(list(chosen)[:landmarks]))
-        whitening = kernel.whitening()
+        whitening = kernel.whitening().astype(np.float32)
         sentences = sorted({(row.toxic, tuple(sorted(row.words)) or ("",)) for row in picked})
         sentences += [(True, words) for words in _disguised([row.words for row in picked if row.toxic], set(cues))]
         blocks = [[words for _, words in sentences[start : start + 512]] for start in range(0, len(sentences), 512)]
-        features = np.concatenate([_sentence_similarities(kernel, block) @ whitening for block in blocks])
+        features = np.concatenate([_sentence_similarities(kernel, block) for block in blocks]) @ whitening
         weights, intercept = fit_svm(features, np.array([1 if toxic else -1 for toxic, _ in sentences]), COST)
         return cls(kernel, whitening @ weights, intercept, cues)
 
@@ -200,23 +201,29 @@ def _cut_long_runs(starts: np.ndarray, length: int) -> np.ndarray:
 def _runs_like_cues(
     letters: np.ndarray, bounds: np.ndarray, opens: np.ndarray, cues: Sequence[str]
 ) -> tuple[np.ndarray, pa.StringArray]:
-    """The first word and the text of each run of words in a sentence that could be a cue with spaces put in.
+    """The first word and the text of each run of words in a sentence that is a cue with spaces and letters put in.
 
-    Such a run has the cue's first two and last two bytes, and is as long or a gap longer.
+    Such a run has a cue's first two and last two bytes, and is as long or a gap longer, which rules out most at once.
     """
     spelled, cue_bounds = utf8(_words([cue for cue in cues if len(cue) > 1]))
     outlines = _outlines(spelled, cue_bounds[:-1], cue_bounds[1:])[:, None] + np.arange(MAX_GAP + 1)
     longest = np.diff(cue_bounds).max(initial=0) + MAX_GAP
     first = np.flatnonzero(bounds[:-1] < len(letters) - 1)
-    first = first[np.isin(_outlines(letters, bounds[first], bounds[first] + 2) >> 40, outlines >> 40)]
+    first = first[_is_among(_outlines(letters, bounds[first], bounds[first] + 2) >> 40, outlines >> 40)]
     found = []
     for count in range(2, longest + 1):
         first = first[~opens[first + count - 1] & (bounds[first + count - 1] - bounds[first] < longest)]
-        fitting = first[np.isin(_outlines(letters, bounds[first], bounds[first + count]), outlines)]
+        fitting = first[_is_among(_outlines(letters, bounds[first], bounds[first + count]), outlines)]
         found.append(np.stack([fitting, np.full(len(fitting), count)]))
     firsts, counts = np.hstack(found)
     words = strings(letters, bounds).take(np.repeat(firsts, counts) + places_within(counts))
-    return firsts, pc.binary_join(pa.ListArray.from_arrays(bounds_of(counts), words), " ")
+    runs, gapped = pa.ListArray.from_arrays(bounds_of(counts), words), (".?".join(map(re.escape, cue)) for cue in cues)
+    spells_cue = pc.match_substring_regex(pc.binary_join(runs, ""), f"^(?:{'|'.join(gapped)})$")
+    return firsts[spells_cue.to_numpy(zero_copy_only=False)], pc.binary_join(runs.filter(spells_cue), " ")
+
+
+def _is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return pc.is_in(values, pa.array(known.ravel())).to_numpy(zero_copy_only=False)
 
 
 def _outlines(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -228,7 +235,7 @@ def _outlines(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 def _disguised(sentences: Sequence[Sequence[str]], cues: set[str]) -> Iterator[tuple[str, ...]]:
     """The sentences whose heaviest word is a cue, without other cues and with a space or letters put into that one."""
     draw = random.Random(SEED)
-    for cue, *others in sorted(words for words in sentences if words and words[0] in cues):
+    for cue, *others in sorted({tuple(words) for words in sentences if words and words[0] in cues}):
         for filler in draw.choices(string.ascii_lowercase, k=draw.randrange(3)) or " ":
             at = draw.randint(1, max(len(cue) - 1, 1))
             cue = cue[:at] + filler + cue[at:]

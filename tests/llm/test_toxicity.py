@@ -4,6 +4,7 @@ The insulting sentences are made up for the tests.
 """
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -111,7 +112,7 @@ def test_a_score_follows_from_the_kernel_word_by_word(spark, model):
 
     def like_a_cue(letters):
         framed = (cue for cue in machine.cues if (cue[:2], cue[-2:]) == (letters[:2], letters[-2:]))
-        return any(0 <= len(letters) - len(cue.encode()) <= MAX_GAP for cue in framed)
+        return any(len(letters) - len(cue) <= MAX_GAP and re.fullmatch(".?".join(cue), letters) for cue in framed)
 
     def margin(words):
         runs = [words[start:end] for start, end in combinations(range(len(words) + 1), 2)]
