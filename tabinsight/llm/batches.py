@@ -119,14 +119,18 @@ class Memo:
         self._keys, self._values = pa.array([], key_kind), pa.array([], kind)
 
     def __call__(self, keys: pa.Array) -> pa.Array:
-        known = len(self._keys)
-        coded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
-        distinct = coded.dictionary
-        fresh = [self._compute(distinct[at : at + self._STEP]) for at in range(known, len(distinct), self._STEP)]
-        values = pa.concat_arrays([self._values, *fresh])
+        coded = keys.dictionary_encode()
+        # The known strings probe a table of the given ones, which is far smaller than one of their own would be.
+        given = pc.index_in(self._keys, coded.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(coded.dictionary), -1, np.int32)
+        slots[given[given >= 0]] = np.flatnonzero(given >= 0)
+        new = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._keys) + np.arange(len(new))
+        fresh = [self._compute(new[at : at + self._STEP]) for at in range(0, len(new), self._STEP)]
+        distinct, values = pa.concat_arrays([self._keys, new]), pa.concat_arrays([self._values, *fresh])
         kept = len(distinct) if len(distinct) <= self._capacity else self._capacity // 2
         self._keys, self._values = distinct[:kept], values[:kept]
-        return values.take(coded.indices[known:])
+        return values.take(slots).take(coded.indices)
 
 
 class PerWorker(Generic[T]):
