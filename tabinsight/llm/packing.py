@@ -100,6 +100,13 @@ def sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(parts).select("sequence_id", *columns)
 
 
+def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+    """``sequences`` of the packed pieces. A full piece is a sequence already, and is not shuffled to meet others."""
+    packed, is_full = pack(pieces, capacity), F.col("length") == capacity
+    alone = [F.array("doc_id").alias("doc_ids"), F.array("length").alias("lengths"), "ids"]
+    return sequences(packed.where(~is_full)).unionByName(packed.where(is_full).select("sequence_id", *alone))
+
+
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     """Best-fit decreasing on counts: the packing that placing the pieces one by one would give.
 

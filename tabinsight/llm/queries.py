@@ -88,7 +88,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packed sequences themselves: their token ids, and the documents and lengths that an attention mask needs."""
-    return packing.sequences(packing.pack(packing.token_pieces(_documents(spark, data_dir))))
+    return packing.pack_sequences(packing.token_pieces(_documents(spark, data_dir)))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

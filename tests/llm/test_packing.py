@@ -111,6 +111,7 @@ def test_odd_rows_and_a_hot_length_round_trip(spark, tokenizer, many_partitions)
     sequences = sorted(packing.sequences(packed).collect())
     assert b"".join(row.ids for row in sequences) == b"".join(row.ids for row in placed)
     assert all(4 * sum(row.lengths) == len(row.ids) for row in sequences)
+    assert sorted(packing.pack_sequences(pieces, 128).collect()) == sequences
 
 
 def test_stored_documents(spark, tokenizer, small_dir):
