@@ -44,6 +44,10 @@ _TRAINING = {
     "--chosen": {"choices": list(UNTUNED), "help": "the model whose confusion matrix is written"},
     **_TREE_ROWS,
 }
+_LENIENCY = {
+    "--missing": {"action": "append", "metavar": "TEXT", "help": "a text that stands for no value; may be repeated"},
+    "--max-misfits": {"type": float, "metavar": "SHARE", "help": "the share of a column that may miss its type"},
+}
 _VOCABULARY = {"--vocabulary-path": {"help": "the table 'vocabulary' of an earlier run, to use instead of a new one"}}
 _PRICE_MODEL = {"--model-folder": {"required": True, "help": "the output folder of 'perfume-prices'"}}
 _SAVED_MODEL = {
@@ -63,8 +67,8 @@ JOBS = {
     "salary-report": Job(salary.write_salary_report, ["salary_uploads"]),
     "load-salary-csv": Job(salary.load_salary_csv),
     "salary-csv-report": Job(salary.write_salary_csv_report),
-    "infer-csv-files": Job(inference.load_inferred_uploads, ["salary_uploads"]),
-    "infer-large-csv": Job(inference.load_inferred_file),
+    "infer-csv-files": Job(inference.load_inferred_uploads, ["salary_uploads"], _LENIENCY),
+    "infer-large-csv": Job(inference.load_inferred_file, options=_LENIENCY),
     "export-products": Job(perfume.export_products, ["product_pages"], _LAYOUT),
     "export-crawl-list": Job(perfume.export_crawl_list, ["crawl_list", "product_pages"]),
     "annotate-allergens": Job(perfume.write_annotated_catalogue, ["product_pages", "allergen_terms"]),

@@ -15,7 +15,7 @@ from tabinsight.operators.sampling import train_test_split
 from tabinsight.plans.salary import benchmarks, distribution, jobs, models
 from tabinsight.plans.salary.dataset import Salaries
 from tabinsight.sources.csv_uploads import parse_csv_files
-from tabinsight.sources.inference import load_inferred_uploads
+from tabinsight.sources.inference import kind_census, load_inferred_uploads
 from tabinsight.sources.schemas import SALARY_FIELDS
 from tabinsight.sources.sinks import OutputFolder
 from tabinsight.sources.tables import read_table
@@ -23,6 +23,8 @@ from tabinsight.sources.uploads import good_records
 
 # Fewer records leave too little in each neighbourhood for a local line to mean anything.
 MIN_SMOOTHED_RECORDS = 10
+# Up to this share of a column may be mistyped before the column is taken for text.
+MAX_MISFITS = 0.05
 
 _KEY = ("record_id",)
 
@@ -39,6 +41,18 @@ def salary_csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_inferred_uploads(uploads, OutputFolder.fresh(spark, "salary-inferred"))
 
 
+def salary_csv_kind_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of value under every header of the uploaded CSV files, each with its count and first example."""
+    return kind_census(read_table(spark, data_dir, "salary_uploads"))
+
+
+def salary_csv_lenient_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all uploaded CSV files under inferred types, without the few whose values do not fit them."""
+    output = OutputFolder.fresh(spark, "salary-lenient")
+    load_inferred_uploads(read_table(spark, data_dir, "salary_uploads"), output, max_misfits=MAX_MISFITS)
+    return spark.read.parquet(output.path("records"))
+
+
 def salary_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole salary job on the uploaded files and return its one-row summary."""
     uploads = read_table(spark, data_dir, "salary_uploads")

@@ -2,14 +2,18 @@
 
 The kinds form a lattice whose join is a bitwise or. So each task judges its own values, the verdicts merge in any
 order across blocks and files, and a single odd value at the end of the last file still decides its column.
+
+Among billions of values some are always odd. ``kind_census`` shows them, and a ``Leniency`` lets a load read them as
+missing or set their records aside, so that they do not turn a column of numbers into text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabinsight.functions.categorical import label_values
@@ -20,7 +24,6 @@ from tabinsight.sources.large_csv import open_csv
 from tabinsight.sources.schemas import Field
 from tabinsight.sources.sinks import OutputFolder
 from tabinsight.sources.tables import literal_table
-from tabinsight.sources.uploads import quarantined
 
 # Each kind has all the bits of the kinds that it includes. Any other combination of bits is text.
 KINDS = {"empty": 0b000, "boolean": 0b001, "integer": 0b010, "float": 0b110, "text": 0b111}
@@ -33,24 +36,87 @@ _FLOAT = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _BOOLEAN = r"\A(?i:true|false)\z"
 
 
-def load_inferred_uploads(uploads: DataFrame, output: OutputFolder) -> DataFrame:
+@dataclass(frozen=True)
+class Leniency:
+    """What a load overlooks.
+
+    A field that equals one of the ``missing`` texts, such as ``NA``, counts as empty. A column still holds numbers,
+    or booleans, if at most the share ``max_misfits`` of its filled fields do not; their records are set aside.
+    A fraction among whole numbers is no misfit, as a wider type holds both.
+    """
+
+    missing: Sequence[str] = ()
+    max_misfits: float = 0.0
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_misfits < 0.5:
+            raise ValueError("The share of misfits must be at least 0 and less than a half.")
+
+    def blanked(self, records: DataFrame) -> DataFrame:
+        """The records with empty fields in place of the ``missing`` texts. Headers stay as they are."""
+        if not self.missing:
+            return records
+        texts = F.transform("texts", lambda text: F.when(text.isin(*self.missing), "").otherwise(text))
+        return records.withColumn("texts", F.when(F.col("record_no") > 0, texts).otherwise(F.col("texts")))
+
+    def merged_bits(self) -> Column:
+        """Aggregate: a column's kind, from what each file counted."""
+
+        def prevail(values: str) -> Column:
+            return F.try_divide(F.sum("non_missing") - F.sum(values), F.sum("non_missing")) <= self.max_misfits
+
+        return (
+            F.when(prevail("numbers"), F.bit_or("number_bits"))
+            .when(prevail("booleans"), KINDS["boolean"])
+            .otherwise(F.bit_or("bits"))
+        )
+
+
+def load_inferred_uploads(
+    uploads: DataFrame, output: OutputFolder, missing: Sequence[str] = (), max_misfits: float = 0.0
+) -> DataFrame:
     """Load any CSV files into one typed table, matching their columns by header, and return the ``column_profile``.
 
     It writes the good ``records``, the ``quarantine``, the ``columns`` with header, name and type, and the profile:
     per upload and header, the kind there and over all uploads, the filled and empty fields, and the mean of numbers.
+    The profile counts misfits too, so an upload that has one shows as text.
     """
-    records = split_csv_files(uploads)
-    return _load(records, ["upload_id"], quarantined(records, "record_no"), output)
+    origin, leniency = ["upload_id", "file_name", "uploaded_at", "record_no"], Leniency(missing, max_misfits)
+    return _load(split_csv_files(uploads), ["upload_id"], origin, leniency, output)
 
 
-def load_inferred_file(path: str, output: OutputFolder) -> DataFrame:
+def load_inferred_file(
+    path: str, output: OutputFolder, missing: Sequence[str] = (), max_misfits: float = 0.0
+) -> DataFrame:
     """Load one large CSV file into a table typed by all its values, and return the ``column_profile``.
 
     It writes the same tables as the load of many files, with ``record_no`` from 1 in file order.
     """
+    leniency = Leniency(missing, max_misfits)
     records = open_csv(output.spark, path).records.withColumn("layout", F.lit(0))
-    rejected = records.where(F.isnotnull("reason")).select("record_no", "byte_offset", "reason")
-    return _load(records, [], rejected, output)
+    return _load(records, [], ["record_no", "byte_offset"], leniency, output)
+
+
+def kind_census(uploads: DataFrame) -> DataFrame:
+    """Why each column of some CSV files has its type: one row per ``column_name`` and ``kind`` of value.
+
+    A row has ``n_values``, their ``share`` of the column's fields, the ``n_files`` that hold them, and the first as an
+    ``example`` with its ``upload_id`` and ``record_no``. Unusable files and bad records count nowhere.
+    """
+    records, column = split_csv_files(uploads).where(F.isnull("reason")), ["upload_id", "ordinal"]
+    values = _values(records, ["upload_id"])
+    headers = values.where("record_no = 0").select(*column, F.col("text").alias("column_name")).dropna()
+    counts = F.count("*").alias("n_values"), F.min("record_no").alias("record_no")
+    per_file = values.where("record_no > 0").groupBy(*column, "bits").agg(*counts).join(headers, column)
+    first = F.min(F.struct("upload_id", "record_no", "ordinal")).alias("first")
+    totals = F.sum("n_values").alias("n_values"), F.count("*").alias("n_files")
+    # A window holds one row per kind.
+    share = (F.col("n_values") / F.sum("n_values").over(Window.partitionBy("column_name"))).alias("share")
+    kinds = per_file.groupBy("column_name", "bits").agg(*totals, first).select("*", "first.*", share).drop("first")
+    # Only places were aggregated, which needs no sort. The few examples are fetched afterwards.
+    found = Lookup(kinds, ["upload_id", "record_no"]).attach(records, hot_keys=False)
+    kind, example = kind_name(F.col("bits")).alias("kind"), F.get("texts", F.col("ordinal") - 1).alias("example")
+    return found.select("column_name", kind, "n_values", "share", "n_files", example, "upload_id", "record_no")
 
 
 def kind_bits(text: Column) -> Column:
@@ -69,16 +135,24 @@ def kind_name(bits: Column) -> Column:
     return F.coalesce(label_values(bits, {code: name for name, code in KINDS.items()}), F.lit("text"))
 
 
-def _load(records: DataFrame, file_key: Sequence[str], rejected: DataFrame, output: OutputFolder) -> DataFrame:
+def _load(
+    records: DataFrame, file_key: Sequence[str], origin: Sequence[str], leniency: Leniency, output: OutputFolder
+) -> DataFrame:
     """``records`` have ``texts``, the headers as record 0, and a ``layout`` that files with equal headers share."""
-    good, key = records.where(F.isnull("reason")), [*file_key, "record_no"]
+    good, key = leniency.blanked(records.where(F.isnull("reason"))), [*file_key, "record_no"]
     profile = checkpoint(_profile(good, file_key))
-    overall = kind_name(F.bit_or("bits")).alias("merged_kind"), F.avg("ordinal").alias("place")
+    overall = kind_name(leniency.merged_bits()).alias("merged_kind"), F.avg("ordinal").alias("place")
     merged = Lookup(profile.groupBy("column_name").agg(*overall), ["column_name"])
     fields = _fields(merged.table, key)
+    placed, rejected = _placed(good, fields), records.where(F.isnotnull("reason")).select(*origin, "reason")
+    if leniency.max_misfits:
+        judged = placed.withColumn("reason", _misfit(fields))
+        placed = judged.where(F.isnull("reason"))
+        rejected = rejected.union(judged.where(F.isnotnull("reason")).select(rejected.columns))
+    typed = [_text_of(number).cast(field.type).alias(field.name) for number, field in enumerate(fields)]
     reported = ["ordinal", "column_name", "kind", "merged_kind", "non_missing", "missing", "mean_value"]
     tables = {
-        "records": lambda: _typed(good, fields, key),
+        "records": lambda: placed.select(*key, *typed),
         "quarantine": lambda: rejected,
         "columns": lambda: literal_table(output.spark, fields, "header string, name string, type string").coalesce(1),
         "column_profile": lambda: merged.attach(profile).select(*file_key, *reported),
@@ -86,15 +160,24 @@ def _load(records: DataFrame, file_key: Sequence[str], rejected: DataFrame, outp
     return output.write_tables(tables)["column_profile"]
 
 
+def _values(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """One row per field, with its ``ordinal``, ``text`` and ``bits``. A header that repeats an earlier one is null."""
+    is_header = F.col("record_no") == 0
+    titles = F.transform("texts", lambda title, at: F.when(F.array_position("texts", title) == at + 1, title))
+    fields = F.posexplode(F.when(is_header, titles).otherwise(F.col("texts"))).alias("at", "text")
+    judged = {"ordinal": F.col("at") + 1, "bits": kind_bits(F.when(~is_header, F.col("text")))}
+    return records.select(*file_key, "record_no", fields).withColumns(judged)
+
+
 def _profile(records: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """One row per file and distinct header. Of equal headers, the first counts."""
     is_header, text = F.col("record_no") == 0, F.col("text")
-    titles = F.transform("texts", lambda title, at: F.when(F.array_position("texts", title) == at + 1, title))
-    fields = F.posexplode(F.when(is_header, titles).otherwise(F.col("texts"))).alias("at", "text")
-    values = records.select(*file_key, "record_no", fields).withColumn("bits", kind_bits(F.when(~is_header, text)))
     is_number = F.col("bits").isin(KINDS["integer"], KINDS["float"])
-    columns = values.groupBy(*file_key, (F.col("at") + 1).alias("ordinal")).agg(
+    columns = _values(records, file_key).groupBy(*file_key, "ordinal").agg(
         F.bit_or("bits").alias("bits"),
+        F.bit_or(F.when(is_number, F.col("bits"))).alias("number_bits"),
+        F.count_if(is_number).alias("numbers"),
+        F.count_if(F.col("bits") == KINDS["boolean"]).alias("booleans"),
         F.count_if(F.col("bits") != KINDS["empty"]).alias("non_missing"),
         F.count_if(~is_header & (text == "")).alias("missing"),
         F.avg(F.when(is_number, text.cast("double"))).alias("mean_value"),
@@ -117,11 +200,25 @@ def _fields(merged: DataFrame, key: Sequence[str]) -> list[Field]:
     return fields
 
 
-def _typed(records: DataFrame, fields: Sequence[Field], key: Sequence[str]) -> DataFrame:
-    """Headers are looked up once per layout. A field that is empty, or that a file lacks, is null."""
+def _placed(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The records below the headers, with the ``places`` of the fields, which are looked up once per layout."""
     headers = F.lit([field.header for field in fields]).cast("array<string>")
     places = F.transform(headers, lambda header: (F.array_position("texts", header) - 1).cast("int")).alias("places")
     layouts = records.where("record_no = 0").select("layout", "texts").distinct().select("layout", places)
-    placed = Lookup(layouts, ["layout"]).attach(records.where("record_no > 0"))
-    texts = (F.nullif(F.get("texts", F.get("places", at)), F.lit("")) for at in range(len(fields)))
-    return placed.select(*key, *[text.cast(field.type).alias(field.name) for text, field in zip(texts, fields)])
+    return Lookup(layouts, ["layout"]).attach(records.where("record_no > 0"))
+
+
+def _text_of(field_number: int) -> Column:
+    """A field of a placed record; null if it is empty or the file lacks it."""
+    return F.nullif(F.get("texts", F.get("places", field_number)), F.lit(""))
+
+
+def _misfit(fields: Sequence[Field]) -> Column:
+    """The reason against a placed record, from its first value that does not fit its field; null if all do."""
+    allowed = {SQL_TYPES[kind]: KINDS[kind] for kind in ("boolean", "integer", "float")}
+    reasons = [
+        F.when(kind_bits(_text_of(number)).bitwiseAND(~allowed[field.type]) != 0, f"{field.header} is no {field.type}")
+        for number, field in enumerate(fields)
+        if field.type in allowed
+    ]
+    return F.coalesce(*reasons, F.lit(None).cast("string"))

@@ -6,11 +6,12 @@ from collections import defaultdict
 from itertools import product
 from statistics import fmean
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabinsight.cli import main
-from tabinsight.plans.salary.queries import salary_csv_inferred_load
-from tabinsight.sources.inference import KINDS, kind_bits, kind_name, load_inferred_uploads
+from tabinsight.plans.salary import queries
+from tabinsight.sources.inference import KINDS, Leniency, kind_bits, kind_census, kind_name, load_inferred_uploads
 from tabinsight.sources.schemas import SALARY_FIELDS
 from tabinsight.sources.single_file import write_csv_file
 from tabinsight.sources.tables import literal_table, read_table
@@ -99,10 +100,10 @@ def test_files_with_other_columns_make_one_typed_table(spark, output, any_lookup
 
 def test_stored_uploads_are_profiled_like_one_by_one(spark, medium_dir, empty_dir):
     files = [(upload["upload_id"], upload["file_bytes"]) for upload in read_rows(medium_dir, "salary_uploads")]
-    found = salary_csv_inferred_load(spark, medium_dir)
+    found = queries.salary_csv_inferred_load(spark, medium_dir)
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", *["string"] * 3, "bigint", "bigint", "double"]
     assert_rows(found, plain_profile(files))
-    assert_rows(salary_csv_inferred_load(spark, empty_dir), [])
+    assert_rows(queries.salary_csv_inferred_load(spark, empty_dir), [])
 
 
 def test_the_last_value_of_a_large_file_still_decides_its_column(spark, small_dir, tmp_path, output, tiny_blocks):
@@ -119,3 +120,59 @@ def test_the_last_value_of_a_large_file_still_decides_its_column(spark, small_di
     assert sorted(loaded.collect()) == [*[(number, *row) for number, row in enumerate(expected, start=1)], last]
     rejected = spark.read.parquet(output.path("quarantine")).collect()
     assert [path.read_bytes()[row.byte_offset :][:7] for row in rejected] == [b"too,few"]
+
+
+def plain_census(files):
+    places, sizes = defaultdict(list), defaultdict(int)
+    for upload_id, content in sorted(files):
+        try:
+            titles, *records = filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), ""), strict=True))
+        except (ValueError, csv.Error):
+            continue
+        for (number, record), title in product(enumerate(records, start=1), set(titles)):
+            if len(record) == len(titles):
+                value = record[titles.index(title)]
+                places[title, plain_kind([value])].append((value, upload_id, number))
+                sizes[title] += 1
+    for (title, kind), found in places.items():
+        yield title, kind, len(found), len(found) / sizes[title], len({place[1] for place in found}), *found[0]
+
+
+def test_the_census_names_the_first_value_of_each_kind(spark, large_lookups):
+    files = [b"a,b,a\n1,,x\nshort\n2.5,true,x\n", b"b,a\n85k,7\nfalse,\n", b"only,headers", b'a\n"open']
+    assert_rows(kind_census(uploads(spark, files)), plain_census(enumerate(files)))
+
+
+def test_census_of_the_stored_uploads(spark, medium_dir, empty_dir):
+    files = [(upload["upload_id"], upload["file_bytes"]) for upload in read_rows(medium_dir, "salary_uploads")]
+    assert_rows(queries.salary_csv_kind_census(spark, medium_dir), plain_census(files))
+    assert_rows(queries.salary_csv_kind_census(spark, empty_dir), [])
+
+
+def test_misfits_up_to_the_share_cost_their_records_and_not_the_type(spark, tmp_path, output):
+    lines = ["pay,paid,NA,code", "1,true,NA,1", "2.5,no,-,2", "85k,TRUE,NA,3", "4,false,,x", "NA,-,NA,y"]
+    (tmp_path / "pay.csv").write_text("\n".join(lines))
+    leniency = ["--missing", "NA", "--missing", "-", "--max-misfits", "0.25"]
+    main(["infer-large-csv", "--input", str(tmp_path / "pay.csv"), "--output", output.root, *leniency])
+
+    records, quarantine = (spark.read.parquet(output.path(name)) for name in ("records", "quarantine"))
+    assert records.dtypes[1:] == [("pay", "double"), ("paid", "boolean"), ("NA", "string"), ("code", "string")]
+    assert_rows(records, [(1, 1.0, True, None, "1"), (4, 4.0, False, None, "x"), (5, None, None, None, "y")])
+    assert_rows(quarantine.select("record_no", "reason"), [(2, "paid is no boolean"), (3, "pay is no double")])
+    with pytest.raises(ValueError, match="less than a half"):
+        Leniency(max_misfits=0.5)
+
+
+def test_a_lenient_load_finds_what_the_declared_schema_does(spark, medium_dir, empty_dir):
+    inferred = queries.salary_csv_lenient_load(spark, medium_dir)
+    declared = queries.salary_csv_ingest(spark, medium_dir)
+    headers, names, _ = zip(*SALARY_FIELDS)
+    # Only the declared schema turns away a file that lacks one of its headers.
+    titles = defaultdict(set)
+    files = [(upload["upload_id"], upload["file_bytes"]) for upload in read_rows(medium_dir, "salary_uploads")]
+    for upload_id, _, title, *_ in plain_profile(files):
+        titles[upload_id].add(title)
+    complete = F.col("upload_id").isin([upload_id for upload_id in titles if titles[upload_id] >= set(headers)])
+    key = ["upload_id", "record_no"]
+    assert_rows(inferred.where(complete).select(*key, *headers), rows_of(declared.select(*key, *names)))
+    assert_rows(queries.salary_csv_lenient_load(spark, empty_dir), [])
