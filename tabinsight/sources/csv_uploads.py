@@ -87,13 +87,15 @@ def _all_fields(content: bytes) -> Iterator[tuple]:
 
 
 def _read_csv(content: bytes) -> Iterator[list[str]]:
-    """The fields of every record. Empty lines are skipped."""
+    """The fields of every record, decoded as they are asked for. Empty lines are skipped."""
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    lines = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="\n")
+    if masked := content.count(b"\r") > content.count(b"\r\n"):
+        lines = map(partial(_BARE_RETURN.sub, _MASK), lines)
     try:
-        text, masked = _BARE_RETURN.subn(_MASK, content.decode("utf-8-sig"))
-        for record in filter(None, csv.reader(io.StringIO(text, newline=""), strict=True)):
+        for record in filter(None, csv.reader(lines, strict=True)):
             yield [value.replace(_MASK, "\r") for value in record] if masked else record
     except UnicodeDecodeError as error:
-        raise UnusableFile(f"not UTF-8: {error.reason} at byte {error.start}") from error
+        raise UnusableFile(f"not UTF-8: {error.reason}") from error
     except csv.Error as error:
         raise UnusableFile(f"broken quoting: {error}") from error
