@@ -18,6 +18,7 @@ from tabinsight.plans.purchase.models import UNTUNED
 from tabinsight.plans.salary import jobs as salary
 from tabinsight.plans.sessions import jobs as sessions
 from tabinsight.queries import QUERIES
+from tabinsight.runtime import scratch_space
 from tabinsight.session import build_session
 from tabinsight.sources import inference
 from tabinsight.sources.sinks import OutputFolder
@@ -93,12 +94,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS.get(command)
     spark = build_session(f"tabinsight {command}")
     output = OutputFolder(spark, target)
-    if job is None:
-        output.write_table(command, QUERIES[command](spark, source))
-    else:
-        raw_files = options.pop("files", False)
-        inputs = [_read(spark, source, table, job.streamed, raw_files) for table in job.tables] or [source]
-        job.run(*inputs, output, **options)
+    with scratch_space(spark):
+        if job is None:
+            output.write_table(command, QUERIES[command](spark, source))
+        else:
+            raw_files = options.pop("files", False)
+            inputs = [_read(spark, source, table, job.streamed, raw_files) for table in job.tables] or [source]
+            job.run(*inputs, output, **options)
 
 
 def _read(spark: SparkSession, source: str, table: str, streamed: bool, raw_files: bool) -> DataFrame:

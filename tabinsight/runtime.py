@@ -10,17 +10,21 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tabinsight.sources.storage import Storage
+
 T = TypeVar("T")
 
 _SPLIT_BYTES = 128 * 2**20
 _FOLDER_LOCK = threading.Lock()
 _SETTINGS_LOCK = threading.Lock()
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +49,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_SCRATCH.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Free the block's fresh folders and ``stored`` tables when it ends, also after an error.
+
+    Write results elsewhere within the block, as frames that read those tables are of no use after it. The block
+    includes what it starts through ``run_together``, and nothing that other threads do.
+    """
+    parent = shared_folder(spark)
+    with Storage(spark, parent).temporary_folder(parent, "scratch") as folder:
+        outer = _SCRATCH.set(folder)
+        try:
+            yield
+        finally:
+            _SCRATCH.reset(outer)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -100,7 +120,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_onc
     """Run independent Spark actions side by side and return their results in the given order."""
     pool = ThreadPoolExecutor(at_once)
     try:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -77,10 +77,14 @@ class Storage:
         options[0] = rename.OVERWRITE
         self._api.FileUtil.rename(self._files, self._path(draft), self._path(target), options)
 
-    @contextmanager
-    def drafts_beside(self, target: str) -> Iterator[str]:
+    def drafts_beside(self, target: str) -> AbstractContextManager[str]:
         """A new hidden folder next to the target, which goes again with whatever was not committed."""
-        folder = self._path(self._files.makeQualified(self._path(target)).getParent(), f"_draft-{uuid.uuid4().hex}")
+        return self.temporary_folder(self._files.makeQualified(self._path(target)).getParent().toString(), "_draft")
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A new folder with a name that nobody else has, which is removed with its content after use."""
+        folder = self._path(parent, f"{prefix}-{uuid.uuid4().hex}")
         self._files.mkdirs(folder)
         try:
             yield folder.toString()
