@@ -13,8 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tabinsight.llm.responses import RESPONSE, read_response
-from tabinsight.llm.warc import header, labelled_sha1, read_archives, record, record_id, write_archives
-from tabinsight.runtime import stored
+from tabinsight.llm.warc import header, labelled_sha1, read_archives, record, record_id, write_archives_by_type
 from tabinsight.sources.sinks import OutputFolder
 
 METADATA, CONVERSION = "metadata", "conversion"
@@ -59,9 +58,7 @@ def build_derivatives(spark: SparkSession, archive_path: str, output_path: str)
     It also writes and returns the table ``rejects``, with the place and the problem of every damaged record.
     """
     folder, records = output_path.rstrip("/"), read_archives(spark, archive_path)
-    derived = stored(derive_records(records), "derivatives", ["record_type"])
-    for kind in (METADATA, CONVERSION):
-        write_archives(derived.where(F.col("record_type") == kind), f"{folder}/{kind}")
+    write_archives_by_type(derive_records(records), folder, [METADATA, CONVERSION])
     return OutputFolder(spark, folder).write_table("rejects", records.where(F.isnotnull("problem")).drop("block"))
 
 

@@ -6,7 +6,7 @@ import gzip
 import io
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -71,25 +71,27 @@ def record(fields: Mapping[str, Column], block: Column) -> Column:
 
 def write_archives(records: DataFrame, path: str, compress: bool = True, per_file: int = RECORDS_PER_FILE) -> None:
     """Write the records as archive files into a new folder. With ``compress``, each is a gzip member of its own."""
+    _write_records(records, path, compress, per_file)
+    _name_archives(Storage(records.sparkSession, path), path, compress)
 
-    @F.arrow_udf("binary")
-    def packed(contents: pa.Array) -> pa.Array:
-        # The writer adds the last byte. It is 0 unless a member is huge, and then an empty member follows.
-        members = (gzip.compress(content.as_py() + 2 * _LINE_END.encode(), 6, mtime=0) for content in contents)
-        return pa.array([(member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1] for member in members])
 
-    def line(field: Column) -> Column:
-        return F.concat(field["name"], F.lit(": "), F.regexp_replace(field["value"], r"[\r\n]", " "), F.lit(_LINE_END))
+def write_archives_by_type(
+    records: DataFrame, path: str, types: Sequence[str], per_file: int = RECORDS_PER_FILE
+) -> None:
+    """In one pass, write the records with each of these values of ``record_type`` to a new folder of that name.
 
-    head = F.concat(F.lit(f"WARC/1.1{_LINE_END}"), F.array_join(F.transform("headers", line), ""), F.lit(_LINE_END))
-    # The text writer passes bytes through unchanged, and its line separator serves as the end of a record.
-    content = F.concat(head.cast("binary"), "block")
-    content, separator, suffix = (packed(content), "\0", ".warc.gz") if compress else (content, 2 * _LINE_END, ".warc")
-    records.select(content.cast("string")).write.option("maxRecordsPerFile", per_file).text(path, "none", separator)
+    The archives are compressed. A folder appears only once it is complete, and also if it has no records.
+    """
     storage = Storage(records.sparkSession, path)
-    for name in storage.sizes_in(path):
-        if name.endswith(".txt"):
-            storage.rename(f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{suffix}")
+    if taken := [kind for kind in types if storage.size_of(f"{path}/{kind}") is not None]:
+        raise FileExistsError(f"{path} already holds {', '.join(taken)}.")
+    with storage.drafts_beside(f"{path}/archives") as drafts:
+        _write_records(records.where(F.col("record_type").isin(*types)), f"{drafts}/all", True, per_file, "record_type")
+        for kind in types:
+            folder = f"{drafts}/all/record_type={kind}"
+            _name_archives(storage, folder, True)
+            storage.create(f"{folder}/_SUCCESS", b"")
+            storage.rename(folder, f"{path}/{kind}")
 
 
 def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -159,6 +161,31 @@ class _Counted:
         return content
 
 
+def _write_records(records: DataFrame, path: str, compress: bool, per_file: int, *by: str) -> None:
+    @F.arrow_udf("binary")
+    def packed(contents: pa.Array) -> pa.Array:
+        # The writer adds the last byte. It is 0 unless a member is huge, and then an empty member follows.
+        members = (gzip.compress(content.as_py() + 2 * _LINE_END.encode(), 6, mtime=0) for content in contents)
+        return pa.array([(member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1] for member in members])
+
+    def line(field: Column) -> Column:
+        return F.concat(field["name"], F.lit(": "), F.regexp_replace(field["value"], r"[\r\n]", " "), F.lit(_LINE_END))
+
+    head = F.concat(F.lit(f"WARC/1.1{_LINE_END}"), F.array_join(F.transform("headers", line), ""), F.lit(_LINE_END))
+    # The text writer passes bytes through unchanged, and its line separator serves as the end of a record.
+    content = F.concat(head.cast("binary"), "block")
+    content, separator = (packed(content), "\0") if compress else (content, 2 * _LINE_END)
+    writer = records.select(content.cast("string").alias("content"), *by).write.partitionBy(*by)
+    writer.option("maxRecordsPerFile", per_file).text(path, "none", separator)
+
+
+def _name_archives(storage: Storage, folder: str, compressed: bool) -> None:
+    suffix = ".warc.gz" if compressed else ".warc"
+    for name in storage.sizes_in(folder):
+        if name.endswith(".txt"):
+            storage.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
+
+
 def _opens_directly(path: str) -> bool:
     try:
         open_stored(path).close()

@@ -138,6 +138,16 @@ def test_derived_archives_refer_to_their_responses(spark, tmp_path):
     assert of_image["payload"] == {"digest": "md5:00", "length": 4}
 
 
+def test_every_type_gets_its_folder_and_none_is_written_over(spark, tmp_path):
+    image = literal_table(spark, [(fields("response", "image"), response(b"\x89PNG"))], RECORDS)
+    write = partial(warc.write_archives_by_type, derive_records(image), str(tmp_path), ["metadata", "conversion"])
+    write()
+    counts = {folder.name: warc.read_archives(spark, str(folder)).count() for folder in tmp_path.iterdir()}
+    assert counts == {"metadata": 1, "conversion": 0}
+    with pytest.raises(FileExistsError, match="metadata, conversion"):
+        write()
+
+
 def test_odd_records(spark):
     empty = (fields("response", "empty"), response(b"", "Content-Type: text/html"))
     long = ([("WARC-Type", "response")], b"<p>" + b"word " * 400_000)
