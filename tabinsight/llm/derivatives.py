@@ -6,27 +6,35 @@ They are a fraction of the archive's size and all that most later steps need. Ea
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from tabinsight.llm.responses import RESPONSE, read_response
+from tabinsight.llm.batches import MEGABYTE, with_columns
+from tabinsight.llm.responses import PART_BYTES, RESPONSE, read_parts, read_response
 from tabinsight.llm.warc import header, labelled_sha1, read_archives, record, record_id, write_archives_by_type
 from tabinsight.sources.sinks import OutputFolder
 
 METADATA, CONVERSION = "metadata", "conversion"
 
+_BATCH_CHARACTERS = 4 * MEGABYTE
+
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """From rows of ``headers`` and ``block``, the derived records in the same form, with their ``record_type``.
 
     Every response gets a metadata record. Its JSON keeps all source and HTTP headers in order, the digests, the
     title and the links. An HTML or plain-text response also gets a conversion record with its whole text, even an
     empty one; the metadata record points to it. Both carry the source's digests as declared, or computed if it has
-    none, and the JSON says whether a declared SHA-1 of the block is right. A payload that is cut off, cannot be
-    unpacked or unpacks to over 256 MB gets no conversion record, and its JSON names the problem.
+    none, and the JSON says whether a declared SHA-1 of the block is right. A payload that is cut off or cannot be
+    unpacked gets no conversion record, and its JSON names the problem.
+
+    A payload that unpacks to more than ``part_bytes`` is streamed, and gets such a pair of records for each part, with
+    ``Source-Part`` as in ``2/5``. Joined in that order, their texts and links are those of the whole response.
 
     Other record types, and rows with null headers or block, give nothing. A response without an id is referred to
     by one made from its content. Repeated responses give repeated records with the same ids. Other columns are
@@ -34,7 +42,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     """
     responses = records.where((F.lower(header("WARC-Type")) == "response") & F.isnotnull("block"))
     actual = labelled_sha1(F.sha1("block")).alias("actual")
-    read = responses.select("headers", actual, parsed_response("block").alias("http"))
+    read = _in_parts(responses.select("headers", actual, "block"), part_bytes)
     sources = read.select(
         "*",
         F.coalesce(header("WARC-Record-ID"), record_id(F.concat(F.to_json("headers"), "actual"))).alias("source_id"),
@@ -73,8 +81,40 @@ def parsed_response(block: Column | str) -> Column:
     return parse(block)
 
 
+def _in_parts(responses: DataFrame, part_bytes: int) -> DataFrame:
+    """One row per part of each ``block``, which is replaced by the struct ``http``."""
+    struct = DataType.fromDDL(RESPONSE)
+    kind = to_arrow_type(struct)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for owners, parts in _part_batches(batch["block"], part_bytes):
+                yield with_columns(batch.drop_columns("block").take(owners), http=pa.array(parts, kind))
+
+    return responses.mapInArrow(parse, StructType([*responses.drop("block").schema, StructField("http", struct)]))
+
+
+def _part_batches(blocks: pa.Array, part_bytes: int) -> Iterator[tuple[list[int], list[dict]]]:
+    """Bounded batches of parts, with the index of each part's block."""
+    owners, parts, size = [], [], 0
+    for owner, block in enumerate(blocks):
+        for part in read_parts(block.as_py(), part_bytes):
+            owners.append(owner)
+            parts.append(part)
+            size += len(part.get("text", "")) + sum(len(link) + 1 for link in part.get("links", ()))
+            if size >= _BATCH_CHARACTERS:
+                yield owners, parts
+                owners, parts, size = [], [], 0
+    if parts:
+        yield owners, parts
+
+
+def _part_label() -> Column:
+    return F.when(F.col("http.parts") > 1, F.concat_ws("/", "http.part", "http.parts"))
+
+
 def _derived_id(kind: str) -> Column:
-    return record_id(F.concat(F.lit(f"{kind} of "), "source_id"))
+    return record_id(F.concat_ws(" ", F.lit(kind), _part_label(), F.lit("of"), "source_id"))
 
 
 def _derived(kind: str, own_id: Column, fields: dict[str, Column], block: Column) -> Column:
@@ -84,6 +124,7 @@ def _derived(kind: str, own_id: Column, fields: dict[str, Column], block: Column
         "WARC-Date": F.col("date"),
         "WARC-Target-URI": F.col("uri"),
         "WARC-Refers-To": F.col("source_id"),
+        "Source-Part": _part_label(),
         "Source-Block-Digest": F.col("block_digest"),
         "Source-Payload-Digest": F.col("payload_digest"),
     }

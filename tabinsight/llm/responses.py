@@ -2,35 +2,30 @@
 
 from __future__ import annotations
 
+import codecs
 import hashlib
-import html
 import io
 import re
 import zlib
+from collections import deque
+from collections.abc import Iterator
 from typing import BinaryIO
 
+from tabinsight.llm.page_text import PageReader
+
 HEADERS = "array<struct<name: string, value: string>>"
 GZIP_MAGIC = b"\x1f\x8b"
 RESPONSE = (
     f"struct<status: int, headers: {HEADERS}, payload_sha1: string, payload_length: bigint, "
-    "title: string, links: array<string>, text: string, problem: string>"
+    "title: string, links: array<string>, text: string, problem: string, part: int, parts: int>"
 )
-# A payload that unpacks to more than this is reported as a problem instead of filling a worker's memory.
-MAX_UNPACKED_BYTES = 2**28
+# A payload is unpacked and converted in parts of this size, so that no payload can fill a worker's memory.
+PART_BYTES = 2**24
 
+# A page declares its character set within so many bytes.
+_DECLARATION_BYTES = 1024
 _STATUS = re.compile(rb"HTTP/\S+ +([0-9]{3})")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.I)
-_HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template)(?![\w-]).*?(?:</\1\s*>|\Z))", re.I | re.S)
-_ATTRIBUTES = r"""(?:[^<>"']++|"[^<"]*+"|'[^<']*+'|["'])*+"""
-# The elements that start a new line.
-_BLOCKS = (
-    "address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|header|hr|li|main|nav|ol|option"
-    "|p|pre|section|table|td|th|title|tr|ul"
-)
-_BLOCK_TAG = re.compile(rf"</?(?:{_BLOCKS})(?![\w-]){_ATTRIBUTES}>", re.I)
-_TAG = re.compile(rf"<[A-Za-z/!?]{_ATTRIBUTES}>")
-_TITLE = re.compile(r"<title(?![\w-])[^<>]*+>([^<]*+)", re.I)
-_LINK = re.compile(r"""<a\s(?:[^<>]*?\s)?href\s*+=\s*+(?:"([^"]*+)|'([^']*+)|([^\s>]++))""", re.I)
 
 
 def read_headers(stream: BinaryIO) -> list[tuple[str, str]]:
@@ -46,7 +41,21 @@ def read_headers(stream: BinaryIO) -> list[tuple[str, str]]:
 
 
 def read_response(block: bytes) -> dict:
-    """The fields of ``RESPONSE``. Only HTML and plain text have a ``text``; a block without a status is all payload."""
+    """``read_parts`` with all parts joined, for a block whose text is known to fit a row."""
+    parts = list(read_parts(block))
+    if len(parts) == 1:
+        return parts[0]
+    title = next((part["title"] for part in parts if part.get("title") is not None), None)
+    links = [link for part in parts for link in part["links"]] if "links" in parts[0] else None
+    text = "".join(part["text"] for part in parts)
+    return {**parts[0], "title": title, "links": links, "text": text, "parts": 1}
+
+
+def read_parts(block: bytes, part_bytes: int = PART_BYTES) -> Iterator[dict]:
+    """The fields of ``RESPONSE`` for each ``part`` from 1. Joined as they are, their texts give the whole text.
+
+    Only HTML and plain text have a ``text`` and more than one part. A block without a status is all payload.
+    """
     stream, status = io.BytesIO(block), _STATUS.match(block)
     headers = read_headers(stream)[1:] if status else []
     payload, fields = stream.read(), {name.lower(): value.lower() for name, value in reversed(headers)}
@@ -55,30 +64,30 @@ def read_response(block: bytes) -> dict:
         "headers": headers,
         "payload_sha1": hashlib.sha1(payload).hexdigest(),
         "payload_length": len(payload),
+        "part": 1,
+        "parts": 1,
     }
     kind = fields.get("content-type", "text/html" if payload.lstrip().startswith(b"<") else "")
     if not kind.startswith(("text/html", "application/xhtml", "text/plain")):
-        return found
+        yield found
+        return
     try:
-        content = _decoded(_unpacked(payload, fields), kind)
+        # Damage must show before any text leaves. Only a payload of several parts has to be unpacked again.
+        parts, last = deque(enumerate(_unpacked(payload, fields, part_bytes), start=1), 1).pop()
     except (ValueError, OverflowError, zlib.error) as error:
-        return {**found, "problem": f"unreadable payload: {error}"}
-    return {**found, **({"text": content} if kind.startswith("text/plain") else read_page(content))}
-
-
-def read_page(markup: str) -> dict:
-    """A page's ``title``, the ``links`` of its anchors as written, and its ``text`` with one line per block."""
-    visible = _HIDDEN.sub("", markup)
-    title = _TITLE.search(visible)
-    lines = html.unescape(_TAG.sub("", _BLOCK_TAG.sub("\n", visible.replace("\n", " ")))).split("\n")
-    return {
-        "title": " ".join(html.unescape(title[1]).split()) if title else None,
-        "links": [html.unescape("".join(forms)) for forms in _LINK.findall(visible)],
-        "text": "\n".join(filter(None, (" ".join(line.split()) for line in lines))),
-    }
+        yield {**found, "problem": f"unreadable payload: {error}"}
+        return
+    pieces, page = [last] if parts == 1 else _unpacked(payload, fields, part_bytes), PageReader()
+    start = last if parts == 1 else next(_unpacked(payload, fields, _DECLARATION_BYTES))
+    decoder = codecs.getincrementaldecoder(_character_set(start, kind))("replace")
+    for part, piece in enumerate(pieces, start=1):
+        content = _decoded(decoder, piece, part == parts)
+        converted = {"text": content} if kind.startswith("text/plain") else page.read(content, part == parts)
+        yield {**found, **converted, "part": part, "parts": parts}
 
 
-def _unpacked(payload: bytes, fields: dict[str, str]) -> bytes:
+def _unpacked(payload: bytes, fields: dict[str, str], part_bytes: int) -> Iterator[bytes]:
+    """The content in at least one piece. All but the last have ``part_bytes``."""
     if "chunked" in fields.get("transfer-encoding", ""):
         stream, chunks = io.BytesIO(payload), []
         while (line := stream.readline()) and (size := int(line.partition(b";")[0], 16)) > 0:
@@ -88,24 +97,39 @@ def _unpacked(payload: bytes, fields: dict[str, str]) -> bytes:
             raise ValueError("cut off")
         payload = b"".join(chunks)
     if fields.get("content-encoding", "identity") == "identity":
-        return payload
+        yield from (payload[at : at + part_bytes] for at in range(0, len(payload) or 1, part_bytes))
+        return
     unpacked = bytearray()
     while payload:
         unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        unpacked += unpacker.decompress(payload, MAX_UNPACKED_BYTES + 1 - len(unpacked))
-        if len(unpacked) > MAX_UNPACKED_BYTES:
-            raise ValueError("too large")
-        if not unpacker.eof:
-            raise ValueError("cut off")
+        while not unpacker.eof:
+            more, payload = unpacker.decompress(payload, part_bytes), unpacker.unconsumed_tail
+            if not (more or payload or unpacker.eof):
+                raise ValueError("cut off")
+            unpacked += more
+            if len(unpacked) > part_bytes:
+                yield bytes(unpacked[:part_bytes])
+                del unpacked[:part_bytes]
         payload = unpacker.unused_data.lstrip(b"\0\r\n")
-    return bytes(unpacked)
+    yield bytes(unpacked)
 
 
-def _decoded(content: bytes, kind: str) -> str:
-    declared = _CHARSET.search(kind.encode()) or _CHARSET.search(content, 0, 1024)
+def _decoded(decoder: codecs.IncrementalDecoder, piece: bytes, final: bool) -> str:
     try:
-        text = content.decode(declared[1].decode() if declared else "utf-8", "replace")
-    except (LookupError, UnicodeError):
-        text = content.decode(errors="replace")
+        text = decoder.decode(piece, final)
+    except UnicodeError:
+        text = piece.decode(errors="replace")
     # Some character sets can spell lone surrogates, which UTF-8 cannot hold.
     return text.encode(errors="replace").decode()
+
+
+def _character_set(start: bytes, kind: str) -> str:
+    """The declared one if it is known, else UTF-8. Without a byte-order mark, wide characters are little-endian."""
+    declared = _CHARSET.search(kind.encode()) or _CHARSET.search(start, 0, _DECLARATION_BYTES)
+    try:
+        name = codecs.lookup(declared[1].decode() if declared else "utf-8").name
+        b" ".decode(name, "replace")
+    except (LookupError, UnicodeError):
+        return "utf-8"
+    marked = start.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE, codecs.BOM_UTF32_BE))
+    return f"{name}-le" if name in ("utf-16", "utf-32") and not marked else name

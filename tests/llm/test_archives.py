@@ -6,15 +6,19 @@ import hashlib
 import io
 import json
 import random
+import tracemalloc
 import uuid
 import zlib
 from functools import partial
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tabinsight.llm import warc
 from tabinsight.llm.derivatives import build_derivatives, derive_records
-from tabinsight.llm.responses import read_page, read_response
+from tabinsight.llm.page_text import read_page
+from tabinsight.llm.responses import read_parts, read_response
 from tabinsight.sources.tables import literal_table
 from tests.llm.support import with_clashing_columns
 
@@ -23,6 +27,10 @@ PAGE = (
     "<p title='a > b'>1 < 2, <b>très</b> <A class=x HREF='/a?b=1&amp;c'>true</a><br>Bye"
 )
 TEXT = "Café news\n1 < 2, très true\nBye"
+MARKUP = [
+    *["<p>", "<b>", "<i t='a > b'>", "<a href='/x'>", "<title>", "<script>", "</script", "<template", "-card>", "<!--"],
+    *["-->", "&amp;", "&am", "p;", "&#10;", "<", ">", " ", "\n", " " * 40, "w" * 40, "é", "\U0001f600"],
+]
 RECORDS = f"headers {warc.HEADERS}, block binary"
 
 
@@ -148,6 +156,42 @@ def test_every_type_gets_its_folder_and_none_is_written_over(spark, tmp_path):
         write()
 
 
+@settings(max_examples=1_000, deadline=None, database=None)
+@given(st.lists(st.sampled_from(MARKUP), max_size=25).map("".join), st.integers(1, 50), st.booleans())
+def test_parts_of_any_size_join_to_the_whole_page(markup, part_bytes, wide):
+    character_set = "utf-16" if wide else "utf-8"
+    lines = [f"Content-Type: text/html; charset={character_set}", "Content-Encoding: gzip"]
+    parts = list(read_parts(response(gzip.compress(markup.encode(character_set)), *lines), part_bytes))
+    assert "".join(part["text"] for part in parts) == read_page(markup)["text"]
+    assert [link for part in parts for link in part["links"]] == read_page(markup)["links"]
+
+
+@pytest.mark.parametrize(("opening", "characters"), [(b"<b>", 20_000_003), (b"<script>", 3)])
+def test_memory_does_not_grow_with_what_a_payload_unpacks_to(monkeypatch, opening, characters):
+    monkeypatch.setattr("tabinsight.llm.page_text._HELD_CHARACTERS", 100_000)
+    packed = gzip.compress(opening + b"x" * 20_000_000 + b"</script>end", 1)
+    block = response(packed, "Content-Type: text/html", "Content-Encoding: gzip")
+    tracemalloc.start()
+    try:
+        assert sum(len(part["text"]) for part in read_parts(block, 100_000)) == characters
+        assert tracemalloc.get_traced_memory()[1] < 3_000_000
+    finally:
+        tracemalloc.stop()
+    assert [part.get("problem") for part in read_parts(block[:-9], 100_000)] == ["unreadable payload: cut off"]
+
+
+def test_a_large_response_gets_linked_records_for_each_part(spark):
+    large = literal_table(spark, [(fields("response", "large"), PAGE.encode())], RECORDS)
+    found = {}
+    for row in derive_records(large, part_bytes=70).collect():
+        found[row.record_type, dict(row.headers)["Source-Part"]] = {**dict(row.headers), "block": row.block}
+    texts, notes = ([found.pop((kind, f"{part}/3")) for part in (1, 2, 3)] for kind in ("conversion", "metadata"))
+    assert not found and b"".join(text["block"] for text in texts).decode() == TEXT
+    assert [note["WARC-Concurrent-To"] for note in notes] == [text["WARC-Record-ID"] for text in texts]
+    assert len({record["WARC-Record-ID"] for record in texts + notes}) == 6
+    assert {record["WARC-Refers-To"] for record in texts + notes} == {"<urn:large>"}
+
+
 def test_odd_records(spark):
     empty = (fields("response", "empty"), response(b"", "Content-Type: text/html"))
     long = ([("WARC-Type", "response")], b"<p>" + b"word " * 400_000)
