@@ -21,6 +21,7 @@ from tabinsight.llm.decontamination import decontaminate
 from tabinsight.llm.packing import pack, token_pieces
 from tabinsight.llm.quality import drop_low_quality
 from tabinsight.llm.simhash import drop_near_duplicates
+from tabinsight.runtime import scratch_space
 from tabinsight.session import build_session
 from tabinsight.sources.sinks import OutputFolder
 
@@ -62,11 +63,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing one table per stage, and return the last."""
+    """Apply the stages to ``documents``, writing one table per stage and freeing its scratch; return the last."""
     output = OutputFolder(spark, output_dir) if output_dir else OutputFolder.fresh(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = output.write_table(name, stage(spark, docs, sf_dir))
+        with scratch_space(spark):
+            docs = output.write_table(name, stage(spark, docs, sf_dir))
     return docs
 
 
