@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabinsight.ml import hinge
-from tabinsight.ml.svm import RadialKernel, SupportVectorMachine
+from tabinsight.ml.svm import RadialKernel, SupportVectorMachine, calibrate
 from tabinsight.ml.training import TrainingSet
+from tabinsight.ml.tuning import grid_search
 from tabinsight.sources.tables import literal_table
 from tests.support import brute_force
 from tests.support.compare import as_pandas
@@ -56,3 +57,11 @@ def test_the_objective_over_all_rows_is_the_least_from_any_start(ring, monkeypat
 def test_running_out_of_passes_is_an_error(ring):
     with pytest.raises(RuntimeError, match="did not converge"):
         SupportVectorMachine(kernel="rbf", max_iterations=2).fit(TrainingSet.of(ring, ["id"]))
+
+
+def test_calibrating_the_winner_reuses_the_machines_of_the_search(ring, monkeypatch):
+    sizes, solve = [], hinge.HingeFit.solve
+    monkeypatch.setattr(hinge.HingeFit, "solve", lambda *given: sizes.append(given[1].size) or solve(*given))
+    training, machine = TrainingSet.of(ring, ["id"]), SupportVectorMachine(kernel="rbf", landmarks=20)
+    grid_search([machine], training, 3)
+    assert calibrate(machine, training, 3).out_of_fold.count() == 600 and sorted(sizes) == [400, 400, 400, 600]
