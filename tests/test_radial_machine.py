@@ -65,3 +65,9 @@ def test_calibrating_the_winner_reuses_the_machines_of_the_search(ring, monkeypa
     training, machine = TrainingSet.of(ring, ["id"]), SupportVectorMachine(kernel="rbf", landmarks=20)
     grid_search([machine], training, 3)
     assert calibrate(machine, training, 3).out_of_fold.count() == 600 and sorted(sizes) == [400, 400, 400, 600]
+
+
+def test_a_search_keeps_no_kernel_features_for_its_folds(ring, stored_widths):
+    grid = [SupportVectorMachine(cost, "rbf") for cost in (0.1, 10.0)]
+    trials = grid_search(grid, TrainingSet.of(ring, ["id"]), 3)
+    assert stored_widths == {3} and min(trial.mean_accuracy for trial in trials) > 0.8
