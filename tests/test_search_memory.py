@@ -26,3 +26,8 @@ def crowded_search(visitors, reach):
 def test_a_further_visitor_costs_little_more_memory_than_its_answer():
     few, many = (crowded_search(visitors, neighbours.APPROXIMATE)[0] for visitors in (40_000, 80_000))
     assert (many - few) / 40_000 < 400
+
+
+def test_a_crowded_approximate_search_keeps_its_recall_in_little_memory():
+    peak, found, true = crowded_search(70_000, neighbours.APPROXIMATE)
+    assert peak < 50e6 and (found <= true[:, -1:]).mean() >= 0.9
