@@ -31,3 +31,9 @@ def test_a_further_visitor_costs_little_more_memory_than_its_answer():
 def test_a_crowded_approximate_search_keeps_its_recall_in_little_memory():
     peak, found, true = crowded_search(70_000, neighbours.APPROXIMATE)
     assert peak < 50e6 and (found <= true[:, -1:]).mean() >= 0.9
+
+
+def test_a_crowded_exact_search_stays_exact_in_little_memory():
+    peak, found, true = crowded_search(70_000, neighbours.EXACT)
+    assert peak < 50e6
+    np.testing.assert_array_equal(found, true)
