@@ -89,7 +89,8 @@ def described(catalogue: DataFrame) -> DataFrame:
     """Each listing's comparable parts, null where its page lacks them, and the ``identity`` of those alike.
 
     ``name`` is brand and scent together; these two are filled only where the other is missing. The ``variant`` is form
-    and size. The ``tier`` is 2 for a whole name, plus 1 for a ``recipe``.
+    and size. The ``tier`` is 2 for a whole name, plus 1 for a ``recipe``. That holds the ingredients' 64-bit hashes,
+    as it travels through most shuffles and is only ever compared.
     """
 
     def letters(words: Column) -> Column:
@@ -101,7 +102,8 @@ def described(catalogue: DataFrame) -> DataFrame:
     for form, short in initials.items():
         title = F.regexp_replace(title, rf"\b{form}(?=( [0-9 ]+ml)?$)", short)
     variant = rf"\b(({'|'.join(initials.values())})( [0-9 ]+ml)?|[0-9]+ ?ml)$"
-    items = F.sort_array(F.filter(list_items("ingredients"), lambda item: ~item.rlike(_PROSE)))
+    items = F.filter(list_items("ingredients"), lambda item: ~item.rlike(_PROSE))
+    items = F.sort_array(F.transform(items, lambda item: F.xxhash64(item)))
     titled = catalogue.withColumns({"title": title, "items": items}).replace("", None, "title")
     stated = titled.select(
         "url",
@@ -121,7 +123,7 @@ def described(catalogue: DataFrame) -> DataFrame:
         "recipe",
     )
     tier = F.expr("2 * int(name IS NOT NULL) + int(recipe IS NOT NULL)")
-    return parts.withColumns({"tier": tier, "identity": F.md5(F.to_json(F.struct(*parts.columns[2:])))})
+    return parts.withColumns({"tier": tier, "identity": F.unhex(F.md5(F.to_json(F.struct(*parts.columns[2:]))))})
 
 
 def _links(named: DataFrame) -> DataFrame:
