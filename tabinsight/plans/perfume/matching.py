@@ -167,9 +167,13 @@ def _homes(unnamed: DataFrame, members: DataFrame, brands: DataFrame) -> DataFra
 
 def _by_recipe(unnamed: DataFrame, members: DataFrame, perfumes: Lookup) -> DataFrame:
     """The perfumes with a recipe that is the same once either loses an ingredient, and whose name does not object."""
-    wanted = F.array(F.coalesce(F.nullif("variant", F.lit("")), F.lit("any")))
-    asking = checkpoint(_recipe_keys(unnamed, wanted).select("key", "id", "brand", "scent", "is_whole"))
-    offered = _recipe_keys(members, F.array("variant", F.lit("any"))).join(asking.select("key").distinct(), "key")
+    wanted, key = F.coalesce(F.nullif("variant", F.lit("")), F.lit("any")), F.xxhash64("scope", "rest").alias("key")
+    asking = _recipe_rests(unnamed).withColumn("scope", wanted)
+    asking = checkpoint(asking.select(key, "rest", "id", "brand", "scent", "is_whole"))
+    # Few rests are asked for, so only those are offered in both scopes.
+    recipes = members.select("root", "variant", "recipe").distinct()
+    offered = _recipe_rests(recipes).join(asking.select("rest").distinct(), "rest")
+    offered = offered.withColumn("scope", F.explode(F.array("variant", F.lit("any")))).select(key, "root", "is_whole")
     holders = Lookup(offered.groupBy("key", "root").agg(F.bool_or("is_whole").alias("held_whole")), ["key"])
     is_equal = F.bool_or(F.col("is_whole") & F.col("held_whole")).alias("is_equal")
     met = perfumes.attach(holders.attach(asking).groupBy("id", "brand", "scent", "root").agg(is_equal))
@@ -184,15 +188,14 @@ def _by_recipe(unnamed: DataFrame, members: DataFrame, perfumes: Lookup) -> Data
     return met.where(slips <= MAX_SLIPS).select("id", "root", "size", merit)
 
 
-def _recipe_keys(products: DataFrame, scopes: Column) -> DataFrame:
-    """In each scope, a ``key`` for the whole recipe and one for every recipe that it leaves without one ingredient."""
-    hashes, nothing = F.transform("recipe", lambda item: F.xxhash64(item)), F.lit(0).cast("bigint")
-    checksum = F.aggregate(hashes, nothing, lambda total, item: total.bitwiseXOR(item))
-    spare = F.when(F.size("recipe") > RECIPE_INGREDIENTS, hashes).otherwise(F.array())
+def _recipe_rests(products: DataFrame) -> DataFrame:
+    """The checksum, ``rest``, of the whole recipe and of every recipe that it leaves without one ingredient."""
+    nothing = F.lit(0).cast("bigint")
+    checksum = F.aggregate("recipe", nothing, lambda total, item: total.bitwiseXOR(item))
+    spare = F.when(F.size("recipe") > RECIPE_INGREDIENTS, F.col("recipe")).otherwise(F.array())
     summed = products.where(F.isnotnull("recipe")).withColumn("checksum", checksum)
-    keyed = summed.withColumn("out", F.explode(F.array_append(spare, nothing))).withColumn("scope", F.explode(scopes))
-    key = F.xxhash64("scope", F.col("checksum").bitwiseXOR(F.col("out")))
-    return keyed.withColumns({"key": key, "is_whole": F.col("out") == nothing})
+    rests = summed.withColumn("out", F.explode(F.array_append(spare, nothing)))
+    return rests.withColumns({"rest": F.col("checksum").bitwiseXOR(F.col("out")), "is_whole": F.col("out") == nothing})
 
 
 def _by_scent(unnamed: DataFrame, perfumes: DataFrame, brands: DataFrame) -> DataFrame:

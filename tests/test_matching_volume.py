@@ -15,3 +15,11 @@ def test_long_ingredient_names_do_not_widen_a_described_listing(spark, monkeypat
     monkeypatch.setattr("tabinsight.operators.lookup.BROADCAST_BYTES", 300)
     described = matching.described(listings(spark, ["Acme Rose EDT 50ml"], stem="methyl" * 10))
     assert Lookup(described, ["url"]).is_small and len(described.first().recipe) == 10
+
+
+def test_the_spellings_of_a_perfume_offer_their_recipe_once(spark, monkeypatch):
+    made, rests = [], matching._recipe_rests
+    monkeypatch.setattr(matching, "_recipe_rests", lambda products: made.append(rests(products)) or made[-1])
+    names = [None, *(f"Acme Ros{letter} EDT 50ml" for letter in "abcdef")]
+    assert [row.perfume_id for row in matching.group_listings(listings(spark, names)).collect()] == ["u0"] * 7
+    assert [keys.count() for keys in made] == [11, 11]
